@@ -1,0 +1,152 @@
+"""Parquet tables that change all at once or not at all.
+
+Overwriting a Parquet folder destroys the old rows before the new ones are safe, and a job cannot overwrite
+what it is reading. So new rows go to a numbered folder that is not in use, and one small JSON file then says
+which folders make up each table. Until that file appears, readers and restarted jobs see the old tables.
+
+    <root>/dim_time/slot=1/part-*.parquet
+    <root>/fact_trip/slot=0/source_file=<name>/part-*.parquet
+    <root>/journal/00000007.json
+
+A folder that has gone out of use is written over by a later change, so nothing needs to be cleared away.
+There must be one writer at a time.
+"""
+
+from __future__ import annotations
+
+import copy
+import itertools
+import json
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tripmart.sources.files import Folder, join, literal
+
+
+class Journal:
+    """A small JSON document of which every saved version is kept, each in a file of its own."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._folder = Folder(spark, join(root, "journal"))
+        saved = self._folder.names()
+        self.version = int(saved[-1].removesuffix(".json")) if saved else 0
+        self.content: dict[str, Any] = json.loads(self._folder.read_text(saved[-1])) if saved else {}
+
+    def save(self, content: dict[str, Any]) -> None:
+        """Fails if someone else has saved a version since this journal was opened."""
+        text = json.dumps(content, indent=1, sort_keys=True)
+        self._folder.add_text(f"{self.version + 1:08d}.json", text)
+        self.version += 1
+        self.content = json.loads(text)
+
+
+@dataclass(frozen=True)
+class Table:
+    """The layout of a published table. A partitioned one can be replaced a few partitions at a time."""
+
+    name: str
+    schema: StructType
+    partition_by: str | None = None
+
+
+class Snapshot:
+    """One version of all tables under a root, with the notes that were published along with it."""
+
+    def __init__(self, spark: SparkSession, root: str, content: Mapping[str, Any]) -> None:
+        self.spark = spark
+        self.root = str(root)
+        self.notes: dict[str, Any] = copy.deepcopy(content.get("notes", {}))
+        # For each table, the slot of each partition. An unpartitioned table has the one partition "".
+        self.slots: dict[str, dict[str, int]] = copy.deepcopy(content.get("slots", {}))
+
+    def partitions(self, table: Table) -> list[str]:
+        return sorted(self.slots.get(table.name, {}))
+
+    def read(self, table: Table, partitions: Collection[object] | None = None) -> DataFrame:
+        """A table, or only the given partitions of it. A table never written is empty."""
+        slots = self.slots.get(table.name, {})
+        if partitions is not None:
+            slots = {str(value): slots[str(value)] for value in partitions if str(value) in slots}
+        if not slots:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        rows = (
+            self.spark.read.schema(StructType([*table.schema, StructField("slot", IntegerType())]))
+            .option("basePath", join(self.root, table.name))
+            .parquet(*(literal(self._folder(table, slot)) for slot in sorted(set(slots.values()))))
+        )
+        if table.partition_by:
+            rows = restore_empty_partition_value(rows, table.partition_by)
+            in_use = [f"{slot}/{value}" for value, slot in slots.items()]
+            rows = rows.where(F.concat_ws("/", "slot", table.partition_by).isin(in_use))
+        return rows.selectExpr(*table.schema.names)
+
+    def _folder(self, table: Table, slot: int) -> str:
+        return join(self.root, table.name, f"slot={slot}")
+
+
+class Draft(Snapshot):
+    """The next version while it is being written. It reads its own writes."""
+
+    def __init__(self, spark: SparkSession, root: str, content: Mapping[str, Any]) -> None:
+        super().__init__(spark, root, content)
+        self._taken = {name: set(slots.values()) for name, slots in self.slots.items()}
+
+    def start_over(self) -> None:
+        """Leave out everything that was published before."""
+        self.slots, self.notes = {}, {}
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[object] = ("",)) -> None:
+        """Let ``rows`` be the whole table or, if it is partitioned, the whole of the given partitions."""
+        taken = self._taken.setdefault(table.name, set())
+        slot = next(number for number in itertools.count() if number not in taken)
+        taken.add(slot)
+        typed = rows.selectExpr(
+            *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+        )
+        if any(field.metadata for field in table.schema):
+            typed = typed.to(table.schema)
+        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(table, slot), partitionBy=table.partition_by)
+        self.slots.setdefault(table.name, {}).update({str(value): slot for value in partitions})
+
+
+class PublishedTables:
+    """The tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = str(root)
+        self._journal = Journal(spark, self.root)
+
+    @property
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._journal.version
+
+    @property
+    def current(self) -> Snapshot:
+        """The tables as of opening them here, or as of the last change made through this object."""
+        return Snapshot(self.spark, self.root, self._journal.content)
+
+    @contextmanager
+    def change(self) -> Iterator[Draft]:
+        """Publish all writes and notes of the block together, unless the block fails."""
+        # Starting from an outdated version would write over folders that have come into use since.
+        self._journal = Journal(self.spark, self.root)
+        draft = Draft(self.spark, self.root, self._journal.content)
+        yield draft
+        self._journal.save({"slots": draft.slots, "notes": draft.notes})
+
+
+def restore_empty_partition_value(rows: DataFrame, column: str) -> DataFrame:
+    """Spark reads a partition whose value is the empty text back as null. Undo that."""
+    if rows.schema[column].dataType.simpleString() != "string":
+        return rows
+    return rows.withColumn(column, F.expr(f"coalesce({column}, '')"))
