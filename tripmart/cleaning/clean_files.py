@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +14,23 @@ from tripmart.functions.exact import ratio
 from tripmart.operators.rollups import file_report_level, rollup_with_total
 from tripmart.period import Period
 from tripmart.session import run_together
-from tripmart.sources.files import Folder, join, literal
+from tripmart.sources.files import join, literal
 from tripmart.sources.inputs import Inputs, MissingInputsError
-from tripmart.sources.published import restore_empty_partition_value
+from tripmart.sources.published import Journal, restore_empty_partition_value
 from tripmart.sources.schemas import CLEAN_TRIPS
-from tripmart.sources.scratch import output_folder, write_table
+from tripmart.sources.scratch import output_folder, overwrite
 
 log = logging.getLogger(__name__)
 
 CLEAN_FOLDER = "clean"
 
-# Written after the data, so it also marks the folder as complete.
-REPORT_FILE = "_cleaning_report.json"
-
 
 @dataclass(frozen=True)
 class CleanFiles:
-    """A complete folder of clean trips, with the rows of each source file before and after cleaning."""
+    """A folder of clean trips, with the rows of each source file before and after cleaning.
+
+    The counts are saved in the folder's journal after the data, so they also mark the folder as complete.
+    """
 
     spark: SparkSession
     path: str
@@ -41,33 +40,26 @@ class CleanFiles:
 
     @classmethod
     def write(cls, raw: DataFrame, path: str, period: Period) -> CleanFiles:
-        """Clean raw trips into ``path``, replacing earlier output. The rows are not shuffled."""
-        spark = raw.sparkSession
-        rows_before, rows_after = run_together(
-            spark,
-            [
-                lambda: _rows_per_file(raw),
-                lambda: _rows_per_file(write_table(clean_trips(raw, period), path, "source_file")),
-            ],
-        )
-        rows_after = {name: rows_after.get(name, 0) for name in rows_before}
-        report = {"period": str(period), "rows_before": rows_before, "rows_after": rows_after}
-        Folder(spark, path).add_text(REPORT_FILE, json.dumps(report, indent=1))
-        for name in rows_before:
-            _log_loss(name, rows_before[name], rows_after[name])
-        _log_loss("all files", sum(rows_before.values()), sum(rows_after.values()))
-        return cls(spark, path, period, rows_before, rows_after)
+        """Clean raw trips into ``path``, replacing all earlier output. The rows are not shuffled."""
+        return cls(raw.sparkSession, path, period, {}, {})._add(raw, period)
+
+    @classmethod
+    def update(cls, raw: DataFrame, path: str, period: Period) -> CleanFiles:
+        """Like ``write``, but the data sets of source files that ``raw`` does not hold stay as they are."""
+        if cls.missing(raw.sparkSession, path):
+            return cls.write(raw, path, period)
+        return cls.open(raw.sparkSession, path)._add(raw, period)
 
     @staticmethod
     def missing(spark: SparkSession, path: str) -> list[str]:
         """The folder's path if it is absent or half written, else nothing."""
-        return [] if Folder(spark, path).has(REPORT_FILE) else [path]
+        return [] if Journal(spark, path).content else [path]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> CleanFiles:
-        if absent := cls.missing(spark, path):
-            raise MissingInputsError(absent)
-        report = json.loads(Folder(spark, path).read_text(REPORT_FILE))
+        report = Journal(spark, path).content
+        if not report:
+            raise MissingInputsError([path])
         return cls(spark, path, Period.parse(report["period"]), report["rows_before"], report["rows_after"])
 
     @property
@@ -77,11 +69,30 @@ class CleanFiles:
 
     def trips(self, names: Collection[str] | None = None) -> DataFrame:
         """The clean trips of all files, or of the named ones only."""
+        # A new edition without clean trips writes no data set, and so leaves the old one lying in the folder.
+        filled = [name for name in (self.names if names is None else names) if self.rows_after[name]]
         trips = self.spark.read.schema(CLEAN_TRIPS).parquet(literal(self.path))
         trips = restore_empty_partition_value(trips, "source_file")
-        if names is not None:
-            trips = trips.where(F.col("source_file").isin(list(names)))
-        return trips.selectExpr(*CLEAN_TRIPS.names)
+        return trips.where(F.col("source_file").isin(filled)).selectExpr(*CLEAN_TRIPS.names)
+
+    def _add(self, raw: DataFrame, period: Period) -> CleanFiles:
+        _, counts = run_together(
+            self.spark,
+            [
+                lambda: overwrite(clean_trips(raw, period), self.path, "source_file", keep_others=bool(self.names)),
+                lambda: _rows_per_file(raw, period).collect(),
+            ],
+        )
+        for name, before, after in sorted(counts):
+            _log_loss(name, before, after)
+        _log_loss("all files", sum(row.raw for row in counts), sum(row.kept for row in counts))
+        rows = {
+            "rows_before": self.rows_before | {row.source_file: row.raw for row in counts},
+            "rows_after": self.rows_after | {row.source_file: row.kept for row in counts},
+        }
+        covered = self.period.extended_by(period)
+        Journal(self.spark, self.path).save({"period": str(covered), **rows})
+        return replace(self, period=covered, **rows)
 
 
 def clean_inputs(inputs: Inputs, output_dir: str) -> CleanFiles:
@@ -98,13 +109,8 @@ def clean_monthly_files(spark: SparkSession, source: str | Inputs, output_dir: s
 def clean_report(spark: SparkSession, source: str | Inputs) -> DataFrame:
     """How many rows cleaning keeps and drops, per monthly file and in total. Nothing is written."""
     inputs = Inputs.of(spark, source)
-    per_file = (
-        inputs.table("raw_trips")
-        .groupBy("source_file")
-        .agg(F.count("*").alias("raw"), F.count_if(F.expr(is_clean(inputs.period))).alias("kept"))
-    )
     totals = rollup_with_total(
-        per_file,
+        _rows_per_file(inputs.table("raw_trips"), inputs.period),
         ["source_file"],
         F.expr("coalesce(sum(raw), 0) AS rows_before"),
         F.expr("coalesce(sum(kept), 0) AS rows_after"),
@@ -119,9 +125,8 @@ def clean_report(spark: SparkSession, source: str | Inputs) -> DataFrame:
     ).orderBy(F.asc_nulls_last("source_file"))
 
 
-def _rows_per_file(trips: DataFrame) -> dict[str, int]:
-    counts = trips.groupBy("source_file").count().collect()
-    return dict(sorted((name or "", count) for name, count in counts))
+def _rows_per_file(raw: DataFrame, period: Period) -> DataFrame:
+    return raw.groupBy("source_file").agg(F.expr("count(*) AS raw"), F.expr(f"count_if({is_clean(period)}) AS kept"))
 
 
 def _log_loss(name: str, before: int, after: int) -> None:

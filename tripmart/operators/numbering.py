@@ -1,49 +1,71 @@
-"""Numbering any amount of stored rows without gaps.
+"""Numbering stored rows without gaps, and without shuffling them.
 
-A window over a whole table would put it into one task. Instead the rows are dealt into lanes by where they
-stand in their Parquet files. The lanes' sizes give each lane a range of numbers, and each lane is numbered
-on its own. A row's lane does not depend on its values, so no hot key can swell one, nor on how Spark splits
-the scan, so a task that runs again after a lost executor hands out the same numbers.
+A row's position is the number of rows in earlier Parquet files plus its place in its own. That depends neither
+on its values nor on how Spark splits the scan, so a task that runs again hands out the same numbers.
+
+If rows are left out, the others keep their positions as numbers, except that the last few move into the gaps.
+Only the gaps and those last rows are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Neighbouring rows share a lane, which keeps the order of the input for compression and data skipping.
-RUN_LENGTH = 65_536
+from tripmart.operators.running_totals import sum_so_far, with_running_total
+from tripmart.sources.scratch import materialize
 
-# Bounds the table of lane sizes, whatever the amount of rows.
-LANES = 262_144
+# Two numbers per file make 64 MB at this limit. Beyond it, the rows are shuffled by file.
+MAX_BROADCAST_FILES = 4_000_000
 
+POSITIONS_PER_SLICE = 4_000_000
 
-def with_lane(stored: DataFrame) -> DataFrame:
-    """Add ``lane`` and ``row_index`` to rows that come straight from Parquet files written by Spark."""
-    part = "substring_index(_metadata.file_name, '-', 2)"
-    return stored.selectExpr(
-        "*",
-        f"pmod(xxhash64({part}, _metadata.row_index DIV {RUN_LENGTH}), {LANES}) AS lane",
-        "_metadata.row_index AS row_index",
-    )
+FILE_PATH = "_metadata.file_path"
+
+
+class Positions:
+    """The positions, from 1, of rows that come straight from whole Parquet files."""
+
+    def __init__(self, stored: DataFrame) -> None:
+        self._stored = stored
+        sizes = stored.groupBy(F.col(FILE_PATH).alias("path")).agg(F.count("*").alias("size"))
+        self._files = materialize(
+            sizes.withColumn("last_position", sum_so_far("size", [], ["path"])).selectExpr(
+                "path", "xxhash64(path) AS file_key", "last_position - size + 1 AS first_position", "last_position"
+            )
+        )
+        starts = self._files.select("file_key", "first_position")
+        self._starts = F.broadcast(starts) if starts.count() <= MAX_BROADCAST_FILES else starts
+
+    def rows(self) -> DataFrame:
+        """All rows, each with its ``position``."""
+        return self._place(self._stored)
+
+    def rows_after(self, position: int) -> DataFrame:
+        """The rows beyond a position. Earlier files are not opened."""
+        (first_file,) = self._files.where(f"last_position > {position}").agg(F.min("path")).first()
+        return self._place(self._stored.where(F.col(FILE_PATH) >= first_file)).where(f"position > {position}")
+
+    def _place(self, stored: DataFrame) -> DataFrame:
+        return (
+            stored.selectExpr("*", f"xxhash64({FILE_PATH}) AS file_key", "_metadata.row_index AS row_index")
+            .join(self._starts, "file_key")
+            .selectExpr(*stored.columns, "first_position + row_index AS position")
+        )
 
 
-def number_rows(
-    rows: DataFrame, lane_sizes: DataFrame, group: str, starts: Mapping[str, int], order: Sequence[str], name: str
-) -> DataFrame:
-    """Number each group's rows from its entry in ``starts`` on, into the column ``name``.
+def moves_into_gaps(gaps: DataFrame, kept: int, total: int) -> DataFrame:
+    """Give each remaining ``position`` above ``kept`` a ``new_position`` in a gap, so that 1 to ``kept`` are taken.
 
-    ``lane_sizes`` has the ``count`` of rows for each value of ``group`` and ``lane``. The result is sorted by
-    group, lane and ``order`` within each partition.
+    ``gaps`` has the ``position`` of each of the ``total - kept`` rows that are left out.
     """
-    earlier = Window.partitionBy(group).orderBy("lane").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.create_map(*(F.lit(item) for pair in starts.items() for item in pair)).cast("map<string,bigint>")
-    lane_starts = lane_sizes.select(
-        group, "lane", (start[F.col(group)] + F.sum("count").over(earlier) - F.col("count")).alias("lane_start")
+    beyond = gaps.sparkSession.range(kept + 1, total + 1).toDF("position")
+    movers = beyond.join(gaps, "position", "left_anti")
+    loose = gaps.select("position").where(f"position <= {kept}").union(movers)
+    sliced = loose.selectExpr("position", f"position > {kept} AS moves", f"position DIV {POSITIONS_PER_SLICE} AS slice")
+    return (
+        with_running_total(sliced, ["moves"], ["position"], "1")
+        .groupBy("running_total")
+        .agg(F.max("position").alias("position"), F.min("position").alias("new_position"))
+        .drop("running_total")
     )
-    place = F.row_number().over(Window.partitionBy(group, "lane").orderBy(*order, "row_index"))
-    # Joined after the window, the lane starts cost no second shuffle even if they are too many to broadcast.
-    placed = rows.withColumn(name, place).join(lane_starts, [group, "lane"], "left")
-    return placed.withColumn(name, F.expr(f"lane_start + {name} - 1")).drop("lane_start")

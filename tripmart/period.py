@@ -34,6 +34,10 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    def extended_by(self, other: Period) -> Period:
+        """The shortest period that covers both."""
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def months(self) -> list[Period]:
         """The calendar months that the period touches, each one whole."""
         months = []

@@ -6,7 +6,7 @@ which folders make up each table. Until that file appears, readers and restarted
 
     <root>/dim_time/slot=1/part-*.parquet
     <root>/fact_trip/slot=0/source_file=<name>/part-*.parquet
-    <root>/journal/00000007.json
+    <root>/_journal/00000007.json
 
 A folder that has gone out of use is written over by a later change, so nothing needs to be cleared away.
 There must be one writer at a time.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import copy
 import itertools
 import json
+import threading
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,27 +25,50 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tripmart.sources.files import Folder, join, literal
+from tripmart.sources.scratch import local_table, overwrite
+
+JOURNAL_FOLDER = "_journal"
+
+# The one partition of a table that is not partitioned.
+WHOLE_TABLE = ("",)
+
+# A partition that appends have spread over this many folders is rewritten into one before the next append.
+MAX_PIECES = 32
 
 
 class Journal:
     """A small JSON document of which every saved version is kept, each in a file of its own."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._folder = Folder(spark, join(root, "journal"))
-        saved = self._folder.names()
-        self.version = int(saved[-1].removesuffix(".json")) if saved else 0
-        self.content: dict[str, Any] = json.loads(self._folder.read_text(saved[-1])) if saved else {}
+        self._folder = Folder(spark, join(root, JOURNAL_FOLDER))
+        self.version = 0
+        self.content: dict[str, Any] = {}
+        if saved := self._folder.names():
+            self._read(int(saved[-1].removesuffix(".json")))
+
+    def refresh(self) -> None:
+        """Catch up with the versions that others have saved."""
+        while self._folder.has(self._file_name(self.version + 1)):
+            self._read(self.version + 1)
 
     def save(self, content: dict[str, Any]) -> None:
-        """Fails if someone else has saved a version since this journal was opened."""
+        """Fails if someone else has saved a version in the meantime."""
         text = json.dumps(content, indent=1, sort_keys=True)
-        self._folder.add_text(f"{self.version + 1:08d}.json", text)
+        self._folder.add_text(self._file_name(self.version + 1), text)
         self.version += 1
         self.content = json.loads(text)
 
+    def _read(self, version: int) -> None:
+        self.content = json.loads(self._folder.read_text(self._file_name(version)))
+        self.version = version
+
+    @staticmethod
+    def _file_name(version: int) -> str:
+        return f"{version:08d}.json"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,6 +78,10 @@ class Table:
     schema: StructType
     partition_by: str | None = None
 
+    def partitions_in(self, rows: DataFrame) -> list[object]:
+        """The partitions into which some rows fall."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+
 
 class Snapshot:
     """One version of all tables under a root, with the notes that were published along with it."""
@@ -62,8 +90,8 @@ class Snapshot:
         self.spark = spark
         self.root = str(root)
         self.notes: dict[str, Any] = copy.deepcopy(content.get("notes", {}))
-        # For each table, the slot of each partition. An unpartitioned table has the one partition "".
-        self.slots: dict[str, dict[str, int]] = copy.deepcopy(content.get("slots", {}))
+        # For each table, the slots that hold each of its partitions.
+        self.slots: dict[str, dict[str, list[int]]] = copy.deepcopy(content.get("slots", {}))
 
     def partitions(self, table: Table) -> list[str]:
         return sorted(self.slots.get(table.name, {}))
@@ -73,17 +101,20 @@ class Snapshot:
         slots = self.slots.get(table.name, {})
         if partitions is not None:
             slots = {str(value): slots[str(value)] for value in partitions if str(value) in slots}
-        if not slots:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+        return self._read_slots(table, slots)
+
+    def _read_slots(self, table: Table, slots: Mapping[str, list[int]]) -> DataFrame:
+        pieces = [(slot, value) for value, numbers in slots.items() for slot in numbers]
+        if not pieces:
+            return local_table(self.spark, [], table.schema)
         rows = (
             self.spark.read.schema(StructType([*table.schema, StructField("slot", IntegerType())]))
             .option("basePath", join(self.root, table.name))
-            .parquet(*(literal(self._folder(table, slot)) for slot in sorted(set(slots.values()))))
+            .parquet(*sorted({literal(self._folder(table, slot)) for slot, _ in pieces}))
         )
         if table.partition_by:
             rows = restore_empty_partition_value(rows, table.partition_by)
-            in_use = [f"{slot}/{value}" for value, slot in slots.items()]
+            in_use = [f"{slot}/{value}" for slot, value in pieces]
             rows = rows.where(F.concat_ws("/", "slot", table.partition_by).isin(in_use))
         return rows.selectExpr(*table.schema.names)
 
@@ -92,29 +123,50 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. It reads its own writes."""
+    """The next version while it is being written. It reads its own writes, which may run side by side."""
 
     def __init__(self, spark: SparkSession, root: str, content: Mapping[str, Any]) -> None:
         super().__init__(spark, root, content)
-        self._taken = {name: set(slots.values()) for name, slots in self.slots.items()}
+        self._taken = {name: set(itertools.chain(*slots.values())) for name, slots in self.slots.items()}
+        self._lock = threading.Lock()
 
     def start_over(self) -> None:
         """Leave out everything that was published before."""
         self.slots, self.notes = {}, {}
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[object] = ("",)) -> None:
+    def leave_out(self, table: Table, partitions: Collection[object]) -> None:
+        for value in partitions:
+            self.slots.get(table.name, {}).pop(str(value), None)
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[object] = WHOLE_TABLE) -> None:
         """Let ``rows`` be the whole table or, if it is partitioned, the whole of the given partitions."""
-        taken = self._taken.setdefault(table.name, set())
-        slot = next(number for number in itertools.count() if number not in taken)
-        taken.add(slot)
+        written = self._write(table, rows, partitions)
+        self.slots.setdefault(table.name, {}).update(written)
+
+    def append(self, table: Table, rows: DataFrame, partitions: Collection[object] = WHOLE_TABLE) -> DataFrame:
+        """Add rows that fall into the given partitions, and return them as they were written."""
+        written = self._write(table, rows, partitions)
+        slots = self.slots.setdefault(table.name, {})
+        if scattered := [value for value in written if len(slots.get(value, [])) >= MAX_PIECES]:
+            self.replace(table, self.read(table, scattered), scattered)
+        for value, numbers in written.items():
+            slots.setdefault(value, []).extend(numbers)
+        return self._read_slots(table, written)
+
+    def _write(self, table: Table, rows: DataFrame, partitions: Collection[object]) -> dict[str, list[int]]:
+        if not partitions:
+            return {}
+        with self._lock:
+            taken = self._taken.setdefault(table.name, set())
+            slot = next(number for number in itertools.count() if number not in taken)
+            taken.add(slot)
         typed = rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
         )
         if any(field.metadata for field in table.schema):
             typed = typed.to(table.schema)
-        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(table, slot), partitionBy=table.partition_by)
-        self.slots.setdefault(table.name, {}).update({str(value): slot for value in partitions})
+        overwrite(typed, self._folder(table, slot), table.partition_by)
+        return {str(value): [slot] for value in partitions}
 
 
 class PublishedTables:
@@ -139,7 +191,7 @@ class PublishedTables:
     def change(self) -> Iterator[Draft]:
         """Publish all writes and notes of the block together, unless the block fails."""
         # Starting from an outdated version would write over folders that have come into use since.
-        self._journal = Journal(self.spark, self.root)
+        self._journal.refresh()
         draft = Draft(self.spark, self.root, self._journal.content)
         yield draft
         self._journal.save({"slots": draft.slots, "notes": draft.notes})
@@ -147,6 +199,6 @@ class PublishedTables:
 
 def restore_empty_partition_value(rows: DataFrame, column: str) -> DataFrame:
     """Spark reads a partition whose value is the empty text back as null. Undo that."""
-    if rows.schema[column].dataType.simpleString() != "string":
+    if rows.schema[column].dataType != StringType():
         return rows
     return rows.withColumn(column, F.expr(f"coalesce({column}, '')"))

@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripmart.sources.files import Folder, join, literal
 
@@ -38,12 +42,17 @@ def scratch_path(spark: SparkSession) -> str:
     return _scratch_folder(spark, shared_folder(spark)) / uuid.uuid4().hex
 
 
+def overwrite(rows: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False) -> None:
+    """Write rows as Parquet in place of earlier ones. With ``keep_others``, partitions that get no rows stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, partitionBy=partition_by)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as a Parquet table, in place of an earlier one, and return the written table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    overwrite(rows, path, partition_by)
     written = rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
-    return written.select(*rows.columns) if partition_by else written
+    return written.selectExpr(*rows.columns) if partition_by else written
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
+    """A few rows as a table. Sent through Arrow, they need no Python worker and Spark knows their size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> Folder:
     return Folder(spark, parent).temporary()

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.cleaning.clean_files import CLEAN_FOLDER, CleanFiles, clean_inputs
-from tripmart.operators.numbering import number_rows, with_lane
+from tripmart.operators.numbering import Positions, moves_into_gaps
+from tripmart.period import Period
 from tripmart.session import run_together
 from tripmart.sources.files import join
 from tripmart.sources.inputs import LOOKUPS, Inputs, MissingInputsError
 from tripmart.sources.published import Draft
-from tripmart.sources.scratch import materialize, output_folder, write_table
+from tripmart.sources.scratch import output_folder, write_table
 from tripmart.warehouse.constraints import RULES, IntegrityError, count_violations, enforce
 from tripmart.warehouse.dimensions import (
     CODE_TABLES,
@@ -25,7 +26,7 @@ from tripmart.warehouse.dimensions import (
     location_dimension,
     time_dimension,
 )
-from tripmart.warehouse.facts import decimal_measures, measured_trips, screened_trips, with_time_id
+from tripmart.warehouse.facts import accepted_trips, decimal_measures, measured_trips, screened_trips, with_time_id
 from tripmart.warehouse.tables import (
     DIM_DROPOFF_LOCATION,
     DIM_PICKUP_LOCATION,
@@ -41,99 +42,6 @@ log = logging.getLogger(__name__)
 LOCATION_ROLES = {"pickup": DIM_PICKUP_LOCATION, "dropoff": DIM_DROPOFF_LOCATION}
 
 
-def load_clean_files(inputs: Inputs, output_dir: str, strict: bool = False) -> Warehouse:
-    """Rebuild the warehouse in ``output_dir`` from the clean files there and the lookups of ``inputs``.
-
-    Ids start at 1 again and nothing of an earlier warehouse stays in the tables. That one remains readable
-    until the new one has passed its checks, and remains in force if the load stops or fails.
-    """
-    clean_dir = join(output_dir, CLEAN_FOLDER)
-    if missing := CleanFiles.missing(inputs.spark, clean_dir) + inputs.missing(*LOOKUPS):
-        raise MissingInputsError(missing)
-    clean = CleanFiles.open(inputs.spark, clean_dir)
-    dimensions = code_dimensions(inputs)
-    warehouse = Warehouse(inputs.spark, output_dir)
-    with warehouse.change() as draft:
-        draft.start_over()
-        add_files(draft, clean, clean.names, dimensions, strict, stage_code_dimensions(draft, dimensions, strict))
-    return warehouse
-
-
-def build_warehouse(inputs: Inputs, output_dir: str, strict: bool = False) -> Warehouse:
-    """Clean the delivered trips and load them. Nothing is written if an input is missing."""
-    inputs.require("raw_trips", *LOOKUPS)
-    clean_inputs(inputs, output_dir)
-    return load_clean_files(inputs, output_dir, strict)
-
-
-def open_or_build(spark: SparkSession, source: str | Inputs, output_dir: str) -> Warehouse:
-    """The warehouse that ``source`` names or, if that is an input folder, one built from it."""
-    if not isinstance(source, Inputs) and Warehouse.exists(spark, source):
-        return Warehouse.open(spark, source)
-    return build_warehouse(Inputs.of(spark, source), output_dir)
-
-
-def stage_code_dimensions(draft: Draft, dimensions: CodeDimensions, strict: bool) -> list[Callable[[], None]]:
-    """The actions that write and check the four dimensions that come from lookups."""
-    writes = [partial(draft.replace, table, dimensions[table.name]) for table in CODE_TABLES]
-    return [*writes, partial(check_tables, dimensions, dimensions, strict)]
-
-
-def add_files(
-    draft: Draft,
-    clean: CleanFiles,
-    names: Sequence[str],
-    dimensions: CodeDimensions,
-    strict: bool,
-    preparations: Iterable[Callable[[], None]] = (),
-) -> None:
-    """Write the facts of the named clean files into a draft, in place of any that these files gave before.
-
-    New hours extend ``dim_time``. Trips that break a rule go to ``rejected_trips``, or abort the load if
-    ``strict``. The ``preparations`` run beside the first pass over the trips and end before a fact is written.
-    """
-    trips = clean.trips(names)
-    screened = screened_trips(with_lane(trips), dimensions)
-    known_hours = draft.read(DIM_TIME) if draft.partitions(DIM_TIME) else None
-    census, *_ = run_together(
-        draft.spark,
-        [
-            lambda: materialize(screened.groupBy("source_file", "lane", "reason").count()),
-            lambda: draft.replace(DIM_TIME, time_dimension(trips, known_hours)),
-            *preparations,
-        ],
-    )
-    ledger = _tally(census, names, strict)
-    starts = _take_trip_ids(draft, ledger)
-
-    dim_time = draft.read(DIM_TIME)
-    accepted = screened.where("reason IS NULL")
-    numbered = number_rows(
-        with_time_id(measured_trips(accepted, "lane", "row_index"), dim_time),
-        lane_sizes=census.where("reason IS NULL"),
-        group="source_file",
-        starts=starts,
-        order=["pickup_at"],
-        name="trip_id",
-    )
-    run_together(
-        draft.spark,
-        [
-            lambda: _write_facts(draft, numbered.withColumns(decimal_measures()), names, dimensions),
-            lambda: draft.replace(REJECTED_TRIPS, screened.where("reason IS NOT NULL"), names),
-            lambda: check_tables({DIM_TIME.name: dim_time}, [DIM_TIME.name], strict=True),
-        ],
-    )
-    draft.notes["period"] = str(clean.period)
-    draft.notes.setdefault("files", {}).update(ledger)
-    for name, entry in ledger.items():
-        log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
-
-
-def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict: bool) -> None:
-    enforce(count_violations(tables, {name: RULES[name] for name in names}).collect(), strict)
-
-
 def load_warehouse(
     spark: SparkSession, source: str | Inputs, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -176,32 +84,122 @@ def load_dim_locations(spark: SparkSession, source: str | Inputs, output_dir: st
     return pickup.union(dropoff)
 
 
-def _tally(census: DataFrame, names: Sequence[str], strict: bool) -> dict[str, dict[str, int]]:
-    """The ledger entries of the files about to be loaded."""
-    ledger = {name: {"facts": 0, "rejected": 0} for name in names}
-    violations: Counter[str] = Counter()
-    for name, reason, trips in census.groupBy("source_file", "reason").sum("count").collect():
-        ledger[name]["rejected" if reason else "facts"] += trips
-        if reason:
-            violations[f"{FACT_TRIP.name}.{reason}"] += trips
-    if strict and violations:
-        raise IntegrityError(violations)
-    return ledger
-
-
-def _take_trip_ids(draft: Draft, ledger: Mapping[str, Mapping[str, int]]) -> dict[str, int]:
-    """Give each file the next free range of trip ids, and return where the ranges start."""
-    starts = {}
-    last = draft.notes.get("last_trip_id", 0)
-    for name, entry in ledger.items():
-        starts[name] = last + 1
-        last += entry["facts"]
-    draft.notes["last_trip_id"] = last
-    return starts
-
-
-def _write_facts(draft: Draft, facts: DataFrame, names: Sequence[str], dimensions: CodeDimensions) -> None:
-    """Write the facts, then test every rule on the files as they were written."""
-    draft.replace(FACT_TRIP, facts, names)
-    written = {**dimensions, DIM_TIME.name: draft.read(DIM_TIME), FACT_TRIP.name: draft.read(FACT_TRIP, names)}
-    check_tables(written, [FACT_TRIP.name], strict=True)
+def build_warehouse(inputs: Inputs, output_dir: str, strict: bool = False) -> Warehouse:
+    """Clean the delivered trips and load them. Nothing is written if an input is missing."""
+    inputs.require("raw_trips", *LOOKUPS)
+    clean_inputs(inputs, output_dir)
+    return load_clean_files(inputs, output_dir, strict)
+
+
+def open_or_build(spark: SparkSession, source: str | Inputs, output_dir: str) -> Warehouse:
+    """The warehouse that ``source`` names or, if that is an input folder, the one in ``output_dir``.
+
+    Where none has been loaded yet, it is built from the inputs.
+    """
+    if not isinstance(source, Inputs) and Warehouse.exists(spark, source):
+        return Warehouse.open(spark, source)
+    warehouse = Warehouse(spark, output_dir)
+    return warehouse if warehouse.is_loaded else build_warehouse(Inputs.of(spark, source), output_dir)
+
+
+def load_clean_files(inputs: Inputs, output_dir: str, strict: bool = False) -> Warehouse:
+    """Rebuild the warehouse in ``output_dir`` from the clean files there and the lookups of ``inputs``.
+
+    Ids start at 1 again and nothing of an earlier warehouse stays in the tables. That one remains readable
+    until the new one has passed its checks, and remains in force if the load stops or fails.
+    """
+    clean_dir = join(output_dir, CLEAN_FOLDER)
+    if missing := CleanFiles.missing(inputs.spark, clean_dir) + inputs.missing(*LOOKUPS):
+        raise MissingInputsError(missing)
+    clean = CleanFiles.open(inputs.spark, clean_dir)
+    dimensions = code_dimensions(inputs)
+    warehouse = Warehouse(inputs.spark, output_dir)
+    with warehouse.change() as draft:
+        draft.start_over()
+        add_files(draft, clean, clean.names, dimensions, strict)
+    return warehouse
+
+
+def add_files(draft: Draft, clean: CleanFiles, names: Sequence[str], dimensions: CodeDimensions, strict: bool) -> None:
+    """Write the facts of the named clean files into a draft, in place of any that these files gave before.
+
+    New hours extend ``dim_time``, and those of the ``dimensions`` that the draft lacks are written too. Trips that
+    break a rule go to ``rejected_trips``, or abort the load if ``strict``. The facts flow from scan to file
+    without a shuffle, apart from the few that take over the numbers of rejected trips.
+    """
+    trips = clean.trips(names)
+    _, _, (positions, rejected) = run_together(
+        draft.spark,
+        [
+            lambda: add_code_dimensions(draft, dimensions, strict),
+            lambda: draft.replace(DIM_TIME, time_dimension(trips, known=draft.read(DIM_TIME))),
+            lambda: _reject_trips(draft, trips, names, dimensions, strict),
+        ],
+    )
+    trip_count = sum(clean.rows_after[name] for name in names)
+    _write_facts(draft, positions, names, dimensions, trip_count - rejected.total(), trip_count)
+
+    loaded_period = Period.parse(draft.notes.get("period", str(clean.period)))
+    draft.notes["period"] = str(loaded_period.extended_by(clean.period))
+    for name in names:
+        entry = {"facts": clean.rows_after[name] - rejected[name], "rejected": rejected[name]}
+        draft.notes.setdefault("files", {})[name] = entry
+        log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
+
+
+def add_code_dimensions(draft: Draft, dimensions: CodeDimensions, strict: bool) -> None:
+    """Write and check those dimensions from lookups that the draft does not hold yet."""
+    if absent := [table for table in CODE_TABLES if not draft.partitions(table)]:
+        writes = [partial(draft.replace, table, dimensions[table.name]) for table in absent]
+        check = partial(check_tables, dimensions, [table.name for table in absent], strict)
+        run_together(draft.spark, [check, *writes])
+
+
+def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict: bool) -> None:
+    enforce(count_violations(tables, {name: RULES[name] for name in names}).collect(), strict)
+
+
+def _reject_trips(
+    draft: Draft, trips: DataFrame, names: Sequence[str], dimensions: CodeDimensions, strict: bool
+) -> tuple[Positions, Counter[str]]:
+    """Write the trips that break a rule. Returns the positions of all trips, and the rejections per file."""
+    positions = Positions(trips)
+    draft.replace(REJECTED_TRIPS, screened_trips(positions.rows(), dimensions).where("reason IS NOT NULL"), names)
+    per_file: Counter[str] = Counter()
+    per_rule: Counter[str] = Counter()
+    for name, reason, count in draft.read(REJECTED_TRIPS, names).groupBy("source_file", "reason").count().collect():
+        per_file[name] += count
+        per_rule[f"{FACT_TRIP.name}.{reason}"] += count
+    if strict and per_rule:
+        raise IntegrityError(per_rule)
+    return positions, per_file
+
+
+def _write_facts(
+    draft: Draft, positions: Positions, names: Sequence[str], dimensions: CodeDimensions, facts: int, trips: int
+) -> None:
+    """Write the ``facts`` among the ``trips`` under the next free ids, then test every rule on the written files."""
+    last_id = draft.notes.get("last_trip_id", 0)
+    tables = {**dimensions, DIM_TIME.name: draft.read(DIM_TIME)}
+
+    def write(rows: DataFrame, number: str) -> None:
+        measured = with_time_id(measured_trips(accepted_trips(rows, dimensions), number), tables[DIM_TIME.name])
+        numbered = measured.withColumns({"trip_id": F.col(number) + last_id, **decimal_measures()})
+        draft.append(FACT_TRIP, numbered, names)
+
+    def write_moved() -> None:
+        if 0 < facts < trips:
+            moves = moves_into_gaps(draft.read(REJECTED_TRIPS, names), facts, trips)
+            write(positions.rows_after(facts).join(moves, "position"), "new_position")
+
+    draft.leave_out(FACT_TRIP, names)
+    run_together(
+        draft.spark,
+        [
+            lambda: write(positions.rows().where(f"position <= {facts}"), "position"),
+            write_moved,
+            lambda: check_tables(tables, [DIM_TIME.name], strict=True),
+        ],
+    )
+    check_tables({**tables, FACT_TRIP.name: draft.read(FACT_TRIP, names)}, [FACT_TRIP.name], strict=True)
+    draft.notes["last_trip_id"] = last_id + facts

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from tripmart.period import Period
 from tripmart.sources.files import Folder, join
 from tripmart.sources.inputs import MissingInputsError
-from tripmart.sources.published import PublishedTables, Table
+from tripmart.sources.published import JOURNAL_FOLDER, PublishedTables, Table
 from tripmart.sources.schemas import CLEAN_TRIPS
 
 WAREHOUSE_FOLDER = "warehouse"
@@ -116,7 +116,13 @@ FACT_TRIP = Table(
 
 REJECTED_TRIPS = Table(
     "rejected_trips",
-    StructType([*CLEAN_TRIPS, _column("reason", StringType(), "First warehouse rule that the trip breaks")]),
+    StructType(
+        [
+            *CLEAN_TRIPS,
+            _column("reason", StringType(), "First warehouse rule that the trip breaks"),
+            _column("position", LongType(), "Place among the clean trips of its load", bookkeeping=True),
+        ]
+    ),
     partition_by="source_file",
 )
 
@@ -141,7 +147,7 @@ class Warehouse(PublishedTables):
 
     @staticmethod
     def exists(spark: SparkSession, output_dir: str) -> bool:
-        return Folder(spark, output_dir).has(join(WAREHOUSE_FOLDER, "journal"))
+        return Folder(spark, output_dir).has(join(WAREHOUSE_FOLDER, JOURNAL_FOLDER))
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str) -> Warehouse:
@@ -174,7 +180,7 @@ class Warehouse(PublishedTables):
 
     def rejected_trips(self) -> DataFrame:
         """The clean trips that broke a warehouse rule, with the reason."""
-        return self.current.read(REJECTED_TRIPS)
+        return self.current.read(REJECTED_TRIPS).selectExpr(*star_columns(REJECTED_TRIPS))
 
     def row_counts(self) -> DataFrame:
         """The size of each table as it is stored."""
