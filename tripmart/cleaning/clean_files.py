@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,103 +13,35 @@ from tripmart.functions.exact import ratio
 from tripmart.operators.rollups import file_report_level, rollup_with_total
 from tripmart.period import Period
 from tripmart.session import run_together
-from tripmart.sources.files import join, literal
-from tripmart.sources.inputs import Inputs, MissingInputsError
-from tripmart.sources.published import Journal, restore_empty_partition_value
+from tripmart.sources.files import join
+from tripmart.sources.inputs import Inputs
 from tripmart.sources.schemas import CLEAN_TRIPS
-from tripmart.sources.scratch import output_folder, overwrite
+from tripmart.sources.scratch import output_folder
+from tripmart.sources.table_folder import Table, TableFolder
 
 log = logging.getLogger(__name__)
 
-CLEAN_FOLDER = "clean"
+CLEAN_TABLE = Table("trips", CLEAN_TRIPS, partition_by=("source_file",))
 
 
-@dataclass(frozen=True)
-class CleanFiles:
-    """A folder of clean trips, with the rows of each source file before and after cleaning.
+def clean_monthly_files(spark: SparkSession, source: str | Inputs, output_dir: str | None = None) -> DataFrame:
+    """Write the plausible trips of each monthly file as a Parquet data set, and return them.
 
-    The counts are saved in the folder's journal after the data, so they also mark the folder as complete.
+    A rerun replaces the earlier output. The rows before and after are logged per file and in total.
     """
-
-    spark: SparkSession
-    path: str
-    period: Period
-    rows_before: dict[str, int]
-    rows_after: dict[str, int]
-
-    @classmethod
-    def write(cls, raw: DataFrame, path: str, period: Period) -> CleanFiles:
-        """Clean raw trips into ``path``, replacing all earlier output. The rows are not shuffled."""
-        return cls(raw.sparkSession, path, period, {}, {})._add(raw, period)
-
-    @classmethod
-    def update(cls, raw: DataFrame, path: str, period: Period) -> CleanFiles:
-        """Like ``write``, but the data sets of source files that ``raw`` does not hold stay as they are."""
-        if cls.missing(raw.sparkSession, path):
-            return cls.write(raw, path, period)
-        return cls.open(raw.sparkSession, path)._add(raw, period)
-
-    @staticmethod
-    def missing(spark: SparkSession, path: str) -> list[str]:
-        """The folder's path if it is absent or half written, else nothing."""
-        return [] if Journal(spark, path).content else [path]
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> CleanFiles:
-        report = Journal(spark, path).content
-        if not report:
-            raise MissingInputsError([path])
-        return cls(spark, path, Period.parse(report["period"]), report["rows_before"], report["rows_after"])
-
-    @property
-    def names(self) -> list[str]:
-        """All source files in code point order, also those left without a clean trip."""
-        return sorted(self.rows_before)
-
-    def trips(self, names: Collection[str] | None = None) -> DataFrame:
-        """The clean trips of all files, or of the named ones only."""
-        # A new edition without clean trips writes no data set, and so leaves the old one lying in the folder.
-        filled = [name for name in (self.names if names is None else names) if self.rows_after[name]]
-        trips = self.spark.read.schema(CLEAN_TRIPS).parquet(literal(self.path))
-        trips = restore_empty_partition_value(trips, "source_file")
-        return trips.where(F.col("source_file").isin(filled)).selectExpr(*CLEAN_TRIPS.names)
-
-    def _add(self, raw: DataFrame, period: Period) -> CleanFiles:
-        _, counts = run_together(
-            self.spark,
-            [
-                lambda: overwrite(clean_trips(raw, period), self.path, "source_file", keep_others=bool(self.names)),
-                lambda: _rows_per_file(raw, period).collect(),
-            ],
-        )
-        for name, before, after in sorted(counts):
-            _log_loss(name, before, after)
-        _log_loss("all files", sum(row.raw for row in counts), sum(row.kept for row in counts))
-        rows = {
-            "rows_before": self.rows_before | {row.source_file: row.raw for row in counts},
-            "rows_after": self.rows_after | {row.source_file: row.kept for row in counts},
-        }
-        covered = self.period.extended_by(period)
-        Journal(self.spark, self.path).save({"period": str(covered), **rows})
-        return replace(self, period=covered, **rows)
-
-
-def clean_inputs(inputs: Inputs, output_dir: str) -> CleanFiles:
-    """Clean all delivered trips into ``<output_dir>/clean``."""
-    inputs.require("raw_trips")
-    return CleanFiles.write(inputs.table("raw_trips"), join(output_dir, CLEAN_FOLDER), inputs.period)
-
-
-def clean_monthly_files(spark: SparkSession, source: str | Inputs, output_dir: str | None = None) -> DataFrame:
-    """Write the plausible trips of each monthly file as a Parquet data set, and return them."""
-    return clean_inputs(Inputs.of(spark, source), output_folder(spark, output_dir, "clean")).trips()
+    return clean_inputs(Inputs.of(spark, source), output_folder(spark, output_dir)).trips()
 
 
 def clean_report(spark: SparkSession, source: str | Inputs) -> DataFrame:
     """How many rows cleaning keeps and drops, per monthly file and in total. Nothing is written."""
     inputs = Inputs.of(spark, source)
+    files = (
+        inputs.table("raw_trips")
+        .groupBy("source_file")
+        .agg(F.expr("count(*) AS raw"), F.expr(f"count_if({is_clean(inputs.period)}) AS kept"))
+    )
     totals = rollup_with_total(
-        _rows_per_file(inputs.table("raw_trips"), inputs.period),
+        files,
         ["source_file"],
         F.expr("coalesce(sum(raw), 0) AS rows_before"),
         F.expr("coalesce(sum(kept), 0) AS rows_after"),
@@ -125,8 +56,70 @@ def clean_report(spark: SparkSession, source: str | Inputs) -> DataFrame:
     ).orderBy(F.asc_nulls_last("source_file"))
 
 
-def _rows_per_file(raw: DataFrame, period: Period) -> DataFrame:
-    return raw.groupBy("source_file").agg(F.expr("count(*) AS raw"), F.expr(f"count_if({is_clean(period)}) AS kept"))
+def clean_inputs(inputs: Inputs, output_dir: str) -> CleanFiles:
+    """Clean all delivered trips into the output folder."""
+    inputs.require("raw_trips")
+    clean = CleanFiles(inputs.spark, output_dir)
+    clean.replace_all(inputs.table("raw_trips"), inputs.period)
+    return clean
+
+
+class CleanFiles(TableFolder):
+    """The clean trips under ``<output_dir>/clean``. They flow from scan to file without a shuffle.
+
+    The journal counts the rows of each source file before and after cleaning. A file is entered only once its
+    data set is whole, so no later stage takes half-written data for complete.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, join(output_dir, "clean"))
+
+    @property
+    def is_complete(self) -> bool:
+        return "period" in self.journal.notes and not self.journal.notes.get("unfinished")
+
+    @property
+    def period(self) -> Period:
+        return Period.parse(self.journal.notes["period"])
+
+    @property
+    def files(self) -> dict[str, dict[str, int]]:
+        """The ``rows_before`` and ``rows_after`` of each source file, in code point order of the names."""
+        return self.journal.notes.get("files", {})
+
+    def trips(self, names: Collection[str] | None = None) -> DataFrame:
+        """The clean trips of all files, or of the named ones only."""
+        return self.read(CLEAN_TABLE, names)
+
+    def replace_all(self, raw: DataFrame, period: Period) -> None:
+        """Clean raw trips in place of all earlier output."""
+        self.journal.clear()
+        _, rows_before = run_together(
+            self.spark, [lambda: self.replace(CLEAN_TABLE, clean_trips(raw, period)), lambda: _rows_per_file(raw)]
+        )
+        self.journal.update(period=period, files=self._account_for(rows_before))
+
+    def replace_files(self, raw: DataFrame, period: Period) -> list[str]:
+        """Clean the source files that ``raw`` holds, keep the data sets of all others, and return the names."""
+        rows_before = _rows_per_file(raw)
+        names = sorted(rows_before)
+        others = set(self.journal.notes.get("unfinished", [])).difference(names)
+        covered = self.period.extended_by(period) if "period" in self.journal.notes else period
+        self.journal.update(unfinished=sorted(others.union(names)))
+        self.replace(CLEAN_TABLE, clean_trips(raw, period), names)
+        self.journal.update(period=covered, files=self.files | self._account_for(rows_before), unfinished=sorted(others))
+        return names
+
+    def _account_for(self, rows_before: dict[str, int]) -> dict[str, dict[str, int]]:
+        rows_after = dict.fromkeys(rows_before, 0) | _rows_per_file(self.trips(rows_before))
+        for name in sorted(rows_before):
+            _log_loss(name, rows_before[name], rows_after[name])
+        _log_loss("all files", sum(rows_before.values()), sum(rows_after.values()))
+        return {name: {"rows_before": rows_before[name], "rows_after": rows_after[name]} for name in rows_before}
+
+
+def _rows_per_file(trips: DataFrame) -> dict[str, int]:
+    return dict(trips.groupBy("source_file").count().collect())
 
 
 def _log_loss(name: str, before: int, after: int) -> None:

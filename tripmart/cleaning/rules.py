@@ -18,6 +18,8 @@ MAX_FARE = 500
 MIN_RIDERS, MAX_RIDERS = 1, 6
 MIN_MINUTES, MAX_MINUTES = 1, 300
 
+FILLED_TIP = "nanvl(coalesce(tip_amount, 0D), 0D)"
+
 
 def cleaning_rules(period: Period = DEFAULT_PERIOD) -> Rules:
     """The rules in the order in which a rejection is explained.
@@ -25,9 +27,7 @@ def cleaning_rules(period: Period = DEFAULT_PERIOD) -> Rules:
     Spark sorts NaN above every number, so an upper limit rejects it. The total has none and needs ``isnan``.
     """
     return {
-        "missing_key": " AND ".join(
-            f"{key} IS NOT NULL" for key in (PICKUP, DROPOFF, "pulocationid", "dolocationid")
-        ),
+        "missing_key": " AND ".join(f"{key} IS NOT NULL" for key in (PICKUP, DROPOFF, "pulocationid", "dolocationid")),
         "pickup_period": period.holds_time(PICKUP),
         "trip_distance": f"trip_distance > 0 AND trip_distance < {MAX_MILES}",
         "fare_amount": f"fare_amount > 0 AND fare_amount < {MAX_FARE}",
@@ -46,12 +46,8 @@ def is_clean(period: Period = DEFAULT_PERIOD) -> str:
 
 def complete_trips(trips: DataFrame) -> DataFrame:
     """Set a missing tip to zero and add ``trip_duration`` in unrounded minutes."""
-    return trips.withColumns(
-        {
-            "tip_amount": F.expr("nanvl(coalesce(tip_amount, 0D), 0D)"),
-            "trip_duration": microseconds_between(PICKUP, DROPOFF) / 60e6,
-        }
-    )
+    minutes = microseconds_between(PICKUP, DROPOFF) / 60e6
+    return trips.withColumns({"tip_amount": F.expr(FILLED_TIP), "trip_duration": minutes})
 
 
 def clean_trips(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hundredths(value: str) -> Column:
-    """A double in whole hundredths, rounded half away from zero as it is written: 1.005 gives 101.
+def hundredths(value: str) -> str:
+    """SQL for a double in whole hundredths, rounded half away from zero as it is written: 1.005 gives 101.
 
     Multiplying by 100 and rounding would give 100, because the double nearest to 1.005 lies just below it.
     Comparing with the double nearest to the halfway point decides as the decimal text does, without
@@ -21,7 +21,7 @@ def hundredths(value: str) -> Column:
     """
     below = f"floor(abs({value}) * 100)"
     rounded = f"{below} + IF(abs({value}) >= ({below} + 0.5D) / 100, 1D, 0D)"
-    return F.expr(f"try_cast(signum({value}) * ({rounded}) AS BIGINT)")
+    return f"try_cast(signum({value}) * ({rounded}) AS BIGINT)"
 
 
 def as_decimal(in_hundredths: str, precision: int = 18) -> Column:

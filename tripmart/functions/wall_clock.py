@@ -23,9 +23,9 @@ def slot_number(moment: str, minutes: int) -> Column:
     return F.expr(f"CAST({moment} - {EPOCH} AS BIGINT) DIV {60 * minutes}")
 
 
-def slot_start(number: str, minutes: int) -> Column:
-    """The first moment of a stretch numbered by ``slot_number``."""
-    return F.expr(f"{EPOCH} + ({number}) * INTERVAL {minutes} MINUTES")
+def hour_start(moment: str) -> Column:
+    """The moment cut to the full hour."""
+    return F.expr(f"CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ) + hour({moment}) * INTERVAL 1 HOUR")
 
 
 def year_month(moment: str) -> Column:
@@ -33,6 +33,15 @@ def year_month(moment: str) -> Column:
     return F.expr(f"year({moment}) * 100 + month({moment})")
 
 
+def is_weekend(day: str) -> str:
+    """SQL that is true on Saturday and Sunday."""
+    return f"weekday({day}) >= 5"
+
+
+def day_type(weekend: str) -> Column:
+    return F.expr(f"IF({weekend}, 'Weekend', 'Weekday')")
+
+
 def calendar_columns(day: str) -> dict[str, Column]:
     """The calendar hierarchy of a date. Days of the week run from 1, Monday, to 7, Sunday."""
     return {
@@ -41,6 +50,6 @@ def calendar_columns(day: str) -> dict[str, Column]:
         "month": F.expr(f"CAST(month({day}) AS SMALLINT)"),
         "day": F.expr(f"CAST(dayofmonth({day}) AS SMALLINT)"),
         "day_of_week": F.expr(f"CAST(weekday({day}) + 1 AS SMALLINT)"),
-        "is_weekend": F.expr(f"weekday({day}) >= 5"),
-        "day_type": F.expr(f"IF(weekday({day}) >= 5, 'Weekend', 'Weekday')"),
+        "is_weekend": F.expr(is_weekend(day)),
+        "day_type": day_type(is_weekend(day)),
     }

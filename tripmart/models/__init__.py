@@ -1 +1,5 @@
-"""Models learned from the facts."""
+"""Models learned from the facts.
+
+They learn from sums per cell, such as zone and hour, rather than from single trips. The facts are scanned once
+for that, and the cost of fitting does not grow with their number.
+"""

@@ -1,0 +1,33 @@
+"""Choosing how a stored table is joined."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from tripmart.sources.files import Folder
+
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files behind some rows are small enough for every executor to hold the rows.
+
+    Pass a plain read, with at most filters and new columns on top. Rows without files have no known size.
+    """
+    files = stored.inputFiles()
+    sizes = (Folder(stored.sparkSession, unquote(uri)).size(".") for uri in files)
+    return bool(files) and all(so_far <= MAX_BROADCAST_BYTES for so_far in accumulate(sizes))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a side of a join for broadcast if it ``is_small``. Otherwise Spark shuffles it and splits hot keys."""
+    return stored.hint("broadcast") if is_small(stored) else stored
+
+
+def narrowed_to(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows that have no partner in ``stored``, if that ``is_small``; else keep them all."""
+    return rows.join(stored.hint("broadcast"), list(keys), "left_semi") if is_small(stored) else rows

@@ -29,22 +29,24 @@ class Positions:
     def __init__(self, stored: DataFrame) -> None:
         self._stored = stored
         sizes = stored.groupBy(F.col(FILE_PATH).alias("path")).agg(F.count("*").alias("size"))
-        self._files = materialize(
-            sizes.withColumn("last_position", sum_so_far("size", [], ["path"])).selectExpr(
-                "path", "xxhash64(path) AS file_key", "last_position - size + 1 AS first_position", "last_position"
-            )
-        )
-        starts = self._files.select("file_key", "first_position")
-        self._starts = F.broadcast(starts) if starts.count() <= MAX_BROADCAST_FILES else starts
+        self._files = materialize(sizes.withColumn("last_position", sum_so_far("size", [], ["path"])))
+        starts = self._files.selectExpr("xxhash64(path) AS file_key", "last_position - size + 1 AS first_position")
+        self._starts = F.broadcast(starts) if len(stored.inputFiles()) <= MAX_BROADCAST_FILES else starts
 
     def rows(self) -> DataFrame:
         """All rows, each with its ``position``."""
         return self._place(self._stored)
 
-    def rows_after(self, position: int) -> DataFrame:
-        """The rows beyond a position. Earlier files are not opened."""
-        (first_file,) = self._files.where(f"last_position > {position}").agg(F.min("path")).first()
-        return self._place(self._stored.where(F.col(FILE_PATH) >= first_file)).where(f"position > {position}")
+    def moved_into(self, gaps: DataFrame, kept: int) -> DataFrame:
+        """The rows beyond position ``kept`` that are no gaps, each under the ``position`` of a gap up to ``kept``.
+
+        ``gaps`` has the ``position`` of every row that is left out, at least one; ``kept`` counts the others.
+        """
+        last_files = self._files.where(f"last_position > {kept}")
+        first_file, total = last_files.agg(F.min("path"), F.max("last_position")).first()
+        last_rows = self._place(self._stored.where(F.col(FILE_PATH) >= first_file)).where(f"position > {kept}")
+        moved = last_rows.join(_moves(gaps.select("position"), kept, total), "position")
+        return moved.selectExpr(*self._stored.columns, "new_position AS position")
 
     def _place(self, stored: DataFrame) -> DataFrame:
         return (
@@ -54,14 +56,10 @@ class Positions:
         )
 
 
-def moves_into_gaps(gaps: DataFrame, kept: int, total: int) -> DataFrame:
-    """Give each remaining ``position`` above ``kept`` a ``new_position`` in a gap, so that 1 to ``kept`` are taken.
-
-    ``gaps`` has the ``position`` of each of the ``total - kept`` rows that are left out.
-    """
+def _moves(gaps: DataFrame, kept: int, total: int) -> DataFrame:
+    """Pair the n-th ``position`` beyond ``kept`` that is no gap with the n-th gap, its ``new_position``."""
     beyond = gaps.sparkSession.range(kept + 1, total + 1).toDF("position")
-    movers = beyond.join(gaps, "position", "left_anti")
-    loose = gaps.select("position").where(f"position <= {kept}").union(movers)
+    loose = gaps.where(f"position <= {kept}").union(beyond.join(gaps, "position", "left_anti"))
     sliced = loose.selectExpr("position", f"position > {kept} AS moves", f"position DIV {POSITIONS_PER_SLICE} AS slice")
     return (
         with_running_total(sliced, ["moves"], ["position"], "1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def rollup_with_total(rows: DataFrame, keys: Sequence[str], *measures: Column) -
     return levels.where(f"is_total = 1 OR {keys[0]} IS NOT NULL").drop("is_total")
 
 
+def rollup_without_total(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Like ``rollup``, but the first key is the highest level."""
+    return rows.groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
+
+
 def level_name(keys: Sequence[str], names: Sequence[str]) -> Column:
     """Name a rollup row by how many of its keys are filled: ``names[0]`` for none, and so on."""
     cases = " ".join(f"WHEN {key} IS NULL THEN '{name}'" for key, name in zip(keys, names))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import io
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,17 +17,6 @@ LINE_END = "\r\n"
 ZONE_HEADER_ALIASES = {"zone": "zone_name"}
 
 
-@dataclass(frozen=True)
-class CsvFile:
-    """A written CSV file with a header line."""
-
-    path: str
-    schema: StructType
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return _read_csv(spark, self.path, self.schema, LINE_END)
-
-
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone lookup with its text exactly as written, line breaks and outer spaces included.
 
@@ -51,8 +39,8 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, schema, line_end).select(*ZONE_LOOKUP.names)
 
 
-def write_csv_file(result: DataFrame, folder: str, name: str) -> CsvFile:
-    """Write a report as a single UTF-8 file with a header, keeping the order of its rows.
+def write_csv_file(result: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a report as a single UTF-8 file with a header and its rows in order, and return the written rows.
 
     Spark formats the rows in parallel. Its part files are numbered in row order and are joined as bytes.
     """
@@ -63,7 +51,7 @@ def write_csv_file(result: DataFrame, folder: str, name: str) -> CsvFile:
         parts = Folder(result.sparkSession, staging / "parts")
         result.select(csv_line(result.columns)).write.text(parts.path, compression="none", lineSep=LINE_END)
         target.write_text(name, header.getvalue(), followed_by=[parts / part for part in parts.names()])
-    return CsvFile(target / name, result.schema)
+    return _read_csv(result.sparkSession, target / name, result.schema, LINE_END)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str) -> DataFrame:

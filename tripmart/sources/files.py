@@ -8,10 +8,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,7 +25,7 @@ def literal(path: str) -> str:
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, which need not exist yet. Where a method takes a name, ``.`` stands for the path itself."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -37,13 +37,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
-    def names(self) -> list[str]:
+    def names(self, within: str = ".") -> list[str]:
         """What the folder holds, in code point order, without the hidden entries that Spark skips too."""
-        if not self.has("."):
+        if not self.has(within):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._locate(".")))
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._locate(within)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._file_system.getFileStatus(self._locate(name)).getLen()
+
     def stamp(self, name: str) -> str:
         """A text that changes when the file, or the folder of files, is delivered again."""
         path = self._locate(name)
@@ -52,11 +56,8 @@ class Folder:
         return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._locate(name))
-        try:
+        with closing(self._file_system.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. Fails if the name is taken."""
@@ -67,17 +68,11 @@ class Folder:
 
     def write_text(self, name: str, text: str, followed_by: Sequence[str] = ()) -> None:
         """Write a file from a text and then the bytes of the given files, replacing an earlier one."""
-        target = self._file_system.create(self._locate(name), True)
-        try:
+        with closing(self._file_system.create(self._locate(name), True)) as target:
             target.write(text.encode("utf-8"))
             for path in followed_by:
-                source = self._file_system.open(self._path_class(path))
-                try:
+                with closing(self._file_system.open(self._path_class(path))) as source:
                     source.transferTo(target)
-                finally:
-                    source.close()
-        finally:
-            target.close()
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
@@ -97,10 +92,10 @@ class Folder:
         return Folder(self.spark, self / name)
 
     def _locate(self, name: str) -> JavaObject:
-        return self._path_class(self / name)
+        return self._path_class(self.path if name == "." else self / name)
 
     @cached_property
-    def _path_class(self):
+    def _path_class(self) -> JavaClass:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.period import DEFAULT_PERIOD, Period
 from tripmart.sources.code_lists import STANDARD_CODE_LISTS
 from tripmart.sources.csv_files import read_zone_csv
-from tripmart.sources.files import Folder, literal
+from tripmart.sources.files import Folder, join, literal
 from tripmart.sources.monthly_files import read_monthly_files
 from tripmart.sources.schemas import INPUT_TABLES
+from tripmart.sources.scratch import local_table
 
 LOOKUPS = ("zone_lookup", "payment_codes", "vendor_codes")
 
@@ -56,10 +57,21 @@ class Inputs:
         return source if isinstance(source, Inputs) else cls(spark, source)
 
     def table(self, name: str) -> DataFrame:
+        """One of the input tables, with its declared schema."""
         if name not in self._tables:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The files that land in ``<table>.parquet`` as a stream, with the table's declared schema."""
+        if f"{name}.parquet" not in self._entries:
+            raise MissingInputsError([self.folder / f"{name}.parquet"])
+        # A stream wants a folder or a pattern. As a pattern, the table's name matches a single file too.
+        pattern = join(literal(self.folder.path), f"{name}[.]parquet")
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        # By default, Spark passes over a file that was last changed a week before the newest one.
+        return reader.option("maxFileAge", "36500d").parquet(pattern)
+
     def paths(self, name: str) -> list[str]:
         """Where a table is read from. A standard code list has no path."""
         if name == "zone_lookup" and self._zone_csv:
@@ -98,7 +110,7 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         paths = self.paths(name)
         if not paths:
-            return self.spark.createDataFrame(STANDARD_CODE_LISTS[name], INPUT_TABLES[name])
+            return local_table(self.spark, STANDARD_CODE_LISTS[name], INPUT_TABLES[name])
         if name == "raw_trips" and self._monthly_files:
             return read_monthly_files(self.spark, paths)
         if name == "zone_lookup" and paths != [self.folder / "zone_lookup.parquet"]:

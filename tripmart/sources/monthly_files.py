@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from tripmart.session import run_together
 from tripmart.sources.files import literal
 from tripmart.sources.schemas import RAW_TRIPS, TRIP
+from tripmart.sources.scratch import local_table
 
 
 def read_monthly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -22,7 +23,7 @@ def read_monthly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     A filter on ``source_file`` removes the other files from the plan.
     """
     files = run_together(spark, [partial(_read_file, spark, str(path)) for path in paths])
-    return reduce(DataFrame.union, files) if files else spark.createDataFrame([], RAW_TRIPS)
+    return reduce(DataFrame.union, files) if files else local_table(spark, [], RAW_TRIPS)
 
 
 def _read_file(spark: SparkSession, path: str) -> DataFrame:

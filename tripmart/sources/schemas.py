@@ -1,70 +1,53 @@
-"""The declared schemas of the inputs. Nothing is inferred."""
+"""The declared schemas of the inputs, and short names for the column types. Nothing is inferred."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql import types
+from pyspark.sql.types import DataType, StructField, StructType
+
+BIGINT = types.LongType()
+BOOLEAN = types.BooleanType()
+DATE = types.DateType()
+DOUBLE = types.DoubleType()
+INT = types.IntegerType()
+SMALLINT = types.ShortType()
+TEXT = types.StringType()
+TOTAL = types.DecimalType(18, 2)
+WALL_CLOCK = types.TimestampNTZType()
 
 
-def struct(**columns: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+def struct(*first: StructField, **columns: DataType) -> StructType:
+    return StructType([*first, *(StructField(name, data_type) for name, data_type in columns.items())])
 
 
 TRIP = struct(
-    vendorid=LongType(),
-    tpep_pickup_datetime=TimestampNTZType(),
-    tpep_dropoff_datetime=TimestampNTZType(),
-    passenger_count=DoubleType(),
-    trip_distance=DoubleType(),
-    store_and_fwd_flag=StringType(),
-    pulocationid=LongType(),
-    dolocationid=LongType(),
-    payment_type=LongType(),
-    fare_amount=DoubleType(),
-    surcharge_amount=DoubleType(),
-    tip_amount=DoubleType(),
-    tolls_amount=DoubleType(),
-    total_amount=DoubleType(),
+    vendorid=BIGINT,
+    tpep_pickup_datetime=WALL_CLOCK,
+    tpep_dropoff_datetime=WALL_CLOCK,
+    passenger_count=DOUBLE,
+    trip_distance=DOUBLE,
+    store_and_fwd_flag=TEXT,
+    pulocationid=BIGINT,
+    dolocationid=BIGINT,
+    payment_type=BIGINT,
+    fare_amount=DOUBLE,
+    surcharge_amount=DOUBLE,
+    tip_amount=DOUBLE,
+    tolls_amount=DOUBLE,
+    total_amount=DOUBLE,
 )
 
-RAW_TRIPS = StructType([StructField("source_file", StringType()), *TRIP])
-
-CLEAN_TRIPS = StructType([*RAW_TRIPS, StructField("trip_duration", DoubleType())])
+RAW_TRIPS = struct(StructField("source_file", TEXT), *TRIP)
 
-TRIP_FEED = StructType(
-    [
-        *struct(
-            message_id=LongType(), trip_ref=LongType(), revision=IntegerType(), received_at=TimestampNTZType()
-        ),
-        *TRIP,
-        StructField("remark", StringType()),
-    ]
-)
-
-ZONE_LOOKUP = struct(locationid=LongType(), borough=StringType(), zone_name=StringType())
+CLEAN_TRIPS = struct(*RAW_TRIPS, trip_duration=DOUBLE)
 
-ZONE_REVISIONS = struct(
-    revision_id=LongType(),
-    locationid=LongType(),
-    valid_from=TimestampNTZType(),
-    borough=StringType(),
-    zone_name=StringType(),
-)
+MESSAGE = struct(trip_ref=BIGINT, message_id=BIGINT, revision=INT, received_at=WALL_CLOCK)
 
-PAYMENT_CODES = struct(payment_id=LongType(), payment_type=StringType(), payment_category=StringType())
+TRIP_FEED = struct(*MESSAGE, *TRIP, remark=TEXT)
 
-VENDOR_CODES = struct(vendor_id=LongType(), vendor_name=StringType(), service_type=StringType())
+ZONE_LOOKUP = struct(locationid=BIGINT, borough=TEXT, zone_name=TEXT)
 
-TRIP_FILES = struct(file_name=StringType(), period_start=DateType(), period_end=DateType())
+ZONE_REVISIONS = struct(revision_id=BIGINT, locationid=BIGINT, valid_from=WALL_CLOCK, borough=TEXT, zone_name=TEXT)
 
 INPUT_TABLES = {
     "raw_trips": RAW_TRIPS,
@@ -72,7 +55,7 @@ INPUT_TABLES = {
     "trip_feed": TRIP_FEED,
     "zone_lookup": ZONE_LOOKUP,
     "zone_revisions": ZONE_REVISIONS,
-    "payment_codes": PAYMENT_CODES,
-    "vendor_codes": VENDOR_CODES,
-    "trip_files": TRIP_FILES,
+    "payment_codes": struct(payment_id=BIGINT, payment_type=TEXT, payment_category=TEXT),
+    "vendor_codes": struct(vendor_id=BIGINT, vendor_name=TEXT, service_type=TEXT),
+    "trip_files": struct(file_name=TEXT, period_start=DATE, period_end=DATE),
 }

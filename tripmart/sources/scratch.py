@@ -5,6 +5,7 @@ What is written there outlives any executor.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tripmart.sources.files import Folder, join, literal
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,9 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
     return shared_folder(spark)
 
 
-def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job writes: the folder that the caller chose, or else a new one in the shared folder."""
-    return str(chosen) if chosen else join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+    if chosen:
+        return str(chosen)
+    folder = join(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+    log.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -42,31 +49,22 @@ def scratch_path(spark: SparkSession) -> str:
     return _scratch_folder(spark, shared_folder(spark)) / uuid.uuid4().hex
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False) -> None:
-    """Write rows as Parquet in place of earlier ones. With ``keep_others``, partitions that get no rows stay."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, partitionBy=partition_by)
-
-
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table, in place of an earlier one, and return the written table."""
-    overwrite(rows, path, partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
-    return written.selectExpr(*rows.columns) if partition_by else written
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
-    Unlike a checkpoint, a written table has a measured size. Spark goes by that size to decide whether a
-    join may broadcast the rows, and shuffles them if they turn out large.
+    Unlike a checkpoint, a written table has a measured size, by which a join can decide whether to broadcast it.
     """
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
     """A few rows as a table. Sent through Arrow, they need no Python worker and Spark knows their size."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

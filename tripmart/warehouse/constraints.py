@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import MAX_MINUTES, MAX_RIDERS, MIN_MINUTES, MIN_RIDERS
 from tripmart.functions.rules import Rules, is_broken
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.warehouse.tables import STAR_TABLES, star_columns
 
 log = logging.getLogger(__name__)
@@ -131,14 +132,12 @@ def mark_listed(
 ) -> tuple[DataFrame, Rules]:
     """Look the keys up in their dimensions. Returns the rows and, over them, one rule per foreign key."""
     for name, foreign_key in foreign_keys.items():
-        listed = tables[foreign_key.table].selectExpr(f"{foreign_key.key} AS listed_{name}")
+        listed = broadcast_if_small(tables[foreign_key.table]).selectExpr(f"{foreign_key.key} AS listed_{name}")
         rows = rows.join(listed, F.expr(f"{foreign_key.column} = listed_{name}"), "left")
     return rows, {name: f"listed_{name} IS NOT NULL" for name in foreign_keys}
 
 
-def count_violations(
-    tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] | None = None
-) -> DataFrame:
+def count_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] | None = None) -> DataFrame:
     """One row per rule: ``table_name``, ``rule``, ``checked_rows`` and ``violations``.
 
     ``rules`` says which tables to check and how; by default all, by ``RULES``. A single scan of a table
@@ -164,16 +163,24 @@ def count_violations(
     )
 
 
-def enforce(report: Iterable[Row], strict: bool) -> None:
-    """Fail if a rule is broken. Unless ``strict``, a delivered value beyond a limit only draws a warning."""
-    broken = [row for row in report if row.violations]
-    violations = {f"{row.table_name}.{row.rule}": row.violations for row in broken}
-    if any(strict or not RULES[row.table_name].is_about_values(row.rule) for row in broken):
+def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict: bool) -> None:
+    """Fail if a named table breaks a rule. Unless ``strict``, a value beyond a limit only draws a warning.
+
+    The tables that are not named serve the foreign keys.
+    """
+    counts = count_violations(tables, {name: RULES[name] for name in names}).collect()
+    violations = broken_rules(counts)
+    if broken_rules(row for row in counts if strict or not RULES[row.table_name].is_about_values(row.rule)):
         raise IntegrityError(violations)
     if violations:
         log.warning("Integrity rules broken: %s", describe(violations))
 
 
+def broken_rules(counts: Iterable[Row]) -> dict[str, int]:
+    """The offending rows per broken rule, from the rows of ``count_violations``."""
+    return {f"{row.table_name}.{row.rule}": row.violations for row in counts if row.violations}
+
+
 def describe(violations: Mapping[str, int]) -> str:
     return ", ".join(f"{rule} ({rows} rows)" for rule, rows in sorted(violations.items()))
 

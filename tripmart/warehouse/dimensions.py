@@ -9,17 +9,19 @@ from tripmart.cleaning.rules import PICKUP
 from tripmart.functions.text import name_or_unknown
 from tripmart.functions.wall_clock import calendar_columns
 from tripmart.sources.inputs import Inputs
-from tripmart.sources.published import Snapshot
 from tripmart.warehouse.tables import (
     DIM_DROPOFF_LOCATION,
     DIM_PAYMENT,
     DIM_PICKUP_LOCATION,
     DIM_SERVICE,
     DIM_TIME,
+    Warehouse,
 )
 
 CITY = "New York City"
 
+LOCATION_ROLES = {"pickup": DIM_PICKUP_LOCATION, "dropoff": DIM_DROPOFF_LOCATION}
+
 CODE_TABLES = (DIM_PICKUP_LOCATION, DIM_DROPOFF_LOCATION, DIM_PAYMENT, DIM_SERVICE)
 
 # The four dimensions that come from lookups rather than from the trips, by table name.
@@ -56,33 +58,30 @@ def code_dimensions(inputs: Inputs) -> CodeDimensions:
     }
 
 
-def stored_code_dimensions(snapshot: Snapshot) -> CodeDimensions:
-    return {table.name: snapshot.read(table) for table in CODE_TABLES}
+def stored_code_dimensions(warehouse: Warehouse) -> CodeDimensions:
+    return {table.name: warehouse.read(table) for table in CODE_TABLES}
 
 
-def pickup_hour_columns() -> dict[str, Column]:
-    return {
-        "pickup_date": F.expr(f"CAST({PICKUP} AS DATE)"),
-        "hour": F.expr(f"CAST(hour({PICKUP}) AS SMALLINT)"),
-    }
+def pickup_hour_columns() -> list[str]:
+    return [f"CAST({PICKUP} AS DATE) AS pickup_date", f"CAST(hour({PICKUP}) AS SMALLINT) AS hour"]
 
 
 def time_dimension(clean: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per date and hour in which a clean trip began, numbered from 1 in time order.
 
-    Given the ``known`` dimension, its rows keep their ids and only new hours are numbered on after them.
+    Given the ``known`` dimension, only the hours that it lacks are returned, numbered on after its highest id.
     """
+    # The minimum of a text needs a sort. Taking distinct rows first keeps that away from the trips.
     hours = (
-        clean.withColumns(pickup_hour_columns())
-        .select("pickup_date", "hour", "source_file")
+        clean.selectExpr(*pickup_hour_columns(), "source_file")
         .distinct()
         .groupBy("pickup_date", "hour")
-        .agg(F.min("source_file").alias("first_file"), F.lit(None).cast("long").alias("time_id"))
+        .agg(F.min("source_file").alias("first_file"))
     )
+    last_id = F.lit(0)
     if known is not None:
-        new_hours = hours.join(known, ["pickup_date", "hour"], "left_anti")
-        hours = known.select(*hours.columns).unionByName(new_hours)
-    # Known ids have no gaps, so they come out as they went in. The window holds at most 24 rows a day.
-    order = Window.orderBy(F.asc_nulls_last("time_id"), "pickup_date", "hour")
-    numbered = hours.withColumn("time_id", F.row_number().over(order).cast("long"))
-    return numbered.withColumns(calendar_columns("pickup_date")).selectExpr(*DIM_TIME.schema.names)
+        hours = hours.join(known, ["pickup_date", "hour"], "left_anti")
+        last_id = known.selectExpr("coalesce(max(time_id), 0)").scalar()
+    # The window holds at most 24 rows per day of the period.
+    place = F.row_number().over(Window.orderBy("pickup_date", "hour"))
+    return hours.withColumns({"time_id": last_id + place, **calendar_columns("pickup_date")}).to(DIM_TIME.schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.cleaning.rules import DROPOFF, PICKUP
 from tripmart.functions.exact import as_decimal, hundredths
 from tripmart.functions.rules import Rules, all_hold, first_broken
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.warehouse.constraints import FACT_RULES, mark_listed
 from tripmart.warehouse.dimensions import CodeDimensions, pickup_hour_columns
 from tripmart.warehouse.tables import FACT_TRIP
@@ -32,6 +33,8 @@ HUNDREDTHS = {
     "trip_duration": "centiminutes",
 }
 
+MEASURES = ("fare_amount", "tip_amount", "total_amount", "trip_distance", "passenger_count", "trip_duration")
+
 
 def with_codes(trips: DataFrame) -> DataFrame:
     return trips.selectExpr("*", *(f"{reported} AS {code}" for code, reported in CODES.items()))
@@ -41,7 +44,7 @@ def accepted_trips(clean: DataFrame, dimensions: CodeDimensions) -> DataFrame:
     """The clean trips that keep every warehouse rule, with their codes under the fact table's names."""
     trips = with_codes(clean).where(all_hold(FACT_RULES.limits))
     for foreign_key in FACT_RULES.codes.values():
-        listed = dimensions[foreign_key.table].selectExpr(f"{foreign_key.key} AS listed")
+        listed = broadcast_if_small(dimensions[foreign_key.table]).selectExpr(f"{foreign_key.key} AS listed")
         trips = trips.join(listed, F.expr(f"{foreign_key.column} = listed"), "left_semi")
     return trips
 
@@ -58,14 +61,14 @@ def screened_trips(trips: DataFrame, dimensions: CodeDimensions, first: Rules |
 
 def measured_trips(accepted: DataFrame, *keep: str) -> DataFrame:
     """Accepted trips as the reports see them: times, codes, and measures in whole hundredths."""
-    return accepted.select(
+    return accepted.selectExpr(
         "source_file",
-        F.expr(f"{PICKUP} AS pickup_at"),
-        F.expr(f"{DROPOFF} AS dropoff_at"),
-        *(column.alias(name) for name, column in pickup_hour_columns().items()),
+        f"{PICKUP} AS pickup_at",
+        f"{DROPOFF} AS dropoff_at",
+        *pickup_hour_columns(),
         *CODES,
-        *(hundredths(measure).alias(name) for measure, name in HUNDREDTHS.items()),
-        F.expr("try_cast(passenger_count AS SMALLINT) AS passenger_count"),
+        *(f"{hundredths(measure)} AS {name}" for measure, name in HUNDREDTHS.items()),
+        "try_cast(passenger_count AS SMALLINT) AS passenger_count",
         *keep,
     )
 
@@ -73,15 +76,13 @@ def measured_trips(accepted: DataFrame, *keep: str) -> DataFrame:
 def decimal_measures() -> dict[str, Column]:
     """The measures of ``measured_trips`` with the names and types that they have in the fact table."""
     return {
-        measure: as_decimal(name, FACT_TRIP.schema[measure].dataType.precision)
-        for measure, name in HUNDREDTHS.items()
+        measure: as_decimal(name, FACT_TRIP.schema[measure].dataType.precision) for measure, name in HUNDREDTHS.items()
     }
 
 
 def with_time_id(trips: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Look up each trip's pickup hour. A missing hour fails the job, where an inner join would lose trips."""
     missing = "raise_error(concat('dim_time has no row for ', pickup_date, ', hour ', hour))"
-    hours = dim_time.select("pickup_date", "hour", "time_id")
-    return trips.join(hours, ["pickup_date", "hour"], "left").withColumn(
-        "time_id", F.expr(f"coalesce(time_id, {missing})")
-    )
+    hours = broadcast_if_small(dim_time).select("pickup_date", "hour", "time_id")
+    matched = trips.join(hours, ["pickup_date", "hour"], "left")
+    return matched.withColumn("time_id", F.expr(f"coalesce(time_id, {missing})"))

@@ -1,68 +1,45 @@
-"""The load stage: from clean files and lookups to a published star schema."""
+"""The jobs that build the warehouse, or single tables of it, from the deliveries."""
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.cleaning.clean_files import CLEAN_FOLDER, CleanFiles, clean_inputs
-from tripmart.operators.numbering import Positions, moves_into_gaps
-from tripmart.period import Period
+from tripmart.cleaning.clean_files import CleanFiles, clean_inputs
 from tripmart.session import run_together
 from tripmart.sources.files import join
 from tripmart.sources.inputs import LOOKUPS, Inputs, MissingInputsError
-from tripmart.sources.published import Draft
 from tripmart.sources.scratch import output_folder, write_table
-from tripmart.warehouse.constraints import RULES, IntegrityError, count_violations, enforce
-from tripmart.warehouse.dimensions import (
-    CODE_TABLES,
-    CodeDimensions,
-    code_dimensions,
-    location_dimension,
-    time_dimension,
-)
-from tripmart.warehouse.facts import accepted_trips, decimal_measures, measured_trips, screened_trips, with_time_id
-from tripmart.warehouse.tables import (
-    DIM_DROPOFF_LOCATION,
-    DIM_PICKUP_LOCATION,
-    DIM_TIME,
-    FACT_TRIP,
-    REJECTED_TRIPS,
-    Warehouse,
-    star_columns,
-)
-
-log = logging.getLogger(__name__)
-
-LOCATION_ROLES = {"pickup": DIM_PICKUP_LOCATION, "dropoff": DIM_DROPOFF_LOCATION}
+from tripmart.warehouse.constraints import check_tables
+from tripmart.warehouse.dimensions import LOCATION_ROLES, code_dimensions, location_dimension, time_dimension
+from tripmart.warehouse.loader import rebuild
+from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, Warehouse, star_columns
 
 
 def load_warehouse(
     spark: SparkSession, source: str | Inputs, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Rebuild the whole star schema from the deliveries, and return the row count of each written table."""
-    output_dir = output_folder(spark, output_dir, "warehouse")
-    return build_warehouse(Inputs.of(spark, source), output_dir, strict).row_counts()
+    """Rebuild the whole star schema from the deliveries, and return the row count of each written table.
+
+    Clean trips that break an integrity rule are kept in ``rejected_trips``; if ``strict``, they abort the load.
+    """
+    return build_warehouse(Inputs.of(spark, source), output_folder(spark, output_dir), strict).row_counts()
 
 
 def load_fact_trip(
     spark: SparkSession, source: str | Inputs, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Rebuild the fact table, along with the dimensions that its keys point to, and return it."""
-    output_dir = output_folder(spark, output_dir, "warehouse")
-    return build_warehouse(Inputs.of(spark, source), output_dir, strict).table(FACT_TRIP.name)
+    return build_warehouse(Inputs.of(spark, source), output_folder(spark, output_dir), strict).table(FACT_TRIP.name)
 
 
 def load_dim_time(spark: SparkSession, source: str | Inputs, output_dir: str | None = None) -> DataFrame:
     """Build and check the time dimension alone, as the table ``<output_dir>/dim_time``, and return it."""
-    output_dir = output_folder(spark, output_dir, DIM_TIME.name)
+    output_dir = output_folder(spark, output_dir)
     clean = clean_inputs(Inputs.of(spark, source), output_dir)
-    hours = time_dimension(clean.trips()).to(DIM_TIME.schema).select(*star_columns(DIM_TIME))
+    hours = time_dimension(clean.trips()).select(*star_columns(DIM_TIME))
     written = write_table(hours, join(output_dir, DIM_TIME.name))
     check_tables({DIM_TIME.name: written}, [DIM_TIME.name], strict=True)
     return written
@@ -72,7 +49,7 @@ def load_dim_locations(spark: SparkSession, source: str | Inputs, output_dir: st
     """Build the two location dimensions alone, as tables in ``output_dir``, and return them with a ``role``."""
     inputs = Inputs.of(spark, source)
     inputs.require("zone_lookup")
-    output_dir = output_folder(spark, output_dir, "locations")
+    output_dir = output_folder(spark, output_dir)
     locations = location_dimension(inputs.table("zone_lookup"))
 
     def write(role: str) -> DataFrame:
@@ -91,115 +68,24 @@ def build_warehouse(inputs: Inputs, output_dir: str, strict: bool = False) -> Wa
     return load_clean_files(inputs, output_dir, strict)
 
 
-def open_or_build(spark: SparkSession, source: str | Inputs, output_dir: str) -> Warehouse:
-    """The warehouse that ``source`` names or, if that is an input folder, the one in ``output_dir``.
-
-    Where none has been loaded yet, it is built from the inputs.
-    """
-    if not isinstance(source, Inputs) and Warehouse.exists(spark, source):
-        return Warehouse.open(spark, source)
-    warehouse = Warehouse(spark, output_dir)
-    return warehouse if warehouse.is_loaded else build_warehouse(Inputs.of(spark, source), output_dir)
-
-
 def load_clean_files(inputs: Inputs, output_dir: str, strict: bool = False) -> Warehouse:
-    """Rebuild the warehouse in ``output_dir`` from the clean files there and the lookups of ``inputs``.
-
-    Ids start at 1 again and nothing of an earlier warehouse stays in the tables. That one remains readable
-    until the new one has passed its checks, and remains in force if the load stops or fails.
-    """
-    clean_dir = join(output_dir, CLEAN_FOLDER)
-    if missing := CleanFiles.missing(inputs.spark, clean_dir) + inputs.missing(*LOOKUPS):
+    """Rebuild the warehouse in ``output_dir`` from the clean files there and the lookups of ``inputs``."""
+    clean = CleanFiles(inputs.spark, output_dir)
+    if missing := ([] if clean.is_complete else [clean.root.path]) + inputs.missing(*LOOKUPS):
         raise MissingInputsError(missing)
-    clean = CleanFiles.open(inputs.spark, clean_dir)
-    dimensions = code_dimensions(inputs)
     warehouse = Warehouse(inputs.spark, output_dir)
-    with warehouse.change() as draft:
-        draft.start_over()
-        add_files(draft, clean, clean.names, dimensions, strict)
+    rebuild(warehouse, clean, clean.files, code_dimensions(inputs), strict)
     return warehouse
 
 
-def add_files(draft: Draft, clean: CleanFiles, names: Sequence[str], dimensions: CodeDimensions, strict: bool) -> None:
-    """Write the facts of the named clean files into a draft, in place of any that these files gave before.
+def open_or_build(spark: SparkSession, source: str | Inputs, output_dir: str | None) -> Warehouse:
+    """The warehouse that ``source`` names or, if that is an input folder, the one in ``output_dir``.
 
-    New hours extend ``dim_time``, and those of the ``dimensions`` that the draft lacks are written too. Trips that
-    break a rule go to ``rejected_trips``, or abort the load if ``strict``. The facts flow from scan to file
-    without a shuffle, apart from the few that take over the numbers of rejected trips.
+    Where none has been loaded yet, it is built from the inputs.
     """
-    trips = clean.trips(names)
-    _, _, (positions, rejected) = run_together(
-        draft.spark,
-        [
-            lambda: add_code_dimensions(draft, dimensions, strict),
-            lambda: draft.replace(DIM_TIME, time_dimension(trips, known=draft.read(DIM_TIME))),
-            lambda: _reject_trips(draft, trips, names, dimensions, strict),
-        ],
-    )
-    trip_count = sum(clean.rows_after[name] for name in names)
-    _write_facts(draft, positions, names, dimensions, trip_count - rejected.total(), trip_count)
-
-    loaded_period = Period.parse(draft.notes.get("period", str(clean.period)))
-    draft.notes["period"] = str(loaded_period.extended_by(clean.period))
-    for name in names:
-        entry = {"facts": clean.rows_after[name] - rejected[name], "rejected": rejected[name]}
-        draft.notes.setdefault("files", {})[name] = entry
-        log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
-
-
-def add_code_dimensions(draft: Draft, dimensions: CodeDimensions, strict: bool) -> None:
-    """Write and check those dimensions from lookups that the draft does not hold yet."""
-    if absent := [table for table in CODE_TABLES if not draft.partitions(table)]:
-        writes = [partial(draft.replace, table, dimensions[table.name]) for table in absent]
-        check = partial(check_tables, dimensions, [table.name for table in absent], strict)
-        run_together(draft.spark, [check, *writes])
-
-
-def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict: bool) -> None:
-    enforce(count_violations(tables, {name: RULES[name] for name in names}).collect(), strict)
-
-
-def _reject_trips(
-    draft: Draft, trips: DataFrame, names: Sequence[str], dimensions: CodeDimensions, strict: bool
-) -> tuple[Positions, Counter[str]]:
-    """Write the trips that break a rule. Returns the positions of all trips, and the rejections per file."""
-    positions = Positions(trips)
-    draft.replace(REJECTED_TRIPS, screened_trips(positions.rows(), dimensions).where("reason IS NOT NULL"), names)
-    per_file: Counter[str] = Counter()
-    per_rule: Counter[str] = Counter()
-    for name, reason, count in draft.read(REJECTED_TRIPS, names).groupBy("source_file", "reason").count().collect():
-        per_file[name] += count
-        per_rule[f"{FACT_TRIP.name}.{reason}"] += count
-    if strict and per_rule:
-        raise IntegrityError(per_rule)
-    return positions, per_file
-
-
-def _write_facts(
-    draft: Draft, positions: Positions, names: Sequence[str], dimensions: CodeDimensions, facts: int, trips: int
-) -> None:
-    """Write the ``facts`` among the ``trips`` under the next free ids, then test every rule on the written files."""
-    last_id = draft.notes.get("last_trip_id", 0)
-    tables = {**dimensions, DIM_TIME.name: draft.read(DIM_TIME)}
-
-    def write(rows: DataFrame, number: str) -> None:
-        measured = with_time_id(measured_trips(accepted_trips(rows, dimensions), number), tables[DIM_TIME.name])
-        numbered = measured.withColumns({"trip_id": F.col(number) + last_id, **decimal_measures()})
-        draft.append(FACT_TRIP, numbered, names)
-
-    def write_moved() -> None:
-        if 0 < facts < trips:
-            moves = moves_into_gaps(draft.read(REJECTED_TRIPS, names), facts, trips)
-            write(positions.rows_after(facts).join(moves, "position"), "new_position")
-
-    draft.leave_out(FACT_TRIP, names)
-    run_together(
-        draft.spark,
-        [
-            lambda: write(positions.rows().where(f"position <= {facts}"), "position"),
-            write_moved,
-            lambda: check_tables(tables, [DIM_TIME.name], strict=True),
-        ],
-    )
-    check_tables({**tables, FACT_TRIP.name: draft.read(FACT_TRIP, names)}, [FACT_TRIP.name], strict=True)
-    draft.notes["last_trip_id"] = last_id + facts
+    if not isinstance(source, Inputs) and Warehouse.exists(spark, source):
+        return Warehouse.open(spark, source)
+    output_dir = output_folder(spark, output_dir)
+    if Warehouse(spark, output_dir).is_loaded:
+        return Warehouse.open(spark, output_dir)
+    return build_warehouse(Inputs.of(spark, source), output_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import clean_trips
 from tripmart.functions.wall_clock import calendar_columns
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.period import Period
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
@@ -19,11 +20,12 @@ from tripmart.warehouse.tables import (
     DIM_PAYMENT,
     DIM_PICKUP_LOCATION,
     DIM_SERVICE,
-    DIM_TIME,
     FACT_TRIP,
     Warehouse,
 )
 
+ZONE = "pickup_location_id"
+
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 ADDITIVE = ("trip_count", *HUNDREDTHS.values(), "passenger_count")
@@ -45,8 +47,7 @@ NAMES = {
 class Star:
     """Facts with their dimensions, read from a warehouse or derived from the deliveries on the fly.
 
-    ``trips`` has the columns of ``measured_trips`` and a ``trip_count`` of 1. No join here carries a hint:
-    Spark broadcasts a dimension if its measured size allows, and otherwise shuffles and splits hot keys.
+    ``trips`` has the columns of ``measured_trips`` and a ``trip_count`` of 1.
     """
 
     trips: DataFrame
@@ -69,14 +70,12 @@ class Star:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, dimensions: CodeDimensions, period: Period) -> Star:
-        trips = measured_trips(accepted_trips(clean_trips(raw, period), dimensions))
-        return cls(trips.selectExpr("*", "1L AS trip_count"), dimensions, period)
+        accepted = accepted_trips(clean_trips(raw, period), dimensions)
+        return cls(measured_trips(accepted, "1L AS trip_count"), dimensions, period)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
-        stored = warehouse.current
-        facts = stored.read(FACT_TRIP).join(stored.read(DIM_TIME).select("time_id", "hour"), "time_id")
-        trips = facts.selectExpr(
+        trips = warehouse.read(FACT_TRIP).selectExpr(
             "source_file",
             "pickup_at",
             "dropoff_at",
@@ -87,7 +86,7 @@ class Star:
             "passenger_count",
             "1L AS trip_count",
         )
-        return cls(trips, stored_code_dimensions(stored), warehouse.period)
+        return cls(trips, stored_code_dimensions(warehouse), warehouse.period)
 
     @property
     def spark(self) -> SparkSession:
@@ -103,6 +102,10 @@ class Star:
     def with_column(self, name: str, expression: str) -> Star:
         return replace(self, trips=self.trips.withColumn(name, F.expr(expression)))
 
+    def with_month(self) -> Star:
+        """Give the facts their pickup ``month``, 1 to 12, so that they can be summed by it directly."""
+        return self.with_column("month", "CAST(month(pickup_date) AS SMALLINT)")
+
     def where_named(self, code: str, condition: str) -> Star:
         """The facts whose row in the dimension of ``code`` meets a condition."""
         chosen = self._names(code).where(condition).select(code)
@@ -132,7 +135,7 @@ class Star:
 
     def _names(self, code: str) -> DataFrame:
         table, key, names = NAMES[code]
-        return self.dimensions[table.name].selectExpr(f"{key} AS {code}", *names)
+        return broadcast_if_small(self.dimensions[table.name]).selectExpr(f"{key} AS {code}", *names)
 
 
 Source = str | Inputs | Star

@@ -6,24 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    LongType,
-    ShortType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DecimalType, StructField
 
 from tripmart.period import Period
 from tripmart.sources.files import Folder, join
 from tripmart.sources.inputs import MissingInputsError
-from tripmart.sources.published import JOURNAL_FOLDER, PublishedTables, Table
-from tripmart.sources.schemas import CLEAN_TRIPS
+from tripmart.sources.journal import JOURNAL_FOLDER
+from tripmart.sources.schemas import BIGINT, BOOLEAN, CLEAN_TRIPS, DATE, SMALLINT, TEXT, WALL_CLOCK, struct
+from tripmart.sources.table_folder import Table, TableFolder
 
 WAREHOUSE_FOLDER = "warehouse"
 
@@ -35,31 +25,27 @@ def _column(name: str, data_type: DataType, comment: str, bookkeeping: bool = Fa
 
 DIM_TIME = Table(
     "dim_time",
-    StructType(
-        [
-            _column("time_id", LongType(), "Key: one per pickup date and hour"),
-            _column("pickup_date", DateType(), "Wall-clock date of the pickup"),
-            _column("year", ShortType(), "Calendar year"),
-            _column("quarter", ShortType(), "Quarter of the year, 1 to 4"),
-            _column("month", ShortType(), "Month of the year, 1 to 12"),
-            _column("day", ShortType(), "Day of the month"),
-            _column("hour", ShortType(), "Wall-clock hour of the pickup, 0 to 23"),
-            _column("day_of_week", ShortType(), "1 for Monday to 7 for Sunday"),
-            _column("is_weekend", BooleanType(), "True on Saturday and Sunday"),
-            _column("first_file", StringType(), "Monthly file that brought this hour", bookkeeping=True),
-        ]
+    struct(
+        _column("time_id", BIGINT, "Key: one per pickup date and hour"),
+        _column("pickup_date", DATE, "Wall-clock date of the pickup"),
+        _column("year", SMALLINT, "Calendar year"),
+        _column("quarter", SMALLINT, "Quarter of the year, 1 to 4"),
+        _column("month", SMALLINT, "Month of the year, 1 to 12"),
+        _column("day", SMALLINT, "Day of the month"),
+        _column("hour", SMALLINT, "Wall-clock hour of the pickup, 0 to 23"),
+        _column("day_of_week", SMALLINT, "1 for Monday to 7 for Sunday"),
+        _column("is_weekend", BOOLEAN, "True on Saturday and Sunday"),
+        _column("first_file", TEXT, "Monthly file that brought this hour", bookkeeping=True),
     ),
 )
 
-_LOCATION = StructType(
-    [
-        _column("location_id", LongType(), "Key: the zone's id in the lookup"),
-        _column("zone", StringType(), "Name of the zone, or Unknown"),
-        _column("borough", StringType(), "Borough of the zone, or Unknown"),
-        _column("city", StringType(), "Top of the location hierarchy"),
-        _column("valid_from", TimestampNTZType(), "Start of the revision in force", bookkeeping=True),
-        _column("revision_id", LongType(), "Revision in force; null for the lookup's own", bookkeeping=True),
-    ]
+_LOCATION = struct(
+    _column("location_id", BIGINT, "Key: the zone's id in the lookup"),
+    _column("zone", TEXT, "Name of the zone, or Unknown"),
+    _column("borough", TEXT, "Borough of the zone, or Unknown"),
+    _column("city", TEXT, "Top of the location hierarchy"),
+    _column("valid_from", WALL_CLOCK, "Start of the revision in force", bookkeeping=True),
+    _column("revision_id", BIGINT, "Revision in force; null for the lookup's own", bookkeeping=True),
 )
 
 DIM_PICKUP_LOCATION = Table("dim_pickup_location", _LOCATION)
@@ -68,62 +54,51 @@ DIM_DROPOFF_LOCATION = Table("dim_dropoff_location", _LOCATION)
 
 DIM_PAYMENT = Table(
     "dim_payment",
-    StructType(
-        [
-            _column("payment_id", LongType(), "Key: the payment code that meters report"),
-            _column("payment_type", StringType(), "Label of the code"),
-            _column("payment_category", StringType(), "Group of labels"),
-        ]
+    struct(
+        _column("payment_id", BIGINT, "Key: the payment code that meters report"),
+        _column("payment_type", TEXT, "Label of the code"),
+        _column("payment_category", TEXT, "Group of labels"),
     ),
 )
 
 DIM_SERVICE = Table(
     "dim_service",
-    StructType(
-        [
-            _column("service_id", LongType(), "Key: equal to vendor_id"),
-            _column("vendor_id", LongType(), "The vendor code that meters report"),
-            _column("vendor_name", StringType(), "Maker of the meter"),
-            _column("service_type", StringType(), "Kind of taxi service"),
-        ]
+    struct(
+        _column("service_id", BIGINT, "Key: equal to vendor_id"),
+        _column("vendor_id", BIGINT, "The vendor code that meters report"),
+        _column("vendor_name", TEXT, "Maker of the meter"),
+        _column("service_type", TEXT, "Kind of taxi service"),
     ),
 )
 
 FACT_TRIP = Table(
     "fact_trip",
-    StructType(
-        [
-            _column("trip_id", LongType(), "Key: trips have no id of their own, so the load numbers them"),
-            _column("time_id", LongType(), "Pickup hour in dim_time"),
-            _column("pickup_location_id", LongType(), "Zone in dim_pickup_location"),
-            _column("dropoff_location_id", LongType(), "Zone in dim_dropoff_location"),
-            _column("payment_id", LongType(), "Code in dim_payment"),
-            _column("service_id", LongType(), "Vendor in dim_service"),
-            _column("fare_amount", DecimalType(10, 2), "Metered fare"),
-            _column("tip_amount", DecimalType(10, 2), "Tip; 0 if none was recorded"),
-            _column("total_amount", DecimalType(10, 2), "Amount paid"),
-            _column("trip_distance", DecimalType(10, 2), "Miles"),
-            _column("passenger_count", ShortType(), "Riders"),
-            _column("trip_duration", DecimalType(8, 2), "Minutes"),
-            _column("pickup_date", DateType(), "Lets a date filter skip row groups", bookkeeping=True),
-            _column("pickup_at", TimestampNTZType(), "Exact pickup time", bookkeeping=True),
-            _column("dropoff_at", TimestampNTZType(), "Exact drop-off time", bookkeeping=True),
-            _column("source_file", StringType(), "Monthly file that held the trip", bookkeeping=True),
-        ]
+    struct(
+        _column("trip_id", BIGINT, "Key: trips have no id of their own, so the load numbers them"),
+        _column("time_id", BIGINT, "Pickup hour in dim_time"),
+        _column("pickup_location_id", BIGINT, "Zone in dim_pickup_location"),
+        _column("dropoff_location_id", BIGINT, "Zone in dim_dropoff_location"),
+        _column("payment_id", BIGINT, "Code in dim_payment"),
+        _column("service_id", BIGINT, "Vendor in dim_service"),
+        _column("fare_amount", DecimalType(10, 2), "Metered fare"),
+        _column("tip_amount", DecimalType(10, 2), "Tip; 0 if none was recorded"),
+        _column("total_amount", DecimalType(10, 2), "Amount paid"),
+        _column("trip_distance", DecimalType(10, 2), "Miles"),
+        _column("passenger_count", SMALLINT, "Riders"),
+        _column("trip_duration", DecimalType(8, 2), "Minutes"),
+        _column("pickup_date", DATE, "As in dim_time; lets a date filter skip row groups", bookkeeping=True),
+        _column("hour", SMALLINT, "As in dim_time; spares the reports a join", bookkeeping=True),
+        _column("pickup_at", WALL_CLOCK, "Exact pickup time", bookkeeping=True),
+        _column("dropoff_at", WALL_CLOCK, "Exact drop-off time", bookkeeping=True),
+        _column("source_file", TEXT, "Monthly file that held the trip", bookkeeping=True),
     ),
-    partition_by="source_file",
+    partition_by=("source_file",),
 )
 
 REJECTED_TRIPS = Table(
     "rejected_trips",
-    StructType(
-        [
-            *CLEAN_TRIPS,
-            _column("reason", StringType(), "First warehouse rule that the trip breaks"),
-            _column("position", LongType(), "Place among the clean trips of its load", bookkeeping=True),
-        ]
-    ),
-    partition_by="source_file",
+    struct(*CLEAN_TRIPS, _column("reason", TEXT, "First warehouse rule that the trip breaks")),
+    partition_by=("source_file",),
 )
 
 STAR_TABLES = {
@@ -136,10 +111,14 @@ def star_columns(table: Table) -> list[str]:
     return [field.name for field in table.schema if not field.metadata.get("bookkeeping")]
 
 
-class Warehouse(PublishedTables):
+class UnfinishedLoadError(RuntimeError):
+    """A job is changing the warehouse, or has stopped in the middle of that and must be run again."""
+
+
+class Warehouse(TableFolder):
     """The star schema under ``<output_dir>/warehouse``.
 
-    Its notes hold the pickup period, the highest trip id so far, and a ledger of the loaded files.
+    Its journal holds the pickup period, the highest trip id so far, and a ledger of the loaded files.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -151,24 +130,31 @@ class Warehouse(PublishedTables):
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str) -> Warehouse:
-        """A warehouse that has been loaded."""
+        """A warehouse to read from. One that is absent or half written is refused."""
         warehouse = cls(spark, output_dir)
-        if not warehouse.is_loaded:
-            raise MissingInputsError([warehouse.root])
+        if not warehouse.journal.version:
+            raise MissingInputsError([warehouse.root.path])
+        if not warehouse.is_loaded or warehouse.unfinished_files or warehouse.journal.notes.get("staged"):
+            raise UnfinishedLoadError(f"The last job that wrote to {warehouse.root.path} has not finished")
         return warehouse
 
     @property
     def is_loaded(self) -> bool:
-        return "period" in self.current.notes
+        return "period" in self.journal.notes
 
     @property
     def period(self) -> Period:
-        return Period.parse(self.current.notes["period"])
+        return Period.parse(self.journal.notes["period"])
 
     @property
-    def ledger(self) -> dict[str, dict]:
+    def ledger(self) -> dict[str, dict[str, int]]:
         """For each loaded file, how many ``facts`` it gave and how many clean trips were ``rejected``."""
-        return self.current.notes.get("files", {})
+        return self.journal.notes.get("files", {})
+
+    @property
+    def unfinished_files(self) -> list[str]:
+        """The files whose facts a load began to write."""
+        return self.journal.notes.get("unfinished", [])
 
     @property
     def fact_count(self) -> int:
@@ -176,17 +162,13 @@ class Warehouse(PublishedTables):
 
     def table(self, name: str) -> DataFrame:
         """One of the six tables."""
-        return self.current.read(STAR_TABLES[name]).selectExpr(*star_columns(STAR_TABLES[name]))
-
-    def rejected_trips(self) -> DataFrame:
-        """The clean trips that broke a warehouse rule, with the reason."""
-        return self.current.read(REJECTED_TRIPS).selectExpr(*star_columns(REJECTED_TRIPS))
+        return self.read(STAR_TABLES[name]).selectExpr(*star_columns(STAR_TABLES[name]))
 
     def row_counts(self) -> DataFrame:
         """The size of each table as it is stored."""
         counts = [
-            self.table(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in STAR_TABLES
+            self.read(table).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name, table in STAR_TABLES.items()
         ]
         return reduce(DataFrame.union, counts)
 
