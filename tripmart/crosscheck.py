@@ -1,22 +1,42 @@
 """Independent statements of what the jobs return, in DuckDB's SQL.
 
-Each package keeps them in its ``sql`` folder, one file per job. They run over views named after the input
-tables, cover the default period, and share no code with the jobs, so the tests can compare the two.
+Each package keeps them in its ``sql`` folder, in a file named after the job. They run over views named after the
+input tables, cover the default period, and share no code with the jobs, so the tests can compare the two.
+A statement can use another one by writing ``{package/name}``.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
+INCLUDE = re.compile(r"\{(\w+)/(\w+)\}")
 
-def crosscheck_sql(package: str, name: str) -> str:
-    """The statement for one job, preceded by the shared definitions of clean trips, facts and locations."""
-    shared = _read("warehouse", "shared_definitions")
-    statement = _read(package, name)
-    if statement.startswith("WITH "):
-        return f"{shared},\n{statement.removeprefix('WITH ')}"
-    return f"{shared}\n{statement}"
+
+def has_crosscheck(job: Callable) -> bool:
+    return _file(_package_of(job), job.__name__).is_file()
+
+
+def crosscheck_sql(job: Callable) -> str:
+    """The statement for one job."""
+    return with_definitions(_read(_package_of(job), job.__name__))
+
+
+def with_definitions(statement: str) -> str:
+    """Let a statement use the shared definitions, such as ``clean``, ``facts`` and ``locations``."""
+    return f"{_read('warehouse', 'shared_definitions')}\nFROM (\n{statement}\n)"
 
 
 def _read(package: str, name: str) -> str:
-    return files(f"tripmart.{package}").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8").strip()
+    text = _file(package, name).read_text(encoding="utf-8").strip()
+    return INCLUDE.sub(lambda include: f"({_read(*include.groups())})", text)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(f"tripmart.{package}").joinpath("sql", f"{name}.sql")
+
+
+def _package_of(job: Callable) -> str:
+    return job.__module__.split(".")[1]
