@@ -104,7 +104,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     chance = random.Random(seed)
     trips = [_awkward_trip(chance) for _ in range(2500)]
     trips += [row | {"source_file": chance.choice(AWKWARD_FILES)} for row in chance.choices(trips[:200], k=300)]
-    trips += [row | {"fare_amount": -row["fare_amount"]} for row in chance.choices(trips[:300], k=200) if row["fare_amount"]]
+    refunded = [row for row in chance.choices(trips[:300], k=200) if row["fare_amount"]]
+    trips += [row | {"fare_amount": -row["fare_amount"]} for row in refunded]
     trips += [trip(source_file="nothing clean", fare_amount=0.0)] + [trip("2024-03-10 02:30")] * 1000
     chance.shuffle(trips)
     reissues = [row for row in trips if row["source_file"] == "007" and chance.random() < 0.9]

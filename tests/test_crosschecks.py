@@ -38,7 +38,7 @@ def results(request, spark, folder) -> Iterator[dict[str, Future[pa.Table]]]:
 def test_job_returns_what_its_statement_says(name, folder, results):
     statement = crosscheck_sql(JOBS[name])
     actual, expected = results[name].result(), run_sql(folder, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
 
     if name == "load_fact_trip":
         assert_same_rows(actual.select(["trip_id"]), expected.select(["trip_id"]))

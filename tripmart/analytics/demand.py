@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tripmart.analytics.measures import trip_count
 from tripmart.functions.exact import ratio
 from tripmart.functions.wall_clock import slot_number
-from tripmart.operators.joins import broadcast_if_small, narrowed_to
 from tripmart.operators.running_totals import sum_so_far
+from tripmart.operators.sizing import broadcast_if_small, narrowed_to
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import Source, Star
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tripmart.analytics.measures import trip_count
 from tripmart.functions.exact import as_decimal, mean, percent
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quantiles import quantiles
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.schemas import BIGINT, INT, struct
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ROUTE, Source, Star

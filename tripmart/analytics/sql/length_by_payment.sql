@@ -1,5 +1,5 @@
-SELECT ['0-1 mi', '1-3 mi', '3-5 mi', '5-10 mi', '10+ mi'][len([1 FOR start IN [0, 1, 3, 5, 10] IF trip_distance >= start])]
-           AS trip_length_category,
+SELECT CASE WHEN trip_distance >= 10 THEN '10+' WHEN trip_distance >= 5 THEN '5-10' WHEN trip_distance >= 3 THEN '3-5'
+            WHEN trip_distance >= 1 THEN '1-3' ELSE '0-1' END || ' mi' AS trip_length_category,
        payment_type, count(*) AS trip_count, sum(total_amount)::DECIMAL(18, 2) AS total_revenue,
        (round(100 * sum(tip_amount) / count(*)) / 100)::DECIMAL(18, 2) AS avg_tip_amount
 FROM facts GROUP BY 1, 2

@@ -1,4 +1,5 @@
-SELECT *, (round(10000 * trip_count / sum(trip_count) OVER (PARTITION BY payment_type)) / 100)::DECIMAL(5, 2) AS share_pct
+SELECT *,
+       (round(10000 * trip_count / sum(trip_count) OVER (PARTITION BY payment_type)) / 100)::DECIMAL(5, 2) AS share_pct
 FROM (SELECT payment_type,
              CASE WHEN tip_amount < 0 THEN 'negative' WHEN tip_amount = 0 THEN 'none'
                   WHEN tip_amount < 0.10 * fare_amount THEN '0-10' WHEN tip_amount < 0.15 * fare_amount THEN '10-15'

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tripmart.analytics.measures import rank, revenue, trip_count
 from tripmart.functions.exact import as_decimal, percent, ratio
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.running_totals import sum_so_far
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ZONE, Source, Star

@@ -107,7 +107,8 @@ class CleanFiles(TableFolder):
         covered = self.period.extended_by(period) if "period" in self.journal.notes else period
         self.journal.update(unfinished=sorted(others.union(names)))
         self.replace(CLEAN_TABLE, clean_trips(raw, period), names)
-        self.journal.update(period=covered, files=self.files | self._account_for(rows_before), unfinished=sorted(others))
+        files = self.files | self._account_for(rows_before)
+        self.journal.update(period=covered, files=files, unfinished=sorted(others))
         return names
 
     def _account_for(self, rows_before: dict[str, int]) -> dict[str, dict[str, int]]:

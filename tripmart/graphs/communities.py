@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.running_totals import sum_so_far
+from tripmart.operators.sizing import broadcast_if_small, unshuffled_if_tiny
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ROUTE, Source, Star
 
@@ -33,10 +34,11 @@ def zone_communities(spark: SparkSession, source: Source) -> DataFrame:
         f"stack(2, {pickup}, {dropoff}, {dropoff}, {pickup}) AS (node, neighbour)", "trip_count AS weight"
     )
     graph = Graph.of(both_ways)
-    members = graph.communities_from(graph.singletons())
+    singletons = graph.singletons()
+    members = graph.communities_from(singletons)
 
-    in_boroughs = graph.singletons().join(star.locations, F.expr("node = location_id"))
-    boroughs = _saved(in_boroughs.withColumn("community", F.min("node").over(Window.partitionBy("borough"))))
+    in_boroughs = singletons.join(star.locations, F.expr("node = location_id"))
+    boroughs = _grouping(in_boroughs.withColumn("community", F.min("node").over(Window.partitionBy("borough"))))
     if graph.modularity(members) < graph.modularity(boroughs):
         members = graph.communities_from(boroughs)
     return members.selectExpr("node AS location_id", "degree AS linked_trips", "community AS community_id")
@@ -54,12 +56,12 @@ class Graph:
 
     @classmethod
     def of(cls, links: DataFrame) -> Graph:
-        summed = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        summed = _stored(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
         return cls(summed, float(summed.select(F.sum("weight")).first()[0] or 1))
 
     def singletons(self) -> DataFrame:
         degrees = self.links.groupBy("node").agg(F.sum("weight").alias("degree"))
-        return degrees.selectExpr("node", "degree", "node AS community", "degree AS community_degree")
+        return _stored(degrees.selectExpr("node", "degree", "node AS community", "degree AS community_degree"))
 
     def modularity(self, members: DataFrame) -> float:
         inside = self._with_communities(members).where("community = target").select(F.col("weight") / self.weight)
@@ -81,11 +83,10 @@ class Graph:
         """Move nodes between communities while that pays, and say whether any moved."""
         moved = False
         while True:
-            wishes = materialize(self._best_moves(members))
-            if 2 * (wishes.select(F.sum("gain")).first()[0] or 0) / self.weight < TOLERANCE:
+            after = _grouping(self._after_moves(self._best_moves(members)), "gain")
+            if 2 * (after.select(F.sum("gain")).first()[0] or 0) / self.weight < TOLERANCE:
                 return members, moved
-            after = members.join(self._compatible(wishes), "node", "left")
-            members, moved = _saved(after.withColumn("community", F.coalesce("target", "community"))), True
+            members, moved = after, True
 
     def _merged(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """Let whole communities move, as the nodes of a smaller graph."""
@@ -95,30 +96,30 @@ class Graph:
         if not merged:
             return members, False
         regrouped = members.join(groups.selectExpr("node AS community", "community AS target"), "community")
-        return _saved(regrouped.withColumn("community", F.col("target"))), True
+        return _grouping(regrouped.withColumn("community", F.col("target"))), True
 
     def _best_moves(self, members: DataFrame) -> DataFrame:
-        """For each node that would do better elsewhere, its ``target`` and the ``gain`` in weight above chance."""
+        """Each node's best ``target``, and its ``gain`` there in weight above chance: 0 if it had better stay."""
         share = f"degree / {self.weight}D"
         at_home = f"sum(IF(target = community, tie, 0)) - {share} * (community_degree - degree)"
         elsewhere = f"max((tie - {share} * target_degree AS pull, target)) FILTER (WHERE target <> community)"
         return (
             self._with_communities(members)
             .groupBy(*members.columns, "target", "target_degree")
-            .agg(F.sum("weight").alias("tie"))
+            .agg(F.expr("sum(IF(neighbour = node, 0, weight)) AS tie"))
             .groupBy(*members.columns)
             .agg(F.expr(at_home).alias("at_home"), F.expr(elsewhere).alias("best"))
-            .selectExpr("node", "degree", "community", "best.target", "best.pull - at_home AS gain")
-            .where("gain > 0")
+            .selectExpr("node", "degree", "community", "best.target", "greatest(best.pull - at_home, 0) AS gain")
         )
 
-    def _compatible(self, wishes: DataFrame) -> DataFrame:
-        """Moves that can happen together, among them always the best of all.
+    def _after_moves(self, wishes: DataFrame) -> DataFrame:
+        """Carry out moves that can happen together, among them always the best of all.
 
         A community either gives or takes, whichever its best move asks for. Moves then harm each other only by
         crowding the same community, and one is kept if it still gains after all the better ones that do so.
         """
         best_first = [F.desc("gain"), "node"]
+        harm = f"degree / {self.weight}D * crowd"
         ends = wishes.selectExpr("*", "stack(2, community, true, target, false) AS (place, gives)")
         judged = ends.withColumns(
             {
@@ -127,34 +128,39 @@ class Graph:
             }
         )
         return (
-            judged.groupBy("node", "degree", "target", "gain")
+            judged.groupBy(*wishes.columns)
             .agg(F.bool_and("fits").alias("fits"), F.sum("crowd").alias("crowd"))
-            .where(f"fits AND gain > degree / {self.weight}D * crowd")
-            .select("node", "target")
+            .withColumn("community", F.expr(f"IF(fits AND gain > {harm}, target, community)"))
         )
 
     def _connected_parts(self, members: DataFrame) -> DataFrame:
         """Spread the lowest node id along the links inside each community until nothing changes."""
         inside = self._with_communities(members).where("community = target").select("node", "neighbour")
-        reach = materialize(inside.union(members.select("node", "node")))
+        reach = _stored(inside.union(members.select("node", "node")))
         labels = members.selectExpr("node", "node AS label", "true AS changed")
         while not labels.where("changed").isEmpty():
             for _ in range(LABEL_STEPS_PER_SAVE):
                 offers = reach.join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
                 changed = F.expr("min(label) < min(label) FILTER (WHERE neighbour = node) AS changed")
                 labels = offers.groupBy("node").agg(F.min("label").alias("label"), changed)
-            labels = materialize(labels)
-        return _saved(members.join(labels, "node").withColumn("community", F.col("label")))
+            labels = _stored(labels)
+        return _grouping(members.join(labels, "node").withColumn("community", F.col("label")))
 
     def _with_communities(self, members: DataFrame) -> DataFrame:
         """The links with their node's membership, and their neighbour's community as ``target``."""
+        members = broadcast_if_small(members)
         targets = members.selectExpr("node AS neighbour", "community AS target", "community_degree AS target_degree")
         return self.links.join(members, "node").join(targets, "neighbour")
 
 
-def _saved(members: DataFrame) -> DataFrame:
+def _stored(rows: DataFrame) -> DataFrame:
+    return unshuffled_if_tiny(materialize(rows))
+
+
+def _grouping(members: DataFrame, *keep: str) -> DataFrame:
+    """Store members whose ``community`` has changed, with the new degree of each community."""
     community_degree = F.sum("degree").over(Window.partitionBy("community")).alias("community_degree")
-    return materialize(members.select("node", "degree", "community", community_degree))
+    return _stored(members.select("node", "degree", "community", community_degree, *keep))
 
 
 def _count_communities(members: DataFrame) -> int:

@@ -2,47 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ROUTE, Source, Star
 
-STEPS_PER_SAVE = 10
+LINKS_PER_BLOCK = 1_000_000
 
-# The scores have settled once those steps move them by less than this, all zones together.
-TOLERANCE = 1e-9
+# The scores have settled once a pass moves them by less than this, all zones together.
+TOLERANCE = 1e-10
 
 
 def zone_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
     """Score each zone by where a cab ends up if it keeps following trips: PageRank, weighted by trip counts.
 
-    The scores add up to 1. A cab in a zone without departures starts afresh in any zone.
+    The scores add up to 1. A cab in a zone without departures starts afresh in any zone, which adds the same to
+    all zones. So it is enough to solve ``visits = 1 + damping * received`` and to scale the result. That is done
+    by block Jacobi iteration: in each pass, every block of zones settles on what the other blocks last sent it.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    links = materialize(_links(Star.of(spark, source)))
-    zones = links.where("origin = destination").selectExpr("origin AS location_id", "departures")
-    scores = zones.selectExpr("*", "1D AS score", "0D AS before")
+    links = materialize(_links(Star.of(spark, source), damping))
+    block = F.pmod(F.xxhash64("destination"), 1 + links.count() // LINKS_PER_BLOCK)
+    sent = links.withColumn("visits", F.lit(1.0))
     while True:
-        count, total, stranded, moved = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(IF(departures = 0, score, 0))", "sum(abs(score - before))"
-        ).first()
-        current = scores.select("location_id", "departures", (F.col("score") / total).alias("score"))
-        if not count or moved < TOLERANCE:
-            return current
-        # What every zone gets for nothing only scales the solution, so it can stay fixed between two saves.
-        fresh_start = (1 - damping + damping * stranded / total) / count
-        following = current
-        for _ in range(STEPS_PER_SAVE):
-            following = _step(following, links, damping, fresh_start)
-        scores = materialize(following.join(current.withColumnRenamed("score", "before"), "location_id"))
-
-
-def _links(star: Star) -> DataFrame:
-    """The ``share`` of each origin's trips that goes to each destination.
-
-    Every zone has a link to itself, if only one without trips, so that none drops out of a step.
+        settled = sent.groupBy(block).applyInPandas(*_block_solver())
+        zones = materialize(settled)
+        total, moved = zones.selectExpr("sum(visits)", "sum(moved)").first()
+        if total is None or moved < TOLERANCE * total:
+            return zones.select("location_id", "departures", (F.col("visits") / total).alias("score"))
+        sent = links.join(zones.selectExpr("location_id AS origin", "visits"), "origin")
+
+
+def _links(star: Star, damping: float) -> DataFrame:
+    """The damped ``share`` of each origin's trips that goes to each destination.
+
+    Every zone has a link to itself, if only one without trips, which stands for the zone in its block.
     """
     pickup, dropoff = ROUTE
     with_ends = f"stack(3, {pickup}, {dropoff}, trip_count, {pickup}, {pickup}, 0L, {dropoff}, {dropoff}, 0L)"
@@ -52,14 +52,22 @@ def _links(star: Star) -> DataFrame:
         .groupBy("origin", "destination")
         .agg(F.sum("trips").alias("trips"))
         .withColumn("departures", F.sum("trips").over(Window.partitionBy("origin")))
-        .selectExpr("origin", "destination", "departures", "trips / greatest(departures, 1) AS share")
+        .withColumn("share", F.expr("trips / greatest(departures, 1)") * damping)
     )
 
 
-def _step(scores: DataFrame, links: DataFrame, damping: float, fresh_start: float) -> DataFrame:
-    return (
-        scores.selectExpr("location_id AS origin", "score")
-        .join(links, "origin")
-        .groupBy(F.col("destination").alias("location_id"))
-        .agg((F.expr("sum(score * share)") * damping + fresh_start).alias("score"))
-    )
+def _block_solver() -> tuple[Callable[[pd.DataFrame], pd.DataFrame], str]:
+    """A function that settles a block from the links into it, and its schema. Being nested, it is sent by value."""
+
+    def settle(links: pd.DataFrame) -> pd.DataFrame:
+        zones = links[links.origin == links.destination].set_index("origin")
+        origins, destinations = zones.index.get_indexer(links.origin), zones.index.get_indexer(links.destination)
+        visits, change = zones.visits.to_numpy(), np.inf
+        while change > TOLERANCE / 1000 * visits.sum():
+            sent = np.where(origins >= 0, visits[origins], links.visits) * links.share.to_numpy()
+            previous, visits = visits, 1 + np.bincount(destinations, sent)
+            change = np.abs(visits - previous).sum()
+        result = zones.assign(location_id=zones.index, visits=visits, moved=abs(visits - zones.visits))
+        return result[["location_id", "departures", "visits", "moved"]]
+
+    return settle, "location_id long, departures long, visits double, moved double"

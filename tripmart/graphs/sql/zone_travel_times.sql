@@ -9,7 +9,8 @@ steps AS (
     UNION ALL
     SELECT step + 1, origin, destination, min(best)
     FROM (FROM steps
-          UNION ALL SELECT step, steps.origin, links.destination, ((best[1] + direct_minutes)::DECIMAL(18, 2), best[2] + 1)
+          UNION ALL
+          SELECT step, steps.origin, links.destination, ((best[1] + direct_minutes)::DECIMAL(18, 2), best[2] + 1)
           FROM steps JOIN links ON links.origin = steps.destination AND links.destination <> steps.origin
           WHERE best[2] = step)
     WHERE EXISTS (FROM steps WHERE best[2] = step)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import as_decimal
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quantiles import quantiles
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ROUTE, Source, Star
 

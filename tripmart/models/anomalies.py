@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quantiles import quantiles
 from tripmart.operators.running_totals import sliced_by_range, with_running_total
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
 from tripmart.warehouse.facts import CODES, MEASURES, decimal_measures

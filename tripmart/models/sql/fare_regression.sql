@@ -6,7 +6,8 @@ WITH moments AS (
 ),
 tariffs AS (
     SELECT service_id, trip_count, (xz * yy - yz * xy) / determinant AS per_mile,
-           (yz * xx - xz * xy) / determinant AS per_minute, mean_z - per_mile * mean_x - per_minute * mean_y AS base_fare
+           (yz * xx - xz * xy) / determinant AS per_minute,
+           mean_z - per_mile * mean_x - per_minute * mean_y AS base_fare
     FROM moments
 )
 SELECT service_id, trip_count, base_fare, per_mile, per_minute,

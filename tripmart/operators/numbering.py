@@ -18,52 +18,50 @@ from tripmart.sources.scratch import materialize
 # Two numbers per file make 64 MB at this limit. Beyond it, the rows are shuffled by file.
 MAX_BROADCAST_FILES = 4_000_000
 
+# No task sorts more positions than this.
 POSITIONS_PER_SLICE = 4_000_000
 
-FILE_PATH = "_metadata.file_path"
+
+def with_address(stored: DataFrame) -> DataFrame:
+    """Add the ``file_path`` and ``row_index`` to rows that come straight from Parquet files."""
+    return stored.selectExpr("*", "_metadata.file_path", "_metadata.row_index")
 
 
 class Positions:
-    """The positions, from 1, of rows that come straight from whole Parquet files."""
-
-    def __init__(self, stored: DataFrame) -> None:
-        self._stored = stored
-        sizes = stored.groupBy(F.col(FILE_PATH).alias("path")).agg(F.count("*").alias("size"))
-        self._files = materialize(sizes.withColumn("last_position", sum_so_far("size", [], ["path"])))
-        starts = self._files.selectExpr("xxhash64(path) AS file_key", "last_position - size + 1 AS first_position")
-        self._starts = F.broadcast(starts) if len(stored.inputFiles()) <= MAX_BROADCAST_FILES else starts
-
-    def rows(self) -> DataFrame:
-        """All rows, each with its ``position``."""
-        return self._place(self._stored)
-
-    def moved_into(self, gaps: DataFrame, kept: int) -> DataFrame:
-        """The rows beyond position ``kept`` that are no gaps, each under the ``position`` of a gap up to ``kept``.
-
-        ``gaps`` has the ``position`` of every row that is left out, at least one; ``kept`` counts the others.
-        """
-        last_files = self._files.where(f"last_position > {kept}")
-        first_file, total = last_files.agg(F.min("path"), F.max("last_position")).first()
-        last_rows = self._place(self._stored.where(F.col(FILE_PATH) >= first_file)).where(f"position > {kept}")
-        moved = last_rows.join(_moves(gaps.select("position"), kept, total), "position")
-        return moved.selectExpr(*self._stored.columns, "new_position AS position")
-
-    def _place(self, stored: DataFrame) -> DataFrame:
-        return (
-            stored.selectExpr("*", f"xxhash64({FILE_PATH}) AS file_key", "_metadata.row_index AS row_index")
-            .join(self._starts, "file_key")
-            .selectExpr(*stored.columns, "first_position + row_index AS position")
-        )
-
-
-def _moves(gaps: DataFrame, kept: int, total: int) -> DataFrame:
-    """Pair the n-th ``position`` beyond ``kept`` that is no gap with the n-th gap, its ``new_position``."""
-    beyond = gaps.sparkSession.range(kept + 1, total + 1).toDF("position")
-    loose = gaps.where(f"position <= {kept}").union(beyond.join(gaps, "position", "left_anti"))
-    sliced = loose.selectExpr("position", f"position > {kept} AS moves", f"position DIV {POSITIONS_PER_SLICE} AS slice")
-    return (
-        with_running_total(sliced, ["moves"], ["position"], "1")
-        .groupBy("running_total")
-        .agg(F.max("position").alias("position"), F.min("position").alias("new_position"))
-        .drop("running_total")
-    )
+    """The positions, from 1, of all rows of some Parquet files. Every table here must come ``with_address``."""
+
+    def __init__(self, all_rows: DataFrame) -> None:
+        sizes = all_rows.groupBy("file_path").agg(F.count("*").alias("size"))
+        self._files = materialize(sizes.withColumn("last_position", sum_so_far("size", [], ["file_path"])))
+        starts = self._files.selectExpr("xxhash64(file_path) AS file_key", "last_position - size + 1 AS first_position")
+        self._starts = F.broadcast(starts) if len(all_rows.inputFiles()) <= MAX_BROADCAST_FILES else starts
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Some of the rows, each with its ``position``."""
+        in_file = rows.join(self._starts, F.expr("xxhash64(file_path) = file_key"))
+        return in_file.selectExpr("* EXCEPT (file_key, first_position)", "first_position + row_index AS position")
+
+    def staying(self, kept: DataFrame, count: int) -> DataFrame:
+        """Of the ``count`` rows that are ``kept``, those whose ``position`` is at most ``count`` already."""
+        return self.placed(kept).where(f"position <= {count}")
+
+    def moving(self, kept: DataFrame, count: int, left_out: DataFrame) -> DataFrame:
+        """The other kept rows, each under the ``position`` of a row that is ``left_out``. Only their files are read."""
+        last_files = self._files.where(f"last_position > {count}")
+        first_file, total = last_files.agg(F.min("file_path"), F.max("last_position")).first()
+        last_rows = self.placed(kept.where(F.col("file_path") >= first_file)).where(f"position > {count}")
+        moves = _moves(self.placed(left_out).select("position"), count, total or count)
+        return last_rows.join(moves, "position").drop("position").withColumnRenamed("new_position", "position")
+
+
+def _moves(gaps: DataFrame, count: int, total: int) -> DataFrame:
+    """Pair the n-th ``position`` beyond ``count`` that is no gap with the n-th gap, its ``new_position``."""
+    beyond = gaps.sparkSession.range(count + 1, total + 1).toDF("position")
+    loose = gaps.where(f"position <= {count}").union(beyond.join(gaps, "position", "left_anti"))
+    loose = loose.selectExpr("position", f"position > {count} AS moves", f"position DIV {POSITIONS_PER_SLICE} AS slice")
+    if total - count <= POSITIONS_PER_SLICE:
+        ranked = loose.withColumn("running_total", sum_so_far("1", ["moves"], ["position"]))
+    else:
+        ranked = with_running_total(loose, ["moves"], ["position"], "1")
+    pairs = ranked.groupBy("running_total").agg(F.max("position"), F.min("position"))
+    return pairs.drop("running_total").toDF("position", "new_position")

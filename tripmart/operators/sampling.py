@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.running_totals import with_running_total
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.scratch import materialize
 
 # Neither the copies of one row nor a slice of the tickets come to much more than this in one place.

@@ -100,7 +100,7 @@ def reissue_differences(spark: SparkSession, source: str | Inputs) -> DataFrame:
     new = inputs.table("trip_reissues").selectExpr("*", "true AS is_new")
     # Grouping takes null for equal to null, NaN to NaN and -0.0 to 0.0, and counts copies before the shuffle.
     return (
-        old.union(new)
+        old.unionByName(new)
         .groupBy(*RAW_TRIPS.names)
         .agg(F.expr("count_if(NOT is_new) AS copies_before"), F.expr("count_if(is_new) AS copies_after"))
         .where("copies_before <> copies_after")

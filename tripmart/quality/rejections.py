@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import FILLED_TIP, PICKUP, clean_trips, cleaning_rules
 from tripmart.functions.rules import is_broken
+from tripmart.operators.foreign_keys import mark_listed
 from tripmart.sources.inputs import LOOKUPS, Inputs
 from tripmart.sources.schemas import RAW_TRIPS, TEXT, struct
 from tripmart.sources.scratch import local_table, output_folder
 from tripmart.sources.table_folder import Table, TableFolder
-from tripmart.warehouse.constraints import (
-    FACT_RULES,
-    RULES,
-    IntegrityError,
-    broken_rules,
-    count_violations,
-    describe,
-    mark_listed,
-)
+from tripmart.warehouse.constraints import FACT_RULES, RULES, IntegrityError, broken_rules, count_violations, describe
 from tripmart.warehouse.dimensions import code_dimensions
 from tripmart.warehouse.facts import CODES, screened_trips, with_codes
 from tripmart.warehouse.tables import FACT_TRIP
@@ -76,7 +69,7 @@ def orphan_codes(spark: SparkSession, source: str | Inputs) -> DataFrame:
     return (
         marked.where(" OR ".join(map(is_broken, is_listed.values())))
         .selectExpr(PICKUP, f"stack({len(codes)}, {', '.join(codes)}) AS (column_name, code, is_listed)")
-        .where("NOT is_listed")
+        .where(is_broken("is_listed"))
         .groupBy("column_name", "code")
         .agg(F.count("*").alias("trip_count"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
     )

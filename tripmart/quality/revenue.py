@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import DROPOFF, MAX_FARE, PICKUP, clean_trips
 from tripmart.functions.exact import as_decimal, hundredths
-from tripmart.operators.joins import narrowed_to
+from tripmart.operators.sizing import narrowed_to
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.dimensions import code_dimensions

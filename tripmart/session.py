@@ -14,11 +14,7 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # A task meets only a few source files, so it can keep them all open and skip the sort before a write.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
+SESSION_SETTINGS = {"spark.ui.enabled": "false"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -115,8 +115,7 @@ class Inputs:
             return read_monthly_files(self.spark, paths)
         if name == "zone_lookup" and paths != [self.folder / "zone_lookup.parquet"]:
             return read_zone_csv(self.spark, paths[0])
-        schema = INPUT_TABLES[name]
-        return self.spark.read.schema(schema).parquet(literal(paths[0])).selectExpr(*schema.names)
+        return self.spark.read.load(literal(paths[0]), "parquet", INPUT_TABLES[name])
 
     @cached_property
     def _entries(self) -> list[str]:

@@ -14,7 +14,7 @@ from tripmart.sources.schemas import BIGINT, TOTAL, struct
 from tripmart.sources.table_folder import Table
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 from tripmart.warehouse.dimensions import code_dimensions
-from tripmart.warehouse.facts import accepted_trips, decimal_measures, measured_trips, screened_trips
+from tripmart.warehouse.facts import decimal_measures, measured_trips, screened_trips
 from tripmart.warehouse.tables import FACT_TRIP, REJECTED_TRIPS
 
 _WITHOUT_IDS = [field for field in FACT_TRIP.schema if field.name not in ("trip_id", "time_id")]
@@ -36,9 +36,9 @@ def stream_load_facts(
     dimensions = code_dimensions(job.inputs)
 
     def append(clean: DataFrame, batch_id: int) -> None:
-        clean = clean.withColumn("batch_id", F.lit(batch_id))
-        facts = measured_trips(accepted_trips(clean, dimensions), "batch_id").withColumns(decimal_measures())
-        rejected = screened_trips(clean, dimensions).where("reason IS NOT NULL")
+        screened = screened_trips(clean, dimensions).withColumn("batch_id", F.lit(batch_id))
+        facts = measured_trips(screened.where("reason IS NULL"), "batch_id").withColumns(decimal_measures())
+        rejected = screened.where("reason IS NOT NULL")
         run_together(spark, [partial(job.put, LIVE_FACTS, facts), partial(job.put, LIVE_REJECTED, rejected)])
 
     job.run(clean_trips(job.arrivals("raw_trips"), job.inputs.period), append)

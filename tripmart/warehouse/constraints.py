@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import MAX_MINUTES, MAX_RIDERS, MIN_MINUTES, MIN_RIDERS
 from tripmart.functions.rules import Rules, is_broken
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.foreign_keys import ForeignKey, mark_listed
 from tripmart.warehouse.tables import STAR_TABLES, star_columns
 
 log = logging.getLogger(__name__)
@@ -32,13 +32,6 @@ class IntegrityError(ValueError):
         self.violations = dict(violations)
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    column: str
-    table: str
-    key: str
-
-
 @dataclass(frozen=True)
 class TableRules:
     """The rules of one table.
@@ -127,16 +120,6 @@ RULES = {
 }
 
 
-def mark_listed(
-    rows: DataFrame, foreign_keys: Mapping[str, ForeignKey], tables: Mapping[str, DataFrame]
-) -> tuple[DataFrame, Rules]:
-    """Look the keys up in their dimensions. Returns the rows and, over them, one rule per foreign key."""
-    for name, foreign_key in foreign_keys.items():
-        listed = broadcast_if_small(tables[foreign_key.table]).selectExpr(f"{foreign_key.key} AS listed_{name}")
-        rows = rows.join(listed, F.expr(f"{foreign_key.column} = listed_{name}"), "left")
-    return rows, {name: f"listed_{name} IS NOT NULL" for name in foreign_keys}
-
-
 def count_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] | None = None) -> DataFrame:
     """One row per rule: ``table_name``, ``rule``, ``checked_rows`` and ``violations``.
 

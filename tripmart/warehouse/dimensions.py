@@ -71,12 +71,12 @@ def time_dimension(clean: DataFrame, known: DataFrame | None = None) -> DataFram
 
     Given the ``known`` dimension, only the hours that it lacks are returned, numbered on after its highest id.
     """
-    # The minimum of a text needs a sort. Taking distinct rows first keeps that away from the trips.
+    # With a plain minimum of the names, Spark would drop the distinct step and sort all trips.
     hours = (
         clean.selectExpr(*pickup_hour_columns(), "source_file")
         .distinct()
         .groupBy("pickup_date", "hour")
-        .agg(F.min("source_file").alias("first_file"))
+        .agg(F.array_min(F.collect_list("source_file")).alias("first_file"))
     )
     last_id = F.lit(0)
     if known is not None:

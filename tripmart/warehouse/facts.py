@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tripmart.cleaning.rules import DROPOFF, PICKUP
 from tripmart.functions.exact import as_decimal, hundredths
 from tripmart.functions.rules import Rules, all_hold, first_broken
-from tripmart.operators.joins import broadcast_if_small
-from tripmart.warehouse.constraints import FACT_RULES, mark_listed
+from tripmart.operators.foreign_keys import mark_listed
+from tripmart.operators.sizing import broadcast_if_small
+from tripmart.warehouse.constraints import FACT_RULES
 from tripmart.warehouse.dimensions import CodeDimensions, pickup_hour_columns
 from tripmart.warehouse.tables import FACT_TRIP
 
@@ -42,11 +43,8 @@ def with_codes(trips: DataFrame) -> DataFrame:
 
 def accepted_trips(clean: DataFrame, dimensions: CodeDimensions) -> DataFrame:
     """The clean trips that keep every warehouse rule, with their codes under the fact table's names."""
-    trips = with_codes(clean).where(all_hold(FACT_RULES.limits))
-    for foreign_key in FACT_RULES.codes.values():
-        listed = broadcast_if_small(dimensions[foreign_key.table]).selectExpr(f"{foreign_key.key} AS listed")
-        trips = trips.join(listed, F.expr(f"{foreign_key.column} = listed"), "left_semi")
-    return trips
+    marked, code_rules = mark_listed(with_codes(clean), FACT_RULES.codes, dimensions)
+    return marked.where(all_hold({**code_rules, **FACT_RULES.limits}))
 
 
 def screened_trips(trips: DataFrame, dimensions: CodeDimensions, first: Rules | None = None) -> DataFrame:
@@ -55,8 +53,7 @@ def screened_trips(trips: DataFrame, dimensions: CodeDimensions, first: Rules |
     The rules in ``first`` are tried before those of the warehouse.
     """
     marked, code_rules = mark_listed(with_codes(trips), FACT_RULES.codes, dimensions)
-    reason = first_broken({**(first or {}), **code_rules, **FACT_RULES.limits})
-    return marked.withColumn("reason", reason).selectExpr(*trips.columns, *CODES, "reason")
+    return marked.withColumn("reason", first_broken({**(first or {}), **code_rules, **FACT_RULES.limits}))
 
 
 def measured_trips(accepted: DataFrame, *keep: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Loading clean files into the star schema, from scratch or on top of what is there.
 
-A load first screens and numbers the trips without touching the warehouse, so a strict one that aborts leaves it
-as it was. It then writes the tables, tests every rule on the written files, and last of all enters the files in
-the ledger. The facts flow from scan to file without a shuffle, apart from the few that take over the numbers of
-rejected trips.
+A load first screens the trips without touching the warehouse, so a strict one that aborts leaves it as it was. It
+then writes the tables, tests every rule on the written files, and last of all enters the files in the ledger. The
+facts flow from scan to file without a shuffle, apart from the few that take over the numbers of rejected trips.
 """
 
 from __future__ import annotations
@@ -11,42 +10,23 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tripmart.cleaning.clean_files import CleanFiles
-from tripmart.operators.numbering import Positions
-from tripmart.period import Period
+from tripmart.operators.numbering import Positions, with_address
 from tripmart.session import run_together
-from tripmart.sources.scratch import local_table, materialize
+from tripmart.sources.scratch import materialize
+from tripmart.sources.table_folder import Partitions
 from tripmart.warehouse.constraints import IntegrityError, check_tables
 from tripmart.warehouse.dimensions import CODE_TABLES, CodeDimensions, stored_code_dimensions, time_dimension
-from tripmart.warehouse.facts import (
-    accepted_trips,
-    decimal_measures,
-    measured_trips,
-    screened_trips,
-    with_codes,
-    with_time_id,
-)
+from tripmart.warehouse.facts import decimal_measures, measured_trips, screened_trips, with_time_id
 from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, REJECTED_TRIPS, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Additions:
-    """What some clean files add to a warehouse."""
-
-    hours: DataFrame
-    facts: DataFrame
-    rejected: DataFrame
-    ledger: dict[str, dict[str, int]]
-    last_trip_id: int
-
-
 def rebuild(
     warehouse: Warehouse, clean: CleanFiles, names: Collection[str], dimensions: CodeDimensions, strict: bool
 ) -> None:
@@ -54,15 +34,20 @@ def rebuild(
 
     Trips that break a rule go to ``rejected_trips``, or abort the load if ``strict``.
     """
-    _, additions = run_together(
+    load, _ = run_together(
         warehouse.spark,
-        [partial(check_tables, dimensions, dimensions, strict), partial(_prepare, clean, names, dimensions, strict)],
+        [partial(_Load, clean, names, dimensions, strict), partial(check_tables, dimensions, dimensions, strict)],
     )
-    contents = {FACT_TRIP: additions.facts, DIM_TIME: additions.hours, REJECTED_TRIPS: additions.rejected}
-    contents |= {table: dimensions[table.name] for table in CODE_TABLES}
     warehouse.journal.clear()
-    run_together(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in contents.items()])
-    _check_and_enter(warehouse, additions, clean.period)
+    run_together(
+        warehouse.spark,
+        [
+            partial(load.write_trips, warehouse, partitions=None),
+            partial(warehouse.replace, DIM_TIME, load.new_hours),
+            *(partial(warehouse.replace, table, dimensions[table.name]) for table in CODE_TABLES),
+        ],
+    )
+    load.check_and_enter(warehouse)
 
 
 def extend(warehouse: Warehouse, clean: CleanFiles, names: Collection[str], strict: bool) -> None:
@@ -71,53 +56,87 @@ def extend(warehouse: Warehouse, clean: CleanFiles, names: Collection[str], stri
     New hours and trips get the next free ids. Files that a stopped load left unfinished are loaded along.
     """
     names = sorted({*names, *warehouse.unfinished_files})
-    last_trip_id = warehouse.journal.notes["last_trip_id"]
-    dimensions = stored_code_dimensions(warehouse)
-    additions = _prepare(clean, names, dimensions, strict, warehouse.read(DIM_TIME), last_trip_id)
+    load = _Load(clean, names, stored_code_dimensions(warehouse), strict, known_hours=warehouse.read(DIM_TIME))
     warehouse.journal.update(unfinished=names)
-    run_together(
-        warehouse.spark,
-        [
-            partial(warehouse.replace, FACT_TRIP, additions.facts, names),
-            partial(warehouse.replace, REJECTED_TRIPS, additions.rejected, names),
-            # As one file, the hours appear all at once. After a stop they are either known or added again.
-            partial(warehouse.append, DIM_TIME, additions.hours.coalesce(1)),
-        ],
-    )
-    _check_and_enter(warehouse, additions, warehouse.period.extended_by(clean.period))
-
-
-def _prepare(
-    clean: CleanFiles,
-    names: Collection[str],
-    dimensions: CodeDimensions,
-    strict: bool,
-    known_hours: DataFrame | None = None,
-    last_trip_id: int = 0,
-) -> _Additions:
-    sizes = {name: clean.files[name]["rows_after"] for name in names}
-    if not any(sizes.values()):
-        nothing = [local_table(clean.spark, [], table.schema) for table in (DIM_TIME, FACT_TRIP, REJECTED_TRIPS)]
-        return _Additions(*nothing, _ledger(sizes, Counter()), last_trip_id)
-
-    trips = clean.trips(names)
-    hours, (positions, rejected, rejections) = run_together(
-        clean.spark,
-        [lambda: materialize(time_dimension(trips, known_hours)), lambda: _screen(trips, dimensions, strict)],
-    )
-    fact_count = sum(sizes.values()) - rejections.total()
-    numbered = accepted_trips(positions.rows().where(f"position <= {fact_count}"), dimensions)
-    if rejections:
-        numbered = numbered.union(with_codes(positions.moved_into(rejected, fact_count)))
-    measured = measured_trips(numbered, f"position + {last_trip_id} AS trip_id").withColumns(decimal_measures())
-    facts = with_time_id(measured, hours if known_hours is None else known_hours.union(hours))
-    return _Additions(hours, facts, rejected, _ledger(sizes, rejections), last_trip_id + fact_count)
-
-
-def _screen(trips: DataFrame, dimensions: CodeDimensions, strict: bool) -> tuple[Positions, DataFrame, Counter[str]]:
-    """The positions of all trips, the trips that break a rule, and their number per file."""
-    positions = Positions(trips)
-    rejected = materialize(screened_trips(positions.rows(), dimensions).where("reason IS NOT NULL"))
+    # As one file, the hours appear all at once. After a stop they are either known or added again.
+    add_hours = partial(warehouse.append, DIM_TIME, load.new_hours.coalesce(1))
+    run_together(warehouse.spark, [partial(load.write_trips, warehouse, names), add_hours])
+    load.check_and_enter(warehouse)
+
+
+class _Load:
+    """Some clean files on their way into a warehouse. Creating it screens their trips."""
+
+    def __init__(
+        self,
+        clean: CleanFiles,
+        names: Collection[str],
+        dimensions: CodeDimensions,
+        strict: bool,
+        known_hours: DataFrame | None = None,
+    ) -> None:
+        sizes = {name: clean.files[name]["rows_after"] for name in names}
+        # Only stored rows have an address, and cleaning stores nothing if it keeps nothing.
+        trips = with_address(clean.trips(names) if any(sizes.values()) else materialize(clean.trips(names)))
+        screened = screened_trips(trips, dimensions)
+        (self._rejected, rejections), self._positions, self.new_hours = run_together(
+            clean.spark,
+            [
+                lambda: _set_aside(screened.where("reason IS NOT NULL"), strict),
+                lambda: Positions(trips),
+                lambda: materialize(time_dimension(trips, known_hours)),
+            ],
+        )
+        self._accepted = screened.where("reason IS NULL")
+        self._all_hours = self.new_hours if known_hours is None else known_hours.union(self.new_hours)
+        self._dimensions = dimensions
+        self._period = clean.period
+        self._fact_count = sum(sizes.values()) - rejections.total()
+        self._entries = {
+            name: {"facts": size - rejections[name], "rejected": rejections[name]} for name, size in sizes.items()
+        }
+
+    def write_trips(self, warehouse: Warehouse, partitions: Partitions) -> None:
+        """Write the facts and the rejected trips in place of the given partitions."""
+        staying = self._facts(self._positions.staying(self._accepted, self._fact_count), warehouse)
+        _, moved, _ = run_together(
+            warehouse.spark,
+            [
+                partial(warehouse.replace, FACT_TRIP, staying, partitions),
+                partial(self._moved_facts, warehouse),
+                partial(warehouse.replace, REJECTED_TRIPS, self._rejected, partitions),
+            ],
+        )
+        if moved is not None:
+            warehouse.append(FACT_TRIP, moved)
+
+    def check_and_enter(self, warehouse: Warehouse) -> None:
+        written = {DIM_TIME.name: warehouse.read(DIM_TIME), FACT_TRIP.name: warehouse.read(FACT_TRIP, self._entries)}
+        checks = [partial(check_tables, self._dimensions | written, [name], strict=True) for name in written]
+        run_together(warehouse.spark, checks)
+        warehouse.journal.update(
+            period=self._period.extended_by(warehouse.period) if warehouse.is_loaded else self._period,
+            files=warehouse.ledger | self._entries,
+            last_trip_id=warehouse.last_trip_id + self._fact_count,
+            unfinished=[],
+        )
+        for name, entry in self._entries.items():
+            log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
+
+    def _moved_facts(self, warehouse: Warehouse) -> DataFrame | None:
+        if not any(entry["rejected"] for entry in self._entries.values()):
+            return None
+        moving = self._positions.moving(self._accepted, self._fact_count, left_out=self._rejected)
+        return materialize(self._facts(moving, warehouse))
+
+    def _facts(self, placed: DataFrame, warehouse: Warehouse) -> DataFrame:
+        measured = measured_trips(placed, f"position + {warehouse.last_trip_id} AS trip_id")
+        return with_time_id(measured.withColumns(decimal_measures()), self._all_hours).to(FACT_TRIP.schema)
+
+
+def _set_aside(rejected: DataFrame, strict: bool) -> tuple[DataFrame, Counter[str]]:
+    """Store the trips that break a rule, and count them per file."""
+    rejected = materialize(rejected)
     per_file: Counter[str] = Counter()
     per_rule: Counter[str] = Counter()
     for name, reason, count in rejected.groupBy("source_file", "reason").count().collect():
@@ -125,18 +144,4 @@ def _screen(trips: DataFrame, dimensions: CodeDimensions, strict: bool) -> tuple
         per_rule[f"{FACT_TRIP.name}.{reason}"] += count
     if strict and per_rule:
         raise IntegrityError(per_rule)
-    return positions, rejected, per_file
-
-
-def _ledger(sizes: dict[str, int], rejections: Counter[str]) -> dict[str, dict[str, int]]:
-    return {name: {"facts": size - rejections[name], "rejected": rejections[name]} for name, size in sizes.items()}
-
-
-def _check_and_enter(warehouse: Warehouse, additions: _Additions, period: Period) -> None:
-    written = {DIM_TIME.name: warehouse.read(DIM_TIME), FACT_TRIP.name: warehouse.read(FACT_TRIP, additions.ledger)}
-    check_tables(stored_code_dimensions(warehouse) | written, written, strict=True)
-    warehouse.journal.update(
-        period=period, files=warehouse.ledger | additions.ledger, last_trip_id=additions.last_trip_id, unfinished=[]
-    )
-    for name, entry in additions.ledger.items():
-        log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
+    return rejected, per_file

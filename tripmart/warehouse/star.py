@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import clean_trips
 from tripmart.functions.wall_clock import calendar_columns
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.period import Period
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
@@ -82,7 +82,7 @@ class Star:
             "pickup_date",
             "hour",
             *CODES,
-            *(f"CAST({measure} * 100 AS BIGINT) AS {name}" for measure, name in HUNDREDTHS.items()),
+            *(f"CAST(rint({measure} * 100D) AS BIGINT) AS {name}" for measure, name in HUNDREDTHS.items()),
             "passenger_count",
             "1L AS trip_count",
         )

@@ -156,6 +156,10 @@ class Warehouse(TableFolder):
         """The files whose facts a load began to write."""
         return self.journal.notes.get("unfinished", [])
 
+    @property
+    def last_trip_id(self) -> int:
+        return self.journal.notes.get("last_trip_id", 0)
+
     @property
     def fact_count(self) -> int:
         return sum(entry["facts"] for entry in self.ledger.values())

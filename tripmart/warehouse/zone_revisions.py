@@ -64,7 +64,8 @@ def zone_versions(inputs: Inputs) -> DataFrame:
     A revision that repeats the names in force opens no version.
     """
     revisions = _as_locations(inputs.table("zone_revisions")).where(all_hold(REVISION_RULES))
-    changes = _latest(location_dimension(inputs.table("zone_lookup")).unionByName(revisions), "location_id", "valid_from")
+    listed = location_dimension(inputs.table("zone_lookup"))
+    changes = _latest(listed.unionByName(revisions), "location_id", "valid_from")
     in_order = Window.partitionBy("location_id").orderBy(F.asc_nulls_first("valid_from"))
     names = F.struct("zone", "borough")
     return (
