@@ -42,7 +42,8 @@ def test_running_totals_carry_over_the_slices_of_a_hot_group(spark):
         for key in 0, 8, 9:
             group = [row for row in found if row.key == key]
             expected = list(accumulate(row.amount for row in group))
-            assert [(row.running_total, row.group_total) for row in group] == [(so_far, expected[-1]) for so_far in expected]
+            assert [row.running_total for row in group] == expected
+            assert {row.group_total for row in group} == {expected[-1]}
 
 
 def test_quantiles_are_the_values_at_their_positions(spark):

@@ -36,9 +36,10 @@ def loaded(spark, tmp_path_factory) -> str:
 
 def test_tables_are_plain_parquet_with_their_types_and_comments(spark, loaded):
     for name, table in STAR_TABLES.items():
-        written = spark.read.parquet(f"{loaded}/warehouse/{name}").schema
-        assert written.simpleString() == table.schema.simpleString()
-        assert all(field.metadata["comment"] for field in written if field.name not in table.partition_by)
+        written = spark.read.parquet(f"{loaded}/warehouse/{name}")
+        assert written.schema.simpleString() == table.schema.simpleString()
+        for file in written.inputFiles():
+            assert all(field.metadata["comment"] for field in spark.read.parquet(file).schema)
     facts = duckdb.sql(f"SELECT source_file, count(*) FROM '{loaded}/warehouse/fact_trip/*/*.parquet' GROUP BY 1")
     assert dict(facts.fetchall()) == {"jan": 2, "feb": 1}
 
@@ -66,7 +67,8 @@ def test_the_audit_covers_every_table_and_finds_a_load_sound(spark, loaded):
         ("dim_payment", {"payment_id": "1", "payment_type": "repeat('x', 41)"}, {"primary_key": 1, "text_length": 2}),
         ("dim_service", {"vendor_id": "1", "service_type": "repeat('é', 40)"}, {"unique_vendor": 1}),
         ("dim_pickup_location", {"location_id": "location_id - 1", "city": "NULL"}, {"id_positive": 1, "not_null": 4}),
-        ("dim_dropoff_location", {"zone": "space(121)", "borough": "space(81)"}, {"zone_length": 4, "borough_length": 4}),
+        ("dim_dropoff_location", {"zone": "space(121)", "borough": "space(80)"}, {"zone_length": 4}),
+        ("dim_dropoff_location", {"zone": "space(120)", "borough": "space(81)"}, {"borough_length": 4}),
         ("dim_time", {"pickup_date": "DATE'2024-01-01'", "hour": "24"}, {"unique_hour": 1, "calendar_range": 2}),
         ("fact_trip", {"trip_id": "trip_id % 2 + 1", "time_id": "time_id + 1"}, {"primary_key": 1, "time_fk": 1}),
         ("fact_trip", {"pickup_location_id": "9", "service_id": "NULL"}, {"pickup_location_fk": 3, "service_fk": 3}),

@@ -51,12 +51,13 @@ def run_end_to_end(
     for number, stage in enumerate(STAGES, 1):
         if stage not in stages:
             continue
-        if not redo and journal.notes.get(stage, {}).get("state") == run.state(stage):
+        deliveries = inputs.stamp(*STAGES[stage])
+        if not redo and journal.notes.get(stage, {}).get("state") == run.state(stage, deliveries):
             log.info("Keeping the finished stage %s", stage)
         else:
             journal.update(**{stage: {}})
             rows = run.perform(stage)
-            journal.update(**{stage: {"rows": rows, "state": run.state(stage)}})
+            journal.update(**{stage: {"rows": rows, "state": run.state(stage, deliveries)}})
         counts.append((number, stage, *journal.notes[stage]["rows"]))
     return local_table(spark, counts, STAGE_COUNTS)
 
@@ -71,12 +72,11 @@ class _Run:
         """Run a stage and return its rows in and out."""
         return {"clean": self._clean, "load": self._load, "export": self._export}[stage]()
 
-    def state(self, stage: str) -> dict[str, object]:
+    def state(self, stage: str, deliveries: int | None) -> dict[str, object]:
         """The settings of a stage, and the versions of what it reads and writes."""
         spark = self.inputs.spark
         clean = CleanFiles(spark, self.output_dir).journal.version
         warehouse = Warehouse(spark, self.output_dir).journal.version
-        deliveries = self.inputs.stamp(*STAGES[stage])
         if stage == "clean":
             return {"deliveries": deliveries, "period": str(self.inputs.period), "clean": clean}
         if stage == "load":

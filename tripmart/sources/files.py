@@ -48,13 +48,6 @@ class Folder:
         """The bytes of a file."""
         return self._file_system.getFileStatus(self._locate(name)).getLen()
 
-    def stamp(self, name: str) -> str:
-        """A text that changes when the file, or the folder of files, is delivered again."""
-        path = self._locate(name)
-        content = self._file_system.getContentSummary(path)
-        changed = self._file_system.getFileStatus(path).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
-
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -36,10 +36,19 @@ Partitions = Collection[object] | None
 
 @dataclass(frozen=True)
 class Table:
+    """The name and layout of a table."""
+
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns out of some rows, with their order, types and comments."""
+        typed = rows.to(self.schema)
+        if not any(field.metadata for field in self.schema):
+            return typed
+        return typed.select(*(typed[field.name].alias(field.name, metadata=field.metadata) for field in self.schema))
+
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions into which some rows fall."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
@@ -110,7 +119,7 @@ class TableFolder:
     def _stage(self, table: Table, rows: DataFrame) -> None:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-        balanced.to(table.schema).write.parquet(self.root / join(STAGED_FOLDER, table.name), mode="overwrite")
+        table.conform(balanced).write.parquet(self.root / join(STAGED_FOLDER, table.name), mode="overwrite")
 
     def _unstage(self, name: str, partition_by: list[str], partitions: Partitions) -> None:
         rows = self.spark.read.parquet(literal(self.root / join(STAGED_FOLDER, name)))
@@ -122,7 +131,7 @@ class TableFolder:
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.to(table.schema).write
+        writer = table.conform(rows).write
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
     def _partition_folders(self, table: Table, partitions: Collection[object]) -> list[str]:

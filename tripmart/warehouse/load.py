@@ -39,7 +39,7 @@ def load_dim_time(spark: SparkSession, source: str | Inputs, output_dir: str | N
     """Build and check the time dimension alone, as the table ``<output_dir>/dim_time``, and return it."""
     output_dir = output_folder(spark, output_dir)
     clean = clean_inputs(Inputs.of(spark, source), output_dir)
-    hours = time_dimension(clean.trips()).select(*star_columns(DIM_TIME))
+    hours = DIM_TIME.conform(time_dimension(clean.trips())).select(*star_columns(DIM_TIME))
     written = write_table(hours, join(output_dir, DIM_TIME.name))
     check_tables({DIM_TIME.name: written}, [DIM_TIME.name], strict=True)
     return written
@@ -54,7 +54,7 @@ def load_dim_locations(spark: SparkSession, source: str | Inputs, output_dir: st
 
     def write(role: str) -> DataFrame:
         table = LOCATION_ROLES[role]
-        written = write_table(locations.to(table.schema).select(*star_columns(table)), join(output_dir, table.name))
+        written = write_table(table.conform(locations).select(*star_columns(table)), join(output_dir, table.name))
         return written.select(F.lit(role).alias("role"), "*")
 
     pickup, dropoff = run_together(spark, [partial(write, role) for role in LOCATION_ROLES])
