@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_crosscheck, assert_same_rows, column, rows_of
-from tests.made_up import trip
+from tests.made_up import LOOKUPS, trip
 from tests.stops import rewrite_is_copied, rewrite_is_staged, stopped_before_saving
 from tripmart import Inputs, Warehouse
+from tripmart.quality.reconcile import reconcile_warehouse
 from tripmart.warehouse.incremental import load_files_incrementally, replace_reissued_files
 from tripmart.warehouse.load import build_warehouse
+from tripmart.warehouse.readmission import readmit_rejected_trips
 from tripmart.warehouse.summary import refresh_hourly_summary
-from tripmart.warehouse.tables import UnfinishedLoadError
+from tripmart.warehouse.tables import REJECTED_TRIPS, UnfinishedLoadError
 from tripmart.warehouse.zone_revisions import REJECTED_REVISIONS, upsert_zone_dimension
 
 FIRST = [trip("2024-01-20", source_file="a"), trip(source_file="a", vendorid=9), trip(source_file="a")]
@@ -56,12 +58,33 @@ def test_a_reissue_touches_only_its_files_and_survives_a_stop(spark, deliver, ou
     assert sorted(rows_of(warehouse.table("dim_time")))[:-1] == hours_before
     assert len(set(column(warehouse.table("fact_trip"), "trip_id"))) == warehouse.fact_count == 4
     assert files_in(output, "warehouse/fact_trip/source_file=a") == other_facts
+    assert column(reconcile_warehouse(spark, folder, output), "balanced") == [True] * 3
 
     all_files = files_in(output)
     assert_matches_crosscheck(replace_reissued_files(spark, folder, output), replace_reissued_files, folder)
     assert files_in(output) == all_files
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_trips_of_a_newly_listed_vendor_become_facts_exactly_once(spark, deliver, output, stops):
+    trips = [*FIRST, trip(source_file="a", vendorid=9, payment_type=0)]
+    build_warehouse(Inputs(spark, deliver(trips)), output)
+    old_facts = files_in(output, "warehouse/fact_trip")
+    folder = deliver(trips, vendor_codes=[*LOOKUPS["vendor_codes"], (9, "Newcomer", "Dispatch")])
+    if stops:
+        with stopped_before_saving(lambda notes: "last_trip_id" in notes):
+            readmit_rejected_trips(spark, folder, output)
+    else:
+        assert rows_of(readmit_rejected_trips(spark, folder, output)) == [("a", 1, 13, 1)]
+        assert set(old_facts) < set(files_in(output, "warehouse/fact_trip"))
+
+    assert rows_of(readmit_rejected_trips(spark, folder, output)) == [("a", 0, 0, 1)]
+    warehouse = Warehouse.open(spark, output)
+    assert column(warehouse.table("fact_trip").dropDuplicates(["trip_id"]), "service_id") == [1, 1, 9]
+    assert warehouse.ledger == {"a": {"facts": warehouse.table("fact_trip").count(), "rejected": 1}}
+    assert column(warehouse.read(REJECTED_TRIPS), "reason") == ["payment_fk"]
+
+
 def test_zone_revisions_merge_across_runs_in_any_order(spark, deliver, output):
     newer = [(7, 1, datetime(2024, 3, 1), "East", "N/A"), (8, 0, datetime(2024, 3, 1), "East", "No id")]
     older = [(9, 1, datetime(2024, 2, 1), "West", "Quay"), (10, 5, datetime(2024, 2, 1), "West", "Mill")]

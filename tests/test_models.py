@@ -9,7 +9,6 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.compare import ask, assert_same_rows, rows_of
 from tests.made_up import trip
@@ -39,7 +38,7 @@ def test_durations_beat_the_median_and_the_saved_model_repeats_them(spark, folde
     assert 1 <= predicted.min() and predicted.max() <= 300
     assert np.abs(actual - predicted).mean() <= 0.6 * np.abs(actual - median).mean()
 
-    saved = PipelineModel.load(f"{output}/{trip_duration.MODEL_FOLDER}")
+    saved = spark.read.parquet(f"{output}/{trip_duration.MODEL_FOLDER}")
     assert_same_rows(predict_durations(saved, Star.of(spark, folder).where("month(pickup_date) = 3")), scored)
 
 
@@ -57,7 +56,7 @@ def test_tip_probabilities_separate_and_are_calibrated(spark, folder, output):
     assert area_under_curve >= 0.65
     assert probability.mean() == pytest.approx(generous.mean(), abs=0.08)
 
-    saved = PipelineModel.load(f"{output}/{tip_propensity.MODEL_FOLDER}")
+    saved = spark.read.parquet(f"{output}/{tip_propensity.MODEL_FOLDER}")
     assert_same_rows(predict_generous_tips(saved, Star.of(spark, folder).where("month(pickup_date) = 3")), scored)
 
 
@@ -153,11 +152,10 @@ def test_planted_anomalies_are_found_with_their_reason(spark, deliver):
     usual = [ride(chance.uniform(2.1, 2.5), chance.uniform(9, 13), chance.uniform(11, 13), 2) for _ in range(300)]
     planted = [ride(2.3, 11, 400, 60), ride(2.3, 11, 12, 90), ride(2.3, 11, 12, 90), ride(2.3, 11, 12, 2, extras=30)]
     found = trip_anomaly_scores(spark, deliver(usual + planted))
-    assert rows_of(found.select("anomaly_rank", "main_reason")) == [
-        (1, "high_fare_for_distance"),
-        (2, "high_tip_for_fare"),
-        (2, "high_tip_for_fare"),
-        (4, "high_total_for_charges"),
+    assert rows_of(found.select("anomaly_rank", "main_reason", "copies")) == [
+        (1, "high_fare_for_distance", 1),
+        (2, "high_tip_for_fare", 2),
+        (3, "high_total_for_charges", 1),
     ]
 
 

@@ -12,6 +12,7 @@ from tripmart.analytics.measures import rank, revenue, trip_count
 from tripmart.functions.exact import as_decimal, percent, ratio
 from tripmart.operators.running_totals import sum_so_far
 from tripmart.operators.sizing import broadcast_if_small
+from tripmart.period import Period
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ZONE, Source, Star
@@ -21,18 +22,15 @@ from tripmart.warehouse.zone_revisions import zone_versions
 def zone_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each pickup zone on every day of the period: running revenue, seven-day average and week-on-week change."""
     star = Star.of(spark, source)
-    every_day = f"explode(sequence(DATE'{star.period.start}', DATE'{star.period.last_day}')) AS pickup_date"
+    every_day = f"sequence(DATE'{star.period.start}', DATE'{star.period.last_day}')"
+    empty_days = f"transform({every_day}, day -> (day AS pickup_date, 0L AS trip_count, 0L AS total_cents))"
     days = (
         star.totals(ZONE, "pickup_date")
         .groupBy(ZONE)
-        .agg(F.expr("map_from_entries(collect_list((pickup_date, (trip_count, total_cents)))) AS figures"))
-        .selectExpr("*", every_day)
-        .selectExpr(
-            ZONE,
-            "pickup_date",
-            "coalesce(figures[pickup_date].trip_count, 0) AS trip_count",
-            "coalesce(figures[pickup_date].total_cents, 0) AS cents",
-        )
+        .agg(F.expr("collect_list((pickup_date, trip_count, total_cents)) AS busy_days"))
+        .selectExpr(ZONE, f"inline(concat(busy_days, {empty_days}))")
+        .groupBy(ZONE, "pickup_date")
+        .agg(trip_count(), F.sum("total_cents").alias("cents"))
     )
     by_day = Window.partitionBy(ZONE).orderBy("pickup_date")
     last_week = by_day.rowsBetween(-6, Window.currentRow)
@@ -99,11 +97,11 @@ def borough_revenue_as_of(spark: SparkSession, source: str | Inputs) -> DataFram
     """
     inputs = Inputs.of(spark, source)
     star = Star.from_inputs(inputs)
-    versions = materialize(zone_versions(inputs).select("location_id", "borough", "valid_from", "valid_to"))
-    in_force = f"{ZONE} = location_id AND (pickup_at < valid_from OR pickup_at >= valid_to) IS NOT TRUE"
+    versions = materialize(_per_day_in_force(zone_versions(inputs), inputs.period))
     totals = (
         star.with_month()
-        .trips.join(broadcast_if_small(versions), F.expr(in_force))
+        .trips.join(broadcast_if_small(versions), [ZONE, "pickup_date"])
+        .where("pickup_at >= valid_from AND pickup_at < valid_to")
         .groupBy("month", ZONE, F.col("borough").alias("borough_then"))
         .agg(trip_count(), F.sum("total_cents").alias("total_cents"))
     )
@@ -113,3 +111,17 @@ def borough_revenue_as_of(spark: SparkSession, source: str | Inputs) -> DataFram
         .agg(trip_count(), revenue(), F.expr("sum(IF(borough_then = borough, 0, trip_count)) AS reassigned_count"))
         .withColumnRenamed("borough_then", "borough")
     )
+
+
+def _per_day_in_force(versions: DataFrame, period: Period) -> DataFrame:
+    """Repeat each version for the days of the period that it touches, so that a trip meets only those of its day."""
+    return (
+        versions.selectExpr(
+            f"location_id AS {ZONE}",
+            "borough",
+            f"greatest(valid_from, TIMESTAMP_NTZ'{period.start}') AS valid_from",
+            f"least(valid_to, TIMESTAMP_NTZ'{period.end}') AS valid_to",
+        )
+        .where("valid_from < valid_to")
+        .withColumn("pickup_date", F.expr("explode(sequence(CAST(valid_from AS DATE), CAST(valid_to AS DATE)))"))
+    )

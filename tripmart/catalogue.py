@@ -8,9 +8,9 @@ from tripmart.exports import charts, results, trips
 from tripmart.graphs import communities, flow_rank, travel_times
 from tripmart.models import anomalies, demand_clusters, demand_forecast, tariffs, tip_propensity, trip_duration
 from tripmart.plans import end_to_end
-from tripmart.quality import deliveries, profile, reconcile, rejections, revenue
+from tripmart.quality import deliveries, drift, profile, reconcile, rejections, revenue
 from tripmart.streaming import boards, facts, feed_counts, feed_revisions, spells
-from tripmart.warehouse import adhoc, incremental, load, summary, zone_revisions
+from tripmart.warehouse import adhoc, incremental, load, readmission, summary, zone_revisions
 
 TOPICS = {
     "Building the warehouse": [
@@ -26,6 +26,7 @@ TOPICS = {
         incremental.replace_reissued_files,
         zone_revisions.upsert_zone_dimension,
         zone_revisions.zone_dimension_history,
+        readmission.readmit_rejected_trips,
         summary.refresh_hourly_summary,
     ],
     "The twelve standard questions": [
@@ -79,6 +80,7 @@ TOPICS = {
         deliveries.hour_coverage_gaps,
         deliveries.reissue_differences,
         profile.raw_column_profile,
+        drift.vendor_measure_drift,
         clean_files.clean_report,
         rejections.cleaning_rule_failures,
         rejections.validate_warehouse_rules,
@@ -86,6 +88,7 @@ TOPICS = {
         rejections.quarantine_trips,
         revenue.repeated_trips,
         revenue.match_fare_reversals,
+        revenue.net_monthly_revenue,
         revenue.total_amount_audit,
         reconcile.reconcile_warehouse,
         reconcile.audit_warehouse_tables,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import Rules, all_hold
-from tripmart.functions.wall_clock import microseconds_between
+from tripmart.functions.wall_clock import follows_within, microseconds_between
 from tripmart.period import DEFAULT_PERIOD, Period
 
 PICKUP = "tpep_pickup_datetime"
@@ -33,9 +33,7 @@ def cleaning_rules(period: Period = DEFAULT_PERIOD) -> Rules:
         "fare_amount": f"fare_amount > 0 AND fare_amount < {MAX_FARE}",
         "total_amount": "total_amount > 0 AND NOT isnan(total_amount)",
         "passenger_count": f"passenger_count >= {MIN_RIDERS} AND passenger_count <= {MAX_RIDERS}",
-        "trip_duration": (
-            f"{DROPOFF} - {PICKUP} BETWEEN INTERVAL {MIN_MINUTES} MINUTES AND INTERVAL {MAX_MINUTES} MINUTES"
-        ),
+        "trip_duration": follows_within(PICKUP, DROPOFF, MIN_MINUTES, MAX_MINUTES),
     }
 
 

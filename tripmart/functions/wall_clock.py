@@ -18,6 +18,13 @@ def microseconds_between(earlier: str, later: str) -> Column:
     return F.expr(f"CAST(try_multiply({later} - {earlier}, 1000000) AS BIGINT)")
 
 
+def follows_within(earlier: str, later: str, least_minutes: int, most_minutes: int) -> str:
+    """SQL that tests how long after ``earlier`` a time comes, with both limits included."""
+    # In a filter, BETWEEN would repeat the subtraction, which costs more than all other cleaning rules together.
+    middle, reach = 30 * (most_minutes + least_minutes), 30 * (most_minutes - least_minutes)
+    return f"abs({later} - {earlier} - INTERVAL {middle} SECONDS) <= INTERVAL {reach} SECONDS"
+
+
 def slot_number(moment: str, minutes: int) -> Column:
     """Which stretch of ``minutes`` since 1970 holds the moment."""
     return F.expr(f"CAST({moment} - {EPOCH} AS BIGINT) DIV {60 * minutes}")

@@ -33,6 +33,8 @@ def zone_travel_times(spark: SparkSession, source: Source, min_trips: int = 3) -
     stays = links.selectExpr("destination AS via", "destination AS onward", "0L AS added").distinct()
     moves = broadcast_if_small(materialize(stays.union(chains.drop("improved"))))
     while not chains.where("improved").isEmpty():
+        # Chains keep their origin, so while the moves are broadcast, this one shuffle serves all the steps.
+        chains = chains.repartition(spark.sparkContext.defaultParallelism, "origin")
         for _ in range(STEPS_PER_SAVE):
             chains = _extended(chains, moves)
         chains = materialize(chains)

@@ -12,11 +12,13 @@ from tripmart.operators.running_totals import sliced_by_range, with_running_tota
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
-from tripmart.warehouse.facts import CODES, MEASURES, decimal_measures
+from tripmart.warehouse.facts import CODES, HUNDREDTHS, MEASURES, decimal_measures
 from tripmart.warehouse.star import ROUTE, ZONE, Source, Star
 
 MODEL_FOLDER = "models/trip_norms"
 
+TRIP = ("pickup_at", *CODES, *HUNDREDTHS.values(), "passenger_count")
+
 MIN_PEERS = 20
 
 # The 10th and the 90th percentile of a normal distribution lie this many standard deviations from its median.
@@ -35,13 +37,10 @@ class Signal:
     peers_share: tuple[str, ...]
     min_spread: int
 
-    @property
-    def level(self) -> str:
-        return f"CAST(rint(100 * ln({self.quantity})) AS INT)"
-
-    @property
-    def peer_group(self) -> str:
-        return f"xxhash64({', '.join(self.peers_share)})"
+    def reading(self, number: int) -> str:
+        """SQL for a struct of the signal's number, and a trip's peer group and level."""
+        peer_group = f"xxhash64({number}, {', '.join(self.peers_share)})"
+        return f"({number} AS signal, {peer_group} AS peer_group, rint(100 * ln({self.quantity})) AS level)"
 
 
 def _band(measure: str, bands_per_doubling: int) -> str:
@@ -66,44 +65,51 @@ def trip_anomaly_scores(
     """Learn what normal trips look like, save that, and rank the trips that score at least ``min_score``.
 
     Each signal, such as the fare for the distance, says how many deviations a trip lies from its peers. The score
-    is the length of that vector, and ``main_reason`` names its largest part, so that a person can check the trip.
-    Trips with the same score share a rank.
+    is the largest of them, and ``main_reason`` names it, so that a person can check the trip. Equal trips share
+    a row, with their number in ``copies``.
     """
     star = Star.of(spark, source)
     norms = write_table(learn_norms(star), join(output_folder(spark, output_dir), MODEL_FOLDER))
-    suspects = materialize(score_trips(star, norms).where(F.col("score") >= min_score))
-    scores = suspects.groupBy("score").agg(F.count("*").alias("copies")).withColumn("falling", -F.col("score"))
-    ranks = with_running_total(sliced_by_range(scores, [], ["falling"]), [], ["falling"], "copies")
-    ranked = suspects.join(ranks, "score").selectExpr("running_total - copies + 1 AS anomaly_rank", *suspects.columns)
-    return ranked.orderBy("anomaly_rank", "pickup_at")
+    suspects = materialize(suspicious_trips(star, norms, min_score)).withColumn("falling", -F.col("score"))
+    order = ["falling", *TRIP]
+    ranked = with_running_total(sliced_by_range(suspects, [], order), [], order, "1").withColumns(decimal_measures())
+    return ranked.selectExpr(
+        "running_total AS anomaly_rank", "score", "main_reason", "all_reasons", "pickup_at", *CODES, *MEASURES, "copies"
+    ).orderBy("anomaly_rank")
 
 
 def learn_norms(star: Star) -> DataFrame:
-    """The ``low``, ``usual`` and ``high`` level of each signal per peer group. Percentiles ignore the anomalies."""
-    readings = [
-        f"({number} AS number, {signal.peer_group} AS peer_group, {signal.level} AS level)"
-        for number, signal in enumerate(SIGNALS.values())
-    ]
-    levels = star.named(star.trips, ZONE).selectExpr(f"inline(array({', '.join(readings)}))")
-    norms = quantiles(levels, ["number", "peer_group"], "level", {"low": 10, "usual": 50, "high": 90})
-    named = norms.withColumn("signal", F.get(F.lit(list(SIGNALS)), "number")).drop("number")
-    return named.where(f"row_count >= {MIN_PEERS}")
-
-
-def score_trips(star: Star, norms: DataFrame) -> DataFrame:
-    """Score any facts against stored norms. A signal for which a trip has too few peers counts as normal."""
-    trips = star.named(star.trips, ZONE)
-    norms = broadcast_if_small(norms)
-    for name, signal in SIGNALS.items():
-        own_norms = norms.where(F.col("signal") == name).select("peer_group", "low", "usual", "high")
-        spread = f"greatest(IF(level < usual, usual - low, high - usual) / {DECILE_DEVIATIONS}D, {signal.min_spread})"
-        trips = (
-            trips.selectExpr("*", f"{signal.peer_group} AS peer_group", f"{signal.level} AS level")
-            .join(own_norms, "peer_group", "left")
-            .selectExpr(*trips.columns, f"coalesce((level - usual) / {spread}, 0) AS {name}")
+    """The ``usual`` level of each peer group, and its spread to either side. Percentiles ignore the anomalies."""
+    norms = quantiles(_readings(star), ["signal", "peer_group"], "level", {"low": 10, "usual": 50, "high": 90})
+    min_spread = F.get(F.lit([signal.min_spread for signal in SIGNALS.values()]), "signal")
+    return norms.where(f"row_count >= {MIN_PEERS}").select(
+        "peer_group",
+        F.get(F.lit(list(SIGNALS)), "signal").alias("signal_name"),
+        "usual",
+        F.greatest(F.expr("usual - low") / DECILE_DEVIATIONS, min_spread).alias("spread_below"),
+        F.greatest(F.expr("high - usual") / DECILE_DEVIATIONS, min_spread).alias("spread_above"),
+    )
+
+
+def suspicious_trips(star: Star, norms: DataFrame, min_score: float) -> DataFrame:
+    """Judge any facts by stored norms. A signal in which a trip has too few peers does not count against it."""
+    return (
+        _readings(star)
+        .join(broadcast_if_small(norms), "peer_group")
+        .withColumn("deviations", F.expr("abs(level - usual) / IF(level < usual, spread_below, spread_above)"))
+        .where(F.col("deviations") >= min_score)
+        .groupBy(*TRIP, "deviations", F.expr("concat(IF(level < usual, 'low_', 'high_'), signal_name) AS reason"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*TRIP, "copies")
+        .agg(
+            F.max("deviations").alias("score"),
+            F.expr("max_by(reason, (deviations, reason)) AS main_reason"),
+            F.expr("array_join(sort_array(collect_list(reason)), ', ') AS all_reasons"),
         )
-    score = F.expr(f"sqrt({' + '.join(f'pow({name}, 2)' for name in SIGNALS)})")
-    reasons = [f"(abs({name}) AS size, IF({name} < 0, 'low_{name}', 'high_{name}') AS reason)" for name in SIGNALS]
-    main_reason = F.expr(f"greatest({', '.join(reasons)}).reason")
-    scored = trips.withColumns({"score": score, "main_reason": main_reason, **decimal_measures()})
-    return scored.select("score", "main_reason", "pickup_at", *CODES, *MEASURES)
+    )
+
+
+def _readings(star: Star) -> DataFrame:
+    """One row per trip and signal."""
+    readings = [signal.reading(number) for number, signal in enumerate(SIGNALS.values())]
+    return star.named(star.trips, ZONE).selectExpr(*TRIP, f"inline(array({', '.join(readings)}))")

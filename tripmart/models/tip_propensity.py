@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.models.training import fit_and_save, split_by_date, training_cells, trip_features
+from tripmart.models.effects import fit_effects, with_summed_effects
+from tripmart.models.training import DISTANCE_TERMS, split_by_date, training_cells, trip_features
 from tripmart.sources.files import join
-from tripmart.sources.scratch import output_folder
+from tripmart.sources.scratch import output_folder, write_table
 from tripmart.warehouse.facts import decimal_measures
 from tripmart.warehouse.star import ROUTE, Source, Star
 
@@ -37,19 +36,14 @@ def tip_propensity_model(
     """
     earlier, later = split_by_date(Star.of(spark, source), cutoff)
     cells = training_cells(_card_trips(earlier), [*CATEGORIES, "generous"], label="IF(generous, 1, 0)")
-    path = join(output_folder(spark, output_dir), MODEL_FOLDER)
-    learner = LogisticRegression(family="binomial", tol=1e-4)
-    return predict_generous_tips(fit_and_save(cells, CATEGORIES, learner, PRIOR_TRIPS, path), later)
-
-
-def predict_generous_tips(model: PipelineModel | None, star: Star) -> DataFrame:
-    """Add the ``probability`` of a generous tip to any card-paid facts. ``PipelineModel.load`` reads a saved model."""
-    trips = _card_trips(star)
-    if model:
-        probability = vector_to_array(F.col("probability"))[1]
-        trips = model.transform(trips)
-    else:
-        probability = F.lit(None).cast("double")
+    effects = fit_effects(cells, DISTANCE_TERMS, CATEGORIES, LogisticRegression(tol=1e-4), PRIOR_TRIPS)
+    return predict_generous_tips(write_table(effects, join(output_folder(spark, output_dir), MODEL_FOLDER)), later)
+
+
+def predict_generous_tips(model: DataFrame, star: Star) -> DataFrame:
+    """Add the ``probability`` of a generous tip to any card-paid facts, from a saved table of effects."""
+    trips = with_summed_effects(_card_trips(star), model, CATEGORIES)
+    probability = F.expr("1 / (1 + exp(-summed_effects))")
     return trips.withColumns(decimal_measures()).select(
         "pickup_date", "hour", *ROUTE, "service_id", "trip_distance", "generous", probability.alias("probability")
     )

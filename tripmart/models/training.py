@@ -5,14 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ROUTE, Star
 
 DISTANCE_TERMS = ("log_miles", "log_miles_squared")
@@ -43,32 +38,3 @@ def training_cells(trips: DataFrame, keys: Sequence[str], label: str) -> DataFra
         F.expr(f"avg({label}) AS label"),
         *(F.avg(term).alias(term) for term in DISTANCE_TERMS),
     )
-
-
-def fit_and_save(
-    cells: DataFrame,
-    categories: Sequence[str],
-    learner: LinearRegression | LogisticRegression,
-    prior_trips: float,
-    path: str,
-) -> PipelineModel | None:
-    """Fit an effect per category value and a curve over distance. Without cells there is no model.
-
-    Effects are drawn towards zero as if by ``prior_trips`` neutral trips, which tames rare zones and fades as data
-    grows. A value that was never seen has no effect.
-    """
-    cells = materialize(cells)
-    (trips,) = cells.select(F.sum("weight")).first()
-    if not trips:
-        return None
-    indexes = [f"{name}_index" for name in categories]
-    flags = [f"{name}_flags" for name in categories]
-    stages = [
-        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
-        VectorAssembler(inputCols=[*DISTANCE_TERMS, *flags], outputCol="features"),
-        learner.setParams(weightCol="weight", standardization=False, regParam=prior_trips / trips),
-    ]
-    model = Pipeline(stages=stages).fit(cells)
-    model.write().overwrite().save(path)
-    return model

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import MAX_MINUTES, MIN_MINUTES
-from tripmart.models.training import fit_and_save, split_by_date, training_cells, trip_features
+from tripmart.models.effects import fit_effects, with_summed_effects
+from tripmart.models.training import DISTANCE_TERMS, split_by_date, training_cells, trip_features
 from tripmart.sources.files import join
-from tripmart.sources.scratch import output_folder
+from tripmart.sources.scratch import output_folder, write_table
 from tripmart.warehouse.facts import decimal_measures
 from tripmart.warehouse.star import ROUTE, Source, Star
 
@@ -33,18 +33,15 @@ def trip_duration_model(
     """
     earlier, later = split_by_date(Star.of(spark, source), cutoff)
     cells = training_cells(trip_features(earlier), CATEGORIES, label="ln(centiminutes / 100)")
-    path = join(output_folder(spark, output_dir), MODEL_FOLDER)
-    return predict_durations(fit_and_save(cells, CATEGORIES, LinearRegression(), PRIOR_TRIPS, path), later)
-
-
-def predict_durations(model: PipelineModel | None, star: Star) -> DataFrame:
-    """Add ``predicted_minutes`` to any facts. ``PipelineModel.load`` reads a saved model."""
-    trips = trip_features(star)
-    if model:
-        minutes = F.expr(f"least(greatest(exp(prediction), {MIN_MINUTES}), {MAX_MINUTES})")
-        trips = model.transform(trips)
-    else:
-        minutes = F.lit(None).cast("double")
+    effects = fit_effects(cells, DISTANCE_TERMS, CATEGORIES, LinearRegression(), PRIOR_TRIPS)
+    return predict_durations(write_table(effects, join(output_folder(spark, output_dir), MODEL_FOLDER)), later)
+
+
+def predict_durations(model: DataFrame, star: Star) -> DataFrame:
+    """Add ``predicted_minutes`` to any facts, from a saved table of effects. An empty one predicts null."""
+    trips = with_summed_effects(trip_features(star), model, CATEGORIES)
+    within_limits = F.expr(f"least(greatest(exp(summed_effects), {MIN_MINUTES}), {MAX_MINUTES})")
+    minutes = F.when(F.isnotnull("summed_effects"), within_limits)
     return trips.withColumns(decimal_measures()).select(
         "pickup_date", "hour", *ROUTE, "trip_distance", "trip_duration", minutes.alias("predicted_minutes")
     )

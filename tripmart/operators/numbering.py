@@ -34,7 +34,7 @@ class Positions:
         sizes = all_rows.groupBy("file_path").agg(F.count("*").alias("size"))
         self._files = materialize(sizes.withColumn("last_position", sum_so_far("size", [], ["file_path"])))
         starts = self._files.selectExpr("xxhash64(file_path) AS file_key", "last_position - size + 1 AS first_position")
-        self._starts = F.broadcast(starts) if len(all_rows.inputFiles()) <= MAX_BROADCAST_FILES else starts
+        self._starts = F.broadcast(starts) if self._files.count() <= MAX_BROADCAST_FILES else starts
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """Some of the rows, each with its ``position``."""

@@ -72,7 +72,7 @@ class _Run:
         """Run a stage and return its rows in and out."""
         return {"clean": self._clean, "load": self._load, "export": self._export}[stage]()
 
-    def state(self, stage: str, deliveries: int | None) -> dict[str, object]:
+    def state(self, stage: str, deliveries: int) -> dict[str, object]:
         """The settings of a stage, and the versions of what it reads and writes."""
         spark = self.inputs.spark
         clean = CleanFiles(spark, self.output_dir).journal.version

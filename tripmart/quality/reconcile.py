@@ -15,7 +15,7 @@ from tripmart.operators.rollups import file_report_level, rollup_with_total
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import output_folder
 from tripmart.warehouse.constraints import count_violations
-from tripmart.warehouse.dimensions import code_dimensions
+from tripmart.warehouse.dimensions import stored_code_dimensions
 from tripmart.warehouse.facts import screened_trips
 from tripmart.warehouse.load import open_or_build
 from tripmart.warehouse.tables import FACT_TRIP, REJECTED_TRIPS, STAR_TABLES, Warehouse
@@ -33,14 +33,14 @@ BALANCES = {
 def reconcile_warehouse(spark: SparkSession, source: str | Inputs, output_dir: str | None = None) -> DataFrame:
     """Account for every raw row from file to fact table, per file and in total.
 
-    The figures are worked out afresh from the deliveries. ``balanced`` says whether the clean files and tables in
-    ``output_dir`` hold the same rows and revenue, with no pickup outside the period. If that folder holds no
-    warehouse yet, one is built first.
+    The figures are worked out afresh from the delivered trips, by the period and the dimensions of the warehouse
+    in ``output_dir``. ``balanced`` says whether the clean files and tables there hold the same rows and revenue,
+    with no pickup outside the period. If that folder holds no warehouse yet, one is built first.
     """
     inputs = Inputs.of(spark, source)
     output_dir = output_folder(spark, output_dir)
     warehouse = open_or_build(spark, inputs, output_dir)
-    sides = [_implied_figures(inputs), *_written_figures(CleanFiles(spark, output_dir), warehouse)]
+    sides = [_implied_figures(inputs, warehouse), *_written_figures(CleanFiles(spark, output_dir), warehouse)]
     balanced = " AND ".join(
         f"coalesce(sum({implied}), 0) = coalesce(sum({written}), 0)" for implied, written in BALANCES.items()
     )
@@ -70,12 +70,20 @@ def audit_warehouse_tables(spark: SparkSession, source: str | Inputs, output_dir
     return count_violations(tables).orderBy("table_name", "rule")
 
 
-def _implied_figures(inputs: Inputs) -> DataFrame:
+def _delivered_trips(inputs: Inputs, reissued: list[str] | None) -> DataFrame:
+    """The raw rows of the editions that were loaded."""
+    if not reissued:
+        return inputs.table("raw_trips")
+    is_reissued = F.col("source_file").isin(reissued)
+    return inputs.table("raw_trips").where(~is_reissued).unionByName(inputs.table("trip_reissues").where(is_reissued))
+
+
+def _implied_figures(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Per file and pickup hour, from one scan. All rows that are not clean fall under a null hour."""
-    trips = complete_trips(inputs.table("raw_trips")).withColumn(
-        "clean_pickup", F.expr(f"IF({is_clean(inputs.period)}, {PICKUP}, NULL)")
+    trips = complete_trips(_delivered_trips(inputs, warehouse.reissued_files)).withColumn(
+        "clean_pickup", F.expr(f"IF({is_clean(warehouse.period)}, {PICKUP}, NULL)")
     )
-    screened = screened_trips(trips, code_dimensions(inputs), first={"unclean": "clean_pickup IS NOT NULL"})
+    screened = screened_trips(trips, stored_code_dimensions(warehouse), first={"unclean": "clean_pickup IS NOT NULL"})
     clean_hour = F.expr("24 * unix_date(CAST(clean_pickup AS DATE)) + hour(clean_pickup) AS clean_hour")
     return screened.groupBy("source_file", clean_hour).agg(
         F.expr("count(*) AS raw"),

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.cleaning.rules import DROPOFF, MAX_FARE, PICKUP, clean_trips
+from tripmart.cleaning.rules import DROPOFF, MAX_FARE, PICKUP, clean_trips, cleaning_rules, complete_trips
 from tripmart.functions.exact import as_decimal, hundredths
 from tripmart.operators.sizing import narrowed_to
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.dimensions import code_dimensions
-from tripmart.warehouse.facts import accepted_trips, measured_trips
+from tripmart.warehouse.facts import accepted_trips, measured_trips, screened_trips
 
 # Trips have no id. These columns say which ride a row is about.
 RIDE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
+IS_REFUND = f"fare_amount < 0 AND fare_amount > -{MAX_FARE}"
+
 EXTRA_CHARGES = ("surcharge_amount", "tolls_amount")
 
 # An extra charge of this size is garbage, so the total cannot be checked against it.
@@ -45,8 +47,8 @@ def match_fare_reversals(spark: SparkSession, source: str | Inputs) -> DataFrame
     inputs = Inputs.of(spark, source)
     raw = inputs.table("raw_trips").withColumn("fare_cents", F.expr(hundredths("abs(fare_amount)")))
     keys = [*RIDE, "fare_cents"]
-    is_refund = f"fare_amount < 0 AND fare_amount > -{MAX_FARE} AND {inputs.period.holds_time(PICKUP)}"
-    refunds = materialize(raw.where(is_refund).groupBy(*keys).agg(F.count("*").alias("refunds")))
+    refund_rows = raw.where(IS_REFUND).where(inputs.period.holds_time(PICKUP))
+    refunds = materialize(refund_rows.groupBy(*keys).agg(F.count("*").alias("refunds")))
     candidates = narrowed_to(clean_trips(raw, inputs.period), refunds, keys)
     charges = candidates.groupBy(*keys).agg(F.count("*").alias("charges"))
     return (
@@ -61,6 +63,35 @@ def match_fare_reversals(spark: SparkSession, source: str | Inputs) -> DataFrame
     )
 
 
+def net_monthly_revenue(spark: SparkSession, source: str | Inputs) -> DataFrame:
+    """Each vendor's monthly revenue as the warehouse has it, and what is left without repeats and refunds.
+
+    The facts of one ride and fare count once, with their highest total, and not at all if a refund row matches.
+    """
+    inputs = Inputs.of(spark, source)
+    trips = complete_trips(inputs.table("raw_trips"))
+    rides = (
+        screened_trips(trips, code_dimensions(inputs), first=cleaning_rules(inputs.period))
+        .withColumn("cents", F.expr(f"IF(reason IS NULL, {hundredths('total_amount')}, NULL)"))
+        .groupBy(*RIDE, F.expr(hundredths("abs(fare_amount)")))
+        .agg(
+            F.count("cents").alias("facts"),
+            F.sum("cents").alias("all_cents"),
+            F.max("cents").alias("cents"),
+            F.expr(f"count_if({IS_REFUND}) > 0 AS is_refunded"),
+        )
+        .where("facts > 0")
+    )
+    return rides.groupBy(F.expr("vendorid AS service_id"), F.expr(f"CAST(month({PICKUP}) AS SMALLINT) AS month")).agg(
+        F.sum("facts").alias("trip_count"),
+        F.expr("count_if(NOT is_refunded) AS net_trips"),
+        as_decimal("sum(all_cents)").alias("total_revenue"),
+        as_decimal("sum(all_cents - cents)").alias("repeated_revenue"),
+        as_decimal("sum(IF(is_refunded, cents, 0))").alias("refunded_revenue"),
+        as_decimal("sum(IF(is_refunded, 0, cents))").alias("net_revenue"),
+    )
+
+
 def total_amount_audit(spark: SparkSession, source: str | Inputs) -> DataFrame:
     """Per vendor and month: the facts whose total is not fare plus tip, surcharge and tolls, and by how much."""
     inputs = Inputs.of(spark, source)

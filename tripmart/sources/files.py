@@ -14,6 +14,8 @@ from functools import cached_property
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+HIDDEN = (".", "_")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -42,7 +44,16 @@ class Folder:
         if not self.has(within):
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._locate(within)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def any_name(self, within: str) -> str | None:
+        """One entry that is not hidden, without going through a long listing."""
+        entries = self._file_system.listStatusIterator(self._locate(within))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(HIDDEN):
+                return name
+        return None
 
     def size(self, name: str) -> int:
         """The bytes of a file."""

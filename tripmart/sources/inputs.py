@@ -99,13 +99,13 @@ class Inputs:
         if absent := self.missing(*names):
             raise MissingInputsError(absent)
 
-    def stamp(self, *names: str) -> int | None:
+    def stamp(self, *names: str) -> int:
         """A number that changes whenever a file of the tables is added, removed or delivered again."""
         paths = [literal(path) for name in names for path in self.paths(name)]
         if not paths:
-            return None
+            return 0
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
 
     def file_names(self, name: str) -> list[str]:
         """The monthly files that a table of trips holds, in code point order."""

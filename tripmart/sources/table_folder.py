@@ -44,10 +44,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns out of some rows, with their order, types and comments."""
-        typed = rows.to(self.schema)
         if not any(field.metadata for field in self.schema):
-            return typed
-        return typed.select(*(typed[field.name].alias(field.name, metadata=field.metadata) for field in self.schema))
+            return rows.to(self.schema)
+        # Comments that ``to`` sets are lost when the plan is optimized.
+        typed = ((rows[field.name].cast(field.dataType), field) for field in self.schema)
+        return rows.select(*(column.alias(field.name, metadata=field.metadata) for column, field in typed))
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions into which some rows fall."""
@@ -88,11 +89,11 @@ class TableFolder:
         if partitions is None:
             self._overwrite(table, rows, "static")
             return
-        files_before = {folder: self.root.names(folder) for folder in self._partition_folders(table, partitions)}
+        old_files = {folder: self.root.any_name(folder) for folder in self._partition_folders(table, partitions)}
         self.put(table, rows)
-        # Every write names its files anew, so a folder with the same files as before got no rows.
-        for folder, files in files_before.items():
-            if self.root.names(folder) == files:
+        # Every write names its files anew, so a folder that still has an old file got no rows.
+        for folder, old_file in old_files.items():
+            if old_file and self.root.has(join(folder, old_file)):
                 nothing = local_table(self.spark, [], table.schema).drop(*table.partition_by)
                 nothing.write.parquet(self.root / folder, mode="overwrite")
 

@@ -84,4 +84,4 @@ def time_dimension(clean: DataFrame, known: DataFrame | None = None) -> DataFram
         last_id = known.selectExpr("coalesce(max(time_id), 0)").scalar()
     # The window holds at most 24 rows per day of the period.
     place = F.row_number().over(Window.orderBy("pickup_date", "hour"))
-    return hours.withColumns({"time_id": last_id + place, **calendar_columns("pickup_date")}).to(DIM_TIME.schema)
+    return DIM_TIME.conform(hours.withColumns({"time_id": last_id + place, **calendar_columns("pickup_date")}))

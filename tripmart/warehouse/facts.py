@@ -77,6 +77,12 @@ def decimal_measures() -> dict[str, Column]:
     }
 
 
+def numbered_facts(placed: DataFrame, last_trip_id: int, dim_time: DataFrame) -> DataFrame:
+    """Rows for the fact table from accepted trips that have a ``position``. Their ids follow ``last_trip_id``."""
+    measured = measured_trips(placed, f"position + {last_trip_id} AS trip_id")
+    return with_time_id(measured.withColumns(decimal_measures()), dim_time)
+
+
 def with_time_id(trips: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Look up each trip's pickup hour. A missing hour fails the job, where an inner join would lose trips."""
     missing = "raise_error(concat('dim_time has no row for ', pickup_date, ', hour ', hour))"

@@ -14,12 +14,10 @@ from tripmart.sources.scratch import output_folder
 from tripmart.sources.table_folder import Table
 from tripmart.warehouse.dimensions import code_dimensions
 from tripmart.warehouse.load import build_warehouse
-from tripmart.warehouse.loader import extend, rebuild
+from tripmart.warehouse.loader import add_new_codes, extend, finish_stopped_load, rebuild
 from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, Warehouse
 
-FIGURES_BEFORE = Table(
-    "figures_before_reissue", struct(source_file=TEXT, month=SMALLINT, trips=BIGINT, revenue=TOTAL)
-)
+FIGURES_BEFORE = Table("figures_before_reissue", struct(source_file=TEXT, month=SMALLINT, trips=BIGINT, revenue=TOTAL))
 
 
 def load_files_incrementally(
@@ -28,7 +26,8 @@ def load_files_incrementally(
     """Add the monthly files that the warehouse lacks, one at a time, without renumbering its hours.
 
     Files go by name. Those in the ledger are skipped, so the job can run on every delivery and after any stop.
-    Returns each hour of ``dim_time`` with the file that brought it and its trips and revenue so far.
+    Codes that are new in the lookups are added too. Returns each hour of ``dim_time`` with the file that brought it
+    and its trips and revenue so far.
     """
     inputs = Inputs.of(spark, source)
     inputs.require("raw_trips", *LOOKUPS)
@@ -39,7 +38,10 @@ def load_files_incrementally(
     # One scan of the delivery cleans all new files. Each load then reads only its own data set.
     new_trips = inputs.table("raw_trips").where(~F.col("source_file").isin(list(warehouse.ledger)))
     names = clean.replace_files(new_trips, inputs.period)
-    if not warehouse.is_loaded:
+    if warehouse.is_loaded:
+        add_new_codes(warehouse, code_dimensions(inputs), strict)
+        finish_stopped_load(warehouse, output_dir)
+    else:
         rebuild(warehouse, clean, names[:1], code_dimensions(inputs), strict)
     for name in names:
         if name not in warehouse.ledger:
@@ -67,12 +69,12 @@ def replace_reissued_files(
     if warehouse.journal.notes.get("reissue") != delivery:
         warehouse.replace(FIGURES_BEFORE, _monthly_figures(warehouse))
         warehouse.journal.update(reissue=delivery, reissued_files=None)
-    if warehouse.journal.notes["reissued_files"] is None:
+    if warehouse.reissued_files is None:
         clean = CleanFiles(spark, output_dir)
         names = clean.replace_files(inputs.table("trip_reissues"), warehouse.period)
         extend(warehouse, clean, names, strict)
         warehouse.journal.update(reissued_files=names)
-    return _before_and_after(warehouse, warehouse.journal.notes["reissued_files"])
+    return _before_and_after(warehouse, warehouse.reissued_files)
 
 
 def _hours_with_figures(warehouse: Warehouse) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 
 from tripmart.cleaning.clean_files import CleanFiles
 from tripmart.operators.numbering import Positions, with_address
+from tripmart.period import Period
 from tripmart.session import run_together
 from tripmart.sources.scratch import materialize
-from tripmart.sources.table_folder import Partitions
-from tripmart.warehouse.constraints import IntegrityError, check_tables
+from tripmart.sources.table_folder import Partitions, Table
+from tripmart.warehouse.constraints import RULES, IntegrityError, check_tables
 from tripmart.warehouse.dimensions import CODE_TABLES, CodeDimensions, stored_code_dimensions, time_dimension
-from tripmart.warehouse.facts import decimal_measures, measured_trips, screened_trips, with_time_id
+from tripmart.warehouse.facts import numbered_facts, screened_trips
 from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, REJECTED_TRIPS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ def rebuild(
             *(partial(warehouse.replace, table, dimensions[table.name]) for table in CODE_TABLES),
         ],
     )
-    load.check_and_enter(warehouse)
+    check_and_enter(warehouse, load.entries, clean.period, load.fact_count)
 
 
 def extend(warehouse: Warehouse, clean: CleanFiles, names: Collection[str], strict: bool) -> None:
@@ -61,7 +62,37 @@ def extend(warehouse: Warehouse, clean: CleanFiles, names: Collection[str], stri
     # As one file, the hours appear all at once. After a stop they are either known or added again.
     add_hours = partial(warehouse.append, DIM_TIME, load.new_hours.coalesce(1))
     run_together(warehouse.spark, [partial(load.write_trips, warehouse, names), add_hours])
-    load.check_and_enter(warehouse)
+    check_and_enter(warehouse, load.entries, warehouse.period.extended_by(clean.period), load.fact_count)
+
+
+def finish_stopped_load(warehouse: Warehouse, output_dir: str) -> None:
+    """Load the files again that a stopped job left unfinished, if there are any."""
+    if warehouse.unfinished_files:
+        extend(warehouse, CleanFiles(warehouse.spark, output_dir), [], strict=False)
+
+
+def add_new_codes(warehouse: Warehouse, lookups: CodeDimensions, strict: bool) -> None:
+    """Add the zones, payment codes and vendors that the lookups have gained. Known ones stay as they are."""
+    check_tables(lookups, lookups, strict)
+
+    def add(table: Table) -> None:
+        key = list(RULES[table.name].keys["primary_key"])
+        new = lookups[table.name].join(warehouse.read(table), key, "left_anti")
+        if not new.isEmpty():
+            warehouse.append(table, new)
+
+    run_together(warehouse.spark, [partial(add, table) for table in CODE_TABLES])
+
+
+def check_and_enter(warehouse: Warehouse, entries: dict[str, dict[str, int]], period: Period, ids_taken: int) -> None:
+    """Test every rule on the hours and on the written facts of some files, then enter those in the ledger."""
+    written = {DIM_TIME.name: warehouse.read(DIM_TIME), FACT_TRIP.name: warehouse.read(FACT_TRIP, entries)}
+    tables = stored_code_dimensions(warehouse) | written
+    run_together(warehouse.spark, [partial(check_tables, tables, [name], strict=True) for name in written])
+    last_trip_id = warehouse.last_trip_id + ids_taken
+    warehouse.journal.update(period=period, files=warehouse.ledger | entries, last_trip_id=last_trip_id, unfinished=[])
+    for name, entry in entries.items():
+        log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
 
 
 class _Load:
@@ -89,49 +120,31 @@ class _Load:
         )
         self._accepted = screened.where("reason IS NULL")
         self._all_hours = self.new_hours if known_hours is None else known_hours.union(self.new_hours)
-        self._dimensions = dimensions
-        self._period = clean.period
-        self._fact_count = sum(sizes.values()) - rejections.total()
-        self._entries = {
+        self.fact_count = sum(sizes.values()) - rejections.total()
+        self.entries = {
             name: {"facts": size - rejections[name], "rejected": rejections[name]} for name, size in sizes.items()
         }
 
     def write_trips(self, warehouse: Warehouse, partitions: Partitions) -> None:
         """Write the facts and the rejected trips in place of the given partitions."""
-        staying = self._facts(self._positions.staying(self._accepted, self._fact_count), warehouse)
+        staying = self._positions.staying(self._accepted, self.fact_count)
+        facts = numbered_facts(staying, warehouse.last_trip_id, self._all_hours)
         _, moved, _ = run_together(
             warehouse.spark,
             [
-                partial(warehouse.replace, FACT_TRIP, staying, partitions),
-                partial(self._moved_facts, warehouse),
+                partial(warehouse.replace, FACT_TRIP, facts, partitions),
+                partial(self._moved_facts, warehouse.last_trip_id),
                 partial(warehouse.replace, REJECTED_TRIPS, self._rejected, partitions),
             ],
         )
         if moved is not None:
             warehouse.append(FACT_TRIP, moved)
 
-    def check_and_enter(self, warehouse: Warehouse) -> None:
-        written = {DIM_TIME.name: warehouse.read(DIM_TIME), FACT_TRIP.name: warehouse.read(FACT_TRIP, self._entries)}
-        checks = [partial(check_tables, self._dimensions | written, [name], strict=True) for name in written]
-        run_together(warehouse.spark, checks)
-        warehouse.journal.update(
-            period=self._period.extended_by(warehouse.period) if warehouse.is_loaded else self._period,
-            files=warehouse.ledger | self._entries,
-            last_trip_id=warehouse.last_trip_id + self._fact_count,
-            unfinished=[],
-        )
-        for name, entry in self._entries.items():
-            log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
-
-    def _moved_facts(self, warehouse: Warehouse) -> DataFrame | None:
-        if not any(entry["rejected"] for entry in self._entries.values()):
+    def _moved_facts(self, last_trip_id: int) -> DataFrame | None:
+        if not any(entry["rejected"] for entry in self.entries.values()):
             return None
-        moving = self._positions.moving(self._accepted, self._fact_count, left_out=self._rejected)
-        return materialize(self._facts(moving, warehouse))
-
-    def _facts(self, placed: DataFrame, warehouse: Warehouse) -> DataFrame:
-        measured = measured_trips(placed, f"position + {warehouse.last_trip_id} AS trip_id")
-        return with_time_id(measured.withColumns(decimal_measures()), self._all_hours).to(FACT_TRIP.schema)
+        moving = self._positions.moving(self._accepted, self.fact_count, left_out=self._rejected)
+        return materialize(numbered_facts(moving, last_trip_id, self._all_hours))
 
 
 def _set_aside(rejected: DataFrame, strict: bool) -> tuple[DataFrame, Counter[str]]:

@@ -156,6 +156,11 @@ class Warehouse(TableFolder):
         """The files whose facts a load began to write."""
         return self.journal.notes.get("unfinished", [])
 
+    @property
+    def reissued_files(self) -> list[str] | None:
+        """The files that the last reissue replaced; None if there was none, or it has not finished."""
+        return self.journal.notes.get("reissued_files")
+
     @property
     def last_trip_id(self) -> int:
         return self.journal.notes.get("last_trip_id", 0)
