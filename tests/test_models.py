@@ -153,7 +153,7 @@ def test_planted_anomalies_are_found_with_their_reason(spark, deliver):
     planted = [ride(2.3, 11, 400, 60), ride(2.3, 11, 12, 90), ride(2.3, 11, 12, 90), ride(2.3, 11, 12, 2, extras=30)]
     found = trip_anomaly_scores(spark, deliver(usual + planted))
     assert rows_of(found.select("anomaly_rank", "main_reason", "copies")) == [
-        (1, "high_fare_for_distance", 1),
+        (1, "high_fare_for_ride", 1),
         (2, "high_tip_for_fare", 2),
         (3, "high_total_for_charges", 1),
     ]

@@ -85,6 +85,15 @@ def test_replacing_partitions_empties_those_without_rows_and_keeps_the_rest(spar
     assert sorted(rows_of(folder.read(AMOUNTS))) == [("kept", 1), ("renewed", 2)]
 
 
+def test_an_append_ignores_what_a_crashed_one_left_behind(spark, output):
+    left_behind = Path(output, "amounts/_temporary/0/task_202401010000_0001_m_000000/name=a")
+    left_behind.mkdir(parents=True)
+    pq.write_table(pa.table({"amount": [1]}), left_behind / "part-0.parquet")
+    folder = TableFolder(spark, output)
+    folder.append(AMOUNTS, local_table(spark, [("a", 1)], AMOUNTS.schema))
+    assert rows_of(folder.read(AMOUNTS)) == [("a", 1)]
+
+
 @pytest.mark.parametrize(("moment", "amount", "note"), [(rewrite_is_staged, 1, None), (rewrite_is_copied, 2, True)])
 def test_a_stopped_rewrite_happens_together_with_its_note_or_not_at_all(spark, output, moment, amount, note):
     folder = TableFolder(spark, output)

@@ -52,9 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     job = JOBS[options.job]
-    source = options.source
-    if not Warehouse.exists(spark, source):
-        source = Inputs(spark, source, options.period, options.zone_csv)
+    inputs = Inputs(spark, options.source, options.period, options.zone_csv)
+    source = options.source if Warehouse.exists(spark, options.source) and inputs.missing("raw_trips") else inputs
     if "pace" in _job_options(job):
         options.pace = Pace(options.files_per_batch, options.every)
     return job(spark, source, **{name: getattr(options, name) for name in _job_options(job)})

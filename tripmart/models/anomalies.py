@@ -21,6 +21,9 @@ TRIP = ("pickup_at", *CODES, *HUNDREDTHS.values(), "passenger_count")
 
 MIN_PEERS = 20
 
+# A smaller deviation is taken for noise. Nearly all trips have no larger one, and so never enter a shuffle.
+NOTABLE_DEVIATIONS = 3.0
+
 # The 10th and the 90th percentile of a normal distribution lie this many standard deviations from its median.
 DECILE_DEVIATIONS = 1.2816
 
@@ -53,7 +56,7 @@ SIGNALS = {
     "distance_for_route": Signal("centimiles", ROUTE, min_spread=15),
     "duration_for_distance": Signal("centiminutes", (_band("centimiles", 3),), min_spread=15),
     "speed_for_time": Signal("centimiles / centiminutes", ("borough", "is_weekend", "hour DIV 3"), min_spread=15),
-    "fare_for_distance": Signal("fare_cents", (_band("centimiles", 3),), min_spread=10),
+    "fare_for_ride": Signal("fare_cents", (_band("centimiles", 2), _band("centiminutes", 1)), min_spread=10),
     "tip_for_fare": Signal(f"{_FARE_AND_TIP} / fare_cents", ("payment_id",), min_spread=8),
     "total_for_charges": Signal(f"total_cents / {_FARE_AND_TIP}", (_band("fare_cents", 1),), min_spread=8),
 }
@@ -64,9 +67,9 @@ def trip_anomaly_scores(
 ) -> DataFrame:
     """Learn what normal trips look like, save that, and rank the trips that score at least ``min_score``.
 
-    Each signal, such as the fare for the distance, says how many deviations a trip lies from its peers. The score
-    is the largest of them, and ``main_reason`` names it, so that a person can check the trip. Equal trips share
-    a row, with their number in ``copies``.
+    Each signal, such as the tip for the fare, says how many deviations a trip lies from its peers. The score
+    is the root of the summed squares of the notable ones, and ``main_reason`` names the largest, so that a person
+    can check the trip. Equal trips share a row, with their number in ``copies``.
     """
     star = Star.of(spark, source)
     norms = write_table(learn_norms(star), join(output_folder(spark, output_dir), MODEL_FOLDER))
@@ -97,15 +100,16 @@ def suspicious_trips(star: Star, norms: DataFrame, min_score: float) -> DataFram
         _readings(star)
         .join(broadcast_if_small(norms), "peer_group")
         .withColumn("deviations", F.expr("abs(level - usual) / IF(level < usual, spread_below, spread_above)"))
-        .where(F.col("deviations") >= min_score)
+        .where(F.col("deviations") >= min(NOTABLE_DEVIATIONS, min_score))
         .groupBy(*TRIP, "deviations", F.expr("concat(IF(level < usual, 'low_', 'high_'), signal_name) AS reason"))
         .agg(F.count("*").alias("copies"))
         .groupBy(*TRIP, "copies")
         .agg(
-            F.max("deviations").alias("score"),
+            F.expr("sqrt(sum(CAST(deviations * deviations AS DECIMAL(18, 6)))) AS score"),
             F.expr("max_by(reason, (deviations, reason)) AS main_reason"),
             F.expr("array_join(sort_array(collect_list(reason)), ', ') AS all_reasons"),
         )
+        .where(F.col("score") >= min_score)
     )
 
 

@@ -14,7 +14,11 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
-SESSION_SETTINGS = {"spark.ui.enabled": "false"}
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load generates more classes than the 100 that Spark keeps, so each further file would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

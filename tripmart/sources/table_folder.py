@@ -10,6 +10,7 @@ A folder must have one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -78,7 +79,9 @@ class TableFolder:
         return rows.selectExpr(*table.schema.names)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows).parquet(self.root / table.name, mode="append")
+        # Under the default attempt number, Hadoop would also commit the files that a crashed append left behind.
+        writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.root / table.name, mode="append")
 
     def put(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions into which the rows fall, and keep the others."""

@@ -146,10 +146,10 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, TableR
     )
 
 
-def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict: bool) -> None:
+def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict: bool) -> dict[str, int]:
     """Fail if a named table breaks a rule. Unless ``strict``, a value beyond a limit only draws a warning.
 
-    The tables that are not named serve the foreign keys.
+    The tables that are not named serve the foreign keys. Returns the size of each checked table.
     """
     counts = count_violations(tables, {name: RULES[name] for name in names}).collect()
     violations = broken_rules(counts)
@@ -157,6 +157,7 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str], strict:
         raise IntegrityError(violations)
     if violations:
         log.warning("Integrity rules broken: %s", describe(violations))
+    return {row.table_name: row.checked_rows for row in counts}
 
 
 def broken_rules(counts: Iterable[Row]) -> dict[str, int]:

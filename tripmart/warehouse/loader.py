@@ -88,7 +88,9 @@ def check_and_enter(warehouse: Warehouse, entries: dict[str, dict[str, int]], pe
     """Test every rule on the hours and on the written facts of some files, then enter those in the ledger."""
     written = {DIM_TIME.name: warehouse.read(DIM_TIME), FACT_TRIP.name: warehouse.read(FACT_TRIP, entries)}
     tables = stored_code_dimensions(warehouse) | written
-    run_together(warehouse.spark, [partial(check_tables, tables, [name], strict=True) for name in written])
+    _, sizes = run_together(warehouse.spark, [partial(check_tables, tables, [name], strict=True) for name in written])
+    if surplus := sizes[FACT_TRIP.name] - sum(entry["facts"] for entry in entries.values()):
+        raise IntegrityError({f"{FACT_TRIP.name}.row_count": abs(surplus)})
     last_trip_id = warehouse.last_trip_id + ids_taken
     warehouse.journal.update(period=period, files=warehouse.ledger | entries, last_trip_id=last_trip_id, unfinished=[])
     for name, entry in entries.items():
