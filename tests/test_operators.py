@@ -6,6 +6,8 @@ import random
 from itertools import accumulate
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import column, rows_of
@@ -34,6 +36,17 @@ def test_kept_rows_are_numbered_from_one_without_gaps(spark, monkeypatch, is_lef
     assert sorted(numbered.values()) == list(range(1, len(ids) + 1))
 
 
+def test_positions_do_not_depend_on_how_a_file_is_split_into_tasks(spark, tmp_path):
+    pq.write_table(pa.table({"id": range(1, 5001)}), tmp_path / "ids.parquet", row_group_size=100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = with_address(spark.read.parquet(str(tmp_path)))
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert Positions(rows).placed(rows.where("id > 1234")).where("position = id").count() == 5000 - 1234
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_running_totals_carry_over_the_slices_of_a_hot_group(spark):
     rows = spark.range(3000).selectExpr("IF(id % 10 < 8, 0, id % 10) AS key", "id", "id % 7 - 2 AS amount")
     sliced = materialize(rows.repartitionByRange(9, "key", "id").selectExpr("*", "spark_partition_id() AS slice"))

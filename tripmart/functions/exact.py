@@ -19,9 +19,9 @@ def hundredths(value: str) -> str:
     Comparing with the double nearest to the halfway point decides as the decimal text does, without
     producing that text. This holds for magnitudes below 1e12.
     """
-    below = f"floor(abs({value}) * 100)"
-    rounded = f"{below} + IF(abs({value}) >= ({below} + 0.5D) / 100, 1D, 0D)"
-    return f"try_cast(signum({value}) * ({rounded}) AS BIGINT)"
+    halfway = f"(floor({value} * 100) + 0.5D) / 100"
+    goes_up = f"(abs({value}) >= abs({halfway})) = ({value} > 0)"
+    return f"IF({goes_up}, ceil({value} * 100), floor({value} * 100))"
 
 
 def as_decimal(in_hundredths: str, precision: int = 18) -> Column:

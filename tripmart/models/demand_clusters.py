@@ -61,7 +61,10 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each zone's ``cluster``, from the start that fills the most clusters and then fits best."""
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     partitions = 1 + profiles.count() // ZONES_PER_PARTITION
-    starts = [KMeans(k=clusters, seed=seed, tol=0, maxIter=1_000, predictionCol="cluster") for seed in range(STARTS)]
+    starts = [
+        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0, maxIter=1_000, predictionCol="cluster")
+        for seed in range(STARTS)
+    ]
     with cached(points.repartition(partitions, ZONE).sortWithinPartitions(ZONE)) as laid_out:
         models = run_together(profiles.sparkSession, [partial(start.fit, laid_out) for start in starts])
         best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

@@ -69,7 +69,9 @@ def stream_feed_upsert(
             lowest, highest, days = extent.first()
             in_range = stored().where(F.col("trip_ref").between(lowest, highest))
             days = {*days, *CURRENT_TRIPS.partitions_of(in_range.join(news, "trip_ref", "left_semi"))}
-            latest = _latest_per_trip(stored(days).unionByName(news))
+            old = stored(days)
+            winners = _latest_per_trip(old.join(news, "trip_ref", "left_semi").unionByName(news))
+            latest = old.join(news, "trip_ref", "left_anti").unionByName(winners)
             changes = {CURRENT_TRIPS: latest.where("is_clean"), VOIDED_TRIPS: latest.where("NOT is_clean")}
             job.rewrite(changes, days, batch_id=batch_id)
 
@@ -91,7 +93,7 @@ def stream_feed_corrections(
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as messages:
             days = {day + timedelta(days=shift) for day in seen.days_of(messages) for shift in (-1, 0, 1)}
-            earlier = seen.before(batch_id, days)
+            earlier = seen.before(batch_id, days).join(messages.select("trip_ref").distinct(), "trip_ref", "left_semi")
             new = messages.join(earlier, "message_id", "left_anti")
             pairs = _pairs(earlier.unionByName(new), new).union(_pairs(new, earlier))
             write_pairs = partial(job.put, CORRECTIONS, pairs.withColumn("batch_id", F.lit(batch_id)))

@@ -36,8 +36,10 @@ class MessageLog:
 
     def marked(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Add ``is_new`` to the distinct messages of a batch."""
-        seen = self.before(batch_id, self.days_of(messages)).selectExpr("message_id", "false AS is_new")
-        return messages.join(seen, "message_id", "left").fillna(True, ["is_new"])
+        # Looking from the log to the batch first lets Spark broadcast a small batch rather than shuffle the log.
+        seen = self.before(batch_id, self.days_of(messages)).join(messages, "message_id", "left_semi")
+        repeats = seen.selectExpr("message_id", "false AS is_new")
+        return messages.join(repeats, "message_id", "left").fillna(True, ["is_new"])
 
     def add(self, new: DataFrame, batch_id: int) -> None:
         self._folder.put(self._table, new.hint("rebalance", "received_date").withColumn("batch_id", F.lit(batch_id)))
