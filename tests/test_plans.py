@@ -24,6 +24,12 @@ def test_a_question_scans_the_trips_once_and_shuffles_only_sums(spark, small_tab
     assert not any(re.search("Cartesian|NestedLoop|Python", step) for step in steps)
 
 
+def test_trips_are_not_numbered_for_a_statement_that_needs_no_trip_id(spark, small_tables, capsys):
+    JOBS["adhoc_star_sql"](spark, small_tables).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("raw_trips.parquet") == 1 and "Window" not in plan
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)

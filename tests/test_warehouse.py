@@ -50,9 +50,12 @@ def test_rejected_trips_are_kept_with_their_reason_and_counted_per_file(spark, l
     assert warehouse.ledger == {"feb": {"facts": 1, "rejected": 0}, "jan": {"facts": 2, "rejected": 2}}
 
 
-def test_any_statement_can_use_the_six_tables(spark, loaded):
+@pytest.mark.parametrize("folder", ["", "/inputs"])
+def test_any_statement_can_use_the_six_tables_with_or_without_a_load(spark, loaded, folder):
     counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in STAR_TABLES)
-    assert tuple(adhoc_star_sql(spark, loaded, statement=f"SELECT {counts}").first()) == (2, 2, 4, 4, 2, 3)
+    assert tuple(adhoc_star_sql(spark, loaded + folder, f"SELECT {counts}").first()) == (2, 2, 4, 4, 2, 3)
+    assert column(spark.table("fact_trip"), "trip_id") == [1, 2, 3]
+    assert all(spark.table(name).dtypes == Warehouse.open(spark, loaded).table(name).dtypes for name in STAR_TABLES)
 
 
 def test_the_audit_covers_every_table_and_finds_a_load_sound(spark, loaded):

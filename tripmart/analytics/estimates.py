@@ -11,7 +11,7 @@ from tripmart.operators.rollups import level_name, rollup_without_total
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
 from tripmart.warehouse.facts import HUNDREDTHS
-from tripmart.warehouse.star import ROUTE, ZONE, Source, Star
+from tripmart.warehouse.star import ROUTE, PICKUP_ZONE, Source, Star
 
 # 2 ** 14 HyperLogLog registers take at most 16 kB and give a standard error below 1%.
 SKETCH_BITS = 14
@@ -31,7 +31,7 @@ def approx_distinct_routes(spark: SparkSession, source: Source, output_dir: str
     """
     star = Star.of(spark, source)
     sketches = (
-        star.named(star.totals("pickup_date", *ROUTE), ZONE)
+        star.named(star.totals("pickup_date", *ROUTE), PICKUP_ZONE)
         .groupBy("borough", "month", "pickup_date")
         .agg(trip_count(), F.hll_sketch_agg(F.xxhash64(*ROUTE), SKETCH_BITS).alias("routes"))
     )
@@ -54,7 +54,7 @@ def approx_measure_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     shares = [percentile / 100 for percentile in PERCENTILES]
     estimates = [F.percentile_approx(HUNDREDTHS[name], shares, ACCURACY).alias(name) for name in QUANTILE_MEASURES]
     return (
-        star.named(star.trips, ZONE)
+        star.named(star.trips, PICKUP_ZONE)
         .groupBy("borough", "month")
         .agg(trip_count(), *estimates)
         .unpivot(["borough", "month", "trip_count"], QUANTILE_MEASURES, "measure", "estimates")

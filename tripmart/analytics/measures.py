@@ -10,6 +10,7 @@ from tripmart.warehouse.facts import HUNDREDTHS
 
 
 def trip_count() -> Column:
+    """The number of facts; 0 if there are none."""
     return F.expr("coalesce(sum(trip_count), 0) AS trip_count")
 
 
@@ -19,6 +20,7 @@ def total(measure: str, name: str) -> Column:
 
 
 def revenue() -> Column:
+    """The exact sum of the amounts paid."""
     return total("total_amount", "total_revenue")
 
 

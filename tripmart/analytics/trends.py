@@ -15,7 +15,7 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.period import Period
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import materialize
-from tripmart.warehouse.star import ZONE, Source, Star
+from tripmart.warehouse.star import PICKUP_ZONE, Source, Star
 from tripmart.warehouse.zone_revisions import zone_versions
 
 
@@ -25,14 +25,14 @@ def zone_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     every_day = f"sequence(DATE'{star.period.start}', DATE'{star.period.last_day}')"
     empty_days = f"transform({every_day}, day -> (day AS pickup_date, 0L AS trip_count, 0L AS total_cents))"
     days = (
-        star.totals(ZONE, "pickup_date")
-        .groupBy(ZONE)
+        star.totals(PICKUP_ZONE, "pickup_date")
+        .groupBy(PICKUP_ZONE)
         .agg(F.expr("collect_list((pickup_date, trip_count, total_cents)) AS busy_days"))
-        .selectExpr(ZONE, f"inline(concat(busy_days, {empty_days}))")
-        .groupBy(ZONE, "pickup_date")
+        .selectExpr(PICKUP_ZONE, f"inline(concat(busy_days, {empty_days}))")
+        .groupBy(PICKUP_ZONE, "pickup_date")
         .agg(trip_count(), F.sum("total_cents").alias("cents"))
     )
-    by_day = Window.partitionBy(ZONE).orderBy("pickup_date")
+    by_day = Window.partitionBy(PICKUP_ZONE).orderBy("pickup_date")
     last_week = by_day.rowsBetween(-6, Window.currentRow)
     return days.withColumns(
         {
@@ -42,7 +42,7 @@ def zone_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
             "week_change": F.col("trip_count") - F.lag("trip_count", 7).over(by_day),
         }
     ).select(
-        ZONE,
+        PICKUP_ZONE,
         "pickup_date",
         "trip_count",
         as_decimal("cents").alias("total_revenue"),
@@ -54,12 +54,12 @@ def zone_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def zone_rank_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Each pickup zone's revenue rank in its borough, and the places gained since the calendar month before."""
-    month_before = Window.partitionBy(ZONE).orderBy(F.col("month").cast("int")).rangeBetween(-1, -1)
+    month_before = Window.partitionBy(PICKUP_ZONE).orderBy(F.col("month").cast("int")).rangeBetween(-1, -1)
     return (
         Star.of(spark, source)
         .with_month()
-        .named_totals(ZONE, "month")
-        .select(ZONE, "month", "borough", "zone", as_decimal("total_cents").alias("total_revenue"))
+        .named_totals(PICKUP_ZONE, "month")
+        .select(PICKUP_ZONE, "month", "borough", "zone", as_decimal("total_cents").alias("total_revenue"))
         .withColumn("revenue_rank", rank("total_revenue DESC", within="borough, month"))
         .withColumn("previous_rank", F.max("revenue_rank").over(month_before))
         .withColumn("rank_gain", F.expr("previous_rank - revenue_rank"))
@@ -68,10 +68,10 @@ def zone_rank_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def zone_revenue_concentration(spark: SparkSession, source: Source, core_percent: int = 80) -> DataFrame:
     """Pickup zones by revenue with cumulative shares. The core is the fewest zones that earn ``core_percent``."""
-    richest_first = [F.desc("total_cents"), ZONE]
+    richest_first = [F.desc("total_cents"), PICKUP_ZONE]
     return (
         Star.of(spark, source)
-        .totals(ZONE)
+        .totals(PICKUP_ZONE)
         .withColumns(
             {
                 "revenue_order": F.row_number().over(Window.orderBy(*richest_first)),
@@ -80,7 +80,7 @@ def zone_revenue_concentration(spark: SparkSession, source: Source, core_percent
             }
         )
         .select(
-            ZONE,
+            PICKUP_ZONE,
             as_decimal("total_cents").alias("total_revenue"),
             "revenue_order",
             percent("total_cents", "all_cents").alias("share_pct"),
@@ -100,13 +100,13 @@ def borough_revenue_as_of(spark: SparkSession, source: str | Inputs) -> DataFram
     versions = materialize(_per_day_in_force(zone_versions(inputs), inputs.period))
     totals = (
         star.with_month()
-        .trips.join(broadcast_if_small(versions), [ZONE, "pickup_date"])
+        .trips.join(broadcast_if_small(versions), [PICKUP_ZONE, "pickup_date"])
         .where("pickup_at >= valid_from AND pickup_at < valid_to")
-        .groupBy("month", ZONE, F.col("borough").alias("borough_then"))
+        .groupBy("month", PICKUP_ZONE, F.col("borough").alias("borough_then"))
         .agg(trip_count(), F.sum("total_cents").alias("total_cents"))
     )
     return (
-        star.named(totals, ZONE)
+        star.named(totals, PICKUP_ZONE)
         .groupBy("month", "borough_then")
         .agg(trip_count(), revenue(), F.expr("sum(IF(borough_then = borough, 0, trip_count)) AS reassigned_count"))
         .withColumnRenamed("borough_then", "borough")
@@ -117,7 +117,7 @@ def _per_day_in_force(versions: DataFrame, period: Period) -> DataFrame:
     """Repeat each version for the days of the period that it touches, so that a trip meets only those of its day."""
     return (
         versions.selectExpr(
-            f"location_id AS {ZONE}",
+            f"location_id AS {PICKUP_ZONE}",
             "borough",
             f"greatest(valid_from, TIMESTAMP_NTZ'{period.start}') AS valid_from",
             f"least(valid_to, TIMESTAMP_NTZ'{period.end}') AS valid_to",

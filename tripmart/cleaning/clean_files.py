@@ -76,6 +76,7 @@ class CleanFiles(TableFolder):
 
     @property
     def is_complete(self) -> bool:
+        """Whether the folder has been written, and no data set in it is half done."""
         return "period" in self.journal.notes and not self.journal.notes.get("unfinished")
 
     @property

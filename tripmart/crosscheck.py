@@ -16,6 +16,7 @@ INCLUDE = re.compile(r"\{(\w+)/(\w+)\}")
 
 
 def has_crosscheck(job: Callable) -> bool:
+    """Estimates, samples and models have no statement, since SQL cannot say what they return."""
     return _file(_package_of(job), job.__name__).is_file()
 
 

@@ -29,6 +29,7 @@ class Chart:
     largest_first: bool = False
 
     def points(self, answer: DataFrame) -> DataFrame:
+        """The rows to plot, in order, from the answer to the question."""
         by_size = [F.desc(self.value)] if self.largest_first else []
         summed = answer.where(self.rows).groupBy(self.label, self.series).agg(F.sum(self.value).alias(self.value))
         return summed.orderBy(*by_size, self.label, self.series)
@@ -45,7 +46,10 @@ CHARTS = {
 
 
 def export_chart_extracts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Write ``<output_dir>/charts/<chart>.csv`` for each chart, and return the points of all written files."""
+    """Write the data behind each dashboard chart as a small CSV file, so that the dashboard never imports facts.
+
+    The files are ``<output_dir>/charts/<chart>.csv``. Returns the points of all charts as read back from them.
+    """
     folder = join(output_folder(spark, output_dir), "charts")
     stars = stars_for(Star.of(spark, source), {chart.question: CATALOGUE[chart.question] for chart in CHARTS.values()})
 

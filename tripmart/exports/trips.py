@@ -10,7 +10,7 @@ from tripmart.sources.schemas import DATE, SMALLINT, TEXT, struct
 from tripmart.sources.scratch import output_folder, write_table
 from tripmart.sources.table_folder import Table, TableFolder
 from tripmart.warehouse.facts import CODES, HUNDREDTHS, MEASURES, decimal_measures
-from tripmart.warehouse.star import ZONE, Source, Star
+from tripmart.warehouse.star import PICKUP_ZONE, Source, Star
 from tripmart.warehouse.tables import FACT_TRIP
 
 _CONTEXT = struct(
@@ -50,7 +50,7 @@ def stratified_trip_sample(
     star = Star.of(spark, source)
     strata = ["borough", "month"]
     context = [*strata, "pickup_date", "hour", *CODES]
-    trips = star.named(star.trips, ZONE).select(*context, *HUNDREDTHS.values(), "passenger_count")
+    trips = star.named(star.trips, PICKUP_ZONE).select(*context, *HUNDREDTHS.values(), "passenger_count")
     sample = stratified_sample(trips, strata, one_in, seed).withColumns(decimal_measures())
     chosen = sample.select(*context, *MEASURES, "stratum_size", "weight")
     return write_table(chosen, join(output_folder(spark, output_dir), "trip_sample"))

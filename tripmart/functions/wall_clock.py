@@ -46,6 +46,7 @@ def is_weekend(day: str) -> str:
 
 
 def day_type(weekend: str) -> Column:
+    """The label for a weekend flag."""
     return F.expr(f"IF({weekend}, 'Weekend', 'Weekday')")
 
 

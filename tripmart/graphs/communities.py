@@ -56,14 +56,17 @@ class Graph:
 
     @classmethod
     def of(cls, links: DataFrame) -> Graph:
+        """Add up parallel links and store them."""
         summed = _stored(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
         return cls(summed, float(summed.select(F.sum("weight")).first()[0] or 1))
 
     def singletons(self) -> DataFrame:
+        """The grouping in which every node is alone."""
         degrees = self.links.groupBy("node").agg(F.sum("weight").alias("degree"))
         return _stored(degrees.selectExpr("node", "degree", "node AS community", "degree AS community_degree"))
 
     def modularity(self, members: DataFrame) -> float:
+        """The share of the weight inside communities, less the share that chance would put there."""
         inside = self._with_communities(members).where("community = target").select(F.col("weight") / self.weight)
         by_chance = members.select(-F.col("degree") / self.weight * F.col("community_degree") / self.weight)
         return inside.union(by_chance).toDF("part").select(F.sum("part")).first()[0] or 0.0

@@ -13,7 +13,7 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
 from tripmart.warehouse.facts import CODES, HUNDREDTHS, MEASURES, decimal_measures
-from tripmart.warehouse.star import ROUTE, ZONE, Source, Star
+from tripmart.warehouse.star import ROUTE, PICKUP_ZONE, Source, Star
 
 MODEL_FOLDER = "models/trip_norms"
 
@@ -95,7 +95,7 @@ def learn_norms(star: Star) -> DataFrame:
 
 
 def suspicious_trips(star: Star, norms: DataFrame, min_score: float) -> DataFrame:
-    """Judge any facts by stored norms. A signal in which a trip has too few peers does not count against it."""
+    """Test any facts against stored norms. A signal in which a trip has too few peers does not count."""
     return (
         _readings(star)
         .join(broadcast_if_small(norms), "peer_group")
@@ -116,4 +116,4 @@ def suspicious_trips(star: Star, norms: DataFrame, min_score: float) -> DataFram
 def _readings(star: Star) -> DataFrame:
     """One row per trip and signal."""
     readings = [signal.reading(number) for number, signal in enumerate(SIGNALS.values())]
-    return star.named(star.trips, ZONE).selectExpr(*TRIP, f"inline(array({', '.join(readings)}))")
+    return star.named(star.trips, PICKUP_ZONE).selectExpr(*TRIP, f"inline(array({', '.join(readings)}))")

@@ -14,7 +14,7 @@ from tripmart.analytics.measures import trip_count
 from tripmart.functions.wall_clock import is_weekend
 from tripmart.session import cached, run_together
 from tripmart.sources.scratch import materialize
-from tripmart.warehouse.star import ZONE, Source, Star
+from tripmart.warehouse.star import PICKUP_ZONE, Source, Star
 
 # The 24 hours of a weekday, then those of a weekend day.
 CELLS = 48
@@ -38,22 +38,21 @@ def zone_demand_clusters(spark: SparkSession, source: Source, clusters: int = 4,
     else:
         assigned = _k_means(profiles, clusters)
     mean_profile = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
-    centres = assigned.groupBy("cluster").agg(F.min(ZONE).alias("cluster_id"), mean_profile.alias("centre"))
+    centres = assigned.groupBy("cluster").agg(F.min(PICKUP_ZONE).alias("cluster_id"), mean_profile.alias("centre"))
     squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    return assigned.join(centres, "cluster").selectExpr(
-        ZONE, "trip_count", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, part) -> total + part)) AS distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (total, part) -> total + part)) AS distance"
+    return assigned.join(centres, "cluster").selectExpr(PICKUP_ZONE, "trip_count", "cluster_id", distance)
 
 
 def _profiles(star: Star, min_trips: int) -> DataFrame:
     shares = f"transform(sequence(0, {CELLS - 1}), cell -> coalesce(counts[cell], 0) / trip_count)"
     return (
         star.with_column("cell", f"hour + IF({is_weekend('pickup_date')}, 24, 0)")
-        .totals(ZONE, "cell")
-        .groupBy(ZONE)
+        .totals(PICKUP_ZONE, "cell")
+        .groupBy(PICKUP_ZONE)
         .agg(trip_count(), F.expr("map_from_entries(collect_list(struct(cell, trip_count))) AS counts"))
         .where(f"trip_count >= {min_trips}")
-        .selectExpr(ZONE, "trip_count", f"{shares} AS profile")
+        .selectExpr(PICKUP_ZONE, "trip_count", f"{shares} AS profile")
     )
 
 
@@ -65,7 +64,7 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
         KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0, maxIter=1_000, predictionCol="cluster")
         for seed in range(STARTS)
     ]
-    with cached(points.repartition(partitions, ZONE).sortWithinPartitions(ZONE)) as laid_out:
+    with cached(points.repartition(partitions, PICKUP_ZONE).sortWithinPartitions(PICKUP_ZONE)) as laid_out:
         models = run_together(profiles.sparkSession, [partial(start.fit, laid_out) for start in starts])
         best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
     return best.transform(points)

@@ -11,7 +11,7 @@ from tripmart.analytics.measures import trip_count
 from tripmart.functions.wall_clock import calendar_columns
 from tripmart.period import Period
 from tripmart.sources.scratch import materialize
-from tripmart.warehouse.star import ZONE, Source, Star
+from tripmart.warehouse.star import PICKUP_ZONE, Source, Star
 
 # A zone's own habit at an hour counts for half once the city's pattern would give it this many trips there.
 PRIOR_TRIPS = 5
@@ -26,17 +26,17 @@ def zone_demand_forecast(spark: SparkSession, source: Source, cutoff: date | Non
     star = Star.of(spark, source)
     cutoff = cutoff or star.period.end - timedelta(days=7)
     past, week = Period(star.period.start, cutoff), Period(cutoff, cutoff + timedelta(days=7))
-    keys = [ZONE, "pickup_date", "hour"]
+    keys = [PICKUP_ZONE, "pickup_date", "hour"]
     counts = materialize(star.totals(*keys).select(*keys, "trip_count"))
     history = counts.where(past.holds_date("pickup_date")).withColumns(calendar_columns("pickup_date"))
 
-    zone_hours = history.groupBy(ZONE, "is_weekend", "hour").agg(F.sum("trip_count").alias("zone_trips"))
+    zone_hours = history.groupBy(PICKUP_ZONE, "is_weekend", "hour").agg(F.sum("trip_count").alias("zone_trips"))
     habit = f"(zone_trips + {PRIOR_TRIPS}) / (zone_share * city_trips_of_day_type + {PRIOR_TRIPS})"
     weeks_seen = f"greatest(datediff(pickup_date, DATE'{past.start}') DIV 7, 1)"
     return (
         _with_every_hour(_zone_shares(history), week)
         .join(_city_hours(history), ["day_of_week", "hour"], "left")
-        .join(zone_hours, [ZONE, "is_weekend", "hour"], "left")
+        .join(zone_hours, [PICKUP_ZONE, "is_weekend", "hour"], "left")
         .join(counts.where(week.holds_date("pickup_date")), keys, "left")
         .fillna(0, ["city_trips", "city_trips_of_day_type", "zone_trips", "trip_count"])
         .selectExpr(
@@ -49,7 +49,7 @@ def zone_demand_forecast(spark: SparkSession, source: Source, cutoff: date | Non
 
 def _zone_shares(history: DataFrame) -> DataFrame:
     share = F.col("trip_count") / history.select(F.sum("trip_count")).scalar()
-    return history.groupBy(ZONE).agg(trip_count()).select(ZONE, share.alias("zone_share"))
+    return history.groupBy(PICKUP_ZONE).agg(trip_count()).select(PICKUP_ZONE, share.alias("zone_share"))
 
 
 def _city_hours(history: DataFrame) -> DataFrame:

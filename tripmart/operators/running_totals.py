@@ -41,9 +41,10 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
         F.sum("slice_total").over(Window.partitionBy(*keys)).alias("group_total"),
     )
     # Joined after the window, the slice totals cost no second shuffle even if they are too many to broadcast.
+    # Every row finds its slice, but only an outer join is removed from a plan that does not use the totals.
     return (
         rows.withColumn("running_total", sum_so_far(amount, slice_keys, order))
-        .join(carried, slice_keys)
+        .join(carried, slice_keys, "left")
         .withColumn("running_total", F.expr("carried + running_total"))
         .drop("slice", "carried")
     )

@@ -31,7 +31,7 @@ def check_required_inputs(spark: SparkSession, source: str | Inputs, strict: boo
 
 
 def file_period_audit(spark: SparkSession, source: str | Inputs) -> DataFrame:
-    """Count each file's rows by whether their pickup lies ``before``, ``inside`` or ``after`` the file's month."""
+    """Measure late, early and misdated rows: whether a pickup lies before, inside or after its file's month."""
     inputs = Inputs.of(spark, source)
     days = (
         inputs.table("raw_trips")

@@ -18,6 +18,7 @@ HIDDEN = (".", "_")
 
 
 def join(folder: str, *names: str) -> str:
+    """Join the parts of a path. Unlike ``pathlib``, this keeps a scheme such as ``hdfs://`` intact."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 

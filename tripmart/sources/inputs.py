@@ -96,6 +96,7 @@ class Inputs:
         return absent
 
     def require(self, *names: str) -> None:
+        """Fail, naming everything that is ``missing``."""
         if absent := self.missing(*names):
             raise MissingInputsError(absent)
 

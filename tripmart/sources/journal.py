@@ -28,6 +28,7 @@ class Journal:
         self._save(self.notes | notes)
 
     def clear(self) -> None:
+        """Save a version without any notes."""
         self._save({})
 
     def _save(self, notes: dict[str, Any]) -> None:

@@ -17,6 +17,7 @@ WALL_CLOCK = types.TimestampNTZType()
 
 
 def struct(*first: StructField, **columns: DataType) -> StructType:
+    """A schema from ready fields, followed by columns given as ``name=type``."""
     return StructType([*first, *(StructField(name, data_type) for name, data_type in columns.items())])
 
 

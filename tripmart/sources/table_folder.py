@@ -79,6 +79,7 @@ class TableFolder:
         return rows.selectExpr(*table.schema.names)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Unlike the other writes, this one must not be repeated."""
         # Under the default attempt number, Hadoop would also commit the files that a crashed append left behind.
         writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.root / table.name, mode="append")

@@ -15,7 +15,7 @@ from tripmart.sources.schemas import BIGINT, DATE, INT, TEXT, TOTAL, WALL_CLOCK,
 from tripmart.sources.table_folder import Table
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 from tripmart.warehouse.dimensions import code_dimensions
-from tripmart.warehouse.star import ZONE, Star
+from tripmart.warehouse.star import PICKUP_ZONE, Star
 
 WINDOWS = Table(
     "windows",
@@ -84,4 +84,4 @@ def stream_daily_top_zones(
 
 def _arriving_facts(job: StreamJob) -> DataFrame:
     star = Star.from_raw(job.arrivals("raw_trips"), code_dimensions(job.inputs), job.inputs.period)
-    return star.named(star.trips, ZONE)
+    return star.named(star.trips, PICKUP_ZONE)

@@ -38,7 +38,7 @@ def stream_load_facts(
     def append(clean: DataFrame, batch_id: int) -> None:
         screened = screened_trips(clean, dimensions).withColumn("batch_id", F.lit(batch_id))
         facts = measured_trips(screened.where("reason IS NULL"), "batch_id").withColumns(decimal_measures())
-        rejected = screened.where("reason IS NOT NULL")
+        rejected = screened.where("reason IS NOT NULL").hint("rebalance")
         run_together(spark, [partial(job.put, LIVE_FACTS, facts), partial(job.put, LIVE_REJECTED, rejected)])
 
     job.run(clean_trips(job.arrivals("raw_trips"), job.inputs.period), append)

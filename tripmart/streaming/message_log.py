@@ -28,6 +28,7 @@ class MessageLog:
         self._table = Table("seen_messages", schema, partition_by=("received_date", "batch_id"))
 
     def days_of(self, messages: DataFrame) -> list[date]:
+        """The days on which some messages were received."""
         return self._table.partitions_of(messages)
 
     def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
@@ -42,6 +43,7 @@ class MessageLog:
         return messages.join(repeats, "message_id", "left").fillna(True, ["is_new"])
 
     def add(self, new: DataFrame, batch_id: int) -> None:
+        """Log the new messages of a batch, in place of those of an earlier attempt at it."""
         self._folder.put(self._table, new.hint("rebalance", "received_date").withColumn("batch_id", F.lit(batch_id)))
 
 

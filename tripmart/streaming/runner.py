@@ -37,6 +37,7 @@ class StreamJob(TableFolder):
         self._pace = pace
 
     def arrivals(self, table: str) -> DataFrame:
+        """An input table as a stream."""
         return self.inputs.stream(table, self._pace.files_per_batch)
 
     def has_merged(self, batch_id: int) -> bool:

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.cleaning.rules import clean_trips
+from tripmart.operators.running_totals import with_running_total
 from tripmart.sources.inputs import Inputs
-from tripmart.warehouse.load import open_or_build
+from tripmart.sources.scratch import materialize
+from tripmart.warehouse.dimensions import code_dimensions, time_dimension
+from tripmart.warehouse.facts import accepted_trips, decimal_measures, measured_trips, with_time_id
+from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, STAR_TABLES, Warehouse, star_columns
+
+SLICES_PER_HOUR = 1024
 
 WEEKEND_TRIPS_BETWEEN_BOROUGHS = """
 SELECT year, quarter, origin.borough AS pickup_borough, destination.borough AS dropoff_borough,
@@ -25,13 +32,28 @@ GROUP BY ALL
 
 
 def adhoc_star_sql(
-    spark: SparkSession,
-    source: str | Inputs,
-    output_dir: str | None = None,
-    statement: str = WEEKEND_TRIPS_BETWEEN_BOROUGHS,
+    spark: SparkSession, source: str | Inputs, statement: str = WEEKEND_TRIPS_BETWEEN_BOROUGHS
 ) -> DataFrame:
     """Answer any SQL query over the six warehouse tables; by default, one on weekend trips between boroughs.
 
-    The tables stay registered as temporary views, so further ``spark.sql`` calls can use them.
+    The tables are those of a loaded warehouse or, for an input folder, those that a load would give. They stay
+    registered as temporary views, so further ``spark.sql`` calls can use them.
     """
-    return open_or_build(spark, source, output_dir).sql(statement)
+    if Warehouse.exists(spark, source):
+        return Warehouse.open(spark, source).sql(statement)
+    for name, rows in _tables_without_loading(Inputs.of(spark, source)).items():
+        rows.select(*star_columns(STAR_TABLES[name])).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
+def _tables_without_loading(inputs: Inputs) -> dict[str, DataFrame]:
+    clean = clean_trips(inputs.table("raw_trips"), inputs.period)
+    dimensions = code_dimensions(inputs)
+    hours = materialize(time_dimension(clean))
+    facts = with_time_id(measured_trips(accepted_trips(clean, dimensions)), hours).withColumns(decimal_measures())
+    # Numbering rows that are not stored takes a shuffle. Spark drops it from any statement that needs no trip_id.
+    content = [name for name in star_columns(FACT_TRIP) if name != "trip_id"]
+    in_hour = f"pmod(xxhash64({', '.join(content)}), {SLICES_PER_HOUR})"
+    sliced = facts.selectExpr(*content, f"time_id * {SLICES_PER_HOUR} + {in_hour} AS slice")
+    numbered = with_running_total(sliced, [], content, "1").withColumnRenamed("running_total", "trip_id")
+    return dimensions | {DIM_TIME.name: hours, FACT_TRIP.name: numbered}

@@ -49,6 +49,7 @@ class TableRules:
     limits: Rules = field(default_factory=dict)
 
     def is_about_values(self, rule: str) -> bool:
+        """Whether a delivered value can break the rule, as opposed to a fault in a lookup's keys or in a load."""
         return rule in self.codes or rule in self.limits
 
 

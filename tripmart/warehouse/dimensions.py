@@ -48,6 +48,7 @@ def location_dimension(zone_lookup: DataFrame) -> DataFrame:
 
 
 def code_dimensions(inputs: Inputs) -> CodeDimensions:
+    """The dimensions that the delivered lookups give."""
     locations = location_dimension(inputs.table("zone_lookup"))
     services = inputs.table("vendor_codes").selectExpr("vendor_id AS service_id", "*")
     return {
@@ -59,10 +60,12 @@ def code_dimensions(inputs: Inputs) -> CodeDimensions:
 
 
 def stored_code_dimensions(warehouse: Warehouse) -> CodeDimensions:
+    """The same dimensions as a warehouse holds them, with any revisions."""
     return {table.name: warehouse.read(table) for table in CODE_TABLES}
 
 
 def pickup_hour_columns() -> list[str]:
+    """SQL for the two columns by which a trip finds its row in ``dim_time``."""
     return [f"CAST({PICKUP} AS DATE) AS pickup_date", f"CAST(hour({PICKUP}) AS SMALLINT) AS hour"]
 
 

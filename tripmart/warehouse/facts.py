@@ -38,6 +38,7 @@ MEASURES = ("fare_amount", "tip_amount", "total_amount", "trip_distance", "passe
 
 
 def with_codes(trips: DataFrame) -> DataFrame:
+    """Add each reported code under its name in the fact table."""
     return trips.selectExpr("*", *(f"{reported} AS {code}" for code, reported in CODES.items()))
 
 

@@ -83,7 +83,7 @@ def open_or_build(spark: SparkSession, source: str | Inputs, output_dir: str | N
 
     Where none has been loaded yet, it is built from the inputs.
     """
-    if not isinstance(source, Inputs) and Warehouse.exists(spark, source):
+    if Warehouse.exists(spark, source):
         return Warehouse.open(spark, source)
     output_dir = output_folder(spark, output_dir)
     if Warehouse(spark, output_dir).is_loaded:

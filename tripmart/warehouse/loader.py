@@ -151,7 +151,8 @@ class _Load:
 
 def _set_aside(rejected: DataFrame, strict: bool) -> tuple[DataFrame, Counter[str]]:
     """Store the trips that break a rule, and count them per file."""
-    rejected = materialize(rejected)
+    # They are few but scattered. Without rebalancing, every task of the scan would write a tiny file.
+    rejected = materialize(rejected.hint("rebalance"))
     per_file: Counter[str] = Counter()
     per_rule: Counter[str] = Counter()
     for name, reason, count in rejected.groupBy("source_file", "reason").count().collect():

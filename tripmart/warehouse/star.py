@@ -24,7 +24,7 @@ from tripmart.warehouse.tables import (
     Warehouse,
 )
 
-ZONE = "pickup_location_id"
+PICKUP_ZONE = "pickup_location_id"
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
@@ -59,7 +59,7 @@ class Star:
         """Take a star as it is, or open the output folder of a load, or an input folder."""
         if isinstance(source, Star):
             return source
-        if not isinstance(source, Inputs) and Warehouse.exists(spark, source):
+        if Warehouse.exists(spark, source):
             return cls.from_warehouse(Warehouse.open(spark, source))
         return cls.from_inputs(Inputs.of(spark, source))
 
@@ -70,11 +70,13 @@ class Star:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, dimensions: CodeDimensions, period: Period) -> Star:
+        """The facts of any table or stream of raw trips."""
         accepted = accepted_trips(clean_trips(raw, period), dimensions)
         return cls(measured_trips(accepted, "1L AS trip_count"), dimensions, period)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
+        """The facts as they were loaded."""
         trips = warehouse.read(FACT_TRIP).selectExpr(
             "source_file",
             "pickup_at",
@@ -97,9 +99,11 @@ class Star:
         return self.dimensions[DIM_PICKUP_LOCATION.name]
 
     def where(self, condition: str) -> Star:
+        """The facts that meet a SQL condition."""
         return replace(self, trips=self.trips.where(condition))
 
     def with_column(self, name: str, expression: str) -> Star:
+        """Give the facts a further column to sum by."""
         return replace(self, trips=self.trips.withColumn(name, F.expr(expression)))
 
     def with_month(self) -> Star:
@@ -127,6 +131,7 @@ class Star:
         return rows.withColumns(calendar_columns("pickup_date")) if "pickup_date" in rows.columns else rows
 
     def named_totals(self, *keys: str) -> DataFrame:
+        """``totals``, with the names behind every code among the keys."""
         return self.named(self.totals(*keys), *(key for key in keys if key in NAMES))
 
     def summarized(self, *keys: str) -> Star:

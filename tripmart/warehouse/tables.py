@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, StructField
 
 from tripmart.period import Period
 from tripmart.sources.files import Folder, join
-from tripmart.sources.inputs import MissingInputsError
+from tripmart.sources.inputs import Inputs, MissingInputsError
 from tripmart.sources.journal import JOURNAL_FOLDER
 from tripmart.sources.schemas import BIGINT, BOOLEAN, CLEAN_TRIPS, DATE, SMALLINT, TEXT, WALL_CLOCK, struct
 from tripmart.sources.table_folder import Table, TableFolder
@@ -108,6 +108,7 @@ STAR_TABLES = {
 
 
 def star_columns(table: Table) -> list[str]:
+    """The columns that SQL sees."""
     return [field.name for field in table.schema if not field.metadata.get("bookkeeping")]
 
 
@@ -125,8 +126,9 @@ class Warehouse(TableFolder):
         super().__init__(spark, join(output_dir, WAREHOUSE_FOLDER))
 
     @staticmethod
-    def exists(spark: SparkSession, output_dir: str) -> bool:
-        return Folder(spark, output_dir).has(join(WAREHOUSE_FOLDER, JOURNAL_FOLDER))
+    def exists(spark: SparkSession, source: str | Inputs) -> bool:
+        """Whether the source is a folder in which a job has begun to write a warehouse."""
+        return not isinstance(source, Inputs) and Folder(spark, source).has(join(WAREHOUSE_FOLDER, JOURNAL_FOLDER))
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str) -> Warehouse:
