@@ -111,3 +111,14 @@ def test_the_summary_counts_each_file_once_in_any_order(spark, deliver, output,
     for _ in range(2):
         assert_matches_crosscheck(refresh_hourly_summary(spark, folder, output), refresh_hourly_summary, folder)
     assert files_in(output, "summary/hourly_summary/year_month=202402") == february != []
+
+
+def test_the_summary_of_a_warehouse_follows_a_reissue(spark, deliver, output):
+    reissue = [trip(source_file="b", total_amount=99.0)]
+    folder = deliver(FIRST + SECOND, trip_reissues=reissue)
+    build_warehouse(Inputs(spark, folder), output)
+    refresh_hourly_summary(spark, output, output)
+    replace_reissued_files(spark, folder, output)
+    folder = deliver(FIRST + reissue)
+    for _ in range(2):
+        assert_matches_crosscheck(refresh_hourly_summary(spark, output, output), refresh_hourly_summary, folder)

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
@@ -79,6 +81,15 @@ def test_messages_logged_by_a_stopped_batch_still_count_as_new(spark, deliver, o
     assert rows_of(stream_feed_health(spark, folder, output).select("row_count", "message_count")) == [(3, 1)]
 
 
+def test_published_monthly_files_are_loaded_as_they_land(spark, tmp_path, output):
+    (tmp_path / "zone_lookup.csv").write_text("LocationID,Borough,Zone\n1,North,Harbour\n2,North,Market\n")
+    names = ["cabs+vans 2024-01.parquet", "cabs+vans 2024-02.parquet"]
+    published = pa.Table.from_pylist([trip(passenger_count=2)]).drop_columns(["source_file", "surcharge_amount"])
+    for count, name in enumerate(names, 1):
+        pq.write_table(published.rename_columns({"vendorid": "VendorID"}), tmp_path / name)
+        assert column(stream_load_facts(spark, str(tmp_path), output), "source_file") == names[:count]
+
+
 def test_a_paced_stream_keeps_running_and_sets_bad_trips_aside(spark, deliver, output):
     folder = deliver([trip(), trip(vendorid=9)])
     first_commit = Path(output, "live_facts/_checkpoint/commits/0")

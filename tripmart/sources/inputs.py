@@ -12,7 +12,7 @@ from tripmart.period import DEFAULT_PERIOD, Period
 from tripmart.sources.code_lists import STANDARD_CODE_LISTS
 from tripmart.sources.csv_files import read_zone_csv
 from tripmart.sources.files import Folder, join, literal
-from tripmart.sources.monthly_files import read_monthly_files
+from tripmart.sources.monthly_files import read_monthly_files, stream_monthly_files
 from tripmart.sources.schemas import INPUT_TABLES
 from tripmart.sources.scratch import local_table
 
@@ -63,14 +63,14 @@ class Inputs:
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The files that land in ``<table>.parquet`` as a stream, with the table's declared schema."""
-        if f"{name}.parquet" not in self._entries:
-            raise MissingInputsError([self.folder / f"{name}.parquet"])
-        # A stream wants a folder or a pattern. As a pattern, the table's name matches a single file too.
-        pattern = join(literal(self.folder.path), f"{name}[.]parquet")
-        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        """A table as a stream of the Parquet files that land in it, with its declared schema."""
         # By default, Spark passes over a file that was last changed a week before the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(pattern)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        if name == "raw_trips" and self._monthly_files:
+            return stream_monthly_files(self.spark, reader, example=self.paths(name)[0])
+        self.require(name)
+        # A stream wants a folder or a pattern. As a pattern, the table's name matches a single file too.
+        return reader.schema(INPUT_TABLES[name]).parquet(join(literal(self.folder.path), f"{name}[.]parquet"))
 
     def paths(self, name: str) -> list[str]:
         """Where a table is read from. A standard code list has no path."""

@@ -7,10 +7,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tripmart.session import run_together
-from tripmart.sources.files import literal
+from tripmart.sources.files import join, literal
 from tripmart.sources.schemas import RAW_TRIPS, TRIP
 from tripmart.sources.scratch import local_table
 
@@ -26,17 +27,32 @@ def read_monthly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, files) if files else local_table(spark, [], RAW_TRIPS)
 
 
+def stream_monthly_files(spark: SparkSession, reader: DataStreamReader, example: str) -> DataFrame:
+    """The monthly files that land beside an ``example`` as a stream of raw trips. They must share its layout."""
+    pattern = join(literal(example.rsplit("/", 1)[0]), "*[0-9][0-9][0-9][0-9]-[0-9][0-9].parquet")
+    rows = reader.schema(_known_columns(spark, example)).parquet(pattern)
+    # Spark gives the path as a URI, in which a plus stands for itself.
+    in_uri = r"regexp_extract(_metadata.file_path, r'.*/([^/]*\d{4}-\d{2}\.parquet)(/|$)')"
+    return rows.selectExpr(f"url_decode(replace({in_uri}, '+', '%2B')) AS source_file", *_trip_columns(rows))
+
+
 def _read_file(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.schema(_known_columns(spark, path)).parquet(literal(path))
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return rows.selectExpr(*_trip_columns(rows)).select(F.lit(name).alias("source_file"), "*")
+
+
+def _known_columns(spark: SparkSession, path: str) -> StructType:
     footer = spark.read.parquet(literal(path)).schema
-    known = [_as_wall_clock(field) for field in footer if field.name.lower() in TRIP.names]
-    stored_as = {field.name.lower(): field.name for field in known}
-    columns = [
+    return StructType([_as_wall_clock(field) for field in footer if field.name.lower() in TRIP.names])
+
+
+def _trip_columns(rows: DataFrame) -> list[str]:
+    stored_as = {name.lower(): name for name in rows.columns}
+    return [
         f"try_cast({stored_as.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in TRIP
     ]
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    rows = spark.read.schema(StructType(known)).parquet(literal(path)).selectExpr(*columns)
-    return rows.select(F.lit(name).alias("source_file"), "*")
 
 
 def _as_wall_clock(field: StructField) -> StructField:

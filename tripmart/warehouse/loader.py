@@ -91,8 +91,13 @@ def check_and_enter(warehouse: Warehouse, entries: dict[str, dict[str, int]], pe
     _, sizes = run_together(warehouse.spark, [partial(check_tables, tables, [name], strict=True) for name in written])
     if surplus := sizes[FACT_TRIP.name] - sum(entry["facts"] for entry in entries.values()):
         raise IntegrityError({f"{FACT_TRIP.name}.row_count": abs(surplus)})
-    last_trip_id = warehouse.last_trip_id + ids_taken
-    warehouse.journal.update(period=period, files=warehouse.ledger | entries, last_trip_id=last_trip_id, unfinished=[])
+    warehouse.journal.update(
+        period=period,
+        files=warehouse.ledger | entries,
+        editions=warehouse.editions | dict.fromkeys(entries, warehouse.journal.version),
+        last_trip_id=warehouse.last_trip_id + ids_taken,
+        unfinished=[],
+    )
     for name, entry in entries.items():
         log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,13 @@ NAMES = {
 class Star:
     """Facts with their dimensions, read from a warehouse or derived from the deliveries on the fly.
 
-    ``trips`` has the columns of ``measured_trips`` and a ``trip_count`` of 1.
+    ``trips`` has the columns of ``measured_trips`` and a ``trip_count`` of 1. Only a warehouse has ``editions``.
     """
 
     trips: DataFrame
     dimensions: CodeDimensions
     period: Period
+    editions: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Star:
@@ -88,7 +90,7 @@ class Star:
             "passenger_count",
             "1L AS trip_count",
         )
-        return cls(trips, stored_code_dimensions(warehouse), warehouse.period)
+        return cls(trips, stored_code_dimensions(warehouse), warehouse.period, warehouse.editions)
 
     @property
     def spark(self) -> SparkSession:

@@ -12,7 +12,7 @@ from tripmart.functions.wall_clock import year_month
 from tripmart.operators.merges import added_up
 from tripmart.sources.files import join
 from tripmart.sources.schemas import BIGINT, DATE, INT, SMALLINT, TEXT, TOTAL, struct
-from tripmart.sources.scratch import output_folder, scratch_path
+from tripmart.sources.scratch import output_folder
 from tripmart.sources.table_folder import Table, TableFolder
 from tripmart.warehouse.star import Source, Star
 
@@ -28,37 +28,44 @@ DECIMAL_SUMS = {
     "duration_sum": "centiminutes",
 }
 
-HOURLY_SUMMARY = Table(
-    "hourly_summary",
-    struct(*KEYS, trip_count=BIGINT, **dict.fromkeys(DECIMAL_SUMS, TOTAL), passenger_sum=BIGINT, year_month=INT),
-    partition_by=("year_month",),
-)
+SUMS = struct(trip_count=BIGINT, **dict.fromkeys(DECIMAL_SUMS, TOTAL), passenger_sum=BIGINT)
 
-FILE_FIGURES = Table("file_figures", struct(*HOURLY_SUMMARY.schema, source_file=TEXT), partition_by=("source_file",))
+HOURLY_SUMMARY = Table("hourly_summary", struct(*KEYS, *SUMS, year_month=INT), partition_by=("year_month",))
 
 
 def refresh_hourly_summary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge each new monthly file into the sums per hour, pickup zone, payment code and vendor.
 
-    A merge rewrites only the months that the file touches, and is recorded together with the rows, so a file
-    never counts twice. That holds for a new edition of it too: after a reissue, build a summary in a new folder.
+    A merge rewrites only the months that the file touches, and is recorded together with the rows, so a file never
+    counts twice. If the source is a warehouse that has loaded a file again, its old figures give way to the new ones.
     """
+    star = Star.of(spark, source)
     summary = TableFolder(spark, join(output_folder(spark, output_dir), "summary")).resume()
-    merged = summary.journal.notes.get("files", [])
-    # One scan of the facts serves all new files.
-    scratch = TableFolder(spark, scratch_path(spark))
-    scratch.replace(FILE_FIGURES, _figures_per_file(Star.of(spark, source)).where(~F.col("source_file").isin(merged)))
-    new_files = scratch.read(FILE_FIGURES).groupBy("source_file").agg(F.collect_set("year_month"))
-
-    for name, months in sorted(new_files.collect()):
-        figures = scratch.read(FILE_FIGURES, [name]).drop("source_file")
-        rows = added_up(summary.read(HOURLY_SUMMARY, months), figures, [*KEYS.names, "year_month"])
-        merged = [*merged, name]
-        summary.rewrite({HOURLY_SUMMARY: rows}, months, files=merged)
+    merged = summary.journal.notes.get("files", {})
+    outdated = {name for name, entry in merged.items() if entry["edition"] != star.editions.get(name)}
+    # One scan of the facts serves all the files of this run.
+    run = summary.journal.version
+    figures = _figures_of_run(run)
+    summary.replace(figures, _figures_per_file(star).where(~F.col("source_file").isin(merged.keys() - outdated)))
+
+    for name in sorted(outdated.union(figures.partitions_of(summary.read(figures)))):
+        change = summary.read(figures, [name])
+        if name in outdated:
+            withdrawn = summary.read(_figures_of_run(merged[name]["run"]), [name])
+            change = change.union(withdrawn.withColumns({total: -F.col(total) for total in SUMS.names}))
+        months = HOURLY_SUMMARY.partitions_of(change)
+        rows = added_up(summary.read(HOURLY_SUMMARY, months), change.drop("source_file"), [*KEYS.names, "year_month"])
+        merged = merged | {name: {"edition": star.editions.get(name), "run": run}}
+        summary.rewrite({HOURLY_SUMMARY: rows.where("trip_count > 0")}, months, files=merged)
         log.info("Merged %s into the hourly summary", name)
     return summary.read(HOURLY_SUMMARY).drop("year_month")
 
 
+def _figures_of_run(run: int) -> Table:
+    """What each file of one run adds to the summary. It is kept so that it can be taken out again."""
+    return Table(f"file_figures/{run}", struct(*HOURLY_SUMMARY.schema, source_file=TEXT), partition_by=("source_file",))
+
+
 def _figures_per_file(star: Star) -> DataFrame:
     return star.totals("source_file", *KEYS.names).withColumns(
         {

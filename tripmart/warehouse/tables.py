@@ -153,6 +153,11 @@ class Warehouse(TableFolder):
         """For each loaded file, how many ``facts`` it gave and how many clean trips were ``rejected``."""
         return self.journal.notes.get("files", {})
 
+    @property
+    def editions(self) -> dict[str, int]:
+        """For each loaded file, a number that changes whenever its facts do."""
+        return self.journal.notes.get("editions", {})
+
     @property
     def unfinished_files(self) -> list[str]:
         """The files whose facts a load began to write."""
