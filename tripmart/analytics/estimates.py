@@ -11,7 +11,7 @@ from tripmart.operators.rollups import level_name, rollup_without_total
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
 from tripmart.warehouse.facts import HUNDREDTHS
-from tripmart.warehouse.star import ROUTE, PICKUP_ZONE, Source, Star
+from tripmart.warehouse.star import PICKUP_ZONE, ROUTE, Source, Star
 
 # 2 ** 14 HyperLogLog registers take at most 16 kB and give a standard error below 1%.
 SKETCH_BITS = 14

@@ -53,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     job = JOBS[options.job]
     inputs = Inputs(spark, options.source, options.period, options.zone_csv)
-    source = options.source if Warehouse.exists(spark, options.source) and inputs.missing("raw_trips") else inputs
+    has_trips = not inputs.missing("raw_trips", every_month=False)
+    source = inputs if has_trips or not Warehouse.exists(spark, options.source) else options.source
     if "pace" in _job_options(job):
         options.pace = Pace(options.files_per_batch, options.every)
     return job(spark, source, **{name: getattr(options, name) for name in _job_options(job)})

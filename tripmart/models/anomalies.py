@@ -13,7 +13,7 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
 from tripmart.warehouse.facts import CODES, HUNDREDTHS, MEASURES, decimal_measures
-from tripmart.warehouse.star import ROUTE, PICKUP_ZONE, Source, Star
+from tripmart.warehouse.star import PICKUP_ZONE, ROUTE, Source, Star
 
 MODEL_FOLDER = "models/trip_norms"
 

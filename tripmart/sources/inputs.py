@@ -86,18 +86,18 @@ class Inputs:
                 return []
         return [self.folder / f"{name}.parquet"]
 
-    def missing(self, *names: str) -> list[str]:
-        """The files that the tables need and that are not there, with every month that has no file."""
+    def missing(self, *names: str, every_month: bool = True) -> list[str]:
+        """The files that the tables need and that are not there. Monthly files are needed for ``every_month``."""
         absent = [path for name in names for path in self.paths(name) if not Folder(self.spark, path).has(".")]
-        if "raw_trips" in names and self._monthly_files:
+        if every_month and "raw_trips" in names and self._monthly_files:
             expected = [f"{month.start:%Y-%m}" for month in self.period.months()]
             delivered = set(self._monthly_files.values())
             absent += [self.folder / f"*{month}.parquet" for month in expected if month not in delivered]
         return absent
 
-    def require(self, *names: str) -> None:
+    def require(self, *names: str, every_month: bool = True) -> None:
         """Fail, naming everything that is ``missing``."""
-        if absent := self.missing(*names):
+        if absent := self.missing(*names, every_month=every_month):
             raise MissingInputsError(absent)
 
     def stamp(self, *names: str) -> int:

@@ -36,9 +36,17 @@ class IntegrityError(ValueError):
 class TableRules:
     """The rules of one table.
 
-    ``keys``, ``serial`` (a primary key that the load counts up), ``links`` and ``shape`` hold for whatever
-    is built from sound lookups; joins would lose or double trips without them. ``codes`` and ``limits`` are
-    the rules that delivered values can break.
+    These hold for whatever is built from sound lookups. Without them, joins would lose or double trips:
+
+    * ``keys``: sets of columns whose values are unique;
+    * ``serial``: a primary key that the load counts up;
+    * ``shape``: conditions on each row;
+    * ``links``: foreign keys that the load fills in.
+
+    These can be broken by a delivered value:
+
+    * ``codes``: foreign keys that meters report;
+    * ``limits``: conditions on each row.
     """
 
     keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
@@ -100,9 +108,7 @@ RULES = {
         keys={"primary_key": ("service_id",), "unique_vendor": ("vendor_id",)},
         shape={"not_null": _filled(star_columns(STAR_TABLES["dim_service"]))},
         limits={
-            "text_length": (
-                f"length(vendor_name) <= {MAX_VENDOR_LENGTH} AND length(service_type) <= {MAX_LABEL_LENGTH}"
-            )
+            "text_length": f"length(vendor_name) <= {MAX_VENDOR_LENGTH} AND length(service_type) <= {MAX_LABEL_LENGTH}"
         },
     ),
     "dim_pickup_location": LOCATION_RULES,

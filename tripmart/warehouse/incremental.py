@@ -30,7 +30,7 @@ def load_files_incrementally(
     and its trips and revenue so far.
     """
     inputs = Inputs.of(spark, source)
-    inputs.require("raw_trips", *LOOKUPS)
+    inputs.require("raw_trips", *LOOKUPS, every_month=False)
     output_dir = output_folder(spark, output_dir)
     warehouse = Warehouse(spark, output_dir).resume()
     clean = CleanFiles(spark, output_dir)
