@@ -39,7 +39,7 @@ def cleaning_rules(period: Period = DEFAULT_PERIOD) -> Rules:
 
 def is_clean(period: Period = DEFAULT_PERIOD) -> str:
     """SQL that is true for a clean trip and false, never null, for any other row."""
-    return f"coalesce({all_hold(cleaning_rules(period))}, false)"
+    return f"(({all_hold(cleaning_rules(period))}) IS TRUE)"
 
 
 def complete_trips(trips: DataFrame) -> DataFrame:

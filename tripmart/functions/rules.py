@@ -20,7 +20,7 @@ def all_hold(rules: Rules) -> str:
 
 def is_broken(condition: str) -> str:
     """SQL that is true, never null, unless the condition holds."""
-    return f"NOT coalesce({condition}, false)"
+    return f"(({condition}) IS NOT TRUE)"
 
 
 def first_broken(rules: Rules) -> Column:
