@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,25 +57,7 @@ def stream_feed_upsert(
         "*", RECEIVED_DATE, f"{is_clean(job.inputs.period)} AS is_clean"
     )
 
-    def stored(days: Partitions = None) -> DataFrame:
-        current = job.read(CURRENT_TRIPS, days).withColumn("is_clean", F.lit(True))
-        voided = job.read(VOIDED_TRIPS, days).withColumn("is_clean", F.lit(False))
-        return current.unionByName(voided, allowMissingColumns=True)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(_latest_per_trip(batch)) as news:
-            # Trip numbers tend to rise with time. Their range then lets the search skip nearly all row groups.
-            extent = news.selectExpr("min(trip_ref)", "max(trip_ref)", "collect_set(received_date)")
-            lowest, highest, days = extent.first()
-            in_range = stored().where(F.col("trip_ref").between(lowest, highest))
-            days = {*days, *CURRENT_TRIPS.partitions_of(in_range.join(news, "trip_ref", "left_semi"))}
-            old = stored(days)
-            winners = _latest_per_trip(old.join(news, "trip_ref", "left_semi").unionByName(news))
-            latest = old.join(news, "trip_ref", "left_anti").unionByName(winners)
-            changes = {CURRENT_TRIPS: latest.where("is_clean"), VOIDED_TRIPS: latest.where("NOT is_clean")}
-            job.rewrite(changes, days, batch_id=batch_id)
-
-    job.run(messages, merge)
+    job.run(messages, partial(_upsert, job))
     return job.read(CURRENT_TRIPS).drop("received_date")
 
 
@@ -103,6 +85,30 @@ def stream_feed_corrections(
     return job.read(CORRECTIONS).drop("batch_id")
 
 
+def _upsert(job: StreamJob, batch: DataFrame, batch_id: int) -> None:
+    with cached(batch.select("trip_ref", "received_date").distinct()) as news:
+        days = _touched_days(job, news)
+        old = _stored_messages(job, days)
+        with cached(_latest_per_trip(old.join(news, "trip_ref", "left_semi").unionByName(batch))) as winners:
+            latest = old.join(news, "trip_ref", "left_anti").unionByName(winners)
+            changes = {CURRENT_TRIPS: latest.where("is_clean"), VOIDED_TRIPS: latest.where("NOT is_clean")}
+            job.rewrite(changes, days, batch_id=batch_id)
+
+
+def _touched_days(job: StreamJob, news: DataFrame) -> set[date]:
+    """The days of the new messages, and of the stored ones on the same trips."""
+    lowest, highest, days = news.selectExpr("min(trip_ref)", "max(trip_ref)", "collect_set(received_date)").first()
+    # Trip numbers tend to rise with time. Their range then lets the search skip nearly all row groups.
+    in_range = _stored_messages(job).where(F.col("trip_ref").between(lowest, highest))
+    return {*days, *CURRENT_TRIPS.partitions_of(in_range.join(news, "trip_ref", "left_semi"))}
+
+
+def _stored_messages(job: StreamJob, days: Partitions = None) -> DataFrame:
+    current = job.read(CURRENT_TRIPS, days).withColumn("is_clean", F.lit(True))
+    voided = job.read(VOIDED_TRIPS, days).withColumn("is_clean", F.lit(False))
+    return current.unionByName(voided, allowMissingColumns=True)
+
+
 def _latest_per_trip(messages: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*messages.columns), F.struct("revision", "message_id"))
     return messages.groupBy("trip_ref").agg(latest.alias("latest")).select("latest.*")
@@ -110,7 +116,9 @@ def _latest_per_trip(messages: DataFrame) -> DataFrame:
 
 def _pairs(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """The day is part of the join key, so a trip with very many messages meets only those that are close in time."""
-    near = corrections.withColumn("near_date", F.explode(F.array(*(F.col("received_date") + n for n in (-1, 0, 1)))))
+    # Most messages have the lowest revision of all, and so cannot correct anything.
+    higher = corrections.where(F.col("revision") > reports.select(F.min("revision")).scalar())
+    near = higher.withColumn("near_date", F.explode(F.array(*(F.col("received_date") + n for n in (-1, 0, 1)))))
     replaces = F.expr(
         "old.trip_ref = new.trip_ref AND old.revision + 1L = new.revision AND old.received_date = new.near_date"
         " AND abs(new.received_at - old.received_at) <= INTERVAL 24 HOURS"
