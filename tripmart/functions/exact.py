@@ -1,7 +1,7 @@
 """Exact two-decimal arithmetic.
 
 Measures travel through scans, shuffles and sums as whole hundredths in BIGINT columns. That is exact, and
-several times faster than summing decimals. They become decimals only in finished rows.
+spares every trip the costly cast from double to decimal. They become decimals only in finished rows.
 
 Every argument is the text of a SQL expression, such as ``"sum(total_cents)"``.
 """

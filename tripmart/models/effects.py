@@ -1,7 +1,7 @@
 """Linear models kept as a table of effects.
 
-Spark ML fits the coefficients. As a table, they can be read by anyone, and applied with joins at a tenth of the cost
-of building a feature vector for every trip. A row has a ``term``, which names a column, and an ``effect``. With a
+Spark ML fits the coefficients. As a table, they can be read by anyone, and applied with joins, which is cheaper
+than building a feature vector for every trip. A row has a ``term``, which names a column, and an ``effect``. With a
 ``value``, the effect is added where the column has that value; without one, it multiplies the column.
 """
 

@@ -35,7 +35,7 @@ def fare_regression(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _wide_sum(product: str) -> Column:
-    """A sum that may pass 64 bits. Its upper and lower digits are summed apart, which is far faster than decimals."""
+    """A sum that may pass 64 bits. Its upper and lower digits are summed apart, which is cheaper than decimals."""
     return F.expr(f"sum(shiftright({product}, 16)) * 65536BD + sum(({product}) & 65535)")
 
 

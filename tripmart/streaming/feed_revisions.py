@@ -56,7 +56,6 @@ def stream_feed_upsert(
     messages = complete_trips(job.arrivals("trip_feed")).selectExpr(
         "*", RECEIVED_DATE, f"{is_clean(job.inputs.period)} AS is_clean"
     )
-
     job.run(messages, partial(_upsert, job))
     return job.read(CURRENT_TRIPS).drop("received_date")
 
@@ -86,6 +85,7 @@ def stream_feed_corrections(
 
 
 def _upsert(job: StreamJob, batch: DataFrame, batch_id: int) -> None:
+    """Only the stored messages on the batch's trips compete with it. Doing this twice changes nothing more."""
     with cached(batch.select("trip_ref", "received_date").distinct()) as news:
         days = _touched_days(job, news)
         old = _stored_messages(job, days)
