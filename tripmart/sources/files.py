@@ -37,6 +37,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return join(self.path, name)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._locate(".")).toString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
@@ -71,6 +76,10 @@ class Folder:
             if self.has(name) or not self._file_system.rename(staging._locate(name), self._locate(name)):
                 raise FileExistsError(self / name)
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        with closing(self._file_system.create(self._locate(name), True)) as target:
+            target.write(content)
+
     def write_text(self, name: str, text: str, followed_by: Sequence[str] = ()) -> None:
         """Write a file from a text and then the bytes of the given files, replacing an earlier one."""
         with closing(self._file_system.create(self._locate(name), True)) as target:

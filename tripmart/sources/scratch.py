@@ -12,7 +12,8 @@ from collections.abc import Iterable, Sequence
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,8 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-    return shared_folder(spark)
+    return _local_session_folder()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -49,18 +49,26 @@ def scratch_path(spark: SparkSession) -> str:
     return _scratch_folder(spark, shared_folder(spark)) / uuid.uuid4().hex
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write rows as a Parquet table, in place of an earlier one, and return the written table."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     Unlike a checkpoint, a written table has a measured size, by which a join can decide whether to broadcast it.
     """
-    return write_table(rows, scratch_path(rows.sparkSession))
+    return write_table(rows, scratch_path(rows.sparkSession), compression)
+
+
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and return the values of some SQL aggregates, taken while the rows are written."""
+    observation = Observation()
+    named = {f"measure_{place}": F.expr(aggregate) for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(column.alias(name) for name, column in named.items())))
+    return stored, [observation.get[name] for name in named]
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
@@ -69,6 +77,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@cache
+def _local_session_folder() -> str:
+    return tempfile.mkdtemp(prefix="tripmart-")
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> Folder:
     return Folder(spark, parent).temporary()
