@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -100,21 +101,24 @@ def co_train(views: DataFrame, settings: CoTraining = CoTraining()) -> QualityMo
     labelled = views.where("label IS NOT NULL AND has_words").toArrow().sort_by("row_key")
     is_held_out = labelled["row_key"].to_numpy() % settings.calibrate_one_in == 0
     held_out, seeds = labelled.filter(is_held_out), labelled.filter(~is_held_out)
-    examples = dict.fromkeys(PENALTIES, seeds)
+    lessons = dict.fromkeys(PENALTIES, seeds.slice(0, 0))
     models = {view: _fit(view, seeds, held_out) for view in PENALTIES}
     for exchange in range(settings.exchanges if len(seeds) else 0):
-        known = np.concatenate([rows["row_key"].to_numpy() for rows in (held_out, *examples.values())])
-        lessons = _surest(views, models, known, settings)
-        if not len(lessons):
+        known = np.concatenate([rows["row_key"].to_numpy() for rows in (labelled, *lessons.values())])
+        offered = _surest(views, models, known, settings)
+        if not len(offered):
             break
-        log.info("Exchange %d hands over %d documents", exchange + 1, len(lessons))
-        for view in PENALTIES:
-            from_other = lessons.filter(lessons["teacher"].to_numpy() != view).select(seeds.column_names)
-            examples[view] = pa.concat_tables([examples[view], from_other])
-            models[view] = _fit(view, examples[view], held_out)
+        for learner, teacher in permutations(PENALTIES):
+            new = offered.filter(offered["teacher"].to_numpy() == teacher).select(seeds.column_names)
+            taught = pa.concat_tables([lessons[learner], new])
+            # The teacher may have learnt better in the meantime, and takes back what it is no longer sure of.
+            doubt = np.abs(probability(models[teacher].log_odds(_matrix(taught, teacher))) - taught["label"].to_numpy())
+            lessons[learner] = taught.filter(doubt <= 1 - settings.confidence)
+            models[learner] = _fit(learner, pa.concat_tables([seeds, lessons[learner]]), held_out)
+            log.info("After exchange %d, %s has %d pseudo-labels", exchange + 1, learner, len(lessons[learner]))
     good = int(labelled["label"].to_numpy().sum())
     prior = math.log((good + 1) / (len(labelled) - good + 1))
-    return QualityModel(models, prior, {view: len(rows) - len(seeds) for view, rows in examples.items()})
+    return QualityModel(models, prior, {view: len(rows) for view, rows in lessons.items()})
 
 
 def apply_model(views: DataFrame, model: QualityModel) -> DataFrame:
