@@ -40,7 +40,7 @@ def _finding(draw: random.Random, is_secret: bool) -> dict[str, object]:
     value, lead = _secret(draw) if is_secret else _look_alike(draw)
     usual, unusual = (CONFIG_PATHS, SAMPLE_PATHS) if is_secret else (SAMPLE_PATHS, CONFIG_PATHS)
     (paths,) = draw.choices([PLAIN_PATHS, usual, unusual], [6, 3, 1])
-    closing = lead[-1] if lead.endswith(('"', "'")) else ""
+    closing = lead[-1] if lead.endswith(('"', "'")) else "@db.example" * ("://" in lead)
     return {
         "value": value,
         "before": f"{_prose(draw)} {draw.choice([lead, lead, lead.upper()])}",

@@ -90,17 +90,25 @@ def scan_secrets(
 
 
 def redact_secrets(
-    documents: DataFrame, secret_filter: SecretFilter, path: str | None = "source", threshold: float = 0.5
+    documents: DataFrame,
+    secret_filter: SecretFilter,
+    path: str | None = "source",
+    threshold: float = 0.5,
+    length: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with each secret in ``text`` replaced by ``[REDACTED]``. Nothing is shuffled.
 
-    Texts without secrets, null and empty ones among them, stay exactly as they are.
+    ``length`` names a column that holds the text's number of characters and should follow the change. Rows without
+    secrets, those with null or empty text among them, stay exactly as they are.
     """
-    replaced = F.zip_with("values", "scores", lambda value, score: F.when(score >= threshold, REDACTED).otherwise(value))
-    rejoined = F.array_join(F.zip_with("gaps", replaced, lambda gap, value: F.concat_ws("", gap, value)), "")
-    text = F.when(F.array_max("scores") >= threshold, rejoined).otherwise(F.col("document.text"))
-    judged = _judged(documents, secret_filter, path)
-    return judged.select(F.col("document").withField("text", text).alias("document")).select("document.*")
+    masked = F.zip_with("values", "scores", lambda value, score: F.when(score >= threshold, REDACTED).otherwise(value))
+    text = F.array_join(F.zip_with("gaps", masked, lambda gap, value: F.concat_ws("", gap, value)), "")
+    changed = F.col("document").withField("text", text)
+    if length:
+        changed = changed.withField(length, F.length(text).cast(documents.schema[length].dataType))
+    result = F.when(F.array_max("scores") >= threshold, changed).otherwise(F.col("document"))
+    # Unpacked by a generator, the row is put together once, and not once for each of its columns.
+    return _judged(documents, secret_filter, path).select(F.inline(F.array(result)))
 
 
 def _judged(documents: DataFrame, secret_filter: SecretFilter, path: str | None) -> DataFrame:
