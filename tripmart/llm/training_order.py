@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tripmart.llm.batches import Batches, map_batches, text_slices
 from tripmart.llm.feistel import FeistelPermutation
@@ -124,8 +125,9 @@ def _fragments_by_slot(stream: DataFrame, manifest: Manifest) -> DataFrame:
 
 
 def _fragments(batches: Batches, manifest: Manifest) -> Batches:
+    """Fragments travel compressed: token ids need entropy coding, which the shuffle's usual codec does not do."""
     length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
-    permutation = FeistelPermutation(manifest.sequences, manifest.key)
+    permutation, compressor = FeistelPermutation(manifest.sequences, manifest.key), ZstdCompressor()
     for batch in filter(len, batches):
         starts, contents = [], []
         for first, ids in _rows(batch):
@@ -133,12 +135,14 @@ def _fragments(batches: Batches, manifest: Manifest) -> Batches:
                 starts.append(max(boundary, first))
                 contents.append(ids[(starts[-1] - first) * width : (boundary + length - first) * width])
         slots = permutation.forward(np.array(starts) // length)
-        yield pa.record_batch({"slot": slots, "first_token": starts, "ids": pa.array(contents, pa.binary())})
+        compressed = pa.array(map(compressor.compress, contents), pa.binary())
+        yield pa.record_batch({"slot": slots, "first_token": starts, "ids": compressed})
 
 
 def _write_shards(batches: Batches, folder: str, manifest: Manifest) -> Batches:
     padding = np.array(manifest.end_id, manifest.dtype).tobytes()
-    fragments = (row for batch in batches for row in _rows(batch))
+    decompressor = ZstdDecompressor()
+    fragments = ((slot, start, decompressor.decompress(ids)) for batch in batches for slot, start, ids in _rows(batch))
     for shard, in_shard in groupby(fragments, lambda row: row[0] // manifest.sequences_per_shard):
         index = []
         with shard_writer(folder, shard) as file:
