@@ -13,13 +13,14 @@ import pytest
 from tests.compare import ask, assert_same_rows, rows_of
 from tests.made_up import trip
 from tripmart import Star
-from tripmart.models import tip_propensity, trip_duration
-from tripmart.models.anomalies import trip_anomaly_scores
+from tripmart.models import demand_clusters, tip_propensity, trip_duration
+from tripmart.models.anomalies import SIGNALS, learn_norms, suspicious_trips, trip_anomaly_scores, with_deviations
 from tripmart.models.demand_clusters import zone_demand_clusters
 from tripmart.models.demand_forecast import zone_demand_forecast
 from tripmart.models.tariffs import fare_regression
 from tripmart.models.tip_propensity import predict_generous_tips, tip_propensity_model
 from tripmart.models.trip_duration import predict_durations, trip_duration_model
+from tripmart.sources.scratch import materialize
 
 
 @pytest.fixture(params=["small_tables", "usual_tables"])
@@ -100,6 +101,14 @@ def test_forecast_covers_every_hour_and_beats_a_flat_line(spark, folder):
     assert (forecast.forecast_trips - forecast.actual_trips).abs().sum() <= (flat - forecast.actual_trips).abs().sum()
 
 
+def test_forecast_is_far_better_than_a_flat_line_given_many_trips(spark, large_tables):
+    forecast = zone_demand_forecast(spark, large_tables).toArrow().to_pandas()
+    training = "pickup_at < '2024-03-25'"
+    earlier = ask(large_tables, f"SELECT pickup_location_id, count(*) FROM facts WHERE {training} GROUP BY 1")
+    flat_error = (forecast.pickup_location_id.map(dict(earlier)) / 2016 - forecast.actual_trips).abs().sum()
+    assert (forecast.forecast_trips - forecast.actual_trips).abs().sum() <= 0.8 * flat_error
+
+
 def test_forecast_repeats_a_weekly_pattern_and_ignores_the_week_itself(spark, deliver):
     mondays = [trip(datetime(2024, 1, 1, 8) + timedelta(weeks=week)) for week in range(12)] * 3
     forecast = zone_demand_forecast(spark, deliver(mondays + [trip("2024-03-26 09:00")] * 50))
@@ -136,6 +145,12 @@ def test_clusters_are_stable_and_near_the_best(spark, folder):
     assert (distances**2).sum() <= 1.15 * least_squared_distances(profiles)
 
 
+def test_clustering_that_has_not_converged_fails(spark, usual_tables, monkeypatch):
+    monkeypatch.setattr(demand_clusters, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="has not converged"):
+        zone_demand_clusters(spark, usual_tables)
+
+
 def test_few_distinct_curves_each_get_a_cluster(spark, deliver):
     trips = [trip(pulocationid=2)] * 20 + [trip(pulocationid=3)] * 40 + [trip("2024-01-13 12:00", pulocationid=4)] * 20
     found = sorted(rows_of(zone_demand_clusters(spark, deliver(trips + [trip(pulocationid=1)] * 19))))
@@ -159,6 +174,15 @@ def test_planted_anomalies_are_found_with_their_reason(spark, deliver):
     ]
 
 
+def test_a_trip_without_peers_is_judged_on_every_signal_and_scores_ignore_the_threshold(spark, usual_tables, deliver):
+    star = Star.of(spark, usual_tables)
+    norms = materialize(learn_norms(star))
+    assert with_deviations(star, norms).dropna(subset=list(SIGNALS)).count() == star.trips.count()
+    absurd = Star.of(spark, deliver([trip(minutes=280, trip_distance=90.0, fare_amount=5.0, total_amount=8.0)]))
+    assert "low_fare_for_ride" in suspicious_trips(absurd, norms, 6.0).first().all_reasons
+    assert_same_rows(suspicious_trips(star, norms, 1.0).where("score >= 6"), suspicious_trips(star, norms, 6.0))
+
+
 def test_anomalies_are_few_and_include_every_crawling_or_flying_cab(spark, usual_tables):
     found = trip_anomaly_scores(spark, usual_tables)
     absurd = "trip_duration > 60 AND trip_distance < 3 OR 60 * trip_distance > 100 * trip_duration"

@@ -13,52 +13,75 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.files import join
 from tripmart.sources.scratch import materialize, output_folder, write_table
 from tripmart.warehouse.facts import CODES, HUNDREDTHS, MEASURES, decimal_measures
-from tripmart.warehouse.star import PICKUP_ZONE, ROUTE, Source, Star
+from tripmart.warehouse.star import ROUTE, Source, Star
 
 MODEL_FOLDER = "models/trip_norms"
 
 TRIP = ("pickup_at", *CODES, *HUNDREDTHS.values(), "passenger_count")
 
+# A smaller group says too little about what is normal, so its trips are judged in the next wider one.
 MIN_PEERS = 20
 
-# A smaller deviation is taken for noise. Nearly all trips have no larger one, and so never enter a shuffle.
-NOTABLE_DEVIATIONS = 3.0
+# Signals that deviate this much are named in ``all_reasons``. The score counts all of them.
+NAMED_DEVIATIONS = 3.0
 
 # The 10th and the 90th percentile of a normal distribution lie this many standard deviations from its median.
 DECILE_DEVIATIONS = 1.2816
 
 
 @dataclass(frozen=True)
-class Signal:
-    """A positive quantity, and what makes other trips comparable in it.
+class Comparison:
+    """A positive quantity, and what other trips must share with a trip to be its peers in it.
 
-    It is judged by its level, 100 times its logarithm, so one step is about one percent. ``min_spread`` keeps peers
-    that all agree, as under a flat fare, from making any small difference look extreme.
+    The quantity is judged by its level, 100 times its logarithm, so one step is about one percent.
     """
 
     quantity: str
-    peers_share: tuple[str, ...]
-    min_spread: int
+    peers_share: tuple[str, ...] = ()
+
+    @property
+    def level(self) -> str:
+        return f"rint(100 * ln({self.quantity}))"
+
+    @property
+    def peer_group(self) -> str:
+        return f"xxhash64({', '.join([repr(self.description), *self.peers_share])})"
+
+    @property
+    def description(self) -> str:
+        return f"{self.quantity} by {', '.join(self.peers_share) or 'all trips'}"
 
-    def reading(self, number: int) -> str:
-        """SQL for a struct of the signal's number, and a trip's peer group and level."""
-        peer_group = f"xxhash64({number}, {', '.join(self.peers_share)})"
-        return f"({number} AS signal, {peer_group} AS peer_group, rint(100 * ln({self.quantity})) AS level)"
+
+@dataclass(frozen=True)
+class Signal:
+    """Comparisons with ever wider peers, the last with all trips. A trip gets the first in which it has enough.
+
+    ``min_spread`` keeps peers that all agree, as under a flat fare, from making any small difference look extreme.
+    """
+
+    comparisons: tuple[Comparison, ...]
+    min_spread: int
 
 
 def _band(measure: str, bands_per_doubling: int) -> str:
     return f"floor({bands_per_doubling} * log2({measure}))"
 
 
+def _widening(quantity: str, *peers: tuple[str, ...]) -> tuple[Comparison, ...]:
+    return tuple(Comparison(quantity, shared) for shared in (*peers, ()))
+
+
 _FARE_AND_TIP = "greatest(fare_cents + tip_cents, 1)"
+_DURATION = Comparison("centiminutes", (_band("centimiles", 3),))
+_FARE = Comparison("fare_cents", (_band("centimiles", 2), _band("centiminutes", 1)))
 
 SIGNALS = {
-    "distance_for_route": Signal("centimiles", ROUTE, min_spread=15),
-    "duration_for_distance": Signal("centiminutes", (_band("centimiles", 3),), min_spread=15),
-    "speed_for_time": Signal("centimiles / centiminutes", ("borough", "is_weekend", "hour DIV 3"), min_spread=15),
-    "fare_for_ride": Signal("fare_cents", (_band("centimiles", 2), _band("centiminutes", 1)), min_spread=10),
-    "tip_for_fare": Signal(f"{_FARE_AND_TIP} / fare_cents", ("payment_id",), min_spread=8),
-    "total_for_charges": Signal(f"total_cents / {_FARE_AND_TIP}", (_band("fare_cents", 1),), min_spread=8),
+    "distance_for_route": Signal(_widening("centimiles", ROUTE, ("borough", "dropoff_borough")), 15),
+    "duration_for_distance": Signal((_DURATION, *_widening("centiminutes / centimiles")), 15),
+    "speed_for_time": Signal(_widening("centimiles / centiminutes", ("borough", "is_weekend", "hour DIV 3")), 15),
+    "fare_for_ride": Signal((_FARE, *_widening("fare_cents / centimiles", (_band("centimiles", 1),))), 10),
+    "tip_for_fare": Signal(_widening(f"{_FARE_AND_TIP} / fare_cents", ("payment_id",)), 8),
+    "total_for_charges": Signal(_widening(f"total_cents / {_FARE_AND_TIP}", (_band("fare_cents", 1),)), 8),
 }
 
 
@@ -68,8 +91,8 @@ def trip_anomaly_scores(
     """Learn what normal trips look like, save that, and rank the trips that score at least ``min_score``.
 
     Each signal, such as the tip for the fare, says how many deviations a trip lies from its peers. The score
-    is the root of the summed squares of the notable ones, and ``main_reason`` names the largest, so that a person
-    can check the trip. Equal trips share a row, with their number in ``copies``.
+    is the root of the summed squares of all six, and ``main_reason`` names the largest, so that a person can
+    check the trip. Equal trips share a row, with their number in ``copies``.
     """
     star = Star.of(spark, source)
     norms = write_table(learn_norms(star), join(output_folder(spark, output_dir), MODEL_FOLDER))
@@ -82,38 +105,50 @@ def trip_anomaly_scores(
 
 
 def learn_norms(star: Star) -> DataFrame:
-    """The ``usual`` level of each peer group, and its spread to either side. Percentiles ignore the anomalies."""
-    norms = quantiles(_readings(star), ["signal", "peer_group"], "level", {"low": 10, "usual": 50, "high": 90})
-    min_spread = F.get(F.lit([signal.min_spread for signal in SIGNALS.values()]), "signal")
-    return norms.where(f"row_count >= {MIN_PEERS}").select(
-        "peer_group",
-        F.get(F.lit(list(SIGNALS)), "signal").alias("signal_name"),
-        "usual",
-        F.greatest(F.expr("usual - low") / DECILE_DEVIATIONS, min_spread).alias("spread_below"),
-        F.greatest(F.expr("high - usual") / DECILE_DEVIATIONS, min_spread).alias("spread_above"),
-    )
+    """The ``usual`` level of each peer group, and its ``low`` and ``high`` deciles, which ignore the anomalies."""
+    readings = [
+        f"({each.peer_group} AS peer_group, {MIN_PEERS if each.peers_share else 1} AS needed, {each.level} AS level)"
+        for signal in SIGNALS.values()
+        for each in signal.comparisons
+    ]
+    levels = star.named(star.trips, *ROUTE).selectExpr(f"inline(array({', '.join(readings)}))")
+    norms = quantiles(levels, ["peer_group", "needed"], "level", {"low": 10, "usual": 50, "high": 90})
+    return norms.where("row_count >= needed").select("peer_group", "low", "usual", "high")
 
 
 def suspicious_trips(star: Star, norms: DataFrame, min_score: float) -> DataFrame:
-    """Test any facts against stored norms. A signal in which a trip has too few peers does not count."""
+    """Test any facts against stored norms. Each is scored on its own row, so only those listed are shuffled."""
+    squares = " + ".join(f"pow({name}, 2)" for name in SIGNALS)
+    reasons = ", ".join(f"(abs({x}) AS size, IF({x} < 0, 'low_{x}', 'high_{x}') AS text)" for x in SIGNALS)
+    named = f"filter(reasons, reason -> reason.size >= {NAMED_DEVIATIONS} OR reason = array_max(reasons))"
     return (
-        _readings(star)
-        .join(broadcast_if_small(norms), "peer_group")
-        .withColumn("deviations", F.expr("abs(level - usual) / IF(level < usual, spread_below, spread_above)"))
-        .where(F.col("deviations") >= min(NOTABLE_DEVIATIONS, min_score))
-        .groupBy(*TRIP, "deviations", F.expr("concat(IF(level < usual, 'low_', 'high_'), signal_name) AS reason"))
+        with_deviations(star, norms)
+        .withColumn("score", F.expr(f"sqrt({squares})"))
+        .where(F.col("score") >= min_score)
+        .groupBy(*TRIP, "score", *SIGNALS)
         .agg(F.count("*").alias("copies"))
-        .groupBy(*TRIP, "copies")
-        .agg(
-            F.expr("sqrt(sum(CAST(deviations * deviations AS DECIMAL(18, 6)))) AS score"),
-            F.expr("max_by(reason, (deviations, reason)) AS main_reason"),
-            F.expr("array_join(sort_array(collect_list(reason)), ', ') AS all_reasons"),
+        .withColumn("reasons", F.expr(f"array({reasons})"))
+        .selectExpr(
+            *TRIP,
+            "copies",
+            "score",
+            "array_max(reasons).text AS main_reason",
+            f"array_join(sort_array({named}.text), ', ') AS all_reasons",
         )
-        .where(F.col("score") >= min_score)
     )
 
 
-def _readings(star: Star) -> DataFrame:
-    """One row per trip and signal."""
-    readings = [signal.reading(number) for number, signal in enumerate(SIGNALS.values())]
-    return star.named(star.trips, PICKUP_ZONE).selectExpr(*TRIP, f"inline(array({', '.join(readings)}))")
+def with_deviations(star: Star, norms: DataFrame) -> DataFrame:
+    """The facts with one column per signal: how many deviations each lies above or below its peers."""
+    trips, norms = star.named(star.trips, *ROUTE), broadcast_if_small(norms)
+    deviations = []
+    for name, signal in SIGNALS.items():
+        by_width = []
+        for width, comparison in enumerate(signal.comparisons):
+            group, low, usual, high = (f"{name}_{width}_{column}" for column in norms.columns)
+            its_peers = F.col(group) == F.expr(comparison.peer_group)
+            trips = trips.join(norms.toDF(group, low, usual, high), its_peers, "left")
+            spread = f"IF({comparison.level} < {usual}, {usual} - {low}, {high} - {usual}) / {DECILE_DEVIATIONS}"
+            by_width.append(f"({comparison.level} - {usual}) / greatest({spread}, {signal.min_spread})")
+        deviations.append(f"coalesce({', '.join(by_width)}) AS {name}")
+    return trips.selectExpr(*TRIP, *deviations)

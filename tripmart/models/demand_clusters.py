@@ -22,6 +22,9 @@ CELLS = 48
 # k-means finds only a local optimum, so the best of several starts is taken.
 STARTS = 8
 
+# Spark wants a limit. A start that reaches it has not converged, and fails the job.
+MAX_STEPS = 1_000
+
 # Each start draws its first centres per partition, so a fixed layout of the zones makes it repeatable.
 ZONES_PER_PARTITION = 10_000
 
@@ -61,10 +64,12 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     partitions = 1 + profiles.count() // ZONES_PER_PARTITION
     starts = [
-        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0, maxIter=1_000, predictionCol="cluster")
+        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0, maxIter=MAX_STEPS, predictionCol="cluster")
         for seed in range(STARTS)
     ]
     with cached(points.repartition(partitions, PICKUP_ZONE).sortWithinPartitions(PICKUP_ZONE)) as laid_out:
         models = run_together(profiles.sparkSession, [partial(start.fit, laid_out) for start in starts])
+        if any(model.summary.numIter >= MAX_STEPS for model in models):
+            raise RuntimeError(f"k-means has not converged after {MAX_STEPS} steps")
         best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
     return best.transform(points)
