@@ -68,7 +68,7 @@ def test_quantiles_are_the_values_at_their_positions(spark):
     assert sorted(rows_of(found)) == expected
 
 
-@pytest.mark.parametrize("keys", [[], [1, 2, 3], [-(2**63), 2, None, 2**63 - 1]])
+@pytest.mark.parametrize("keys", [[], [1, 2, 3], [2, 2, 4], [-(2**63), 2, None, 2**63 - 1]])
 @pytest.mark.parametrize("most_inlined", [1, 100])
 def test_listed_codes_are_found_with_or_without_a_join(spark, monkeypatch, keys, most_inlined):
     monkeypatch.setattr(foreign_keys, "MAX_INLINED_KEYS", most_inlined)

@@ -30,13 +30,14 @@ def mark_listed(
     """Returns the rows and, over them, one rule per foreign key.
 
     Up to ``MAX_INLINED_KEYS`` listed keys are written into the rules, which then need no join and can be pushed
-    into a scan. Beyond that the tables are joined, and the rows come back with a column from each.
+    into a scan. Beyond that the tables are joined, and the rows come back with a column from each. Either way each
+    row comes back once, even if a table lists its key twice.
     """
     keys = _few_keys({(link.table, link.key) for link in foreign_keys.values()}, tables)
     if keys is not None:
         return rows, {name: _is_among(link.column, keys[link.table, link.key]) for name, link in foreign_keys.items()}
     for name, link in foreign_keys.items():
-        listed = broadcast_if_small(tables[link.table]).selectExpr(f"{link.key} AS listed_{name}")
+        listed = broadcast_if_small(tables[link.table]).selectExpr(f"{link.key} AS listed_{name}").distinct()
         rows = rows.join(listed, F.expr(f"{link.column} = listed_{name}"), "left")
     return rows, {name: f"listed_{name} IS NOT NULL" for name in foreign_keys}
 
