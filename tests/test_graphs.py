@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from decimal import Decimal
 from itertools import combinations, pairwise
 
@@ -11,7 +12,6 @@ import pytest
 
 from tests.compare import ask, rows_of
 from tests.made_up import trip
-from tripmart.graphs import flow_rank
 from tripmart.graphs.communities import Graph, zone_communities
 from tripmart.graphs.flow_rank import zone_flow_rank
 from tripmart.graphs.travel_times import zone_travel_times
@@ -19,6 +19,13 @@ from tripmart.graphs.travel_times import zone_travel_times
 ROUTES = "SELECT pickup_location_id, dropoff_location_id, count(*) FROM facts GROUP BY ALL"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def several_partitions(spark) -> Iterator[None]:
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def rides(origin: int, destination: int, count: int = 1, minutes: float = 10) -> list[dict]:
     return [trip(minutes=minutes, pulocationid=origin, dolocationid=destination)] * count
 
@@ -55,11 +62,6 @@ def test_flow_rank_settles_with_dead_ends_loops_and_cycles(spark, deliver):
     assert_exact_page_rank(spark, deliver(trips, zone_lookup=zones(7)))
 
 
-def test_flow_rank_is_the_same_in_many_blocks(spark, small_tables, monkeypatch):
-    monkeypatch.setattr(flow_rank, "LINKS_PER_BLOCK", 500)
-    assert_exact_page_rank(spark, small_tables, damping=0.1)
-
-
 def test_travel_times_follow_a_chain_of_any_length(spark, deliver):
     chain = [ride for here, there in pairwise(range(1, 13)) for ride in rides(here, there, 3, minutes=2)]
     shortcuts = rides(1, 3, 3, minutes=4) + rides(1, 12, 3, minutes=60) + rides(2, 12, 2, minutes=1)
@@ -113,9 +115,10 @@ def test_communities_recover_planted_districts_in_any_row_order(spark, deliver):
 
 def test_a_community_in_two_pieces_is_split(spark):
     links = [(1, 2, 1), (2, 1, 1), (3, 4, 1), (4, 3, 1)]
-    graph = Graph.of(spark.createDataFrame(links, "node long, neighbour long, weight long"))
-    together = graph.singletons().selectExpr("node", "degree", "9L AS community", "4L AS community_degree")
-    assert dict(rows_of(graph.communities_from(together).select("node", "community"))) == {1: 1, 2: 1, 3: 3, 4: 3}
+    with Graph.of(spark.createDataFrame(links, "node long, neighbour long, weight long")) as graph:
+        together = graph.singletons().selectExpr("node", "degree", "9L AS community", "4L AS community_degree")
+        members = graph.communities_from(together)
+    assert dict(rows_of(members.select("node", "community"))) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
 @pytest.mark.parametrize("job", [zone_flow_rank, zone_communities])

@@ -6,14 +6,17 @@ raises modularity. Many moves happen at once here, chosen so that together they
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.running_totals import sum_so_far
-from tripmart.operators.sizing import broadcast_if_small, unshuffled_if_tiny
-from tripmart.sources.scratch import materialize
+from tripmart.operators.sizing import broadcast_if_small
+from tripmart.session import cached
+from tripmart.sources.scratch import materialize, materialize_measuring
 from tripmart.warehouse.star import ROUTE, Source, Star
 
 # The search ends when all the moves that are left would together add less than this to the modularity.
@@ -33,14 +36,14 @@ def zone_communities(spark: SparkSession, source: Source) -> DataFrame:
     both_ways = star.totals(*ROUTE).selectExpr(
         f"stack(2, {pickup}, {dropoff}, {dropoff}, {pickup}) AS (node, neighbour)", "trip_count AS weight"
     )
-    graph = Graph.of(both_ways)
-    singletons = graph.singletons()
-    members = graph.communities_from(singletons)
-
-    in_boroughs = singletons.join(star.locations, F.expr("node = location_id"))
-    boroughs = _grouping(in_boroughs.withColumn("community", F.min("node").over(Window.partitionBy("borough"))))
-    if graph.modularity(members) < graph.modularity(boroughs):
-        members = graph.communities_from(boroughs)
+    with Graph.of(both_ways) as graph:
+        singletons = graph.singletons()
+        members = graph.communities_from(singletons)
+
+        in_boroughs = singletons.join(star.locations, F.expr("node = location_id"))
+        boroughs = _grouping(in_boroughs.withColumn("community", F.min("node").over(Window.partitionBy("borough"))))
+        if graph.modularity(members) < graph.modularity(boroughs):
+            members = graph.communities_from(boroughs)
     return members.selectExpr("node AS location_id", "degree AS linked_trips", "community AS community_id")
 
 
@@ -55,15 +58,18 @@ class Graph:
     weight: float
 
     @classmethod
-    def of(cls, links: DataFrame) -> Graph:
-        """Add up parallel links and store them."""
-        summed = _stored(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        return cls(summed, float(summed.select(F.sum("weight")).first()[0] or 1))
+    @contextmanager
+    def of(cls, links: DataFrame) -> Iterator[Graph]:
+        """Add up parallel links, store them, and keep them partitioned by node for the length of the block."""
+        summed = links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        summed, (weight,) = materialize_measuring(summed, "sum(weight)")
+        with cached(summed.repartition("node")) as by_node:
+            yield cls(by_node, float(weight or 1))
 
     def singletons(self) -> DataFrame:
         """The grouping in which every node is alone."""
         degrees = self.links.groupBy("node").agg(F.sum("weight").alias("degree"))
-        return _stored(degrees.selectExpr("node", "degree", "node AS community", "degree AS community_degree"))
+        return materialize(degrees.selectExpr("node", "degree", "node AS community", "degree AS community_degree"))
 
     def modularity(self, members: DataFrame) -> float:
         """The share of the weight inside communities, less the share that chance would put there."""
@@ -86,16 +92,17 @@ class Graph:
         """Move nodes between communities while that pays, and say whether any moved."""
         moved = False
         while True:
-            after = _grouping(self._after_moves(self._best_moves(members)), "gain")
-            if 2 * (after.select(F.sum("gain")).first()[0] or 0) / self.weight < TOLERANCE:
+            after = _with_community_degree(self._after_moves(self._best_moves(members)), "gain")
+            after, (gain,) = materialize_measuring(after, "coalesce(sum(gain), 0)")
+            if 2 * gain / self.weight < TOLERANCE:
                 return members, moved
-            members, moved = after, True
+            members, moved = after.drop("gain"), True
 
     def _merged(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """Let whole communities move, as the nodes of a smaller graph."""
         between = self._with_communities(members).selectExpr("community AS node", "target AS neighbour", "weight")
-        coarse = Graph.of(between)
-        groups, merged = coarse._settled(coarse.singletons())
+        with Graph.of(between) as coarse:
+            groups, merged = coarse._settled(coarse.singletons())
         if not merged:
             return members, False
         regrouped = members.join(groups.selectExpr("node AS community", "community AS target"), "community")
@@ -139,14 +146,14 @@ class Graph:
     def _connected_parts(self, members: DataFrame) -> DataFrame:
         """Spread the lowest node id along the links inside each community until nothing changes."""
         inside = self._with_communities(members).where("community = target").select("node", "neighbour")
-        reach = _stored(inside.union(members.select("node", "node")))
+        reach = materialize(inside.union(members.select("node", "node")))
         labels = members.selectExpr("node", "node AS label", "true AS changed")
         while not labels.where("changed").isEmpty():
             for _ in range(LABEL_STEPS_PER_SAVE):
                 offers = reach.join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
                 changed = F.expr("min(label) < min(label) FILTER (WHERE neighbour = node) AS changed")
                 labels = offers.groupBy("node").agg(F.min("label").alias("label"), changed)
-            labels = _stored(labels)
+            labels = materialize(labels)
         return _grouping(members.join(labels, "node").withColumn("community", F.col("label")))
 
     def _with_communities(self, members: DataFrame) -> DataFrame:
@@ -156,14 +163,14 @@ class Graph:
         return self.links.join(members, "node").join(targets, "neighbour")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return unshuffled_if_tiny(materialize(rows))
+def _grouping(members: DataFrame) -> DataFrame:
+    """Store members whose ``community`` has changed."""
+    return materialize(_with_community_degree(members))
 
 
-def _grouping(members: DataFrame, *keep: str) -> DataFrame:
-    """Store members whose ``community`` has changed, with the new degree of each community."""
+def _with_community_degree(members: DataFrame, *keep: str) -> DataFrame:
     community_degree = F.sum("degree").over(Window.partitionBy("community")).alias("community_degree")
-    return _stored(members.select("node", "degree", "community", community_degree, *keep))
+    return members.select("node", "degree", "community", community_degree, *keep)
 
 
 def _count_communities(members: DataFrame) -> int:

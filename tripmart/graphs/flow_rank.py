@@ -2,47 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize
+from tripmart.session import cached
+from tripmart.sources.scratch import materialize_measuring
 from tripmart.warehouse.star import ROUTE, Source, Star
 
-LINKS_PER_BLOCK = 1_000_000
+# The scores have settled once a step moves them by less than this, all zones together.
+TOLERANCE = 1e-11
 
-# The scores have settled once a pass moves them by less than this, all zones together.
-TOLERANCE = 1e-10
+STEPS_PER_SAVE = 8
 
 
 def zone_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
     """Score each zone by where a cab ends up if it keeps following trips: PageRank, weighted by trip counts.
 
-    The scores add up to 1. A cab in a zone without departures starts afresh in any zone, which adds the same to
-    all zones. So it is enough to solve ``visits = 1 + damping * received`` and to scale the result. That is done
-    by block Jacobi iteration: in each pass, every block of zones settles on what the other blocks last sent it.
+    The scores add up to 1. Each step of the power iteration joins them to the links and sums what arrives, until
+    they stop moving. Cabs that start afresh add the same to every zone, and that amount only scales the solution.
+    So it is enough to bring it up to date whenever the scores are saved.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    links = materialize(_links(Star.of(spark, source), damping))
-    block = F.pmod(F.xxhash64("destination"), 1 + links.count() // LINKS_PER_BLOCK)
-    sent = links.withColumn("visits", F.lit(1.0))
-    while True:
-        settled = sent.groupBy(block).applyInPandas(*_block_solver())
-        zones = materialize(settled)
-        total, moved = zones.selectExpr("sum(visits)", "sum(moved)").first()
-        if total is None or moved < TOLERANCE * total:
-            return zones.select("location_id", "departures", (F.col("visits") / total).alias("score"))
-        sent = links.join(zones.selectExpr("location_id AS origin", "visits"), "origin")
+    links, (count,) = materialize_measuring(_links(Star.of(spark, source), damping), "count_if(origin = destination)")
+    count = max(count, 1)
+    zones = links.where("origin = destination").select("origin", "departures", F.lit(1 / count).alias("score"))
+    stranded, moved = 0.0, 1.0
+    with cached(links.repartition("origin")) as by_origin:
+        while moved >= TOLERANCE:
+            for _ in range(STEPS_PER_SAVE):
+                zones = _step(by_origin, zones, afresh=(1 - damping + damping * stranded) / count)
+            zones, (total, stranded, moved) = materialize_measuring(
+                zones,
+                "sum(score)",
+                "sum(IF(departures = 0, score, 0)) / sum(score)",
+                "coalesce(sum(abs(score - before)) / sum(score), 0)",
+            )
+            zones = zones.withColumn("score", F.col("score") / total)
+    return zones.selectExpr("origin AS location_id", "departures", "score")
+
+
+def _step(links: DataFrame, zones: DataFrame, afresh: float) -> DataFrame:
+    """The links stay where they are, and the sums come out partitioned for the next join: one shuffle per step."""
+    sent = links.join(zones.select("origin", "score").hint("shuffle_hash"), "origin")
+    received = sent.groupBy("destination").agg(
+        F.expr("sum(IF(origin = destination, departures, 0)) AS departures"),
+        F.expr("sum(IF(origin = destination, score, 0)) AS before"),
+        (F.expr("sum(share * score)") + afresh).alias("score"),
+    )
+    return received.withColumnRenamed("destination", "origin")
 
 
 def _links(star: Star, damping: float) -> DataFrame:
     """The damped ``share`` of each origin's trips that goes to each destination.
 
-    Every zone has a link to itself, if only one without trips, which stands for the zone in its block.
+    Every zone has a link to itself, if only one without trips, which carries its own figures from step to step.
     """
     pickup, dropoff = ROUTE
     with_ends = f"stack(3, {pickup}, {dropoff}, trip_count, {pickup}, {pickup}, 0L, {dropoff}, {dropoff}, 0L)"
@@ -54,20 +68,3 @@ def _links(star: Star, damping: float) -> DataFrame:
         .withColumn("departures", F.sum("trips").over(Window.partitionBy("origin")))
         .withColumn("share", F.expr("trips / greatest(departures, 1)") * damping)
     )
-
-
-def _block_solver() -> tuple[Callable[[pd.DataFrame], pd.DataFrame], str]:
-    """A function that settles a block from the links into it, and its schema. Being nested, it is sent by value."""
-
-    def settle(links: pd.DataFrame) -> pd.DataFrame:
-        zones = links[links.origin == links.destination].set_index("origin")
-        origins, destinations = zones.index.get_indexer(links.origin), zones.index.get_indexer(links.destination)
-        visits, change = zones.visits.to_numpy(), np.inf
-        while change > TOLERANCE / 1000 * visits.sum():
-            sent = np.where(origins >= 0, visits[origins], links.visits) * links.share.to_numpy()
-            previous, visits = visits, 1 + np.bincount(destinations, sent)
-            change = np.abs(visits - previous).sum()
-        result = zones.assign(location_id=zones.index, visits=visits, moved=abs(visits - zones.visits))
-        return result[["location_id", "departures", "visits", "moved"]]
-
-    return settle, "location_id long, departures long, visits double, moved double"

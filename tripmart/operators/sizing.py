@@ -16,9 +16,6 @@ from tripmart.sources.files import Folder
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
-# After a shuffle, Spark would merge so little data into one partition anyway.
-MAX_UNSHUFFLED_BYTES = 2**20
-
 
 def fits(stored: DataFrame, max_bytes: int) -> bool:
     """Whether the files behind some rows stay within a size. Rows without files have no known size."""
@@ -35,8 +32,3 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def narrowed_to(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows that have no partner in ``stored``, if that is small; else keep them all."""
     return rows.join(F.broadcast(stored), list(keys), "left_semi") if fits(stored, MAX_BROADCAST_BYTES) else rows
-
-
-def unshuffled_if_tiny(stored: DataFrame) -> DataFrame:
-    """Let groupings and windows over a tiny table do without their shuffles. A larger one stays spread out."""
-    return stored.coalesce(1) if fits(stored, MAX_UNSHUFFLED_BYTES) else stored
