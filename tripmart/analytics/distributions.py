@@ -6,18 +6,15 @@ value is therefore exact, and bounds the work for a route however many trips it
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
-from math import isqrt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.analytics.measures import trip_count
 from tripmart.functions.exact import as_decimal, mean, percent
 from tripmart.operators.quantiles import quantiles
 from tripmart.operators.sizing import broadcast_if_small
-from tripmart.sources.schemas import BIGINT, INT, struct
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import ROUTE, Source, Star
 
@@ -82,30 +79,53 @@ def route_trimmed_duration(spark: SparkSession, source: Source, deviations: int
         Star.of(spark, source)
         .totals(*ROUTE, "centiminutes")
         .groupBy(*ROUTE)
-        .agg(trip_count(), F.expr("sort_array(collect_list(struct(centiminutes, trip_count))) AS counts"))
-        .withColumn("trimmed", _trim("counts.centiminutes", "counts.trip_count", F.lit(deviations)))
+        .agg(trip_count(), F.expr("collect_list(struct(centiminutes AS value, trip_count AS copies)) AS counts"))
+        .withColumn("trimmed", _trimmed(F.col("counts"), deviations))
+        .withColumn("sums", _with_sums(F.col("trimmed.kept"), lambda sums: sums))
         .select(
             *ROUTE,
             "trip_count",
-            F.col("trimmed.size").alias("kept_count"),
+            F.col("sums.size").cast("long").alias("kept_count"),
             F.col("trimmed.passes").alias("rounds"),
-            mean("trimmed.total", "trimmed.size", precision=8).alias("avg_minutes"),
+            mean("sums.total", "sums.size", precision=8).alias("avg_minutes"),
         )
     )
 
 
-@F.udf(returnType=struct(size=BIGINT, total=BIGINT, passes=INT), useArrow=True)
-def _trim(values: list[int], copies: list[int], deviations: int) -> tuple[int, int, int]:
-    """Trim one route's ascending values. Those kept are always a range, so a pass only looks up prefix sums."""
-    values, copies = list(map(int, values)), list(map(int, copies))
-    prefix_sums = [[0, *accumulate(n * value**power for value, n in zip(values, copies))] for power in range(3)]
-    low, high, passes = 0, len(values), 0
-    while True:
-        size, total, squares = (sums[high] - sums[low] for sums in prefix_sums)
-        # In whole numbers, a value is kept if abs(size * value - total) does not exceed this.
-        reach = isqrt(int(deviations) ** 2 * (size * squares - total**2))
-        least, most = -((reach - total) // size), (total + reach) // size
-        kept = bisect_left(values, least, low, high), bisect_right(values, most, low, high)
-        if kept == (low, high):
-            return size, total, passes
-        (low, high), passes = kept, passes + 1
+def _trimmed(counts: Column, deviations: int) -> Column:
+    """The value counts that are ``kept`` in the end, and the number of ``passes`` that removed some.
+
+    Such a pass removes at least one distinct value, so one step per value is always enough.
+    """
+
+    def state(kept: Column, passes: Column, settled: Column) -> Column:
+        return F.struct(kept.alias("kept"), passes.alias("passes"), settled.alias("settled"))
+
+    def after_pass(before: Column) -> Column:
+        def trim(sums: Column) -> Column:
+            def stays(entry: Column) -> Column:
+                """Compared in whole numbers, with both sides squared and multiplied by the size."""
+                distance = sums["size"] * entry.value - sums.total
+                return distance * distance <= deviations**2 * (sums["size"] * sums.squares - sums.total * sums.total)
+
+            return F.when(F.forall(before.kept, stays), state(before.kept, before.passes, F.lit(True))).otherwise(
+                state(F.filter(before.kept, stays), before.passes + 1, F.lit(False))
+            )
+
+        return F.when(before.settled, before).otherwise(_with_sums(before.kept, trim))
+
+    return F.aggregate(counts, state(counts, F.lit(0), F.lit(False)), lambda before, _: after_pass(before))
+
+
+def _with_sums(counts: Column, finish: Callable[[Column], Column]) -> Column:
+    """Apply ``finish`` to the exact ``size``, ``total`` and sum of ``squares`` of some value counts."""
+    zero = F.lit(0).cast("decimal(38, 0)")
+
+    def sums(size: Column, total: Column, squares: Column) -> Column:
+        return F.struct(size.alias("size"), total.alias("total"), squares.alias("squares"))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        amount = (zero + entry.copies) * entry.value
+        return sums(so_far["size"] + entry.copies, so_far.total + amount, so_far.squares + amount * entry.value)
+
+    return F.aggregate(counts, sums(zero, zero, zero), add, finish)

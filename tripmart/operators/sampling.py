@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.running_totals import with_running_total
-from tripmart.operators.sizing import broadcast_if_small
+from tripmart.operators.sizing import broadcast_if_small, narrowed_to
 from tripmart.sources.scratch import materialize
 
 # Neither the copies of one row nor a slice of the tickets come to much more than this in one place.
@@ -17,16 +17,33 @@ ROWS_PER_PIECE = 100_000
 # How many standard deviations of extra tickets are kept at first. This falls short about once in 10 ** 15 times.
 FIRST_MARGIN = 8.0
 
+ROW_HASH = ("hash_0", "hash_1")
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw ceil(n / one_in) of the n rows of each stratum, adding ``stratum_size`` and ``weight``.
 
     Every row, and every copy of a repeated row, gets a ticket between 0 and 1 from a hash, and the lowest tickets
-    win. Only those low enough to have a chance are ranked. The strata must not be null.
+    win. The draw is made on 128-bit row hashes, so only the winners are shuffled with all their columns. The strata
+    must not be null.
     """
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
+    nulls = F.array(*map(F.isnull, rows.columns))
+    hashed = rows.withColumns({name: F.xxhash64(F.lit(name), nulls, *rows.columns) for name in ROW_HASH})
+    winners = materialize(_draw(hashed.select(*strata, *ROW_HASH), strata, one_in, seed))
+
+    # A row knows its first ticket by itself. Only those that won with a later one have to be looked up.
+    cuts = materialize(winners.groupBy(*strata).agg(F.max("ticket").alias("cut")))
+    by_first = hashed.join(broadcast_if_small(cuts), list(strata)).where(_ticket(seed, F.lit(1)) <= F.col("cut"))
+    by_later = narrowed_to(hashed, materialize(winners.where("copy > 1").select(*ROW_HASH)), ROW_HASH)
+    drawn = by_first.drop("cut").unionByName(by_later).distinct().join(winners.drop(*strata), list(ROW_HASH))
+    return drawn.selectExpr(*rows.columns, "stratum_size", "stratum_size / quota AS weight")
+
+
+def _draw(hashes: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """The winning tickets. Only those low enough to have a chance are ranked."""
+    sizes = hashes.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     quotas = materialize(sizes.withColumn("quota", F.expr(f"(stratum_size + {one_in - 1}) DIV {one_in}")))
-    tickets = _with_tickets(rows, seed).join(broadcast_if_small(quotas), list(strata))
+    tickets = _with_tickets(hashes, seed).join(broadcast_if_small(quotas), list(strata))
 
     margin = FIRST_MARGIN
     while True:
@@ -37,19 +54,19 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         margin = 2 * margin + 1
 
     sliced = low.withColumn("slice", F.expr(f"floor(ticket * stratum_size / {ROWS_PER_PIECE})"))
-    ranked = with_running_total(sliced, strata, ["ticket", *rows.columns], "1")
-    return ranked.where("running_total <= quota").selectExpr(
-        *rows.columns, "stratum_size", "stratum_size / quota AS weight"
-    )
+    return with_running_total(sliced, strata, ["ticket", *ROW_HASH], "1").where("running_total <= quota")
 
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
+def _with_tickets(hashes: DataFrame, seed: int) -> DataFrame:
     """Copies are counted before the shuffle and numbered after it. Those of a very common row are spread out."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    counted = hashes.groupBy(*hashes.columns).agg(F.count("*").alias("copies"))
     pieces = F.explode(F.expr(f"sequence(1L, copies, {ROWS_PER_PIECE}L)"))
     rare = counted.where(f"copies <= {ROWS_PER_PIECE}").withColumn("first_copy", F.expr("1L"))
     common = counted.where(f"copies > {ROWS_PER_PIECE}").withColumn("first_copy", pieces)
-    spread = common.repartition(rows.sparkSession.sparkContext.defaultParallelism, *common.columns)
+    spread = common.repartition(hashes.sparkSession.sparkContext.defaultParallelism, *common.columns)
     copy = F.explode(F.expr(f"sequence(first_copy, least(first_copy + {ROWS_PER_PIECE - 1}, copies))"))
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, "copy"), 11) / 2**53
-    return rare.union(spread).withColumn("copy", copy).select(*rows.columns, ticket.alias("ticket"))
+    return rare.union(spread).withColumn("copy", copy).withColumn("ticket", _ticket(seed, F.col("copy")))
+
+
+def _ticket(seed: int, copy: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_HASH, copy.cast("long")), 11) / 2**53

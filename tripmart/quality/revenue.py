@@ -28,9 +28,11 @@ def repeated_trips(spark: SparkSession, source: str | Inputs) -> DataFrame:
     """The clean trips that were reported more than once, in one file or several. The warehouse counts each copy."""
     inputs = Inputs.of(spark, source)
     keys = [*RIDE, "trip_distance", "fare_amount"]
+    trips = clean_trips(inputs.table("raw_trips"), inputs.period).withColumn("trip_hash", F.xxhash64(*keys))
+    suspects = materialize(trips.groupBy("trip_hash").count().where("count > 1").drop("count"))
     # The set of a trip's files is no larger than the list of files, however many copies there are.
     return (
-        clean_trips(inputs.table("raw_trips"), inputs.period)
+        narrowed_to(trips, suspects, ["trip_hash"])
         .groupBy(*keys)
         .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("files"))
         .where("copies > 1")
@@ -72,6 +74,7 @@ def net_monthly_revenue(spark: SparkSession, source: str | Inputs) -> DataFrame:
     trips = complete_trips(inputs.table("raw_trips"))
     rides = (
         screened_trips(trips, code_dimensions(inputs), first=cleaning_rules(inputs.period))
+        .where(f"reason IS NULL OR {IS_REFUND}")
         .withColumn("cents", F.expr(f"IF(reason IS NULL, {hundredths('total_amount')}, NULL)"))
         .groupBy(*RIDE, F.expr(hundredths("abs(fare_amount)")))
         .agg(
