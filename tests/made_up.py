@@ -63,6 +63,12 @@ def write_inputs(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def land(folder: str, table: str, rows: list[dict]) -> None:
+    """Let one more file arrive."""
+    target = Path(folder, f"{table}.parquet")
+    write_rows(target / f"part-{len(list(target.iterdir()))}.parquet", table, rows)
+
+
 # Values on and beside every limit, halves of a cent, and deliberately corrupted ones.
 AWKWARD_VALUES = {
     "vendorid": [None, 0, 9, 2**40],

@@ -13,12 +13,13 @@ import pytest
 from tests.compare import rows_of, run_sql
 from tests.made_up import trip
 from tests.stops import stopped_before_saving
-from tripmart import Star
+from tripmart import Inputs, Star
 from tripmart.catalogue import JOBS
 from tripmart.cli import main
 from tripmart.crosscheck import crosscheck_sql
 from tripmart.exports.results import CATALOGUE, export_results
 from tripmart.plans.end_to_end import run_end_to_end
+from tripmart.sources import csv_files
 
 PUBLISHED_NAMES = {"vendorid": "VendorID", "pulocationid": "PULocationID", "dolocationid": "DOLocationID"}
 
@@ -36,6 +37,8 @@ def test_a_stopped_run_keeps_its_finished_stages_and_ends_with_the_right_files(s
         assert rows_of(run_end_to_end(spark, awkward_tables, output)) == counts
     kept = [text.split()[-1] for text in caplog.messages if text.startswith("Keeping")]
     assert kept == ["clean", "clean", "load", "export"]
+    Path(output, "results/result_q1.csv").write_text("")
+    assert rows_of(run_end_to_end(spark, awkward_tables, output)) == counts
 
     for number, question in CATALOGUE.items():
         expected = run_sql(awkward_tables, crosscheck_sql(question.report))
@@ -70,6 +73,20 @@ def test_published_files_go_through_the_command_line_stage_by_stage(spark, tmp_p
     assert "Voided trip" in capsys.readouterr().out
 
 
+def test_a_large_result_is_written_as_a_folder_of_parts(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_SINGLE_FILE_ROWS", 2)
+    assert main(["export_flat_trips", deliver([trip()] * 3), "--csv-dir", output]) == 0
+    [part] = Path(output, "export_flat_trips").glob("*.csv")
+    assert [line[0] for line in read_csv(part)] == ["month", "1", "1", "1"]
+
+
+def test_several_zone_files_are_refused(spark, tmp_path):
+    for name in "old_zone_lookup.csv", "new_zone_lookup.csv":
+        (tmp_path / name).write_text("LocationID,Borough,Zone\n")
+    with pytest.raises(ValueError, match="several zone files"):
+        Inputs(spark, str(tmp_path)).table("zone_lookup")
+
+
 @pytest.mark.parametrize("arguments", [[], *([name] for name in JOBS)])
 def test_every_command_explains_itself(arguments, capsys):
     with pytest.raises(SystemExit, match="0"):

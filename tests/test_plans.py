@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.compare import assert_matches_crosscheck
+from tests.compare import assert_matches_crosscheck, rows_of
+from tests.made_up import trip
 from tripmart.catalogue import JOBS, TOPICS
 from tripmart.operators import foreign_keys, numbering, sizing
+from tripmart.operators.sampling import stratified_sample
+from tripmart.sources.scratch import materialize
+from tripmart.warehouse import adhoc
 
 
 @pytest.mark.parametrize("report", TOPICS["The twelve standard questions"], ids=lambda report: report.__name__)
@@ -30,6 +36,47 @@ def test_trips_are_not_numbered_for_a_statement_that_needs_no_trip_id(spark, sma
     assert plan.count("raw_trips.parquet") == 1 and "Window" not in plan
 
 
+def test_copies_of_one_trip_are_numbered_in_several_tasks(spark, deliver, monkeypatch):
+    monkeypatch.setattr(adhoc, "ROWS_PER_SLICE", 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        statement = "SELECT trip_id, spark_partition_id() FROM fact_trip"
+        tasks = dict(rows_of(adhoc.adhoc_star_sql(spark, deliver([trip()] * 1000), statement)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(tasks) == list(range(1, 1001)) and max(Counter(tasks.values()).values()) < 800
+
+
+def test_durations_are_trimmed_without_python(spark, small_tables, capsys):
+    JOBS["route_trimmed_duration"](spark, small_tables).explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_a_sample_shuffles_only_the_drawn_rows_in_full(spark):
+    rows = materialize(spark.range(20_000).selectExpr("id % 2 AS stratum", "sha2(string(id), 256) AS wide"))
+    sample = stratified_sample(rows, ["stratum"], one_in=100, seed=0)
+    assert max(measured(sample, "Exchange", "shuffleRecordsWritten")) <= 200 == sample.count()
+
+
+def test_one_month_of_a_warehouse_is_read_without_the_others(spark, deliver, output):
+    trips = [trip(f"2024-0{month}-10", source_file=f"month {month}") for month in (1, 2, 3)] * 100
+    JOBS["load_warehouse"](spark, deliver(trips), output)
+    assert measured(JOBS["january_days"](spark, output), "Scan parquet", "numOutputRows") == [100]
+
+
+def measured(result: DataFrame, step: str, metric: str) -> list[int]:
+    """Run a query, and return a metric of each step of the given kind."""
+    result.collect()
+    values, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().strip() == step:
+            values.append(node.metrics().apply(metric).value())
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return values
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)

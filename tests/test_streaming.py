@@ -13,22 +13,17 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_matches_crosscheck, column, rows_of
-from tests.made_up import message, trip
+from tests.made_up import land, message, trip
 from tests.stops import MESSAGE, rewrite_is_staged, stopped_before_saving
 from tripmart.catalogue import TOPICS
+from tripmart.streaming.boards import stream_daily_top_zones, stream_sliding_borough_revenue
 from tripmart.streaming.facts import stream_load_facts
 from tripmart.streaming.feed_counts import stream_feed_health
-from tripmart.streaming.feed_revisions import stream_feed_upsert
+from tripmart.streaming.feed_revisions import stream_feed_corrections, stream_feed_upsert
 from tripmart.streaming.runner import Pace, StreamJob
 from tripmart.streaming.spells import stream_zone_busy_spells
 
 
-def land(folder: str, table: str, rows: list[dict]) -> None:
-    """Let one more file arrive."""
-    target = Path(folder, f"{table}.parquet")
-    made_up.write_rows(target / f"part-{len(list(target.iterdir()))}.parquet", table, rows)
-
-
 @pytest.mark.parametrize("job", TOPICS["Streams"], ids=lambda job: job.__name__)
 def test_shuffled_batches_and_a_repeated_one_give_the_batch_result(spark, tmp_path, output, monkeypatch, job):
     tables = made_up.awkward_tables(seed=2)
@@ -61,16 +56,57 @@ def test_a_late_trip_joins_two_spells_across_the_turn_of_the_month(spark, delive
     assert spells == [(1, datetime(2024, 1, 31, 23, 45), datetime(2024, 2, 1, 0, 15), 3)]
 
 
-def test_a_voided_trip_stays_deleted_and_other_days_are_not_rewritten(spark, deliver, output):
-    folder = deliver(trip_feed=[message(1, trip_ref=1, revision=1), message(2, 2, 1, received="2024-01-20")])
-    assert column(stream_feed_upsert(spark, folder, output), "trip_ref") == [1, 2]
-    other_day = Path(output, "live_trips/current_trips/received_date=2024-01-20")
-    its_files = sorted(other_day.iterdir())
-
-    for late in message(3, 1, 3, received="2024-01-12", fare_amount=0.0), message(4, 1, 2, received="2024-01-13"):
-        land(folder, "trip_feed", [late])
-        assert column(stream_feed_upsert(spark, folder, output), "trip_ref") == [2]
-    assert sorted(other_day.iterdir()) == its_files
+def test_a_voided_trip_stays_deleted_and_other_blocks_are_not_even_read(spark, deliver, output):
+    folder = deliver(trip_feed=[message(1, trip_ref=1, revision=1), message(2, 50_000, 1)])
+    assert column(stream_feed_upsert(spark, folder, output), "trip_ref") == [1, 50_000]
+    # Deliberately corrupted, so that any batch which reads it fails.
+    [other_block] = Path(output, "live_trips/current_trips/block=5").glob("*.parquet")
+    content = other_block.read_bytes()
+    other_block.write_bytes(b"not Parquet")
+
+    for late in message(3, 1, 3, fare_amount=0.0), message(4, 1, 2):
+        land(folder, "trip_feed", [late, message(5, 90_000, 1)])
+        stream_feed_upsert(spark, folder, output)
+    other_block.write_bytes(content)
+    assert column(stream_feed_upsert(spark, folder, output), "trip_ref") == [50_000, 90_000]
+
+
+def test_the_pairs_of_one_hot_trip_are_made_by_several_tasks(spark, deliver, output):
+    folder = deliver(trip_feed=[message(number, 1, 1 + number % 2) for number in range(1200)])
+    pairs = stream_feed_corrections(spark, folder, output)
+    assert pairs.count() == pairs.dropDuplicates(["old_message_id", "new_message_id"]).count() == 600**2
+    files = Path(output, "live_corrections/corrections").rglob("*.parquet")
+    per_task = [pq.read_metadata(file).num_rows for file in files]
+    assert max(per_task) < 0.6 * 600**2
+
+
+@pytest.mark.parametrize(
+    ("job", "order"),
+    [
+        (stream_load_facts, [1, 2, 3]),
+        (stream_sliding_borough_revenue, [3, 1, 2]),
+        (stream_daily_top_zones, [2, 3, 1]),
+        (stream_zone_busy_spells, [3, 2, 1]),
+    ],
+)
+def test_monthly_files_of_different_layouts_give_the_batch_result(spark, deliver, tmp_path, output, job, order):
+    def trips_of(month: int) -> list[dict]:
+        changes = {"source_file": f"cabs 100%_2024-0{month}.parquet", "tip_amount": None if month == 1 else 2.0}
+        return [trip(f"2024-0{month}-10 12:00", **changes), trip("2024-01-10 12:05", **changes)]
+
+    layouts = {month: pa.Table.from_pylist(trips_of(month)).drop_columns("source_file") for month in order}
+    layouts[1] = layouts[1].drop_columns("tip_amount")
+    riders = pa.array([1, 1], pa.int32())
+    layouts[2] = layouts[2].drop_columns("passenger_count").append_column("Passenger_Count", riders)
+    layouts[3] = layouts[3].select(layouts[3].column_names[::-1]).append_column("airport_fee", pa.array([1.75, 0.0]))
+    published = tmp_path / "published"
+    for name, rows in made_up.LOOKUPS.items():
+        made_up.write_rows(published / f"{name}.parquet", name, rows)
+    for arriving in order[:1], order[1:]:
+        for month in arriving:
+            pq.write_table(layouts[month], published / trips_of(month)[0]["source_file"])
+        result = job(spark, str(published), output)
+    assert_matches_crosscheck(result, job, deliver([row for month in order for row in trips_of(month)]))
 
 
 def test_messages_logged_by_a_stopped_batch_still_count_as_new(spark, deliver, output):

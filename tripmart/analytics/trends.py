@@ -13,7 +13,7 @@ from tripmart.functions.exact import as_decimal, percent, ratio
 from tripmart.operators.running_totals import sum_so_far
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.period import Period
-from tripmart.sources.inputs import Inputs
+from tripmart.sources.inputs import LOOKUPS, Inputs
 from tripmart.sources.scratch import materialize
 from tripmart.warehouse.star import PICKUP_ZONE, Source, Star
 from tripmart.warehouse.zone_revisions import zone_versions
@@ -93,9 +93,11 @@ def zone_revenue_concentration(spark: SparkSession, source: Source, core_percent
 def borough_revenue_as_of(spark: SparkSession, source: str | Inputs) -> DataFrame:
     """Monthly trips and revenue by the borough to which the pickup zone belonged at the moment of pickup.
 
-    ``reassigned_count`` counts the trips that the plain lookup would put in another borough.
+    ``reassigned_count`` counts the trips that the plain lookup would put in another borough. A warehouse keeps
+    only the latest names, so the source must be an input folder.
     """
     inputs = Inputs.of(spark, source)
+    inputs.require("raw_trips", *LOOKUPS, "zone_revisions", every_month=False)
     star = Star.from_inputs(inputs)
     versions = materialize(_per_day_in_force(zone_versions(inputs), inputs.period))
     totals = (

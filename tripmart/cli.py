@@ -17,7 +17,7 @@ from tripmart.catalogue import JOBS
 from tripmart.period import DEFAULT_PERIOD, Period
 from tripmart.plans.end_to_end import STAGES
 from tripmart.session import build_session
-from tripmart.sources.csv_files import write_csv_file
+from tripmart.sources.csv_files import write_csv_result
 from tripmart.sources.inputs import Inputs, MissingInputsError
 from tripmart.streaming.runner import CATCH_UP, Pace
 from tripmart.warehouse.constraints import IntegrityError
@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 # The options whose kind cannot be told from their default value.
 SPECIAL_OPTIONS = {
     "output_dir": {"help": "where the job writes; by default a new folder under spark.checkpoint.dir"},
+    "paths": {"nargs": "+", "help": "the Parquet trip files; by default those of the input folder"},
     "stages": {"nargs": "+", "choices": list(STAGES), "help": "run only these stages"},
-    "cutoff": {"type": date.fromisoformat, "help": "the first day that is not learned from"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day that is not learned from, or not archived"},
 }
 
 
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if options.csv_dir:
-        write_csv_file(result, options.csv_dir, f"{options.job}.csv")
+        write_csv_result(result, options.csv_dir, options.job)
     else:
         result.show(options.show, truncate=False)
     return 0
@@ -74,7 +75,7 @@ def _parser() -> ArgumentParser:
         )
         command.add_argument("--zone-csv", help="a zone lookup file that lies outside the input folder")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--csv-dir", help="write the whole result to <job>.csv in this folder instead")
+        command.add_argument("--csv-dir", help="write the result here instead: as <job>.csv or, if large, in parts")
         for option, default in _job_options(job).items():
             _add_option(command, option, default)
     return parser

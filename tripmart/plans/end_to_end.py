@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.cleaning.clean_files import CleanFiles, clean_inputs
 from tripmart.exports.results import RESULTS_FOLDER, export_results
-from tripmart.sources.files import Folder
+from tripmart.sources.files import Folder, join
 from tripmart.sources.inputs import LOOKUPS, Inputs
 from tripmart.sources.journal import Journal
 from tripmart.sources.schemas import BIGINT, INT, TEXT, struct
@@ -81,7 +81,8 @@ class _Run:
             return {"deliveries": deliveries, "period": str(self.inputs.period), "clean": clean}
         if stage == "load":
             return {"deliveries": deliveries, "strict": self.strict, "clean": clean, "warehouse": warehouse}
-        return {"warehouse": warehouse, "results": Folder(spark, self.output_dir).names(RESULTS_FOLDER)}
+        results = Folder(spark, join(self.output_dir, RESULTS_FOLDER))
+        return {"warehouse": warehouse, "results": {name: results.size(name) for name in results.names()}}
 
     def _clean(self) -> tuple[int, int]:
         files = clean_inputs(self.inputs, self.output_dir).files.values()

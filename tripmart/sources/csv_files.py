@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.functions.text import csv_line
-from tripmart.sources.files import Folder, literal
+from tripmart.sources.files import Folder, join, literal
 from tripmart.sources.schemas import ZONE_LOOKUP
 
 LINE_END = "\r\n"
 
+# A single file is put together by one process, so it must stay small.
+MAX_SINGLE_FILE_ROWS = 100_000
+
 ZONE_HEADER_ALIASES = {"zone": "zone_name"}
 
 
@@ -43,6 +46,7 @@ def write_csv_file(result: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a report as a single UTF-8 file with a header and its rows in order, and return the written rows.
 
     Spark formats the rows in parallel. Its part files are numbered in row order and are joined as bytes.
+    The file appears whole or not at all.
     """
     target = Folder(result.sparkSession, folder)
     header = io.StringIO()
@@ -50,10 +54,20 @@ def write_csv_file(result: DataFrame, folder: str, name: str) -> DataFrame:
     with target.staging() as staging:
         parts = Folder(result.sparkSession, staging / "parts")
         result.select(csv_line(result.columns)).write.text(parts.path, compression="none", lineSep=LINE_END)
-        target.write_text(name, header.getvalue(), followed_by=[parts / part for part in parts.names()])
+        staging.write_text(name, header.getvalue(), followed_by=[parts / part for part in parts.names()])
+        staging.publish(name, target)
     return _read_csv(result.sparkSession, target / name, result.schema, LINE_END)
 
 
+def write_csv_result(result: DataFrame, folder: str, name: str) -> None:
+    """Write a result of any size: as the file ``<name>.csv`` or, if it is large, in parts in a new folder."""
+    if result.limit(MAX_SINGLE_FILE_ROWS + 1).count() <= MAX_SINGLE_FILE_ROWS:
+        write_csv_file(result, folder, f"{name}.csv")
+    else:
+        writer = result.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="")
+        writer.csv(join(folder, name), header=True, escape='"', lineSep=LINE_END)
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str) -> DataFrame:
     # Left to detect the line end, the parser would also rewrite the line breaks inside quoted values.
     return spark.read.csv(

@@ -88,6 +88,17 @@ class Folder:
                 with closing(self._file_system.open(self._path_class(path))) as source:
                     source.transferTo(target)
 
+    def publish(self, name: str, target: Folder) -> None:
+        """Move a finished file or folder into ``target`` in one step. A file takes the place of an earlier one."""
+        jvm = self.spark._jvm
+        choices = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._file_system.getUri(), self._file_system.getConf()
+        )
+        context.rename(*(self._file_system.makeQualified(folder._locate(name)) for folder in (self, target)), options)
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden folder inside this one, which is removed at the end of the block."""

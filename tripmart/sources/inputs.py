@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tripmart.period import DEFAULT_PERIOD, Period
 from tripmart.sources.code_lists import STANDARD_CODE_LISTS
 from tripmart.sources.csv_files import read_zone_csv
 from tripmart.sources.files import Folder, join, literal
-from tripmart.sources.monthly_files import read_monthly_files, stream_monthly_files
+from tripmart.sources.monthly_files import MONTHLY_FILE, read_monthly_files, stream_monthly_paths
 from tripmart.sources.schemas import INPUT_TABLES
 from tripmart.sources.scratch import local_table
 
 LOOKUPS = ("zone_lookup", "payment_codes", "vendor_codes")
 
-MONTHLY_FILE = re.compile(r".*(?P<month>\d{4}-\d{2})\.parquet")
-
 
 class MissingInputsError(FileNotFoundError):
     """Names every missing input, so that one delivery can mend them all."""
@@ -37,7 +35,7 @@ class Inputs:
 
     * without ``raw_trips.parquet``, the trips are the files whose names end in ``YYYY-MM.parquet``, and the
       standard code lists stand in for absent ones;
-    * without ``zone_lookup.parquet``, the zones come from the file whose name ends in ``zone_lookup.csv``.
+    * without ``zone_lookup.parquet``, the zones come from the one file whose name ends in ``zone_lookup.csv``.
 
     ``zone_csv`` names a zone file that lies elsewhere.
     """
@@ -62,15 +60,25 @@ class Inputs:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def addressed_trips(self) -> DataFrame:
+        """The raw trips with the ``file_path`` and ``row_index`` at which each one is stored."""
+        address = ["_metadata.file_path", "_metadata.row_index"]
+        if self._monthly_files:
+            return read_monthly_files(self.spark, self.paths("raw_trips"), *address)
+        return self.table("raw_trips").select("*", *address)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the Parquet files that land in it, with its declared schema."""
-        # By default, Spark passes over a file that was last changed a week before the newest one.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        if name == "raw_trips" and self._monthly_files:
-            return stream_monthly_files(self.spark, reader, example=self.paths(name)[0])
         self.require(name)
         # A stream wants a folder or a pattern. As a pattern, the table's name matches a single file too.
-        return reader.schema(INPUT_TABLES[name]).parquet(join(literal(self.folder.path), f"{name}[.]parquet"))
+        pattern = join(literal(self.folder.path), f"{name}[.]parquet")
+        return self._stream_reader(files_per_batch).schema(INPUT_TABLES[name]).parquet(pattern)
+
+    def stream_monthly_paths(self, files_per_batch: int) -> DataFrame | None:
+        """The paths of the monthly files as they land; None if the trips come as one table."""
+        if not self._monthly_files:
+            return None
+        return stream_monthly_paths(self._stream_reader(files_per_batch), self.folder.path)
 
     def paths(self, name: str) -> list[str]:
         """Where a table is read from. A standard code list has no path."""
@@ -78,6 +86,8 @@ class Inputs:
             return [self._zone_csv]
         if f"{name}.parquet" not in self._entries:
             zone_files = [entry for entry in self._entries if entry.endswith("zone_lookup.csv")]
+            if name == "zone_lookup" and len(zone_files) > 1:
+                raise ValueError(f"{self.folder.path} has several zone files; name one of {', '.join(zone_files)}")
             if name == "zone_lookup" and zone_files:
                 return [self.folder / zone_files[0]]
             if name == "raw_trips" and self._monthly_files:
@@ -112,6 +122,10 @@ class Inputs:
         """The monthly files that a table of trips holds, in code point order."""
         return sorted(row.source_file for row in self.table(name).select("source_file").distinct().collect())
 
+    def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
+        # By default, Spark passes over a file that was last changed a week before the newest one.
+        return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
     def _read(self, name: str) -> DataFrame:
         paths = self.paths(name)
         if not paths:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -15,31 +17,44 @@ from tripmart.sources.files import join, literal
 from tripmart.sources.schemas import RAW_TRIPS, TRIP
 from tripmart.sources.scratch import local_table
 
+MONTHLY_FILE = re.compile(r".*(?P<month>\d{4}-\d{2})\.parquet")
 
-def read_monthly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+
+def read_monthly_files(spark: SparkSession, paths: Sequence[str], *more: str) -> DataFrame:
     """Read Parquet files, or folders of them, as raw trips with the file's name in ``source_file``.
 
     Columns are matched by name in any case and order, and cast to the declared types. Extra columns are
     never read and absent ones are null. A value that cannot be cast becomes null, so cleaning drops it.
-    A filter on ``source_file`` removes the other files from the plan.
+    A filter on ``source_file`` removes the other files from the plan. ``more`` are further expressions to select.
+    """
+    return _read_files(spark, [(str(path).rstrip("/").rsplit("/", 1)[-1], [str(path)]) for path in paths], more)
+
+
+def stream_monthly_paths(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The ``path`` of each monthly file, or part of one, that lands in a folder.
+
+    A stream of the rows themselves would need one layout for all files. So each batch goes to ``read_arrived``.
     """
-    files = run_together(spark, [partial(_read_file, spark, str(path)) for path in paths])
-    return reduce(DataFrame.union, files) if files else local_table(spark, [], RAW_TRIPS)
+    pattern = join(literal(folder), "*[0-9][0-9][0-9][0-9]-[0-9][0-9].parquet")
+    listing = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return listing.load(pattern, "binaryFile").select("path")
+
 
+def read_arrived(paths: DataFrame) -> DataFrame:
+    """The raw trips in one batch of ``stream_monthly_paths``, each file read by its own layout."""
+    parts = defaultdict(list)
+    for (path,) in paths.collect():
+        parts[next(filter(MONTHLY_FILE.fullmatch, reversed(path.split("/"))))].append(path)
+    return _read_files(paths.sparkSession, sorted(parts.items()), ())
 
-def stream_monthly_files(spark: SparkSession, reader: DataStreamReader, example: str) -> DataFrame:
-    """The monthly files that land beside an ``example`` as a stream of raw trips. They must share its layout."""
-    pattern = join(literal(example.rsplit("/", 1)[0]), "*[0-9][0-9][0-9][0-9]-[0-9][0-9].parquet")
-    rows = reader.schema(_known_columns(spark, example)).parquet(pattern)
-    # Spark gives the path as a URI, in which a plus stands for itself.
-    in_uri = r"regexp_extract(_metadata.file_path, r'.*/([^/]*\d{4}-\d{2}\.parquet)(/|$)')"
-    return rows.selectExpr(f"url_decode(replace({in_uri}, '+', '%2B')) AS source_file", *_trip_columns(rows))
 
+def _read_files(spark: SparkSession, files: Sequence[tuple[str, list[str]]], more: Sequence[str]) -> DataFrame:
+    def read(name: str, parts: list[str]) -> DataFrame:
+        rows = spark.read.schema(_known_columns(spark, parts[0])).parquet(*map(literal, parts))
+        return rows.selectExpr(*_trip_columns(rows), *more).select(F.lit(name).alias("source_file"), "*")
 
-def _read_file(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema(_known_columns(spark, path)).parquet(literal(path))
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return rows.selectExpr(*_trip_columns(rows)).select(F.lit(name).alias("source_file"), "*")
+    tables = run_together(spark, [partial(read, *file) for file in files])
+    return reduce(DataFrame.union, tables) if tables else local_table(spark, [], RAW_TRIPS)
 
 
 def _known_columns(spark: SparkSession, path: str) -> StructType:

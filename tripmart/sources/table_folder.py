@@ -23,11 +23,13 @@ from pyspark.sql.types import StructType
 from tripmart.session import run_together
 from tripmart.sources.files import Folder, join, literal
 from tripmart.sources.journal import Journal
-from tripmart.sources.schemas import TEXT
+from tripmart.sources.schemas import BIGINT, TEXT, struct
 from tripmart.sources.scratch import local_table
 
 STAGED_FOLDER = "_staged"
 
+FILE_COLUMNS = struct(file_path=TEXT, file_size=BIGINT)
+
 # How Spark names the partition of the empty text, which it then reads back as null.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -64,19 +66,24 @@ class TableFolder:
         self.root = Folder(spark, root)
         self.journal = Journal(spark, root)
 
-    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
-        """A table, or some of its partitions without listing the files of the others. One never written is empty."""
+    def read(self, table: Table, partitions: Partitions = None, with_file: bool = False) -> DataFrame:
+        """A table, or some of its partitions without listing the files of the others. One never written is empty.
+
+        ``with_file`` adds each row's ``file_path`` and ``file_size``.
+        """
+        about_file = FILE_COLUMNS if with_file else struct()
         if partitions is None:
             folders = [table.name] if self.root.has(table.name) else []
         else:
             folders = self._partition_folders(table, partitions)
         if not folders:
-            return local_table(self.spark, [], table.schema)
+            return local_table(self.spark, [], struct(*table.schema, *about_file))
         reader = self.spark.read.schema(table.schema).option("basePath", self.root / table.name)
         rows = reader.parquet(*(literal(self.root / folder) for folder in folders))
+        rows = rows.selectExpr(*table.schema.names, *(f"_metadata.{name}" for name in about_file.names))
         if texts := [column for column in table.partition_by if table.schema[column].dataType == TEXT]:
             rows = rows.fillna("", texts)
-        return rows.selectExpr(*table.schema.names)
+        return rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Unlike the other writes, this one must not be repeated."""
@@ -128,7 +135,7 @@ class TableFolder:
 
     def _unstage(self, name: str, partition_by: list[str], partitions: Partitions) -> None:
         rows = self.spark.read.parquet(literal(self.root / join(STAGED_FOLDER, name)))
-        self.replace(Table(name, rows.schema, tuple(partition_by)), rows, partitions)
+        self.replace(Table(name, rows.schema, tuple(partition_by)), rows, partitions if partition_by else None)
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
         writer = self._writer(table, rows).option("partitionOverwriteMode", scope)

@@ -1,8 +1,8 @@
 """Tables kept current by Structured Streaming.
 
 No job here has a watermark: meters report days late and files are delivered out of order, and every such row
-must still count. Spark's state store therefore holds only sums that the pickup period and the zone lookup bound.
-Whatever grows with the trips is kept in tables by date, of which a batch rewrites only the partitions it touches.
+must still count. Spark's state store would then grow for ever, so the state is kept in partitioned tables, of which
+a batch rewrites only the partitions that it touches.
 
 Each job can be stopped at any moment and started again on the same output folder.
 """

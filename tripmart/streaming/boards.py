@@ -1,14 +1,16 @@
-"""Live figures for dashboards. Spark's state holds the sums, and those that change are written to a table."""
+"""Live figures for dashboards. Each batch is summed on its own and added to the months that it touches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.analytics.measures import rank, revenue, trip_count
 from tripmart.analytics.standard import TOP_ZONES
 from tripmart.functions.wall_clock import year_month
-from tripmart.operators.merges import upserted
+from tripmart.operators.merges import added_up
 from tripmart.session import cached
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.schemas import BIGINT, DATE, INT, TEXT, TOTAL, WALL_CLOCK, struct
@@ -30,33 +32,35 @@ WINDOWS = Table(
     partition_by=("year_month",),
 )
 
-LEADERBOARD = Table(
-    "leaderboard",
-    struct(pickup_date=DATE, borough=TEXT, zone=TEXT, trip_count=BIGINT, trip_count_rank=BIGINT, year_month=INT),
+DAILY_TRIPS = Table(
+    "daily_trips",
+    struct(pickup_date=DATE, borough=TEXT, zone=TEXT, trip_count=BIGINT, year_month=INT),
     partition_by=("year_month",),
 )
 
+LEADERBOARD = Table("leaderboard", struct(*DAILY_TRIPS.schema, trip_count_rank=BIGINT), partition_by=("year_month",))
+
 
 def stream_sliding_borough_revenue(
     spark: SparkSession, source: str | Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the trips and revenue of the last hour per pickup borough, moving on every quarter of an hour."""
     job = StreamJob("live_borough_revenue", Inputs.of(spark, source), output_dir, pace)
-    windows = (
-        _arriving_facts(job)
-        .groupBy(F.window("pickup_at", "60 minutes", "15 minutes"), "borough")
-        .agg(trip_count(), revenue())
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-        .withColumn("year_month", year_month("window_start"))
-    )
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            months = WINDOWS.partitions_of(changed)
-            rows = upserted(job.read(WINDOWS, months), changed, ["window_start", "borough"])
+
+    def update(facts: DataFrame, batch_id: int) -> None:
+        if job.has_merged(batch_id):
+            return
+        sums = (
+            facts.groupBy(F.window("pickup_at", "60 minutes", "15 minutes"), "borough")
+            .agg(trip_count(), revenue())
+            .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+        )
+        with cached(sums.withColumn("year_month", year_month("window_start"))) as new:
+            months = WINDOWS.partitions_of(new)
+            rows = added_up(job.read(WINDOWS, months), new, ["window_start", "window_end", "borough", "year_month"])
             job.rewrite({WINDOWS: rows}, months, batch_id=batch_id)
 
-    job.run(windows, update, mode="update")
+    job.run_on_trips(_as_facts(job, "pickup_at", "borough", "total_cents"), update)
     return job.read(WINDOWS).drop("year_month")
 
 
@@ -66,22 +70,25 @@ def stream_daily_top_zones(
     """Keep a leaderboard of each day's ten busiest pickup zones. Ties share a rank, and at the cut they go by name."""
     job = StreamJob("live_top_zones", Inputs.of(spark, source), output_dir, pace)
     keys = ["pickup_date", "borough", "zone"]
-    counts = _arriving_facts(job).groupBy(*keys).agg(trip_count()).withColumn("year_month", year_month("pickup_date"))
     place = F.row_number().over(Window.partitionBy("pickup_date").orderBy(F.desc("trip_count"), "borough", "zone"))
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            months = LEADERBOARD.partitions_of(changed)
-            # Counts only rise, so a zone that neither led nor changed cannot be among the leaders now.
-            contenders = upserted(job.read(LEADERBOARD, months).drop("trip_count_rank"), changed, keys)
-            leaders = contenders.withColumn("place", place).where(f"place <= {TOP_ZONES}")
+    def update(facts: DataFrame, batch_id: int) -> None:
+        if job.has_merged(batch_id):
+            return
+        with cached(facts.groupBy(*keys, year_month("pickup_date").alias("year_month")).agg(trip_count())) as new:
+            months = DAILY_TRIPS.partitions_of(new)
+            counts = added_up(job.read(DAILY_TRIPS, months), new, [*keys, "year_month"])
+            leaders = counts.withColumn("place", place).where(f"place <= {TOP_ZONES}")
             ranked = leaders.withColumn("trip_count_rank", rank("trip_count DESC", within="pickup_date"))
-            job.rewrite({LEADERBOARD: ranked}, months, batch_id=batch_id)
+            job.rewrite({DAILY_TRIPS: counts, LEADERBOARD: ranked}, months, batch_id=batch_id)
 
-    job.run(counts, update, mode="update")
+    job.run_on_trips(_as_facts(job, *keys), update)
     return job.read(LEADERBOARD).drop("year_month")
 
 
-def _arriving_facts(job: StreamJob) -> DataFrame:
-    star = Star.from_raw(job.arrivals("raw_trips"), code_dimensions(job.inputs), job.inputs.period)
-    return star.named(star.trips, PICKUP_ZONE)
+def _as_facts(job: StreamJob, *columns: str) -> Callable[[DataFrame], DataFrame]:
+    def prepare(raw: DataFrame) -> DataFrame:
+        star = Star.from_raw(raw, code_dimensions(job.inputs), job.inputs.period)
+        return star.named(star.trips, PICKUP_ZONE).select(*columns, "trip_count")
+
+    return prepare

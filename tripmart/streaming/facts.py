@@ -17,7 +17,7 @@ from tripmart.warehouse.dimensions import code_dimensions
 from tripmart.warehouse.facts import decimal_measures, measured_trips, screened_trips
 from tripmart.warehouse.tables import FACT_TRIP, REJECTED_TRIPS
 
-_WITHOUT_IDS = [field for field in FACT_TRIP.schema if field.name not in ("trip_id", "time_id")]
+_WITHOUT_IDS = [field for field in FACT_TRIP.schema if field.name not in ("trip_id", "time_id", "segment")]
 
 LIVE_FACTS = Table("facts", struct(*_WITHOUT_IDS, batch_id=BIGINT), partition_by=("batch_id",))
 
@@ -41,7 +41,7 @@ def stream_load_facts(
         rejected = screened.where("reason IS NOT NULL").hint("rebalance")
         run_together(spark, [partial(job.put, LIVE_FACTS, facts), partial(job.put, LIVE_REJECTED, rejected)])
 
-    job.run(clean_trips(job.arrivals("raw_trips"), job.inputs.period), append)
+    job.run_on_trips(partial(clean_trips, period=job.inputs.period), append)
     return (
         job.read(LIVE_FACTS)
         .groupBy("source_file", "pickup_date")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from tripmart.cleaning.rules import clean_trips, complete_trips, is_clean
 from tripmart.functions.wall_clock import microseconds_between
+from tripmart.operators.tiled_join import tiled_join
 from tripmart.session import cached, run_together
 from tripmart.sources.inputs import Inputs
-from tripmart.sources.schemas import BIGINT, DATE, DOUBLE, INT, MESSAGE, TRIP_FEED, struct
-from tripmart.sources.table_folder import Partitions, Table
+from tripmart.sources.schemas import BIGINT, DOUBLE, INT, MESSAGE, TRIP_FEED, struct
+from tripmart.sources.table_folder import Table
 from tripmart.streaming.message_log import RECEIVED_DATE, MessageLog
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 
-CURRENT_TRIPS = Table(
-    "current_trips", struct(*TRIP_FEED, trip_duration=DOUBLE, received_date=DATE), partition_by=("received_date",)
-)
+# Trip numbers tend to rise with time, so a batch names few blocks of them. The blocks wrap round, which bounds the
+# number of folders however the trips are numbered.
+TRIP_BLOCK = "int(pmod(trip_ref DIV 10000, 65536))"
+
+CURRENT_TRIPS = Table("current_trips", struct(*TRIP_FEED, trip_duration=DOUBLE, block=INT), partition_by=("block",))
 
 # The trips whose latest message is not clean. Without it, an older clean message could bring one of them back.
-VOIDED_TRIPS = Table("voided_trips", struct(*MESSAGE, received_date=DATE), partition_by=("received_date",))
+VOIDED_TRIPS = Table("voided_trips", struct(*MESSAGE, block=INT), partition_by=("block",))
 
 CORRECTIONS = Table(
     "corrections",
@@ -50,14 +53,14 @@ def stream_feed_upsert(
     """Keep a table of the current clean trips: insert new ones, apply corrections, and delete voided ones.
 
     A trip's current message has the highest revision, then the highest id, in whatever order they arrive. A batch
-    rewrites only its own days and those that hold an earlier message on one of its trips.
+    reads and rewrites only the blocks of trip numbers that it names.
     """
     job = StreamJob("live_trips", Inputs.of(spark, source), output_dir, pace)
     messages = complete_trips(job.arrivals("trip_feed")).selectExpr(
-        "*", RECEIVED_DATE, f"{is_clean(job.inputs.period)} AS is_clean"
+        "*", f"{TRIP_BLOCK} AS block", f"{is_clean(job.inputs.period)} AS is_clean"
     )
     job.run(messages, partial(_upsert, job))
-    return job.read(CURRENT_TRIPS).drop("received_date")
+    return job.read(CURRENT_TRIPS).drop("block")
 
 
 def stream_feed_corrections(
@@ -84,58 +87,33 @@ def stream_feed_corrections(
     return job.read(CORRECTIONS).drop("batch_id")
 
 
-def _upsert(job: StreamJob, batch: DataFrame, batch_id: int) -> None:
-    """Only the stored messages on the batch's trips compete with it. Doing this twice changes nothing more."""
-    with cached(batch.select("trip_ref", "received_date").distinct()) as news:
-        days = _touched_days(job, news)
-        old = _stored_messages(job, days)
-        with cached(_latest_per_trip(old.join(news, "trip_ref", "left_semi").unionByName(batch))) as winners:
-            latest = old.join(news, "trip_ref", "left_anti").unionByName(winners)
-            changes = {CURRENT_TRIPS: latest.where("is_clean"), VOIDED_TRIPS: latest.where("NOT is_clean")}
-            job.rewrite(changes, days, batch_id=batch_id)
-
-
-def _touched_days(job: StreamJob, news: DataFrame) -> set[date]:
-    """The days of the new messages, and of the stored ones on the same trips."""
-    lowest, highest, days = news.selectExpr("min(trip_ref)", "max(trip_ref)", "collect_set(received_date)").first()
-    # Trip numbers tend to rise with time. Their range then lets the search skip nearly all row groups.
-    in_range = _stored_messages(job).where(F.col("trip_ref").between(lowest, highest))
-    return {*days, *CURRENT_TRIPS.partitions_of(in_range.join(news, "trip_ref", "left_semi"))}
-
-
-def _stored_messages(job: StreamJob, days: Partitions = None) -> DataFrame:
-    current = job.read(CURRENT_TRIPS, days).withColumn("is_clean", F.lit(True))
-    voided = job.read(VOIDED_TRIPS, days).withColumn("is_clean", F.lit(False))
-    return current.unionByName(voided, allowMissingColumns=True)
-
-
-def _latest_per_trip(messages: DataFrame) -> DataFrame:
+def latest_per_trip(messages: DataFrame) -> DataFrame:
+    """Each trip's message with the highest revision, then the highest id."""
     latest = F.max_by(F.struct(*messages.columns), F.struct("revision", "message_id"))
     return messages.groupBy("trip_ref").agg(latest.alias("latest")).select("latest.*")
 
 
+def _upsert(job: StreamJob, batch: DataFrame, batch_id: int) -> None:
+    """The stored messages compete with those of the batch. Doing this twice changes nothing more."""
+    blocks = CURRENT_TRIPS.partitions_of(batch)
+    current = job.read(CURRENT_TRIPS, blocks).withColumn("is_clean", F.lit(True))
+    voided = job.read(VOIDED_TRIPS, blocks).withColumn("is_clean", F.lit(False))
+    with cached(latest_per_trip(batch.unionByName(current).unionByName(voided, allowMissingColumns=True))) as latest:
+        changes = {CURRENT_TRIPS: latest.where("is_clean"), VOIDED_TRIPS: latest.where("NOT is_clean")}
+        job.rewrite(changes, blocks, batch_id=batch_id)
+
+
 def _pairs(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """The day is part of the join key, so a trip with very many messages meets only those that are close in time."""
+
+    def details(side: str) -> list[str]:
+        names = {"message_id": "message_id", "received_at": "at", "tip_amount": "tip", "total_amount": "total"}
+        return [f"{column} AS {side}_{name}" for column, name in names.items()]
+
     # Most messages have the lowest revision of all, and so cannot correct anything.
     higher = corrections.where(F.col("revision") > reports.select(F.min("revision")).scalar())
-    near = higher.withColumn("near_date", F.explode(F.array(*(F.col("received_date") + n for n in (-1, 0, 1)))))
-    replaces = F.expr(
-        "old.trip_ref = new.trip_ref AND old.revision + 1L = new.revision AND old.received_date = new.near_date"
-        " AND abs(new.received_at - old.received_at) <= INTERVAL 24 HOURS"
-    )
-    return (
-        reports.alias("old")
-        .join(near.alias("new"), replaces)
-        .withColumn("delay_seconds", microseconds_between("old.received_at", "new.received_at") / 1e6)
-        .selectExpr(
-            "old.message_id AS old_message_id",
-            "new.message_id AS new_message_id",
-            "new.trip_ref",
-            "new.revision",
-            "delay_seconds",
-            "old.tip_amount AS old_tip",
-            "new.tip_amount AS new_tip",
-            "old.total_amount AS old_total",
-            "new.total_amount AS new_total",
-        )
-    )
+    near_days = "explode(array(received_date - 1, received_date, received_date + 1)) AS day"
+    old = reports.selectExpr("trip_ref", "revision + 1L AS revision", "received_date AS day", *details("old"))
+    new = higher.selectExpr("trip_ref", "bigint(revision) AS revision", near_days, *details("new"))
+    pairs = tiled_join(old, new, ["trip_ref", "revision", "day"]).where("abs(new_at - old_at) <= INTERVAL 24 HOURS")
+    return pairs.withColumn("delay_seconds", microseconds_between("old_at", "new_at") / 1e6)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.sources.files import join
 from tripmart.sources.inputs import Inputs
+from tripmart.sources.monthly_files import read_arrived
 from tripmart.sources.scratch import output_folder
 from tripmart.sources.table_folder import TableFolder
 
@@ -44,11 +45,21 @@ class StreamJob(TableFolder):
         """Whether a ``rewrite`` has noted this ``batch_id``. After a stop, Spark offers its last batch again."""
         return batch_id == self.journal.notes.get("batch_id")
 
-    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def run_on_trips(
+        self, prepare: Callable[[DataFrame], DataFrame], apply_batch: Callable[[DataFrame, int], None]
+    ) -> None:
+        """``run`` on the raw trips, which ``prepare`` works on row by row. Monthly files may differ in layout."""
+        paths = self.inputs.stream_monthly_paths(self._pace.files_per_batch)
+        if paths is None:
+            self.run(prepare(self.arrivals("raw_trips")), apply_batch)
+        else:
+            self.run(paths, lambda batch, batch_id: apply_batch(prepare(read_arrived(batch)), batch_id))
+
+    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of the stream to ``apply_batch``, going on from where an earlier run stopped."""
         self.resume()
         trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply_batch).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
         query = writer.option("checkpointLocation", self.root / "_checkpoint").start()
         try:
             query.awaitTermination()

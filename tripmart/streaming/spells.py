@@ -34,9 +34,11 @@ def stream_zone_busy_spells(
     """Keep each zone's spells of clean pickups at most 15 minutes apart. A late trip can join two spells."""
     job = StreamJob("live_busy_spells", Inputs.of(spark, source), output_dir, pace)
     all_months = [100 * month.start.year + month.start.month for month in job.inputs.period.months()]
-    trips = clean_trips(job.arrivals("raw_trips"), job.inputs.period).selectExpr(
-        "pulocationid", f"{PICKUP} AS first_pickup", f"{PICKUP} AS last_pickup", "1L AS trip_count"
-    )
+
+    def as_spells(raw: DataFrame) -> DataFrame:
+        return clean_trips(raw, job.inputs.period).selectExpr(
+            "pulocationid", f"{PICKUP} AS first_pickup", f"{PICKUP} AS last_pickup", "1L AS trip_count"
+        )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if job.has_merged(batch_id):
@@ -48,7 +50,7 @@ def stream_zone_busy_spells(
             spells = _joined_up(job.read(SPELLS, months).drop("end_month").unionByName(pieces))
             job.rewrite({SPELLS: spells.withColumn("end_month", year_month("last_pickup"))}, months, batch_id=batch_id)
 
-    job.run(trips, merge)
+    job.run_on_trips(as_spells, merge)
     return job.read(SPELLS).drop("end_month")
 
 

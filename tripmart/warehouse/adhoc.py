@@ -12,7 +12,8 @@ from tripmart.warehouse.dimensions import code_dimensions, time_dimension
 from tripmart.warehouse.facts import accepted_trips, decimal_measures, measured_trips, with_time_id
 from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, STAR_TABLES, Warehouse, star_columns
 
-SLICES_PER_HOUR = 1024
+# Trips are numbered in stretches of this many rows of a delivered file, whatever their values.
+ROWS_PER_SLICE = 1_000_000
 
 WEEKEND_TRIPS_BETWEEN_BOROUGHS = """
 SELECT year, quarter, origin.borough AS pickup_borough, destination.borough AS dropoff_borough,
@@ -47,13 +48,11 @@ def adhoc_star_sql(
 
 
 def _tables_without_loading(inputs: Inputs) -> dict[str, DataFrame]:
-    clean = clean_trips(inputs.table("raw_trips"), inputs.period)
+    clean = clean_trips(inputs.addressed_trips(), inputs.period)
     dimensions = code_dimensions(inputs)
     hours = materialize(time_dimension(clean))
-    facts = with_time_id(measured_trips(accepted_trips(clean, dimensions)), hours).withColumns(decimal_measures())
+    place = ["row_index", f"xxhash64(file_path, row_index DIV {ROWS_PER_SLICE}) AS slice"]
+    facts = with_time_id(measured_trips(accepted_trips(clean, dimensions), *place), hours)
     # Numbering rows that are not stored takes a shuffle. Spark drops it from any statement that needs no trip_id.
-    content = [name for name in star_columns(FACT_TRIP) if name != "trip_id"]
-    in_hour = f"pmod(xxhash64({', '.join(content)}), {SLICES_PER_HOUR})"
-    sliced = facts.selectExpr(*content, f"time_id * {SLICES_PER_HOUR} + {in_hour} AS slice")
-    numbered = with_running_total(sliced, [], content, "1").withColumnRenamed("running_total", "trip_id")
-    return dimensions | {DIM_TIME.name: hours, FACT_TRIP.name: numbered}
+    numbered = with_running_total(facts, [], ["row_index"], "1").withColumnRenamed("running_total", "trip_id")
+    return dimensions | {DIM_TIME.name: hours, FACT_TRIP.name: numbered.withColumns(decimal_measures())}
