@@ -6,9 +6,13 @@ import logging
 from math import inf, nan
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.compare import assert_same_rows, column, rows_of
 from tests.made_up import trip
 from tripmart import Inputs, Period
+from tripmart.cleaning.all_columns import clean_keeping_all_columns
 from tripmart.cleaning.clean_files import clean_monthly_files
 from tripmart.cleaning.rules import clean_trips
 from tripmart.sources.schemas import RAW_TRIPS
@@ -64,3 +68,22 @@ def test_a_rerun_for_another_period_replaces_the_data_sets_and_reports_its_losse
         "Cleaned jan: 1 rows before, 0 after, 100.0% dropped",
         "Cleaned all files: 3 rows before, 1 after, 66.7% dropped",
     ]
+
+
+def test_undeclared_columns_are_carried_into_their_own_clean_file(spark, tmp_path, output):
+    rows = [trip("2024-03-10 01:55", tip_amount=None), trip(fare_amount=0.0)]
+    plain = pa.Table.from_pylist(rows).drop_columns(["source_file", "passenger_count"])
+    extras = {"Passenger_Count": pa.array([1, 1], pa.int8()), "mta.tax": [[0.5, None], []], "row": [{"é": " x "}, None]}
+    wide = pa.table(extras | dict(zip(plain.column_names, plain.columns)))
+    zoned = [field.with_type(pa.timestamp("us", "UTC")) if "datetime" in field.name else field for field in wide.schema]
+    pq.write_table(wide.cast(pa.schema(zoned)), tmp_path / "wide.parquet")
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "plain.parquet")
+
+    paths = [str(tmp_path / f"{name}.parquet") for name in ("wide", "plain")]
+    for _ in range(2):
+        known = clean_keeping_all_columns(spark, str(tmp_path), output, paths)
+    found = known.select("input_name", "tpep_pickup_datetime", "passenger_count", "trip_duration").collect()
+    assert found == [(name, rows[0]["tpep_pickup_datetime"], 1.0, 10.0) for name in ("wide", "plain")]
+    raw, written = spark.read.parquet(paths[0]), spark.read.parquet(f"{output}/clean_all_columns/wide")
+    assert written.dtypes == [*raw.dtypes, ("trip_duration", "double")]
+    assert written.first().asDict() == raw.first().asDict() | {"tip_amount": 0.0, "trip_duration": 10.0}

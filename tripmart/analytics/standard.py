@@ -6,7 +6,7 @@ the dimensions bound, whatever the number of trips. Names sort by code point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.analytics.measures import average, rank, revenue, total, trip_count
@@ -16,6 +16,7 @@ from tripmart.warehouse.star import Source, Star
 
 # The trip length classes in order, each with the miles at which it begins.
 LENGTH_CLASSES = {"0-1 mi": 0, "1-3 mi": 1, "3-5 mi": 3, "5-10 mi": 5, "10+ mi": 10}
+LENGTH_CLASS = " + ".join(f"IF(centimiles >= {100 * miles}, 1, 0)" for miles in LENGTH_CLASSES.values())
 
 CASH_LABEL = "Cash"
 
@@ -66,7 +67,7 @@ def borough_durations(spark: SparkSession, source: Source) -> DataFrame:
 def january_days(spark: SparkSession, source: Source, month: int = 1) -> DataFrame:
     """Trips, revenue, riders and distance for each day of one month of the year, January unless told."""
     star = Star.of(spark, source)
-    # Date ranges reach the Parquet reader, which a test on month(pickup_date) would not.
+    # In a warehouse, date ranges let the reader skip row groups, which a test on month(pickup_date) would not.
     ranges = [each.holds_date("pickup_date") for each in star.period.months() if each.start.month == month]
     return (
         star.where(" OR ".join(ranges) or "false")
@@ -104,15 +105,18 @@ def hour_weekday_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def length_label() -> Column:
+    """The name of the ``length_class``, which counts from 1."""
+    return F.element_at(F.lit(list(LENGTH_CLASSES)), F.col("length_class"))
+
+
 def length_by_payment(spark: SparkSession, source: Source) -> DataFrame:
     """Trips, revenue and average tip by length class and payment type, shortest trips first."""
-    length_class = " + ".join(f"IF(centimiles >= {100 * miles}, 1, 0)" for miles in LENGTH_CLASSES.values())
-    label = F.element_at(F.lit(list(LENGTH_CLASSES)), F.col("length_class"))
     return (
         Star.of(spark, source)
-        .with_column("length_class", length_class)
+        .with_column("length_class", LENGTH_CLASS)
         .named_totals("length_class", "payment_id")
-        .groupBy("length_class", label.alias("trip_length_category"), "payment_type")
+        .groupBy("length_class", length_label().alias("trip_length_category"), "payment_type")
         .agg(trip_count(), revenue(), average("tip_amount"))
         .orderBy("length_class", "payment_type")
         .drop("length_class")

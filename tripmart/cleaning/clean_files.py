@@ -115,8 +115,8 @@ class CleanFiles(TableFolder):
     def _account_for(self, rows_before: dict[str, int]) -> dict[str, dict[str, int]]:
         rows_after = dict.fromkeys(rows_before, 0) | _rows_per_file(self.trips(rows_before))
         for name in sorted(rows_before):
-            _log_loss(name, rows_before[name], rows_after[name])
-        _log_loss("all files", sum(rows_before.values()), sum(rows_after.values()))
+            log_loss(name, rows_before[name], rows_after[name])
+        log_loss("all files", sum(rows_before.values()), sum(rows_after.values()))
         return {name: {"rows_before": rows_before[name], "rows_after": rows_after[name]} for name in rows_before}
 
 
@@ -124,6 +124,6 @@ def _rows_per_file(trips: DataFrame) -> dict[str, int]:
     return dict(trips.groupBy("source_file").count().collect())
 
 
-def _log_loss(name: str, before: int, after: int) -> None:
+def log_loss(name: str, before: int, after: int) -> None:
     lost = 100 * (before - after) / max(before, 1)
     log.info("Cleaned %s: %d rows before, %d after, %.1f%% dropped", name, before, after, lost)
