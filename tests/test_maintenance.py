@@ -16,8 +16,8 @@ from tripmart.warehouse.incremental import load_files_incrementally, replace_rei
 from tripmart.warehouse.load import build_warehouse
 from tripmart.warehouse.readmission import readmit_rejected_trips
 from tripmart.warehouse.summary import refresh_hourly_summary
-from tripmart.warehouse.tables import REJECTED_TRIPS, UnfinishedLoadError
-from tripmart.warehouse.zone_revisions import REJECTED_REVISIONS, upsert_zone_dimension
+from tripmart.warehouse.tables import REJECTED_REVISIONS, REJECTED_TRIPS, UnfinishedLoadError
+from tripmart.warehouse.zone_revisions import upsert_zone_dimension
 
 FIRST = [trip("2024-01-20", source_file="a"), trip(source_file="a", vendorid=9), trip(source_file="a")]
 SECOND = [trip("2024-02-05", source_file="b"), trip("2024-01-02", source_file="b"), trip(source_file="b")]
@@ -38,7 +38,7 @@ def test_files_are_loaded_once_although_the_job_stops_and_runs_again(spark, deli
         Warehouse.open(spark, output)
     assert_matches_crosscheck(load_files_incrementally(spark, folder, output), load_files_incrementally, folder)
     assert column(Warehouse.open(spark, output).table("fact_trip"), "trip_id") == [1, 2, 3, 4, 5]
-    assert files_in(output, "warehouse/fact_trip/source_file=a") == first_facts
+    assert files_in(output, "warehouse/fact_trip/segment=a") == first_facts
 
     all_files = files_in(output)
     assert_matches_crosscheck(load_files_incrementally(spark, folder, output), load_files_incrementally, folder)
@@ -49,7 +49,7 @@ def test_a_reissue_touches_only_its_files_and_survives_a_stop(spark, deliver, ou
     reissue = [trip("2024-01-01", source_file="b"), trip(source_file="b", total_amount=99.0)]
     folder = deliver(FIRST + SECOND, trip_reissues=reissue)
     hours_before = sorted(rows_of(build_warehouse(Inputs(spark, folder), output).table("dim_time")))
-    other_facts = files_in(output, "warehouse/fact_trip/source_file=a")
+    other_facts = files_in(output, "warehouse/fact_trip/segment=a")
 
     with stopped_before_saving(lambda notes: "last_trip_id" in notes):
         replace_reissued_files(spark, folder, output)
@@ -57,14 +57,43 @@ def test_a_reissue_touches_only_its_files_and_survives_a_stop(spark, deliver, ou
     warehouse = Warehouse.open(spark, output)
     assert sorted(rows_of(warehouse.table("dim_time")))[:-1] == hours_before
     assert len(set(column(warehouse.table("fact_trip"), "trip_id"))) == warehouse.fact_count == 4
-    assert files_in(output, "warehouse/fact_trip/source_file=a") == other_facts
+    assert files_in(output, "warehouse/fact_trip/segment=a") == other_facts != []
     assert column(reconcile_warehouse(spark, folder, output), "balanced") == [True] * 3
 
     all_files = files_in(output)
+    folder = deliver(FIRST + SECOND, trip_reissues=reissue[::-1])
     assert_matches_crosscheck(replace_reissued_files(spark, folder, output), replace_reissued_files, folder)
     assert files_in(output) == all_files
 
 
+def test_a_second_reissue_is_told_by_its_rows_and_the_first_is_remembered(spark, deliver, output):
+    reissue = [trip(source_file="a"), trip(source_file="b")]
+    replace_reissued_files(spark, deliver(FIRST + SECOND, trip_reissues=reissue), output)
+    unchanged = files_in(output, "warehouse/fact_trip/segment=a")
+    report = replace_reissued_files(spark, deliver(FIRST + SECOND, trip_reissues=reissue[1:] * 3), output)
+    assert rows_of(report.select("source_file", "trips_before", "trips_after")) == [("a", 1, 1), ("b", 1, 3)]
+    folder = deliver(FIRST + SECOND, trip_reissues=reissue + reissue[1:] * 2)
+    assert column(reconcile_warehouse(spark, folder, output), "balanced") == [True] * 3
+    replace_reissued_files(spark, folder, output)
+    assert files_in(output, "warehouse/fact_trip/segment=a") == unchanged
+
+
+def test_codes_that_come_later_do_not_unbalance_earlier_files(spark, deliver, output):
+    trips = [*FIRST, trip(source_file="a", pulocationid=5)]
+    revisions = [(1, 5, datetime(2024, 2, 1), "West", "Mill"), (2, 0, datetime(2024, 2, 1), "West", "No id")]
+    build_warehouse(Inputs(spark, deliver(trips)), output)
+    upsert_zone_dimension(spark, deliver(trips, zone_revisions=revisions), output)
+    trips.append(trip(source_file="b", vendorid=9, pulocationid=5))
+    folder = deliver(trips, vendor_codes=[*LOOKUPS["vendor_codes"], (9, "Newcomer", "Dispatch")])
+    for job, facts in (load_files_incrementally, 3), (readmit_rejected_trips, 5):
+        job(spark, folder, output)
+        report = reconcile_warehouse(spark, folder, output).select("fact_rows", "balanced")
+        assert rows_of(report) == [(facts - 1, True), (1, True), (facts, True)]
+
+    assert Warehouse.open(spark, output).read(REJECTED_REVISIONS).count() == 1
+    assert build_warehouse(Inputs(spark, folder), output).read(REJECTED_REVISIONS).isEmpty()
+
+
 @pytest.mark.parametrize("stops", [False, True])
 def test_trips_of_a_newly_listed_vendor_become_facts_exactly_once(spark, deliver, output, stops):
     trips = [*FIRST, trip(source_file="a", vendorid=9, payment_type=0)]

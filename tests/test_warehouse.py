@@ -21,7 +21,7 @@ from tripmart.warehouse.adhoc import adhoc_star_sql
 from tripmart.warehouse.constraints import IntegrityError, check_tables
 from tripmart.warehouse.facts import with_time_id
 from tripmart.warehouse.load import build_warehouse, load_fact_trip, load_warehouse
-from tripmart.warehouse.tables import FACT_TRIP, REJECTED_TRIPS, STAR_TABLES, UnfinishedLoadError
+from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, REJECTED_TRIPS, STAR_TABLES, UnfinishedLoadError
 
 TRIPS = [trip(), trip(payment_type=0), trip("2024-02-03 08:00", source_file="feb"), trip(trip_distance=0.004), trip()]
 
@@ -72,6 +72,7 @@ def test_the_audit_covers_every_table_and_finds_a_load_sound(spark, loaded):
         ("dim_pickup_location", {"location_id": "location_id - 1", "city": "NULL"}, {"id_positive": 1, "not_null": 4}),
         ("dim_dropoff_location", {"zone": "space(121)", "borough": "space(80)"}, {"zone_length": 4}),
         ("dim_dropoff_location", {"zone": "space(120)", "borough": "space(81)"}, {"borough_length": 4}),
+        ("dim_dropoff_location", {"city": "space(81)"}, {"city_length": 4}),
         ("dim_time", {"pickup_date": "DATE'2024-01-01'", "hour": "24"}, {"unique_hour": 1, "calendar_range": 2}),
         ("fact_trip", {"trip_id": "trip_id % 2 + 1", "time_id": "time_id + 1"}, {"primary_key": 1, "time_fk": 1}),
         ("fact_trip", {"pickup_location_id": "9", "service_id": "NULL"}, {"pickup_location_fk": 3, "service_fk": 3}),
@@ -133,6 +134,19 @@ def test_reconciling_shows_which_file_lost_facts(spark, deliver, output):
     assert rows_of(report) == [("feb", 1, True), ("jan", 2, False), (None, 3, False)]
 
 
+def test_reconciling_shows_a_lost_hour(spark, deliver, output):
+    folder = deliver(TRIPS)
+    warehouse = build_warehouse(Inputs(spark, folder), output)
+    warehouse.rewrite({DIM_TIME: warehouse.read(DIM_TIME).where("month = 1")})
+    report = reconcile_warehouse(spark, folder, output).select("source_file", "balanced")
+    assert rows_of(report) == [("feb", False), ("jan", True), (None, False)]
+
+
+def test_a_report_that_needs_the_deliveries_says_so(spark, loaded):
+    with pytest.raises(MissingInputsError, match="zone_revisions"):
+        JOBS["borough_revenue_as_of"](spark, loaded)
+
+
 def test_reports_give_the_same_from_a_warehouse_as_from_the_deliveries(spark, awkward_tables, output):
     build_warehouse(Inputs(spark, awkward_tables), output)
     for name in "export_flat_trips", "trips_in_progress", "january_days", "tip_ranking":

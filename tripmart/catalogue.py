@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
-from tripmart.analytics import demand, distributions, estimates, flows, hierarchies, standard, trends
-from tripmart.cleaning import clean_files
+from tripmart.analytics import changes, demand, distributions, estimates, flows, hierarchies, standard, trends
+from tripmart.cleaning import all_columns, clean_files
 from tripmart.exports import charts, results, trips
 from tripmart.graphs import communities, flow_rank, travel_times
 from tripmart.models import anomalies, demand_clusters, demand_forecast, tariffs, tip_propensity, trip_duration
 from tripmart.plans import end_to_end
-from tripmart.quality import deliveries, drift, profile, reconcile, rejections, revenue
-from tripmart.streaming import boards, facts, feed_counts, feed_revisions, spells
-from tripmart.warehouse import adhoc, incremental, load, readmission, summary, zone_revisions
+from tripmart.quality import deliveries, drift, loss_patterns, profile, reconcile, rejections, revenue
+from tripmart.streaming import boards, facts, feed_counts, feed_facts, feed_revisions, spells
+from tripmart.warehouse import (
+    adhoc,
+    archive,
+    compaction,
+    incremental,
+    load,
+    publishing,
+    readmission,
+    summary,
+    zone_revisions,
+)
 
 TOPICS = {
     "Building the warehouse": [
         end_to_end.run_end_to_end,
         clean_files.clean_monthly_files,
+        all_columns.clean_keeping_all_columns,
         load.load_warehouse,
         load.load_fact_trip,
         load.load_dim_time,
         load.load_dim_locations,
+        publishing.publish_warehouse_catalog,
     ],
     "Keeping it current": [
         incremental.load_files_incrementally,
@@ -28,6 +40,8 @@ TOPICS = {
         zone_revisions.zone_dimension_history,
         readmission.readmit_rejected_trips,
         summary.refresh_hourly_summary,
+        archive.archive_old_facts,
+        compaction.compact_fact_table,
     ],
     "The twelve standard questions": [
         standard.trip_count_rollup,
@@ -60,6 +74,8 @@ TOPICS = {
         trends.zone_rank_changes,
         trends.zone_revenue_concentration,
         trends.borough_revenue_as_of,
+        changes.revenue_change_drivers,
+        changes.feed_revenue_restatements,
         distributions.route_duration_percentiles,
         distributions.route_trimmed_duration,
         distributions.tip_percentage_histogram,
@@ -83,6 +99,7 @@ TOPICS = {
         drift.vendor_measure_drift,
         clean_files.clean_report,
         rejections.cleaning_rule_failures,
+        loss_patterns.dropped_row_patterns,
         rejections.validate_warehouse_rules,
         rejections.orphan_codes,
         rejections.quarantine_trips,
@@ -102,6 +119,7 @@ TOPICS = {
         feed_counts.stream_feed_health,
         feed_revisions.stream_feed_upsert,
         feed_revisions.stream_feed_corrections,
+        feed_facts.stream_feed_into_warehouse,
     ],
     "The zone network": [flow_rank.zone_flow_rank, travel_times.zone_travel_times, communities.zone_communities],
     "Models": [

@@ -30,8 +30,9 @@ def with_address(stored: DataFrame) -> DataFrame:
 class Positions:
     """The positions, from 1, of all rows of some Parquet files. Every table here must come ``with_address``."""
 
-    def __init__(self, all_rows: DataFrame) -> None:
-        sizes = all_rows.groupBy("file_path").agg(F.count("*").alias("size"))
+    def __init__(self, all_rows: DataFrame, size: str = "count(*)") -> None:
+        """In place of all rows, a summary per ``file_path`` will do, with the aggregate for a file's ``size``."""
+        sizes = all_rows.groupBy("file_path").agg(F.expr(size).alias("size"))
         self._files = materialize(sizes.withColumn("last_position", sum_so_far("size", [], ["file_path"])))
         starts = self._files.selectExpr("xxhash64(file_path) AS file_key", "last_position - size + 1 AS first_position")
         self._starts = F.broadcast(starts) if self._files.count() <= MAX_BROADCAST_FILES else starts

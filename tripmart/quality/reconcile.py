@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 from tripmart.cleaning.clean_files import CleanFiles
 from tripmart.cleaning.rules import PICKUP, complete_trips, is_clean
 from tripmart.functions.exact import as_decimal, hundredths
-from tripmart.functions.rules import is_broken
+from tripmart.functions.rules import all_hold, is_broken
 from tripmart.operators.rollups import file_report_level, rollup_with_total
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.scratch import output_folder
-from tripmart.warehouse.constraints import count_violations
-from tripmart.warehouse.dimensions import stored_code_dimensions
-from tripmart.warehouse.facts import screened_trips
+from tripmart.warehouse.constraints import FACT_RULES, count_violations
+from tripmart.warehouse.facts import with_codes
 from tripmart.warehouse.load import open_or_build
-from tripmart.warehouse.tables import FACT_TRIP, REJECTED_TRIPS, STAR_TABLES, Warehouse
+from tripmart.warehouse.tables import CODES_AT_LOAD, REJECTED_TRIPS, STAR_TABLES, Warehouse
 
 # Each figure that the deliveries imply, and the figure of the written tables that must equal it.
 BALANCES = {
@@ -26,6 +27,7 @@ BALANCES = {
     "facts": "written_facts",
     "clean - facts": "written_rejected",
     "cents": "written_cents",
+    "IF(clean_hour IS NULL, 0, 1)": "written_hours",
     "0": "written_outside_period",
 }
 
@@ -33,9 +35,10 @@ BALANCES = {
 def reconcile_warehouse(spark: SparkSession, source: str | Inputs, output_dir: str | None = None) -> DataFrame:
     """Account for every raw row from file to fact table, per file and in total.
 
-    The figures are worked out afresh from the delivered trips, by the period and the dimensions of the warehouse
-    in ``output_dir``. ``balanced`` says whether the clean files and tables there hold the same rows and revenue,
-    with no pickup outside the period. If that folder holds no warehouse yet, one is built first.
+    The figures are worked out afresh from the delivered trips, by the period of the warehouse in ``output_dir``
+    and the codes that it knew when it screened each file. ``balanced`` says whether the clean files and tables there,
+    the archive included, hold the same rows, revenue and hours, with no pickup outside the period. If that folder
+    holds no warehouse yet, one is built first.
     """
     inputs = Inputs.of(spark, source)
     output_dir = output_folder(spark, output_dir)
@@ -70,36 +73,43 @@ def audit_warehouse_tables(spark: SparkSession, source: str | Inputs, output_dir
     return count_violations(tables).orderBy("table_name", "rule")
 
 
-def _delivered_trips(inputs: Inputs, reissued: list[str] | None) -> DataFrame:
-    """The raw rows of the editions that were loaded."""
-    if not reissued:
+def _delivered_trips(inputs: Inputs, reissued: Collection[str]) -> DataFrame:
+    """The raw rows of the editions that were loaded: from ``trip_reissues`` if they are still there."""
+    if not reissued or inputs.missing("trip_reissues"):
         return inputs.table("raw_trips")
-    is_reissued = F.col("source_file").isin(reissued)
+    is_reissued = F.col("source_file").isin([name for name in inputs.file_names("trip_reissues") if name in reissued])
     return inputs.table("raw_trips").where(~is_reissued).unionByName(inputs.table("trip_reissues").where(is_reissued))
 
 
 def _implied_figures(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Per file and pickup hour, from one scan. All rows that are not clean fall under a null hour."""
-    trips = complete_trips(_delivered_trips(inputs, warehouse.reissued_files)).withColumn(
-        "clean_pickup", F.expr(f"IF({is_clean(warehouse.period)}, {PICKUP}, NULL)")
-    )
-    screened = screened_trips(trips, stored_code_dimensions(warehouse), first={"unclean": "clean_pickup IS NOT NULL"})
-    clean_hour = F.expr("24 * unix_date(CAST(clean_pickup AS DATE)) + hour(clean_pickup) AS clean_hour")
-    return screened.groupBy("source_file", clean_hour).agg(
-        F.expr("count(*) AS raw"),
-        F.expr("count(clean_pickup) AS clean"),
-        F.expr("count_if(reason IS NULL) AS facts"),
-        F.expr(f"sum(IF(reason IS NULL, {hundredths('total_amount')}, 0)) AS cents"),
-        F.min("clean_pickup").alias("first_pickup"),
-        F.max("clean_pickup").alias("last_pickup"),
+    trips = with_codes(complete_trips(_delivered_trips(inputs, warehouse.reissued_files)))
+    codes = broadcast_if_small(warehouse.read(CODES_AT_LOAD))
+    for rule, key in FACT_RULES.codes.items():
+        listed = codes.where(f"rule = '{rule}'").selectExpr("source_file", f"code AS {key.column}", f"true AS {rule}")
+        trips = trips.join(listed, ["source_file", key.column], "left")
+    is_fact = " AND ".join(["clean_pickup IS NOT NULL", *FACT_RULES.codes, all_hold(FACT_RULES.limits)])
+    figures = (
+        trips.withColumn("clean_pickup", F.expr(f"IF({is_clean(warehouse.period)}, {PICKUP}, NULL)"))
+        .groupBy("source_file", F.expr("24 * unix_date(date(clean_pickup)) + hour(clean_pickup) AS clean_hour"))
+        .agg(
+            F.expr("count(*) AS raw"),
+            F.expr("count(clean_pickup) AS clean"),
+            F.expr(f"count_if({is_fact}) AS facts"),
+            F.expr(f"sum(IF({is_fact}, {hundredths('total_amount')}, 0)) AS cents"),
+            F.min("clean_pickup").alias("first_pickup"),
+            F.max("clean_pickup").alias("last_pickup"),
+        )
     )
+    hours = warehouse.all_hours().groupBy(F.expr("24 * unix_date(pickup_date) + hour AS clean_hour"))
+    return figures.join(hours.agg(F.count("*").alias("written_hours")), "clean_hour", "left")
 
 
 def _written_figures(clean: CleanFiles, warehouse: Warehouse) -> list[DataFrame]:
     outside = is_broken(warehouse.period.holds_time(PICKUP))
     figures = [
         (clean.trips(), ["count(*) AS written_clean", f"count_if({outside}) AS written_outside_period"]),
-        (warehouse.read(FACT_TRIP), ["count(*) AS written_facts", "100 * sum(total_amount) AS written_cents"]),
+        (warehouse.facts_of(), ["count(*) AS written_facts", "100 * sum(total_amount) AS written_cents"]),
         (warehouse.read(REJECTED_TRIPS), ["count(*) AS written_rejected"]),
     ]
     return [rows.groupBy("source_file").agg(*map(F.expr, sums)) for rows, sums in figures]

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 # The longest names that the warehouse promises to its readers, in code points.
 MAX_ZONE_LENGTH = 120
 MAX_BOROUGH_LENGTH = 80
+MAX_CITY_LENGTH = 80
 MAX_VENDOR_LENGTH = 80
 MAX_LABEL_LENGTH = 40
 
@@ -39,7 +40,7 @@ class TableRules:
     These hold for whatever is built from sound lookups. Without them, joins would lose or double trips:
 
     * ``keys``: sets of columns whose values are unique;
-    * ``serial``: a primary key that the load counts up;
+    * ``serial``: in place of ``keys``, a primary key that the load counts up;
     * ``shape``: conditions on each row;
     * ``links``: foreign keys that the load fills in.
 
@@ -67,7 +68,10 @@ def _filled(columns: Iterable[str]) -> str:
 
 LOCATION_RULES = TableRules(
     keys={"primary_key": ("location_id",)},
-    shape={"not_null": _filled(star_columns(STAR_TABLES["dim_pickup_location"]))},
+    shape={
+        "not_null": _filled(star_columns(STAR_TABLES["dim_pickup_location"])),
+        "city_length": f"length(city) <= {MAX_CITY_LENGTH}",
+    },
     limits={
         "id_positive": "location_id > 0",
         "zone_length": f"length(zone) <= {MAX_ZONE_LENGTH}",
@@ -137,15 +141,14 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, TableR
     for name, table_rules in (rules or {name: RULES[name] for name in tables}).items():
         rows, key_rules = mark_listed(tables[name], {**table_rules.links, **table_rules.codes}, tables)
         row_rules = {**key_rules, **table_rules.limits, **table_rules.shape}
-        counts = [f"'{rule}', count_if({is_broken(condition)})" for rule, condition in row_rules.items()]
-        counts += [
-            f"'{rule}', count(*) - count(DISTINCT struct({', '.join(columns)}))"
-            for rule, columns in table_rules.keys.items()
-        ]
-        totals = rows.selectExpr("count(*) AS checked_rows", f"map({', '.join(counts)}) AS counts")
-        reports.append(_name_table(name, totals))
+        counts = {rule: f"count_if({is_broken(condition)})" for rule, condition in row_rules.items()}
         if table_rules.serial:
-            reports.append(_name_table(name, _repeated_serials(tables[name], table_rules.serial)))
+            totals = _with_repeated_serials(rows, table_rules.serial, counts)
+        else:
+            for rule, columns in table_rules.keys.items():
+                counts[rule] = f"count(*) - count(DISTINCT struct({', '.join(columns)}))"
+            totals = rows.selectExpr("count(*) AS checked_rows", _as_map(counts))
+        reports.append(totals.select(F.lit(name).alias("table_name"), "checked_rows", "counts"))
     return (
         reduce(DataFrame.union, reports)
         .selectExpr("table_name", "checked_rows", "explode(counts) AS (rule, violations)")
@@ -176,16 +179,16 @@ def describe(violations: Mapping[str, int]) -> str:
     return ", ".join(f"{rule} ({rows} rows)" for rule, rows in sorted(violations.items()))
 
 
-def _name_table(name: str, totals: DataFrame) -> DataFrame:
-    return totals.select(F.lit(name).alias("table_name"), "checked_rows", "counts")
+def _as_map(counts: Mapping[str, str]) -> str:
+    entries = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
+    return f"map({entries}) AS counts"
 
 
-def _repeated_serials(rows: DataFrame, column: str) -> DataFrame:
+def _with_repeated_serials(rows: DataFrame, column: str, counts: Mapping[str, str]) -> DataFrame:
     """Serial numbers lie close together, so exact bitmaps can be shuffled instead of the numbers."""
+    counts = {**counts, "primary_key": f"count(*) - bitmap_count(bitmap_construct_agg(bitmap_bit_position({column})))"}
     bitmaps = rows.groupBy(F.expr(f"bitmap_bucket_number({column})")).agg(
-        F.expr("count(*) AS size"),
-        F.expr(f"count(*) - bitmap_count(bitmap_construct_agg(bitmap_bit_position({column}))) AS repeats"),
-    )
-    return bitmaps.selectExpr(
-        "coalesce(sum(size), 0) AS checked_rows", "map('primary_key', coalesce(sum(repeats), 0)) AS counts"
+        F.expr("count(*) AS size"), *(F.expr(count).alias(rule) for rule, count in counts.items())
     )
+    sums = {rule: f"coalesce(sum({rule}), 0)" for rule in counts}
+    return bitmaps.selectExpr("coalesce(sum(size), 0) AS checked_rows", _as_map(sums))

@@ -80,7 +80,7 @@ def decimal_measures() -> dict[str, Column]:
 
 def numbered_facts(placed: DataFrame, last_trip_id: int, dim_time: DataFrame) -> DataFrame:
     """Rows for the fact table from accepted trips that have a ``position``. Their ids follow ``last_trip_id``."""
-    measured = measured_trips(placed, f"position + {last_trip_id} AS trip_id")
+    measured = measured_trips(placed, f"position + {last_trip_id} AS trip_id", "source_file AS segment")
     return with_time_id(measured.withColumns(decimal_measures()), dim_time)
 
 

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.cleaning.clean_files import CleanFiles
+from tripmart.operators.fingerprints import fingerprint
 from tripmart.sources.inputs import LOOKUPS, Inputs
-from tripmart.sources.schemas import BIGINT, SMALLINT, TEXT, TOTAL, struct
+from tripmart.sources.schemas import SMALLINT, TOTAL
 from tripmart.sources.scratch import output_folder
-from tripmart.sources.table_folder import Table
 from tripmart.warehouse.dimensions import code_dimensions
 from tripmart.warehouse.load import build_warehouse
 from tripmart.warehouse.loader import add_new_codes, extend, finish_stopped_load, rebuild
-from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, Warehouse
-
-FIGURES_BEFORE = Table("figures_before_reissue", struct(source_file=TEXT, month=SMALLINT, trips=BIGINT, revenue=TOTAL))
+from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, FIGURES_BEFORE, Warehouse
 
 
 def load_files_incrementally(
@@ -55,8 +53,8 @@ def replace_reissued_files(
     """Swap the editions in ``trip_reissues`` into the warehouse, and show how trips and revenue move.
 
     Only the clean data sets and facts of those files are written again; existing time ids stay. The result has
-    a row per file and pickup month. Given the same delivery again, the job changes nothing and repeats its
-    report. If ``output_dir`` holds no warehouse yet, one is built from ``raw_trips`` first.
+    a row per file and pickup month. Editions are told apart by their rows alone, so given the same ones again, the
+    job changes nothing and repeats its report. If ``output_dir`` holds no warehouse yet, one is built first.
     """
     inputs = Inputs.of(spark, source)
     inputs.require("trip_reissues")
@@ -65,16 +63,20 @@ def replace_reissued_files(
     if not warehouse.is_loaded:
         warehouse = build_warehouse(inputs, output_dir, strict)
 
-    delivery = inputs.stamp("trip_reissues")
+    reissues = inputs.table("trip_reissues")
+    delivery = dict(reissues.groupBy("source_file").agg(fingerprint(reissues.columns)).collect())
+    changed = [name for name, content in delivery.items() if warehouse.reissued_files.get(name) != content]
     if warehouse.journal.notes.get("reissue") != delivery:
+        finish_stopped_load(warehouse, output_dir)
         warehouse.replace(FIGURES_BEFORE, _monthly_figures(warehouse))
-        warehouse.journal.update(reissue=delivery, reissued_files=None)
-    if warehouse.reissued_files is None:
+        intact = {name: content for name, content in warehouse.reissued_files.items() if name not in changed}
+        warehouse.journal.update(reissue=delivery, reissued_files=intact)
+    if changed:
         clean = CleanFiles(spark, output_dir)
-        names = clean.replace_files(inputs.table("trip_reissues"), warehouse.period)
-        extend(warehouse, clean, names, strict)
-        warehouse.journal.update(reissued_files=names)
-    return _before_and_after(warehouse, warehouse.reissued_files)
+        clean.replace_files(reissues.where(F.col("source_file").isin(changed)), warehouse.period)
+        extend(warehouse, clean, changed, strict)
+        warehouse.journal.update(reissued_files=warehouse.reissued_files | delivery)
+    return _before_and_after(warehouse, list(delivery))
 
 
 def _hours_with_figures(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +98,7 @@ def _hours_with_figures(warehouse: Warehouse) -> DataFrame:
 
 def _monthly_figures(warehouse: Warehouse, names: Collection[str] | None = None) -> DataFrame:
     return (
-        warehouse.read(FACT_TRIP, names)
+        warehouse.facts_of(names)
         .groupBy("source_file", F.month("pickup_date").cast(SMALLINT).alias("month"))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").cast(TOTAL).alias("revenue"))
     )

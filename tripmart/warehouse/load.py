@@ -14,7 +14,7 @@ from tripmart.sources.inputs import LOOKUPS, Inputs, MissingInputsError
 from tripmart.sources.scratch import output_folder, write_table
 from tripmart.warehouse.constraints import check_tables
 from tripmart.warehouse.dimensions import LOCATION_ROLES, code_dimensions, location_dimension, time_dimension
-from tripmart.warehouse.loader import rebuild
+from tripmart.warehouse.loader import finish_stopped_load, rebuild
 from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, Warehouse, star_columns
 
 
@@ -89,3 +89,10 @@ def open_or_build(spark: SparkSession, source: str | Inputs, output_dir: str | N
     if Warehouse(spark, output_dir).is_loaded:
         return Warehouse.open(spark, output_dir)
     return build_warehouse(Inputs.of(spark, source), output_dir)
+
+
+def open_for_change(spark: SparkSession, source: str | Inputs, output_dir: str | None) -> Warehouse:
+    """Like ``open_or_build``, but what a stopped job has left half done is finished rather than refused."""
+    output_dir = source if Warehouse.exists(spark, source) else output_folder(spark, output_dir)
+    finish_stopped_load(Warehouse(spark, output_dir).resume(), output_dir)
+    return open_or_build(spark, source, output_dir)

@@ -10,20 +10,32 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.cleaning.clean_files import CleanFiles
+from tripmart.cleaning.rules import PICKUP
+from tripmart.functions.wall_clock import hour_start
 from tripmart.operators.numbering import Positions, with_address
 from tripmart.period import Period
 from tripmart.session import run_together
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import materialize, write_table
 from tripmart.sources.table_folder import Partitions, Table
-from tripmart.warehouse.constraints import RULES, IntegrityError, check_tables
+from tripmart.warehouse.constraints import FACT_RULES, RULES, IntegrityError, check_tables
 from tripmart.warehouse.dimensions import CODE_TABLES, CodeDimensions, stored_code_dimensions, time_dimension
 from tripmart.warehouse.facts import numbered_facts, screened_trips
-from tripmart.warehouse.tables import DIM_TIME, FACT_TRIP, REJECTED_TRIPS, Warehouse
+from tripmart.warehouse.tables import (
+    ARCHIVED_FACTS,
+    ARCHIVED_HOURS,
+    CODES_AT_LOAD,
+    DIM_TIME,
+    FACT_TRIP,
+    REJECTED_TRIPS,
+    SIDE_TABLES,
+    Warehouse,
+)
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +52,19 @@ def rebuild(
         [partial(_Load, clean, names, dimensions, strict), partial(check_tables, dimensions, dimensions, strict)],
     )
     warehouse.journal.clear()
+    left_over = [table for table in SIDE_TABLES if warehouse.root.has(table.name)]
     run_together(
         warehouse.spark,
         [
             partial(load.write_trips, warehouse, partitions=None),
             partial(warehouse.replace, DIM_TIME, load.new_hours),
             *(partial(warehouse.replace, table, dimensions[table.name]) for table in CODE_TABLES),
+            *(partial(warehouse.replace, table, warehouse.read(table, [])) for table in left_over),
         ],
     )
+    if not load.fact_count:
+        # Readers that do not know the table need one file to learn its columns from.
+        write_table(warehouse.read(FACT_TRIP, []).drop("segment"), warehouse.root / f"{FACT_TRIP.name}/segment=none")
     check_and_enter(warehouse, load.entries, clean.period, load.fact_count)
 
 
@@ -57,8 +74,9 @@ def extend(warehouse: Warehouse, clean: CleanFiles, names: Collection[str], stri
     New hours and trips get the next free ids. Files that a stopped load left unfinished are loaded along.
     """
     names = sorted({*names, *warehouse.unfinished_files})
-    load = _Load(clean, names, stored_code_dimensions(warehouse), strict, known_hours=warehouse.read(DIM_TIME))
+    load = _Load(clean, names, stored_code_dimensions(warehouse), strict, known_hours=warehouse.all_hours())
     warehouse.journal.update(unfinished=names)
+    _withdraw(warehouse, [name for name in names if name in warehouse.ledger])
     # As one file, the hours appear all at once. After a stop they are either known or added again.
     add_hours = partial(warehouse.append, DIM_TIME, load.new_hours.coalesce(1))
     run_together(warehouse.spark, [partial(load.write_trips, warehouse, names), add_hours])
@@ -86,9 +104,11 @@ def add_new_codes(warehouse: Warehouse, lookups: CodeDimensions, strict: bool) -
 
 def check_and_enter(warehouse: Warehouse, entries: dict[str, dict[str, int]], period: Period, ids_taken: int) -> None:
     """Test every rule on the hours and on the written facts of some files, then enter those in the ledger."""
-    written = {DIM_TIME.name: warehouse.read(DIM_TIME), FACT_TRIP.name: warehouse.read(FACT_TRIP, entries)}
+    revive_hours(warehouse, warehouse.read(FACT_TRIP, entries))
+    written = {FACT_TRIP.name: warehouse.facts_of(entries), DIM_TIME.name: warehouse.all_hours()}
     tables = stored_code_dimensions(warehouse) | written
-    _, sizes = run_together(warehouse.spark, [partial(check_tables, tables, [name], strict=True) for name in written])
+    checks = [partial(check_tables, tables, [name], strict=True) for name in written]
+    sizes, *_ = run_together(warehouse.spark, [*checks, partial(_note_codes, warehouse, tables, list(entries))])
     if surplus := sizes[FACT_TRIP.name] - sum(entry["facts"] for entry in entries.values()):
         raise IntegrityError({f"{FACT_TRIP.name}.row_count": abs(surplus)})
     warehouse.journal.update(
@@ -102,6 +122,33 @@ def check_and_enter(warehouse: Warehouse, entries: dict[str, dict[str, int]], pe
         log.info("Loaded %s: %d facts, %d trips rejected", name, entry["facts"], entry["rejected"])
 
 
+def revive_hours(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Late facts for archived days need their hours in the live ``dim_time`` again, and their days in its period."""
+    if warehouse.moves:
+        used = warehouse.archived(ARCHIVED_HOURS).join(facts.select("time_id").distinct(), "time_id", "left_semi")
+        warehouse.append(DIM_TIME, used.join(warehouse.read(DIM_TIME), "time_id", "left_anti").coalesce(1))
+        (first_day,) = warehouse.read(DIM_TIME).select(F.min("pickup_date")).first()
+        if first_day and first_day < warehouse.live_period.start:
+            warehouse.journal.update(live_from=first_day)
+
+
+def _withdraw(warehouse: Warehouse, names: list[str]) -> None:
+    """Take the facts of files that are loaded again out of the compacted months and out of the archive."""
+    outdated = F.col("source_file").isin(names)
+    if names and warehouse.compacted:
+        warehouse.remove_facts(outdated, warehouse.compacted)
+    if names and warehouse.moves:
+        archive = warehouse.archive.resume()
+        if moves := ARCHIVED_FACTS.partitions_of(archive.read(ARCHIVED_FACTS, warehouse.moves).where(outdated)):
+            archive.rewrite({ARCHIVED_FACTS: archive.read(ARCHIVED_FACTS, moves).where(~outdated)}, moves)
+
+
+def _note_codes(warehouse: Warehouse, dimensions: CodeDimensions, names: list[str]) -> None:
+    lists = [dimensions[to.table].selectExpr(f"'{rule}'", to.key) for rule, to in FACT_RULES.codes.items()]
+    codes = reduce(DataFrame.union, lists).toDF("rule", "code").coalesce(1)
+    warehouse.put(CODES_AT_LOAD, codes.withColumn("source_file", F.explode(F.lit(names).cast("array<string>"))))
+
+
 class _Load:
     """Some clean files on their way into a warehouse. Creating it screens their trips."""
 
@@ -117,12 +164,11 @@ class _Load:
         # Only stored rows have an address, and cleaning stores nothing if it keeps nothing.
         trips = with_address(clean.trips(names) if any(sizes.values()) else materialize(clean.trips(names)))
         screened = screened_trips(trips, dimensions)
-        (self._rejected, rejections), self._positions, self.new_hours = run_together(
+        (self._rejected, rejections), (self._positions, self.new_hours) = run_together(
             clean.spark,
             [
-                lambda: _set_aside(screened.where("reason IS NOT NULL"), strict),
-                lambda: Positions(trips),
-                lambda: materialize(time_dimension(trips, known_hours)),
+                partial(_set_aside, screened.where("reason IS NOT NULL"), strict),
+                partial(_positions_and_new_hours, trips, known_hours),
             ],
         )
         self._accepted = screened.where("reason IS NULL")
@@ -154,6 +200,14 @@ class _Load:
         return materialize(numbered_facts(moving, last_trip_id, self._all_hours))
 
 
+def _positions_and_new_hours(trips: DataFrame, known_hours: DataFrame | None) -> list:
+    """Both come from one scan, which counts the trips of each stored file per hour."""
+    hours = trips.groupBy("file_path", "source_file", hour_start(PICKUP).alias(PICKUP)).count()
+    counts = materialize(hours)
+    steps = [partial(Positions, counts, "sum(count)"), lambda: materialize(time_dimension(counts, known_hours))]
+    return run_together(trips.sparkSession, steps)
+
+
 def _set_aside(rejected: DataFrame, strict: bool) -> tuple[DataFrame, Counter[str]]:
     """Store the trips that break a rule, and count them per file."""
     # They are few but scattered. Without rebalancing, every task of the scan would write a tiny file.

@@ -90,7 +90,7 @@ class Star:
             "passenger_count",
             "1L AS trip_count",
         )
-        return cls(trips, stored_code_dimensions(warehouse), warehouse.period, warehouse.editions)
+        return cls(trips, stored_code_dimensions(warehouse), warehouse.live_period, warehouse.editions)
 
     @property
     def spark(self) -> SparkSession:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import reduce
+from typing import Any, Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField
 
@@ -12,10 +16,22 @@ from tripmart.period import Period
 from tripmart.sources.files import Folder, join
 from tripmart.sources.inputs import Inputs, MissingInputsError
 from tripmart.sources.journal import JOURNAL_FOLDER
-from tripmart.sources.schemas import BIGINT, BOOLEAN, CLEAN_TRIPS, DATE, SMALLINT, TEXT, WALL_CLOCK, struct
-from tripmart.sources.table_folder import Table, TableFolder
+from tripmart.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    CLEAN_TRIPS,
+    DATE,
+    SMALLINT,
+    TEXT,
+    TOTAL,
+    TRIP_FEED,
+    WALL_CLOCK,
+    struct,
+)
+from tripmart.sources.table_folder import STAGED_FOLDER, Partitions, Table, TableFolder
 
 WAREHOUSE_FOLDER = "warehouse"
+ARCHIVE_FOLDER = "archive"
 
 
 def _column(name: str, data_type: DataType, comment: str, bookkeeping: bool = False) -> StructField:
@@ -91,16 +107,39 @@ FACT_TRIP = Table(
         _column("pickup_at", WALL_CLOCK, "Exact pickup time", bookkeeping=True),
         _column("dropoff_at", WALL_CLOCK, "Exact drop-off time", bookkeeping=True),
         _column("source_file", TEXT, "Monthly file that held the trip", bookkeeping=True),
+        _column("segment", TEXT, "Folder: the file's name, a compacted month or a block of the feed", bookkeeping=True),
     ),
-    partition_by=("source_file",),
+    partition_by=("segment",),
 )
 
+# The source_file of the meter feed's facts. No real file has a slash in its name.
+FEED_SOURCE = "meter/feed"
+
 REJECTED_TRIPS = Table(
     "rejected_trips",
     struct(*CLEAN_TRIPS, _column("reason", TEXT, "First warehouse rule that the trip breaks")),
     partition_by=("source_file",),
 )
 
+REJECTED_REVISIONS = Table("rejected_zone_revisions", struct(*_LOCATION, reason=TEXT))
+
+FIGURES_BEFORE = Table("figures_before_reissue", struct(source_file=TEXT, month=SMALLINT, trips=BIGINT, revenue=TOTAL))
+
+# The codes that were listed when each file's trips were last screened.
+CODES_AT_LOAD = Table("codes_at_load", struct(rule=TEXT, code=BIGINT, source_file=TEXT), partition_by=("source_file",))
+
+# The current message of every trip of the feed, whether it is a fact or not.
+FEED_TRIPS = Table("feed_trips", struct(*TRIP_FEED, trip_id=BIGINT, segment=TEXT), partition_by=("segment",))
+
+REJECTED_FEED_TRIPS = Table("rejected_feed_trips", struct(*TRIP_FEED, reason=TEXT, segment=TEXT), ("segment",))
+
+# What the maintenance jobs keep beside the star schema, and a full load makes void.
+SIDE_TABLES = (REJECTED_REVISIONS, FIGURES_BEFORE, CODES_AT_LOAD, FEED_TRIPS, REJECTED_FEED_TRIPS)
+
+ARCHIVED_FACTS = Table(FACT_TRIP.name, struct(*FACT_TRIP.schema[:-1], move=BIGINT), partition_by=("move",))
+
+ARCHIVED_HOURS = Table(DIM_TIME.name, struct(*DIM_TIME.schema, move=BIGINT), partition_by=("move",))
+
 STAR_TABLES = {
     table.name: table
     for table in (DIM_PAYMENT, DIM_SERVICE, DIM_PICKUP_LOCATION, DIM_DROPOFF_LOCATION, DIM_TIME, FACT_TRIP)
@@ -124,6 +163,7 @@ class Warehouse(TableFolder):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, join(output_dir, WAREHOUSE_FOLDER))
+        self._output_dir = output_dir
 
     @staticmethod
     def exists(spark: SparkSession, source: str | Inputs) -> bool:
@@ -136,7 +176,8 @@ class Warehouse(TableFolder):
         warehouse = cls(spark, output_dir)
         if not warehouse.journal.version:
             raise MissingInputsError([warehouse.root.path])
-        if not warehouse.is_loaded or warehouse.unfinished_files or warehouse.journal.notes.get("staged"):
+        pending = any(map(warehouse.journal.notes.get, ["staged", "swap"]))
+        if not warehouse.is_loaded or warehouse.unfinished_files or pending:
             raise UnfinishedLoadError(f"The last job that wrote to {warehouse.root.path} has not finished")
         return warehouse
 
@@ -146,8 +187,15 @@ class Warehouse(TableFolder):
 
     @property
     def period(self) -> Period:
+        """The pickups that loads accept."""
         return Period.parse(self.journal.notes["period"])
 
+    @property
+    def live_period(self) -> Period:
+        """The period without the days that have been archived."""
+        first_day = date.fromisoformat(self.journal.notes.get("live_from") or str(date.min))
+        return Period(min(max(first_day, self.period.start), self.period.last_day), self.period.end)
+
     @property
     def ledger(self) -> dict[str, dict[str, int]]:
         """For each loaded file, how many ``facts`` it gave and how many clean trips were ``rejected``."""
@@ -164,9 +212,28 @@ class Warehouse(TableFolder):
         return self.journal.notes.get("unfinished", [])
 
     @property
-    def reissued_files(self) -> list[str] | None:
-        """The files that the last reissue replaced; None if there was none, or it has not finished."""
-        return self.journal.notes.get("reissued_files")
+    def reissued_files(self) -> dict[str, str]:
+        """Every file that a reissue has replaced, with the fingerprint of the edition that is loaded."""
+        return self.journal.notes.get("reissued_files", {})
+
+    @property
+    def compacted(self) -> dict[str, bool]:
+        """The segments that hold a month's facts of many files, and whether each is still in its order."""
+        return self.journal.notes.get("compacted", {})
+
+    @property
+    def moves(self) -> list[int]:
+        """The partitions of the archive whose rows have left this warehouse."""
+        return self.journal.notes.get("moves", [])
+
+    @property
+    def archive(self) -> TableFolder:
+        return TableFolder(self.spark, join(self._output_dir, ARCHIVE_FOLDER))
+
+    @property
+    def staged_segments(self) -> Folder:
+        """Where new segments wait for ``swap_segments``."""
+        return Folder(self.spark, self.root / join(STAGED_FOLDER, "segments"))
 
     @property
     def last_trip_id(self) -> int:
@@ -180,6 +247,50 @@ class Warehouse(TableFolder):
         """One of the six tables."""
         return self.read(STAR_TABLES[name]).selectExpr(*star_columns(STAR_TABLES[name]))
 
+    def archived(self, table: Table) -> DataFrame:
+        """The rows of ``ARCHIVED_FACTS`` or ``ARCHIVED_HOURS``."""
+        return self.archive.read(table, self.moves).drop("move")
+
+    def all_hours(self) -> DataFrame:
+        """Every hour that has a time id, live or archived."""
+        live = self.read(DIM_TIME)
+        return live.union(self.archived(ARCHIVED_HOURS)).distinct() if self.moves else live
+
+    def facts_of(self, names: Collection[str] | None = None) -> DataFrame:
+        """The facts of some monthly files, or of all, wherever they lie by now."""
+        facts = self.read(FACT_TRIP, None if names is None else [*names, *self.compacted]).drop("segment")
+        facts = facts.union(self.archived(ARCHIVED_FACTS)) if self.moves else facts
+        origin = F.col("source_file")
+        return facts.where(origin != FEED_SOURCE if names is None else origin.isin(list(names)))
+
+    def remove_facts(
+        self,
+        unwanted: Column,
+        segments: Partitions = None,
+        along_with: Mapping[Table, DataFrame] | None = None,
+        **notes: Any,
+    ) -> None:
+        """``rewrite`` those of the segments that hold unwanted facts, together with any other changes."""
+        touched = FACT_TRIP.partitions_of(self.read(FACT_TRIP, segments).where(unwanted))
+        changes = {FACT_TRIP: self.read(FACT_TRIP, touched).where(~unwanted), **(along_with or {})}
+        in_order = {segment: ordered and segment not in touched for segment, ordered in self.compacted.items()}
+        self.rewrite(changes, touched, compacted=in_order, **notes)
+
+    def swap_segments(self, old: Collection[str], new: Collection[str]) -> None:
+        """Let staged, compacted segments take the place of old ones. Their files are moved, and so stay as they are."""
+        remaining = {segment: ordered for segment, ordered in self.compacted.items() if segment not in old}
+        self.journal.update(swap={"old": old, "new": new}, compacted=remaining | dict.fromkeys(new, True))
+        self.resume()
+
+    def resume(self) -> Self:
+        if swap := self.journal.notes.get("swap"):
+            for name in self.staged_segments.names():
+                if unquote(name).removeprefix("segment=") in swap["new"]:
+                    self.staged_segments.publish(name, Folder(self.spark, self.root / FACT_TRIP.name))
+            self.replace(FACT_TRIP, self.read(FACT_TRIP, []), swap["old"])
+            self.journal.update(swap=None)
+        return super().resume()
+
     def row_counts(self) -> DataFrame:
         """The size of each table as it is stored."""
         counts = [

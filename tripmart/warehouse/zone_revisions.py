@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from tripmart.functions.rules import all_hold, first_broken
 from tripmart.sources.files import join
 from tripmart.sources.inputs import Inputs
-from tripmart.sources.schemas import TEXT, struct
 from tripmart.sources.scratch import output_folder, write_table
-from tripmart.sources.table_folder import Table
 from tripmart.warehouse.constraints import LOCATION_RULES
 from tripmart.warehouse.dimensions import location_columns, location_dimension
-from tripmart.warehouse.tables import DIM_DROPOFF_LOCATION, DIM_PICKUP_LOCATION, Warehouse
+from tripmart.warehouse.tables import DIM_DROPOFF_LOCATION, DIM_PICKUP_LOCATION, REJECTED_REVISIONS, Warehouse
 
 REVISION_RULES = {**LOCATION_RULES.limits, "valid_from_missing": "valid_from IS NOT NULL"}
 
-REJECTED_REVISIONS = Table("rejected_zone_revisions", struct(*DIM_PICKUP_LOCATION.schema, reason=TEXT))
-
 
 def upsert_zone_dimension(spark: SparkSession, source: str | Inputs, output_dir: str | None = None) -> DataFrame:
     """Merge ``zone_revisions`` into both location dimensions: rename zones, add new ones, and delete none.
