@@ -13,7 +13,7 @@ compared by 64-bit hashes, and whole sets by 128-bit ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +35,8 @@ from tripmart.sources.scratch import materialize, materialize_measuring
 SIDE_WEIGHT = 2**17
 SET_WEIGHT = 128
 
+SIZES = "doc_id long, text_hash long, n_shingles long, digest binary"
+SETS = "doc_id long, shingles array<long>"
 CAMP_PAIR = ["left_camp", "right_camp"]
 
 
@@ -66,12 +68,13 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     found = _candidates(documents, words, PartEnum(percent))
     tried = materialize(
         found.anchors.join(found.sets, "doc_id")
-        .join(found.sets.toDF("anchor", "anchor_size", "anchor_shingles"), "anchor")
+        .join(found.sets.toDF("anchor", "size", "anchor_shingles"), "anchor")
         .withColumn("overlap", F.size(F.array_intersect("shingles", "anchor_shingles")))
-        .selectExpr("doc_id", "anchor", f"{100 + percent}L * overlap >= {percent} * (n_shingles + anchor_size) AS linked")
+        .withColumn("linked", 100 * F.col("overlap").cast("long") >= percent * F.expr("n_shingles + size - overlap"))
+        .select("doc_id", "anchor", "linked")
     )
     known = connected_components(tried.where("linked").drop("linked"))
-    settled = known.selectExpr("explode(array(node, component)) AS doc_id", "struct(true AS linked, component AS id) camp")
+    settled = known.selectExpr("explode(array(node, component)) AS doc_id", "(true AS linked, component AS id) AS camp")
     camps = settled.union(_unlinked_camps(tried)).groupBy("doc_id").agg(F.max("camp").alias("camp"))
     further = _compare_camps(found, camps, partial(_tile_components, percent=percent), "doc_id long, other_id long")
     components = connected_components(known.union(further).union(found.copies.select("doc_id", "original")))
@@ -97,15 +100,16 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
     if words < 1:
         raise ValueError("A shingle needs at least one word")
     texts = texts_of(documents, "xxhash64(text) AS text_hash")
-    sizes = map_batches(texts, partial(_sizes, words=words), "doc_id long, text_hash long, n_shingles long, digest binary")
+    sizes = map_batches(texts, partial(_sizes, words=words), SIZES)
     sizes, (shingles,) = materialize_measuring(sizes, "coalesce(sum(n_shingles), 0)")
     copies = _copies(sizes)
     originals = without(texts, copies.select("doc_id", "text_hash")).where("doc_id IS NOT NULL").drop("text_hash")
 
     sign = partial(_signatures, words=words, scheme=scheme)
-    shared = materialize(shared_hashes(originals, sign, ["doc_id", "band", "spare"], shingles))
+    in_order = originals.sortWithinPartitions("doc_id", "text")
+    shared = materialize(shared_hashes(in_order, sign, ["doc_id", "band", "spare"], shingles))
     hopeful = shared.groupBy("doc_id", "band", "spare").count().where("count > spare").select("doc_id")
-    sets = map_batches(among(originals, materialize(hopeful)), partial(_sets, words=words), "doc_id long, shingles array<long>")
+    sets = map_batches(among(originals, materialize(hopeful)), partial(_sets, words=words), SETS)
     sets = sets.selectExpr("doc_id", "bigint(size(shingles)) AS n_shingles", "shingles")
     sets, (shingles,) = materialize_measuring(sets, "coalesce(sum(n_shingles), 0)")
 
@@ -116,7 +120,8 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
 
 
 def _copies(sizes: DataFrame) -> DataFrame:
-    groups = sizes.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    groups = sizes.where("n_shingles > 0").groupBy("digest")
+    groups = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1").drop("n"))
     copies = sizes.join(broadcast_if_small(repeated), "digest").where("doc_id != original")
     return materialize(copies.select("doc_id", "text_hash", "original"))
@@ -124,9 +129,10 @@ def _copies(sizes: DataFrame) -> DataFrame:
 
 def _rarest(shared: DataFrame) -> DataFrame:
     """Drop the signatures that each set can spare, most common first, and add each one's ``first_holder``."""
-    counts = materialize(shared.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder")))
+    counts = shared.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
+    counted = shared.join(materialize(counts.where("holders > 1")), "hash")
     most_common_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "hash")
-    ranked = shared.join(counts.where("holders > 1"), "hash").withColumn("place", F.dense_rank().over(most_common_first))
+    ranked = counted.withColumn("place", F.dense_rank().over(most_common_first))
     return materialize(ranked.where("place > spare").select("doc_id", "hash", "first_holder"))
 
 
@@ -134,8 +140,11 @@ def _unlinked_camps(anchors: DataFrame) -> DataFrame:
     return anchors.selectExpr("doc_id", "struct(false AS linked, anchor AS id) AS camp")
 
 
-def _compare_camps(found: _Candidates, camps: DataFrame, compare: partial, schema: str) -> DataFrame:
-    """Bring each set before the camps with which it shares a signature. Large camps are cut into several tiles."""
+def _compare_camps(found: _Candidates, camps: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """Bring each set before the camps with which it shares a signature. Large camps are cut into several tiles.
+
+    The camps of a signature are few however many hold it: no holder's anchor lies above the first holder.
+    """
     held = found.signatures.join(broadcast_if_small(materialize(camps)), "doc_id")
     holders = held.groupBy("hash").agg(F.collect_set("camp").alias("camps"), F.count("*").alias("n"))
     contested = materialize(holders.where("size(camps) > 1 OR n > 1 AND NOT camps[0].linked").drop("n"))

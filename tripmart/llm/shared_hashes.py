@@ -38,6 +38,8 @@ def shared_hashes(
     ``expected`` is about the number of all hashes, and sets the number of buckets. The holders of a hot hash do not
     meet: each load sends its own to a bucket of its own, and one of them also to the hash's usual bucket, as a
     witness for lone holders elsewhere. That one's row may therefore come twice.
+
+    A task that runs again must form the same loads, so the rows must be stored or sorted within their partitions.
     """
     buckets = max(shuffle_partitions(rows.sparkSession), -(-expected // HASHES_PER_BUCKET))
     pack = partial(_pack, holdings=holdings, buckets=buckets)
