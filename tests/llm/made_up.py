@@ -44,7 +44,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9003, " \t\r\n "),
         (9004, prose(9004, 30_000)),
         (9005, "x" * 20_000),
-        (9006, "Ünïcode    İstanbul K 数据 🙂\n\n  it's <|endoftext|>  tail \x00\x1f "),
+        (9006, "Ünïcode\xa0 \u2003 İstanbul \u212a 数据 🙂\n\n  it's <|endoftext|>  tail \x00\x1f "),
         (None, prose(9007, 40)),
         (-(2**63), prose(9008, 40)),
         (2**63 - 1, prose(9008, 40)),

@@ -44,7 +44,9 @@ def test_held_out_documents_are_judged_right(spark, usual_tables):
     labels = read_table(spark, usual_tables, "labels")
     scores = score_quality(read_table(spark, usual_tables, "documents"), labels.where("doc_id % 2 = 0"))
     judged = scores.join(labels.where("doc_id % 2 = 1"), "doc_id").selectExpr(
-        "avg(int(keep)) FILTER (WHERE quality = 1)", "avg(int(keep)) FILTER (WHERE quality = 0)", "avg(pow(score - quality, 2))"
+        "avg(int(keep)) FILTER (WHERE quality = 1)",
+        "avg(int(keep)) FILTER (WHERE quality = 0)",
+        "avg(pow(score - quality, 2))",
     )
     good_kept, bad_kept, squared_error = judged.first()
     assert good_kept >= 0.98 and bad_kept <= 0.1 and squared_error < 0.02
@@ -54,7 +56,8 @@ def test_odd_rows_and_labels(spark):
     chance = random.Random(0)
     rows = [(n, junk(n) if n % 4 == 0 else prose(n, 60), chance.choice(["a", None]), None, n) for n in range(300)]
     odd = [(doc_id, text, None, "en", -(2**63)) for doc_id, text in odd_rows()]
-    labels = [(n, int(n % 4 > 0)) for n in range(200)] * 2 + [(1, 0), (None, 1), (201, None), (202, 7), (777, 0), (9001, 1)]
+    labels = [(n, int(n % 4 > 0)) for n in range(200)] * 2
+    labels += [(1, 0), (None, 1), (201, None), (202, 7), (777, 0), (9001, 1)]
     scores = score_quality(table(spark, rows + odd, DOCUMENTS), table(spark, labels, LABELS)).collect()
     assert len(scores) == len(rows + odd) and all(0 <= row.score <= 1 for row in scores)
     rejected = {row.doc_id for row in scores if not row.keep}

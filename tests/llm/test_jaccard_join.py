@@ -28,7 +28,7 @@ def hard_texts() -> list[str]:
         *(" ".join(long[start : start + 130]) for start in range(0, 200, 12)),
         *(" ".join(long[400 : 400 + words]) for words in [*range(1, 16), 44, 54, 67, 68, 84, 104, 129, 131, 132, 164]),
         *(f"{prose(3, 80)} {prose(100 + number, 2 + number % 30)}" for number in range(60)),
-        *("Tiny TEXT", "tiny\ttext ", "tiny text!", "É a", "é a", "a b", "a b", "la " * 50, "la " * 9),
+        *("Tiny TEXT", "tiny\ttext ", "tiny text!", "É a", "é a", "a\xa0b", "a b", "la " * 50, "la " * 9),
         edited(prose(9004, 30_000), 0.02, 1),
     ]
 
@@ -40,7 +40,12 @@ def classes_by_brute_force(rows: list[tuple]) -> Counter:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([(80, 3, 1), (50, 4, 2), (95, 1, 0), (100, 2, 1)]), st.integers(0, 99))
+@given(
+    common=st.integers(1, 600),
+    split=st.floats(0, 1),
+    shape=st.sampled_from([(80, 3, 1), (50, 4, 2), (95, 1, 0), (100, 2, 1)]),
+    seed=st.integers(0, 99),
+)
 def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(common, split, shape, seed):
     scheme = PartEnum(*shape)
     differences = common * 100 // scheme.percent - common

@@ -22,7 +22,7 @@ NAMES = [
     "the gnu\ngeneral,public   LICENSE and the apache license",
     "gnu general public",
     "gnu general public domain license general public license",
-    "admit license; mit licensed; mité license; mit license; MİT LICENSE",
+    "admit license; mit licensed; mité license; mit\xa0license; MİT LICENSE",
     "cc",
     prose(1, 5000) + " apache license",
 ]

@@ -62,7 +62,7 @@ def test_secrets_are_located_and_look_alikes_are_dismissed(spark, secret_filter)
     scan = scan_secrets(documents(spark, rows), secret_filter)
     assert not re.search("Python|Pandas|Arrow|Join", physical_plan(scan))
     found = scan.orderBy("doc_id", "start").collect()
-    values = [texts[1 if row.doc_id is None else row.doc_id][row.start :][: row.length] for row in found if row.is_secret]
+    values = [dict(rows)[row.doc_id][row.start :][: row.length] for row in found if row.is_secret]
     assert values == [SECRETS[1][1], *2 * [value for _, value in SECRETS]]
     assert sum(not row.is_secret for row in found) == 2 * len(LOOK_ALIKES)
 
@@ -79,8 +79,10 @@ def test_redaction_changes_nothing_but_the_secrets(spark, secret_filter):
 
 
 def test_a_team_can_teach_the_forest_its_own_verdicts(spark):
-    findings = [(HEX[n : n + 32], "token=", "", path, path == ".env") for n in range(60) for path in (".env", "tests/a.py")]
-    own = train_secret_filter(table(spark, [*findings, (None,) * 5, (None, None, None, None, False)], FINDINGS), trees=9)
+    paths = {".env": True, "tests/a.py": False}
+    findings = [(HEX[start : start + 32], "token=", "", *verdict) for start in range(60) for verdict in paths.items()]
+    findings += [(None, None, None, None, None), (None, None, None, None, False)]
+    own = train_secret_filter(table(spark, findings, FINDINGS), trees=9)
     rows = [(1, f"token={HEX[:32]}", "prod/.env"), (2, f"token={HEX[:32]}", "tests/b.py")]
     verdicts = scan_secrets(table(spark, rows, "doc_id long, text string, file string"), own, path="file")
     assert dict(verdicts.select("doc_id", "is_secret").collect()) == {1: True, 2: False}
@@ -96,4 +98,4 @@ def test_the_corpus_loses_its_tokens_and_nothing_else(spark, usual_tables, secre
 def test_empty_tables(spark, secret_filter):
     assert scan_secrets(documents(spark, []), secret_filter).collect() == []
     untrained = train_secret_filter(table(spark, [], FINDINGS))
-    assert [row.is_secret for row in scan_secrets(documents(spark, [(1, LOOK_ALIKES[0])]), untrained).collect()] == [True]
+    assert scan_secrets(documents(spark, [(1, LOOK_ALIKES[0])]), untrained).first().is_secret

@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from tripmart.llm import batches
 from tripmart.llm.tokens import Encoder, vocabulary_path
 
-PARTS = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "　", " ", "'s", "é", "à", "ß", "数"]
-TEXTS = st.lists(st.sampled_from([*PARTS, "a", "the", "42", "!?", "🙂", "<|endoftext|>"]) | st.text(max_size=3)).map("".join)
+BLANKS = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+VISIBLE = ["a", "the", "42", "!?", "'s", "é", "à", "ß", "数", "🙂", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(BLANKS + VISIBLE) | st.characters(categories=["Z"]) | st.text(max_size=3)).map("".join)
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -19,8 +19,8 @@ LAYOUT = {"sequence_length": 64, "sequences_per_shard": 100}
 
 
 def encoded(texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(vocabulary_path()).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*encoding.ids, 50256] for encoding in encodings]
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 50256] for text in texts]
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 17, 256, 257, 10_001])

@@ -31,8 +31,8 @@ def replayed(entries: list[tuple], url: str, moment: datetime) -> tuple:
     address, claims = urlsplit(url), []
     for (name, pattern), action in standing.items():
         domain, *segments = pattern.split("/")
-        covers = f".{address.hostname}".endswith(f".{domain}") and address.path.split("/")[1:][: len(segments)] == segments
-        if covers and action != "remove":
+        in_domain = f".{address.hostname}".endswith(f".{domain}")
+        if in_domain and address.path.split("/")[1:][: len(segments)] == segments and action != "remove":
             claims.append((domain.count("."), len(segments), action, name, pattern))
     *_, action, name, pattern = max(claims, default=(None,) * 5)
     return action == "block", len(claims), name, pattern, action
@@ -43,15 +43,14 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
     hosts = ["a.example", "www.a.example", "x.www.a.example", "ba.example", "b.test"]
     paths = ["", "/news", "/news/2024", "/newsletter"]
     moments = [at(chance.choice([0.25, 6, 900]) * chance.randrange(24)) for _ in range(60)]
+    pick = chance.choice
     entries = [
-        (chance.choice("pq"), chance.choice(hosts) + chance.choice(paths), chance.choice(ACTIONS), chance.choice(moments))
-        + (chance.choice([None, None, chance.choice(moments)]),)
+        (pick("pq"), pick(hosts) + pick(paths), pick(ACTIONS), pick(moments), pick([None, None, pick(moments)]))
         for _ in range(400)
     ]
     nudges = [timedelta(microseconds=step) for step in (-1, 0, 1)]
     captures = [
-        (number, f"https://{chance.choice(hosts)}{chance.choice(paths)}?q=/x", chance.choice(moments) + chance.choice(nudges))
-        for number in range(600)
+        (number, f"https://{pick(hosts)}{pick(paths)}?q=/x", pick(moments) + pick(nudges)) for number in range(600)
     ]
     judged = judge_captures(table(spark, captures, CAPTURES), table(spark, entries + entries[:50], ENTRIES))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(judged))
@@ -68,8 +67,9 @@ def test_odd_urls_and_entries(spark):
         ("p", "good.example", "unheard of", at(1), None),
         ("p", "good.example", "block", None, None),
     ]
-    blocked = ["https://me@WWW.bad.example.:8080/a//b#c", " bad.example", "http://[::1]:80/", "//bad.example" + "/x" * 50_000]
-    passed = [None, "", "???", "https://good.example/bad.example", "https://bad.example@good.example", "http://notbad.example"]
+    blocked = ["https://me@WWW.bad.example.:8080/a//b#c", " bad.example", "http://[::1]:80/"]
+    blocked.append("//bad.example" + "/x" * 50_000)
+    passed = [None, "", "???", "//good.example/bad.example", "ftp://bad.example@good.example", "//notbad.example"]
     captures = [(number, url, at(2)) for number, url in enumerate(blocked + passed)]
     captures += [captures[0], (None, blocked[0], at(2)), (99, blocked[0], None)]
     judged = judge_captures(table(spark, captures, CAPTURES), table(spark, entries, ENTRIES)).collect()

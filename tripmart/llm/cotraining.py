@@ -46,7 +46,7 @@ class CoTraining:
 
     ``max_labelled`` bounds the labelled documents that are used, drawn by a hash of their id. One in
     ``calibrate_one_in`` of them is held out for calibration. In each of the ``exchanges``, a view hands over its
-    ``examples_per_class`` surest documents of each class, as far as their calibrated probability reaches ``confidence``.
+    ``examples_per_class`` surest documents of each class, if their calibrated probability reaches ``confidence``.
     """
 
     max_labelled: int = 20_000
@@ -72,7 +72,7 @@ def score_quality(
     threshold: float = 0.5,
     settings: CoTraining = CoTraining(),
 ) -> DataFrame:
-    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and from the unlabelled documents, and score all documents.
+    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and from the unlabelled documents, then score them all.
 
     Returns ``doc_id``, each view's probability of good quality (``content_score``, ``metadata_score``), the combined
     ``score``, and ``keep``, which is true from ``threshold`` on. Labelled documents are scored like any other. The
@@ -88,7 +88,8 @@ def score_quality(
 
 def describe(documents: DataFrame, labels: DataFrame, metadata: Sequence[str], max_labelled: int) -> DataFrame:
     """Store both views of every document, with the ``label`` of at most ``max_labelled`` of them."""
-    votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     sample = votes.where("vote IN (0, 1)").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     with_traits = documents.select("doc_id", "text", metadata_traits(documents, metadata).alias("metadata"))
     rows = texts_of(with_traits, "metadata", "xxhash64(text, metadata) AS row_key")
@@ -166,7 +167,8 @@ def _propose(batches: Batches, models: dict[str, Logistic], known: np.ndarray, c
             odds = model.log_odds(_matrix(new, view))
             judged = new.set_column(new.schema.get_field_index("label"), "label", pa.array((odds > 0).astype(np.int32)))
             judged = judged.append_column("teacher", pa.repeat(view, len(new)))
-            yield judged.append_column("sureness", pa.array(np.abs(odds))).filter(probability(np.abs(odds)) >= confidence)
+            judged = judged.append_column("sureness", pa.array(np.abs(odds)))
+            yield judged.filter(probability(np.abs(odds)) >= confidence)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:

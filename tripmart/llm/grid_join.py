@@ -61,21 +61,21 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95, bloc
         raise ValueError("The cosine must lie between -1 and 1, and a block cannot be empty")
     epsilon = math.sqrt(2 - 2 * min_cosine) + ROUNDING_MARGIN
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
-    vectors = rows.where(COMPARABLE).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    copies = rows.where(COMPARABLE).groupBy("embedding")
+    vectors = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     vectors, (count,) = materialize_measuring(vectors, "count(*)")
     ordered = _in_grid_order(vectors, epsilon).withColumn("block", F.expr(f"rank DIV {block_vectors}"))
 
     pairs = _near_blocks(ordered, -(-count // block_vectors), epsilon)
-    tiles = ordered.join(
-        broadcast_if_small(materialize(pairs.withColumn("block", F.expr("explode(array_distinct(array(a, b)))")))), "block"
-    )
+    sides = materialize(pairs.withColumn("block", F.expr("explode(array_distinct(array(a, b)))")))
+    tiles = ordered.join(broadcast_if_small(sides), "block")
     compare = partial(_compare_blocks, min_cosine=min_cosine, epsilon=epsilon)
     found = materialize(map_groups(tiles, ["a", "b"], compare, "rank long, node long, links long, partner long"))
 
     results = (
         ordered.join(found.groupBy("rank").agg(F.sum("links").alias("links")), "rank", "left")
         .join(connected_components(found.select("node", "partner")), "node", "left")
-        .selectExpr(f"{DIGEST} AS digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(component, node) lowest")
+        .selectExpr(f"{DIGEST} AS digest", "copies - 1 + nvl(links, 0) AS links", "nvl(component, node) AS lowest")
     )
     return (
         rows.selectExpr("vec_id", f"IF(vec_id IS NOT NULL, {DIGEST}, NULL) AS digest")
@@ -103,7 +103,8 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
             units = _units(Ragged.of_lists(batch["embedding"]), np.arange(len(batch)))
             yield np.vstack([units.sum(axis=0), units.T @ units])
 
-    means = summed(vectors.select("embedding").where(F.size("embedding") == length), moments, (length + 1, length)) / count
+    usual = vectors.select("embedding").where(F.size("embedding") == length)
+    means = summed(usual, moments, (length + 1, length)) / count
     axes = np.linalg.eigh(means[1:] - np.outer(means[0], means[0])).eigenvectors[:, ::-1]
     return np.pad(axes, ((0, 0), (0, GRID_AXES)))[:, :GRID_AXES]
 

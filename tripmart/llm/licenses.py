@@ -138,7 +138,7 @@ def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataF
     index = grams.where(f"gram_size = greatest({GRAM_SIZES[0]}, least(template_words, {GRAM_SIZES[-1]}))").where(
         "position = 0 OR position + gram_size <= template_words"
     )
-    index = index.selectExpr(*columns, "template_words", "position template_position", "gram template_gram", "gram_hash")
+    index = index.drop("gram_size").withColumnsRenamed({"position": "template_position", "gram": "template_gram"})
     stored, (too_short,) = materialize_measuring(index, f"count_if(template_words < {GRAM_SIZES[0]})")
     if too_short:
         raise ValueError(f"A template needs at least {GRAM_SIZES[0]} words")

@@ -54,7 +54,8 @@ def content_view(texts: pa.Array) -> np.ndarray:
                 buckets.max(),
             )
             transitions = np.bincount(text[:-1] * KINDS + text[1:], minlength=KINDS**2)
-            view[row] = np.concatenate([np.divide(repetition, len(words)), transitions / len(text), buckets / len(words)])
+            shares = np.divide(repetition, len(words)), transitions / len(text), buckets / len(words)
+            view[row] = np.concatenate(shares)
     return np.sqrt(view)
 
 
@@ -87,7 +88,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, view: np.ndarray, labels: np.ndarray, penalty: float, towards: float = 0.0) -> Logistic:
-        """Newton's method with step halving. The penalty draws all weights to ``towards``, and the bias lightly to 0."""
+        """Newton's method with step halving. The penalty draws the weights to ``towards``, and the bias a bit to 0."""
         rows = np.column_stack([view, np.ones(len(view))])
         penalties, centre = np.r_[np.full(view.shape[1], penalty), 0.1], np.r_[np.full(view.shape[1], towards), 0]
 

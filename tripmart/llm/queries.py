@@ -39,7 +39,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def best_fit_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards. They are balanced by bytes, so a document has no fixed place in 17."""
     shards = assign_shards(read_table(spark, folder, "documents"), shards=16)
-    return shards.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return shards.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,9 @@ ISSUED_FORMATS = (
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
 )
 ASSIGNED_VALUE = (
-    rf"""(?<=[=:"']|[=:] )(?<=(?i:{SECRET_WORDS})["']? {{0,3}}[=:] ?["']?)[^\s"'`,;&<>(){{}}\[\]=][^\s"'`,;&<>(){{}}\[\]]{{5,}}+"""
+    r"""(?<=[=:"']|[=:] )"""  # A quick test, since the next one is slow.
+    rf"""(?<=(?i:{SECRET_WORDS})["']? {{0,3}}[=:] ?["']?)"""
+    r"""(?!=)[^\s"'`,;&<>(){}\[\]]{6,}+"""
 )
 URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{3,}+(?=@)"
 LONG_TOKEN = r"(?<![+/])(?=[A-Za-z+/_-]*+[0-9])[\w+/-]{16,}+={0,2}(?![=:])"

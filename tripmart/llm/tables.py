@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.files import join, literal
-from tripmart.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
