@@ -44,9 +44,10 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     space = latent_space.fit_latent_space(rows, frequencies, passages, 4)
 
     terms, _ = latent_space.as_passages(latent_space.plain_words(pa.array(texts)), 32)
-    counts = (terms[:, :, None] == np.unique(terms)).sum(axis=1)
-    assert passages == 200 and frequencies[np.unique(terms)].tolist() == (counts > 0).sum(axis=0).tolist()
-    exact = np.linalg.svd(counts * space.weights[np.unique(terms)], compute_uv=False)[:4]
+    used = np.unique(terms[terms != latent_space.NO_TERM])
+    counts = (terms[:, :, None] == used).sum(axis=1)
+    assert passages == 200 and frequencies[used].tolist() == (counts > 0).sum(axis=0).tolist()
+    exact = np.linalg.svd(counts * space.weights[used], compute_uv=False)[:4]
     assert np.linalg.norm(space.project(terms), axis=0) == pytest.approx(exact, rel=0.02)
 
 
@@ -63,6 +64,14 @@ def test_recall_with_many_more_items_than_dimensions(spark, monkeypatch):
     assert sum(leak.doc_id >= 400 for leak in leaks) >= 0.9 * 400
 
 
+def test_short_items_are_found_amid_boilerplate_and_repeated_words(spark):
+    items = [(number, f"the of {prose(number, 11)} and a", None) for number in range(150)]
+    frames = [prose(777, 40), "spam " * 40]
+    rows = [(150 * n + i, f"{frame} {text} {frame}") for n, frame in enumerate(frames) for i, text, _ in items]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
+    assert {(leak.doc_id, leak.item_id) for leak in leaks} == {(doc_id, doc_id % 150) for doc_id in range(300)}
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer_and_odd_rows_are_harmless(spark):
     question = [f"term{number}" for number in range(30)]
     loose = " ".join(word if place % 5 < 3 else "the" for place, word in enumerate(question))

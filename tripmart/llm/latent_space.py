@@ -1,6 +1,7 @@
 """Passages as TF-IDF vectors, and a latent space for them from a distributed randomised SVD.
 
-A set of passages is a matrix of term numbers with one row per passage, filled up with ``NO_TERM``.
+A set of passages is a matrix of term numbers with one row per passage, filled up with ``NO_TERM``. A term counts
+once in a row, so that a word which is repeated over and over cannot drown out its neighbours.
 """
 
 from __future__ import annotations
@@ -36,8 +37,15 @@ class LatentSpace:
         return _times(passages, self.term_vectors)
 
     def mass(self, passages: np.ndarray) -> np.ndarray:
-        """The squared length that each passage has before it is projected, if no term is repeated."""
-        return np.square(self.weights)[passages].sum(axis=1)
+        """The squared length that each passage has before it is projected."""
+        return np.square(self.weights[passages]).sum(axis=1)
+
+    def shared_mass(self, passages: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The exact product of each passage with the other passage in the same row."""
+        shared = np.zeros(passages.shape, bool)
+        for terms in others.T:
+            shared |= passages == terms[:, None]
+        return self.mass(np.where(shared, passages, NO_TERM))
 
 
 def plain_words(texts: pa.Array) -> Ragged:
@@ -51,7 +59,9 @@ def as_passages(words: Ragged, width: int, least_rows: int = 0) -> tuple[np.ndar
     terms = np.full(bounds[-1] * width, NO_TERM, np.int32)
     places = np.arange(len(words.values)) + np.repeat((bounds * width - words.bounds)[:-1], words.lengths)
     terms[places] = words.values >> (64 - TERM_BITS)
-    return terms.reshape(-1, width), bounds
+    rows = np.sort(terms.reshape(-1, width))
+    rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = NO_TERM
+    return rows, bounds
 
 
 def passage_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -59,8 +69,8 @@ def passage_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Batches) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
-            passages = np.sort(as_passages(plain_words(batch["text"]), PASSAGE_WORDS)[0])
-            counts = np.bincount(passages[np.diff(passages, prepend=-1) != 0], minlength=NO_TERM + 1)
+            passages, _ = as_passages(plain_words(batch["text"]), PASSAGE_WORDS)
+            counts = np.bincount(passages.ravel(), minlength=NO_TERM + 1)
             counts[NO_TERM] = len(passages)
             yield counts
 
