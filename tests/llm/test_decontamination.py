@@ -86,11 +86,11 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer_and_odd_rows_are_harmless
 def test_the_corpus_scan_finds_the_documents_that_hold_an_item(spark, usual_tables):
     items = [row.text for row in read_table(spark, usual_tables, "benchmark").collect()]
     texts = dict(read_table(spark, usual_tables, "documents").select("doc_id", "text").collect())
-    found = {row.doc_id: row.lcs_share for row in benchmark_leaks(spark, usual_tables).where("contaminated").collect()}
+    found = {row.doc_id for row in benchmark_leaks(spark, usual_tables).collect()}
     holding = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    assert holding and holding <= found.keys()
+    assert holding and holding <= found
     item_words = [words.tolist() for words in latent_space.plain_words(pa.array(items))]
-    for doc_id in found.keys() - holding:
+    for doc_id in found - holding:
         words = latent_space.plain_words(pa.array([texts[doc_id]])).values.tolist()
         assert any(common_subsequence(item, words) >= len(item) / 2 for item in item_words)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.cotraining import score_quality
-from tripmart.llm.decontamination import flag_contaminated
+from tripmart.llm.decontamination import find_leaks
 from tripmart.llm.grid_join import near_duplicate_vectors
 from tripmart.llm.jaccard_join import near_duplicate_classes
 from tripmart.llm.licenses import scan_licenses
@@ -45,8 +45,8 @@ def best_fit_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds items of the benchmark, and which."""
-    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """Each document that holds an item of the benchmark, with the item and the evidence."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
