@@ -69,8 +69,10 @@ def test_the_holders_of_a_hot_hash_are_spread_and_none_is_lost(spark):
     assert len({row.task for row in rows}) > 2
 
 
-def test_classes_equal_brute_force_in_small_tiles_and_without_broadcasts(spark, monkeypatch):
+def test_classes_equal_brute_force_on_the_paths_that_a_huge_corpus_takes(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SIDE_WEIGHT", 4000)
+    monkeypatch.setattr("tripmart.llm.shared_hashes.HASHES_PER_BUCKET", 2000)
+    monkeypatch.setattr("tripmart.llm.shared_hashes.MAX_SHUFFLED_BUCKETS", 3)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     texts = hard_texts()
     rows = [*zip(random.Random(0).sample(range(len(texts)), len(texts)), texts), *odd_rows()]

@@ -104,6 +104,11 @@ def summed(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], sh
     return total
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a flat schema such as ``"doc_id long, text string"``. Unlike Spark's parser, it works in a task."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows in slices of about ``SLICE_BYTES`` of ``text``. No slice is empty, and no text is cut."""
     for batch in filter(len, batches):

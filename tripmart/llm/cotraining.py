@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Batches, Ragged, map_batches, text_slices
+from tripmart.llm.batches import Batches, Ragged, column_names, map_batches, text_slices
 from tripmart.llm.quality_views import (
     CONTENT_FEATURES,
     Logistic,
@@ -129,8 +129,7 @@ def apply_model(views: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             odds = [classifier.log_odds(_matrix(batch, view)) for view, classifier in model.views.items()]
             combined = probability(sum(odds) - model.prior) * batch["has_words"].to_numpy(zero_copy_only=False)
-            names = [column.split()[0] for column in SCORES.split(",")]
-            yield pa.record_batch([batch["doc_id"], *map(probability, odds), combined], names)
+            yield pa.record_batch([batch["doc_id"], *map(probability, odds), combined], column_names(SCORES))
 
     return map_batches(views, score, SCORES)
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Batches, map_batches, text_slices
+from tripmart.llm.batches import Batches, column_names, map_batches, text_slices
 from tripmart.llm.length_patterns import Pattern, fitted_patterns, residual_patterns
 from tripmart.llm.ranking import ranked, with_stretch
 from tripmart.llm.tables import texts_of
@@ -51,7 +51,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     Ties go by ``doc_id`` and ``piece``, so the layout does not depend on the order of the rows. No pieces give no
     rows. A length that is null or outside 1 to ``sequence_length`` is refused.
     """
-    kept = [name for name in (column.split()[0] for column in PIECES.split(",")) if name in pieces.columns]
+    kept = [name for name in column_names(PIECES) if name in pieces.columns]
     stored = materialize(pieces.select(kept))
     histogram = np.zeros(sequence_length + 1, np.int64)
     usable_length = F.when(F.col("length").between(1, sequence_length), F.col("length"))

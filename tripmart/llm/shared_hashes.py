@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tripmart.llm.batches import Batches, Ragged, distinct, map_batches
+from tripmart.llm.batches import Batches, Ragged, column_names, distinct, map_batches
 from tripmart.llm.tables import shuffle_partitions
 
 # Some integers that describe a holder, and the unsigned 64-bit hashes that it holds.
@@ -26,9 +27,23 @@ Holding = tuple[Sequence[int], np.ndarray]
 HASHES_PER_LOAD = 1_000_000
 HASHES_PER_BUCKET = 2_000_000
 
+# Dealt into more buckets at once, a load would leave too few hashes per row. So beyond this, each bucket is dealt
+# again after the shuffle, and Spark's external sort brings the smaller buckets together.
+MAX_SHUFFLED_BUCKETS = 8192
+
 # A hash that a single load has this often is hot.
 HOT_REPEATS = 4
 
+PACKED = "bucket int, holders binary, counts binary, hashes binary"
+
+
+class _Load(NamedTuple):
+    """Some hashes and, as ``owners``, the row of ``holders`` that each belongs to."""
+
+    holders: np.ndarray
+    owners: np.ndarray
+    hashes: np.ndarray
+
 
 def shared_hashes(
     rows: DataFrame, holdings: Callable[[Batches], Iterable[Holding]], holder_columns: Sequence[str], expected: int
@@ -41,65 +56,87 @@ def shared_hashes(
 
     A task that runs again must form the same loads, so the rows must be stored or sorted within their partitions.
     """
-    buckets = max(shuffle_partitions(rows.sparkSession), -(-expected // HASHES_PER_BUCKET))
-    pack = partial(_pack, holdings=holdings, buckets=buckets)
-    packed = map_batches(rows, pack, "bucket int, holders binary, counts binary, hashes binary")
+    needed = -(-expected // HASHES_PER_BUCKET)
+    buckets = min(max(shuffle_partitions(rows.sparkSession), needed), MAX_SHUFFLED_BUCKETS)
+    packed = map_batches(rows, partial(_deal, holdings=holdings, buckets=buckets), PACKED)
+    packed = packed.repartitionById(buckets, "bucket")
+    if needed > buckets:
+        packed = map_batches(packed, partial(_deal_again, buckets=-(-needed // buckets)), PACKED)
+        packed = packed.sortWithinPartitions("bucket")
     columns = [*holder_columns, "hash"]
-    schema = ", ".join(f"{name} long" for name in columns)
-    return map_batches(packed.repartitionById(buckets, "bucket"), partial(_unpack_shared, columns=columns), schema)
+    return map_batches(packed, partial(_keep_shared, columns=columns), ", ".join(f"{name} long" for name in columns))
 
 
-def _pack(batches: Batches, holdings: Callable[[Batches], Iterable[Holding]], buckets: int) -> Batches:
+def _deal(batches: Batches, holdings: Callable[[Batches], Iterable[Holding]], buckets: int) -> Batches:
     draws = np.random.default_rng(TaskContext.get().partitionId())
-    for load in _loads(holdings(batches)):
-        holders = np.array([holder for holder, _ in load], np.int64)
-        hashes = np.concatenate([held for _, held in load])
-        owners = np.repeat(np.arange(len(load), dtype=np.int32), [len(held) for _, held in load])
-        targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
-
+    for holders, owners, hashes in _loads(holdings(batches)):
         hot = _hot_places(hashes)
         witnesses = hot[np.unique(hashes[hot], return_index=True)[1]]
-        hashes, owners, targets = (np.concatenate([column, column[witnesses]]) for column in (hashes, owners, targets))
-        targets[hot] = (targets[hot] + draws.integers(buckets)) % buckets
-
-        order = np.argsort(targets, kind="stable")
-        hashes, owners, targets = hashes[order], owners[order], targets[order]
-        packed = []
-        for start, end in pairwise(_run_bounds(targets).tolist()):
-            runs = _run_bounds(owners[start:end])
-            columns = holders[owners[start + runs[:-1]]], np.diff(runs).astype(np.int32), hashes[start:end]
-            packed.append((targets[start], *(column.tobytes() for column in columns)))
-        numbers, *contents = zip(*packed)
-        yield pa.record_batch(
-            [np.array(numbers, np.int32), *map(pa.array, contents)], ["bucket", "holders", "counts", "hashes"]
-        )
-
-
-def _unpack_shared(batches: Batches, columns: Sequence[str]) -> Batches:
-    bucket = list(filter(len, batches))
-    if not bucket:
-        return
+        hashes, owners = (np.concatenate([column, column[witnesses]]) for column in (hashes, owners))
+        targets = hashes % buckets
+        targets[hot] = (targets[hot] + int(draws.integers(buckets))) % buckets
+        yield _packed(_Load(holders, owners, hashes), targets)
+
+
+def _deal_again(batches: Batches, buckets: int) -> Batches:
+    for batch in filter(len, batches):
+        load = _unpacked([batch])
+        yield _packed(load, (load.hashes >> 32) % buckets)
+
+
+def _keep_shared(batches: Batches, columns: Sequence[str]) -> Batches:
+    stretches = (
+        batch.slice(start, end - start)
+        for batch in filter(len, batches)
+        for start, end in pairwise(_run_bounds(batch["bucket"].to_numpy()))
+    )
+    for _, bucket in groupby(stretches, lambda stretch: stretch["bucket"][0]):
+        holders, owners, hashes = _unpacked(list(bucket))
+        order = np.argsort(hashes)
+        repeats = np.diff(hashes[order]) == 0
+        shared = np.sort(order[np.r_[False, repeats] | np.r_[repeats, False]])
+        yield from pa.table([*holders[owners[shared]].T, hashes[shared].view(np.int64)], columns).to_batches(100_000)
+
+
+def _packed(load: _Load, targets: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, which names each holder once, with the count of its hashes there."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
+    hashes, owners, targets = load.hashes[order], load.owners[order], targets[order]
+    rows = []
+    for start, end in pairwise(_run_bounds(targets).tolist()):
+        runs = _run_bounds(owners[start:end])
+        columns = load.holders[owners[start + runs[:-1]]], np.diff(runs).astype(np.int32), hashes[start:end]
+        rows.append((targets[start], *(column.tobytes() for column in columns)))
+    numbers, *contents = zip(*rows)
+    return pa.record_batch([np.array(numbers, np.int32), *map(pa.array, contents)], column_names(PACKED))
+
+
+def _unpacked(batches: Sequence[pa.RecordBatch]) -> _Load:
     holders, counts, hashes = (
-        np.concatenate([Ragged.of_bytes(batch[name]).values for batch in bucket]).view(kind)
-        for name, kind in (("holders", np.int64), ("counts", np.int32), ("hashes", np.int64))
+        np.concatenate([Ragged.of_bytes(batch[name]).values for batch in batches]).view(kind)
+        for name, kind in (("holders", np.int64), ("counts", np.int32), ("hashes", np.uint64))
     )
-    order = np.argsort(hashes)
-    repeats = np.diff(hashes[order]) == 0
-    shared = np.sort(order[np.r_[False, repeats] | np.r_[repeats, False]])
-    owners = holders.reshape(len(counts), -1)[np.searchsorted(np.cumsum(counts), shared, "right")]
-    yield from pa.table([*owners.T, hashes[shared]], columns).to_batches(100_000)
+    return _Load(holders.reshape(len(counts), -1), _owners(counts), hashes)
 
 
-def _loads(holdings: Iterable[Holding]) -> Iterator[list[Holding]]:
-    load, size = [], 0
+def _loads(holdings: Iterable[Holding]) -> Iterator[_Load]:
+    def as_load(some: list[Holding]) -> _Load:
+        holders, held = zip(*some)
+        return _Load(np.array(holders, np.int64), _owners(list(map(len, held))), np.concatenate(held))
+
+    waiting, size = [], 0
     for holding in holdings:
-        load.append(holding)
+        waiting.append(holding)
         size += len(holding[1])
         if size >= HASHES_PER_LOAD:
-            yield load
-            load, size = [], 0
+            yield as_load(waiting)
+            waiting, size = [], 0
     if size:
-        yield load
+        yield as_load(waiting)
+
+
+def _owners(counts: Sequence[int]) -> np.ndarray:
+    return np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
 
 def _hot_places(hashes: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tripmart.llm.batches import Batches, map_batches, text_slices
+from tripmart.llm.batches import Batches, column_names, map_batches, text_slices
 from tripmart.llm.feistel import FeistelPermutation
 from tripmart.llm.tables import shuffle_partitions, texts_of
 from tripmart.llm.token_shards import MANIFEST_FILE, Manifest, shard_writer
@@ -153,7 +153,7 @@ def _write_shards(batches: Batches, folder: str, manifest: Manifest) -> Batches:
                 file.write(record)
                 place = (slot, starts[0] // manifest.sequence_length, shard, len(index) * manifest.stride)
                 index.append((*place, tokens, len(contents), zlib.crc32(record)))
-        yield pa.record_batch(list(np.array(index, np.int64).T), [column.split()[0] for column in INDEX.split(",")])
+        yield pa.record_batch(list(np.array(index, np.int64).T), column_names(INDEX))
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
