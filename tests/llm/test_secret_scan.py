@@ -58,7 +58,7 @@ def test_the_forest_is_accurate_on_held_out_findings(spark, secret_filter):
 def test_secrets_are_located_and_look_alikes_are_dismissed(spark, secret_filter):
     texts = [frame.format(value) for frame, value in SECRETS] + LOOK_ALIKES
     texts.append(f" {prose(1, 500)} ".join(texts))
-    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), *odd_rows()]
+    rows = [*odd_rows(), *enumerate(texts), (0, texts[0]), (None, texts[1])]
     scan = scan_secrets(documents(spark, rows), secret_filter)
     assert not re.search("Python|Pandas|Arrow|Join", physical_plan(scan))
     found = scan.orderBy("doc_id", "start").collect()

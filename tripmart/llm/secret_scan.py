@@ -67,9 +67,10 @@ def scan_secrets(
     judged = _judged(documents, secret_filter, path).select(
         "document.doc_id",
         F.xxhash64("document.text", "path").alias("row_hash"),
-        F.posexplode_outer(F.arrays_zip("values", "scores", F.transform("gaps", F.length).alias("skipped"))),
+        F.arrays_zip("values", "scores", F.transform("gaps", F.length).alias("skipped")).alias("found"),
     )
-    candidates = judged.where("col.values IS NOT NULL").selectExpr(
+    one_each = judged.select("doc_id", "row_hash", F.posexplode_outer("found"))
+    candidates = one_each.where("col.values IS NOT NULL").selectExpr(
         "doc_id",
         "row_hash",
         "pos",
