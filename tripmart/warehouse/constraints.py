@@ -70,7 +70,7 @@ LOCATION_RULES = TableRules(
     keys={"primary_key": ("location_id",)},
     shape={
         "not_null": _filled(star_columns(STAR_TABLES["dim_pickup_location"])),
-        "city_length": f"length(city) <= {MAX_CITY_LENGTH}",
+        "city_length": f"city IS NULL OR length(city) <= {MAX_CITY_LENGTH}",
     },
     limits={
         "id_positive": "location_id > 0",
