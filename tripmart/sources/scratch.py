@@ -49,18 +49,18 @@ def scratch_path(spark: SparkSession) -> str:
     return _scratch_folder(spark, shared_folder(spark)) / uuid.uuid4().hex
 
 
-def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write rows as a Parquet table, in place of an earlier one, and return the written table."""
-    rows.write.parquet(path, mode="overwrite", compression=compression)
+    rows.write.options(**options).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute rows once and cut their lineage. ``options`` go to the Parquet writer.
 
     Unlike a checkpoint, a written table has a measured size, by which a join can decide whether to broadcast it.
     """
-    return write_table(rows, scratch_path(rows.sparkSession), compression)
+    return write_table(rows, scratch_path(rows.sparkSession), **options)
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
