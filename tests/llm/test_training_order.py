@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_up import documents, odd_rows, prose
 from tripmart.llm.feistel import FeistelPermutation
+from tripmart.llm.tables import read_table
 from tripmart.llm.token_shards import Manifest, read_sequences, shard_name
 from tripmart.llm.tokens import vocabulary_path
 from tripmart.llm.training_order import write_training_order
@@ -60,6 +61,13 @@ def test_shards_give_back_every_document_and_can_be_read_from_any_slot(spark, ou
         assert [ids.tolist() for ids in read_sequences(output, slot)] == sequences[slot:].tolist()
 
 
+def test_the_corpus_survives_the_round_trip(spark, usual_tables, output):
+    corpus = read_table(spark, usual_tables, "documents")
+    slots = [row.slot for row in write_training_order(corpus, output).orderBy("sequence_id").collect()]
+    expected = [token for ids in encoded([row.text for row in corpus.orderBy("doc_id").collect()]) for token in ids]
+    assert np.array(list(read_sequences(output)))[slots].ravel()[: len(expected)].tolist() == expected
+
+
 def test_a_stopped_run_can_be_repeated_and_row_order_does_not_matter(spark, output, monkeypatch):
     def shard_bytes() -> list[bytes]:
         return [file.read_bytes() for file in sorted(Path(output).glob("shard-*.bin"))]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
+from zstandard import ZstdCompressionDict, ZstdCompressor, ZstdDecompressor, train_dictionary
 
 from tripmart.llm.batches import Batches, column_names, map_batches, text_slices
 from tripmart.llm.feistel import FeistelPermutation
@@ -27,6 +27,11 @@ from tripmart.sources.files import Folder, literal
 from tripmart.sources.scratch import materialize, materialize_measuring, output_folder
 
 END_TOKEN = "<|endoftext|>"
+
+# The tokens lie on disk three times: stored, shuffled and as shards. Spark's usual codecs hardly shrink them.
+COMPRESSION_LEVEL = 6
+TIGHTLY = {"compression": "zstd", "parquet.compression.codec.zstd.level": COMPRESSION_LEVEL}
+
 TOKENISED = "doc_id long, task int, run long, tokens_before long, n_tokens long, ids binary"
 INDEX = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, n_documents long, ids_crc32 long"
 
@@ -66,15 +71,17 @@ def write_training_order(
     encoder = encoder_for(vocabulary)
     dtype, end_id = "<u2" if encoder.vocabulary_size <= 2**16 else "<u4", encoder.id_of(END_TOKEN) or 0
     tokenise = partial(_tokenise, vocabulary=vocabulary, end_id=end_id, dtype=dtype)
-    stream, tokens = _in_stream(materialize(map_batches(texts_of(documents), tokenise, TOKENISED), "zstd"))
+    tokenised = materialize(map_batches(texts_of(documents), tokenise, TOKENISED), **TIGHTLY)
+    stream, tokens = _in_stream(tokenised)
     attempt = uuid.uuid4().hex[:8]
     manifest = Manifest(
         key, tokens, sequence_length, sequences_per_shard, dtype, end_id, f"index-{attempt}", f"documents-{attempt}"
     )
 
     stream.select("doc_id", "first_token", "n_tokens").write.parquet(folder / manifest.documents)
-    write = partial(_write_shards, folder=folder.uri, manifest=manifest)
-    map_batches(_fragments_by_slot(stream, manifest), write, INDEX).write.parquet(folder / manifest.index)
+    phrases = _common_phrases(tokenised)
+    write = partial(_write_shards, folder=folder.uri, manifest=manifest, phrases=phrases)
+    map_batches(_fragments_by_slot(stream, manifest, phrases), write, INDEX).write.parquet(folder / manifest.index)
     folder.add_text(MANIFEST_FILE, manifest.to_json())
     return spark.read.schema(INDEX).parquet(literal(folder / manifest.index))
 
@@ -114,9 +121,17 @@ def _in_stream(tokenised: DataFrame) -> tuple[DataFrame, int]:
     return stream.withColumn("first_token", F.expr("running_total - size + tokens_before")), tokens or 0
 
 
-def _fragments_by_slot(stream: DataFrame, manifest: Manifest) -> DataFrame:
+def _common_phrases(tokenised: DataFrame) -> bytes:
+    """A compression dictionary, since a fragment is too short to compress well alone. It bears on no result."""
+    samples = [bytes(ids) for (ids,) in tokenised.select(F.substring("ids", 1, 4096)).take(2000)]
+    if sum(map(len, samples)) < 2**20:
+        return b""
+    return train_dictionary(2**17, samples, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
+
+
+def _fragments_by_slot(stream: DataFrame, manifest: Manifest, phrases: bytes) -> DataFrame:
     """The part of each document in each sequence, in ranges of whole shards and in the order of writing."""
-    cut = partial(_fragments, manifest=manifest)
+    cut = partial(_fragments, manifest=manifest, phrases=phrases)
     fragments = map_batches(stream.select("first_token", "ids"), cut, "slot long, first_token long, ids binary")
     shards = max(manifest.shards, 1)
     ranges = min(shards, shuffle_partitions(stream.sparkSession))
@@ -124,10 +139,10 @@ def _fragments_by_slot(stream: DataFrame, manifest: Manifest) -> DataFrame:
     return fragments.repartitionById(ranges, in_range).sortWithinPartitions("slot", "first_token")
 
 
-def _fragments(batches: Batches, manifest: Manifest) -> Batches:
-    """Fragments travel compressed: token ids need entropy coding, which the shuffle's usual codec does not do."""
+def _fragments(batches: Batches, manifest: Manifest, phrases: bytes) -> Batches:
     length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
-    permutation, compressor = FeistelPermutation(manifest.sequences, manifest.key), ZstdCompressor()
+    permutation = FeistelPermutation(manifest.sequences, manifest.key)
+    compressor = ZstdCompressor(COMPRESSION_LEVEL, ZstdCompressionDict(phrases))
     for batch in filter(len, batches):
         starts, contents = [], []
         for first, ids in _rows(batch):
@@ -139,9 +154,9 @@ def _fragments(batches: Batches, manifest: Manifest) -> Batches:
         yield pa.record_batch({"slot": slots, "first_token": starts, "ids": compressed})
 
 
-def _write_shards(batches: Batches, folder: str, manifest: Manifest) -> Batches:
+def _write_shards(batches: Batches, folder: str, manifest: Manifest, phrases: bytes) -> Batches:
     padding = np.array(manifest.end_id, manifest.dtype).tobytes()
-    decompressor = ZstdDecompressor()
+    decompressor = ZstdDecompressor(ZstdCompressionDict(phrases))
     fragments = ((slot, start, decompressor.decompress(ids)) for batch in batches for slot, start, ids in _rows(batch))
     for shard, in_shard in groupby(fragments, lambda row: row[0] // manifest.sequences_per_shard):
         index = []
