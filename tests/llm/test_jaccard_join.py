@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import jaccard_links, lowest_reachable, shingles
 from tests.llm.made_up import documents, edited, odd_rows, prose
 from tripmart.llm import jaccard_join
+from tripmart.llm.batches import map_groups
 from tripmart.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from tripmart.llm.queries import jaccard_classes
 from tripmart.llm.shared_hashes import shared_hashes
@@ -65,7 +66,7 @@ def test_the_holders_of_a_hot_hash_are_spread_and_none_is_lost(spark):
 
     shared = shared_hashes(spark.range(800, numPartitions=8), holdings, ["number"], 0)
     rows = shared.withColumn("task", F.spark_partition_id()).collect()
-    assert {(row.number, row.hash) for row in rows} == {(number, 7) for number in range(701)}
+    assert sorted((row.number, row.hash) for row in rows) == [(number, 7) for number in range(701)]
     assert len({row.task for row in rows}) > 2
 
 
@@ -89,6 +90,17 @@ def test_no_link_between_different_sets_is_lost(spark, words, percent):
     assert {(left, right): similarity for left, right, similarity in pairs} == expected and len(pairs) == len(expected)
 
 
+def test_many_texts_around_one_passage_are_settled_without_comparing_their_pairs(spark, monkeypatch):
+    def without_tiles(tiles, *arguments):
+        assert tiles.isEmpty()
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", without_tiles)
+    endings = [" ".join(f"own{number}.{word}" for word in range(30 - number % 30)) for number in range(900)]
+    rows = [(number, f"{prose(1, 84)} {ending}") for number, ending in enumerate(endings)]
+    assert Counter(map(tuple, near_duplicate_classes(documents(spark, rows)).collect())) == classes_by_brute_force(rows)
+
+
 def test_rows_that_share_an_id_share_their_class(spark):
     rows = [(5, prose(1, 90)), (5, prose(2, 90)), (3, prose(1, 90)), (8, prose(2, 91)), (9, prose(3, 90))]
     found = near_duplicate_classes(documents(spark, rows)).select("doc_id", "component_id").collect()

@@ -2,8 +2,8 @@
 
 1. Documents with equal sets are folded into one.
 2. Every other set is signed. Those that share signatures, and enough shingles to have a partner, are candidates.
-3. Each candidate is compared with one anchor, the lowest document that it shares a signature with. However large a
-   group of close copies is, that connects it at the cost of one comparison per member.
+3. Each candidate is compared with two of the documents that it shares a signature with: the lowest, its anchor, and
+   the smallest. However large a group of close copies is, that connects it with two comparisons per member.
 4. Candidates now form camps: the components found so far, and the unlinked ones around each anchor. Wherever a
    signature is held in two camps, or twice in an unlinked camp, the holders are compared in tiles of bounded size.
 
@@ -52,7 +52,8 @@ class _Candidates:
 
     @property
     def anchors(self) -> DataFrame:
-        return self.signatures.groupBy("doc_id").agg(F.min("first_holder").alias("anchor"))
+        firsts = [F.min("first_holder").alias("anchor"), F.expr("min(smallest).doc_id AS smallest")]
+        return self.signatures.groupBy("doc_id").agg(*firsts)
 
 
 def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -66,16 +67,16 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     No documents give no rows.
     """
     found = _candidates(documents, words, PartEnum(percent))
-    tried = materialize(
+    known = connected_components(
         found.anchors.join(found.sets, "doc_id")
-        .join(found.sets.toDF("anchor", "size", "anchor_shingles"), "anchor")
-        .withColumn("overlap", F.size(F.array_intersect("shingles", "anchor_shingles")))
-        .withColumn("linked", 100 * F.col("overlap").cast("long") >= percent * F.expr("n_shingles + size - overlap"))
-        .select("doc_id", "anchor", "linked")
+        .withColumn("other_id", F.expr("explode(array_except(array(anchor, smallest), array(doc_id)))"))
+        .join(found.sets.toDF("other_id", "size", "other_shingles"), "other_id")
+        .withColumn("overlap", F.size(F.array_intersect("shingles", "other_shingles")))
+        .where(f"100L * overlap >= {percent} * (n_shingles + size - overlap)")
+        .select("doc_id", "other_id")
     )
-    known = connected_components(tried.where("linked").drop("linked"))
     settled = known.selectExpr("explode(array(node, component)) AS doc_id", "(true AS linked, component AS id) AS camp")
-    camps = settled.union(_unlinked_camps(tried)).groupBy("doc_id").agg(F.max("camp").alias("camp"))
+    camps = settled.union(_unlinked_camps(found.anchors)).groupBy("doc_id").agg(F.max("camp").alias("camp"))
     further = _compare_camps(found, camps, partial(_tile_components, percent=percent), "doc_id long, other_id long")
     components = connected_components(known.union(further).union(found.copies.select("doc_id", "original")))
     return found.sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
@@ -113,10 +114,14 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
     sets = sets.selectExpr("doc_id", "bigint(size(shingles)) AS n_shingles", "shingles")
     sets, (shingles,) = materialize_measuring(sets, "coalesce(sum(n_shingles), 0)")
 
-    # Short texts around one common passage share signatures without being alike. Their own shingles give them away.
+    # Texts around one common passage share signatures without being alike. But a set can overlap a partner only in
+    # shingles that occur elsewhere too, and that limits how large the partner can be.
     common = shared_hashes(sets, _elements, ["doc_id", "n_shingles"], shingles).groupBy("doc_id", "n_shingles").count()
-    viable = materialize(common.where(f"100 * count >= {scheme.percent} * n_shingles").select("doc_id"))
-    return _Candidates(sizes, copies, among(sets, viable), _rarest(among(shared, viable)))
+    largest_partner = f"count * {100 + scheme.percent} DIV {scheme.percent} - n_shingles AS largest_partner"
+    viable = common.where(f"100 * count >= {scheme.percent} * n_shingles")
+    viable = materialize(viable.selectExpr("doc_id", "n_shingles", largest_partner))
+    signatures = _needed_signatures(shared.join(broadcast_if_small(viable), "doc_id"))
+    return _Candidates(sizes, copies, among(sets, viable.select("doc_id")), signatures)
 
 
 def _copies(sizes: DataFrame) -> DataFrame:
@@ -127,13 +132,21 @@ def _copies(sizes: DataFrame) -> DataFrame:
     return materialize(copies.select("doc_id", "text_hash", "original"))
 
 
-def _rarest(shared: DataFrame) -> DataFrame:
-    """Drop the signatures that each set can spare, most common first, and add each one's ``first_holder``."""
-    counts = shared.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
-    counted = shared.join(materialize(counts.where("holders > 1")), "hash")
+def _needed_signatures(shared: DataFrame) -> DataFrame:
+    """Drop the signatures that a set can spare, most common first, and those whose holders are all too large for it.
+
+    Each of the others comes with its ``first_holder`` and its ``smallest``.
+    """
+    holders = shared.groupBy("hash").agg(
+        F.expr("count(*) AS holders"),
+        F.expr("min(doc_id) AS first_holder"),
+        F.expr("min(struct(n_shingles, doc_id)) AS smallest"),
+    )
+    counted = shared.join(materialize(holders.where("holders > 1")), "hash")
     most_common_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "hash")
     ranked = counted.withColumn("place", F.dense_rank().over(most_common_first))
-    return materialize(ranked.where("place > spare").select("doc_id", "hash", "first_holder"))
+    needed = ranked.where("place > spare AND smallest.n_shingles <= largest_partner")
+    return materialize(needed.select("doc_id", "hash", "first_holder", "smallest"))
 
 
 def _unlinked_camps(anchors: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def shared_hashes(
     """A row with the holder's columns and the ``hash`` for every holding of a hash that is held more than once.
 
     ``expected`` is about the number of all hashes, and sets the number of buckets. The holders of a hot hash do not
-    meet: each load sends its own to a bucket of its own, and one of them also to the hash's usual bucket, as a
-    witness for lone holders elsewhere. That one's row may therefore come twice.
+    meet: each load sends its own to a bucket of its own, and only a witness to the hash's usual bucket, for the sake
+    of lone holders elsewhere.
 
     A task that runs again must form the same loads, so the rows must be stored or sorted within their partitions.
     """
@@ -71,8 +71,11 @@ def _deal(batches: Batches, holdings: Callable[[Batches], Iterable[Holding]], bu
     draws = np.random.default_rng(TaskContext.get().partitionId())
     for holders, owners, hashes in _loads(holdings(batches)):
         hot = _hot_places(hashes)
-        witnesses = hot[np.unique(hashes[hot], return_index=True)[1]]
-        hashes, owners = (np.concatenate([column, column[witnesses]]) for column in (hashes, owners))
+        witnessed = distinct(hashes[hot])
+        hashes, owners = np.append(hashes, witnessed), np.pad(owners, (0, len(witnessed)), constant_values=len(holders))
+        # The witness is one more holder, marked in one more column.
+        holders = np.pad(holders, (0, 1))
+        holders[-1, -1] = 1
         targets = hashes % buckets
         targets[hot] = (targets[hot] + int(draws.integers(buckets))) % buckets
         yield _packed(_Load(holders, owners, hashes), targets)
@@ -95,7 +98,9 @@ def _keep_shared(batches: Batches, columns: Sequence[str]) -> Batches:
         order = np.argsort(hashes)
         repeats = np.diff(hashes[order]) == 0
         shared = np.sort(order[np.r_[False, repeats] | np.r_[repeats, False]])
-        yield from pa.table([*holders[owners[shared]].T, hashes[shared].view(np.int64)], columns).to_batches(100_000)
+        *described, is_witness = holders[owners[shared]].T
+        found = pa.table([*described, hashes[shared].view(np.int64)], columns)
+        yield from found.filter(is_witness == 0).to_batches(100_000)
 
 
 def _packed(load: _Load, targets: np.ndarray) -> pa.RecordBatch:
