@@ -168,7 +168,7 @@ def _compare_camps(found: _Candidates, camps: DataFrame, compare: Callable, sche
         .where("rival != camp OR NOT camp.linked")
         .selectExpr(
             "doc_id",
-            f"n_shingles + {SET_WEIGHT} AS weight",
+            f"least(n_shingles + {SET_WEIGHT}, {SIDE_WEIGHT}) AS weight",
             "least(camp, rival) AS left_camp",
             "greatest(camp, rival) AS right_camp",
             "explode(array_distinct(array(camp <= rival, camp < rival))) AS on_left",
