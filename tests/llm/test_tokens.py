@@ -17,7 +17,8 @@ TEXTS = st.lists(st.sampled_from(BLANKS + VISIBLE) | st.characters(categories=["
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_the_tokenizer_on_whole_texts(file):
+def test_ids_equal_those_of_the_tokenizer_on_whole_texts(file, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.tokens.REMEMBERED_BYTES", 5000)
     path = os.path.join(os.path.dirname(vocabulary_path()), file)
     encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
 
@@ -37,6 +38,15 @@ def test_a_missing_vocabulary_folder_is_explained(monkeypatch):
         vocabulary_path()
 
 
+def test_batches_are_small_unless_the_session_chose_their_size(spark):
+    for chosen, expected in (None, str(batches.SLICE_BYTES)), ("1000", "1000"):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(batches.BATCH_BYTES_SETTING, chosen)
+        assert batches.map_batches(session.range(3), iter, "id long").count() == 3
+        assert session.conf.get(batches.BATCH_BYTES_SETTING) == expected
+
+
 def test_slices_keep_every_text_whole(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10)
     batch = pa.record_batch({"text": ["", "a" * 35, "bb", "", "c" * 9, "d"]})

@@ -25,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # The arrays made from a slice take some twenty times the size of its text.
 SLICE_BYTES = 3 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 STRIPE_NUMBERS = 4096
 
@@ -65,9 +66,23 @@ class Ragged:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for work that uses this library, which the executors need not have installed."""
-    _send_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    """``mapInArrow`` for work that uses this library, which the executors need not have installed.
+
+    Unless the session has chosen a size for Arrow batches, it is lowered to a slice: by default a batch of texts takes
+    up to 64 MB, both outside the executor's heap and in the worker.
+    """
+    spark = rows.sparkSession
+    _send_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers live on between tasks, and would each keep their peak.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

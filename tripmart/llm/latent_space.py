@@ -86,17 +86,25 @@ def fit_latent_space(texts: DataFrame, frequencies: np.ndarray, passages: int, d
     the executors. If it has a lower rank than ``dimensions``, so has the space.
     """
     weights = np.r_[np.log((passages + 2) / (frequencies + 1)), 0].astype(np.float32)[:, None]
-    probe = np.random.default_rng(0).standard_normal((NO_TERM + 1, dimensions + OVERSAMPLING), np.float32)
-    sketch = _sum_over_passages(texts, weights * probe, _transposed_times, probe.shape)
-    sketch *= weights
-    strengths, directions = np.linalg.eigh(sketch.T @ sketch)
-    real = strengths > strengths[-1] * 1e-12
-    basis = weights * (sketch @ (directions[:, real] / np.sqrt(strengths[real]))).astype(np.float32)
+    basis = _range_basis(texts, weights, dimensions + OVERSAMPLING)
     gram = _sum_over_passages(texts, basis, _gram, (basis.shape[1],) * 2)
     rotation = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions]
     return LatentSpace(weights.ravel(), basis @ rotation.astype(np.float32))
 
 
+def _range_basis(texts: DataFrame, weights: np.ndarray, columns: int) -> np.ndarray:
+    """An orthonormal basis of ``A'A`` times a random matrix, with the term weights multiplied in."""
+    matrix = np.random.default_rng(0).standard_normal((NO_TERM + 1, columns), np.float32)
+    matrix *= weights
+    sketch = _sum_over_passages(texts, matrix, _transposed_times, matrix.shape)
+    sketch *= weights
+    strengths, directions = np.linalg.eigh(sketch.T @ sketch)
+    real = strengths > strengths[-1] * 1e-12
+    whitening = directions[:, real] / np.sqrt(strengths[real])
+    sketch *= weights
+    return (sketch @ whitening).astype(np.float32)
+
+
 def _sum_over_passages(texts: DataFrame, matrix: np.ndarray, term: Callable, shape: tuple[int, int]) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(matrix)
 

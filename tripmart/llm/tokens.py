@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import os
 from functools import cached_property, lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tripmart.llm.batches import Ragged
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Together these keep a worker's memory of words near 100 MB. Other words are encoded each time that they come.
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 40
+# A worker remembers this much, some 700,000 words. Common ones come early; the rest are encoded whenever they come.
+REMEMBERED_BYTES = 32 * 2**20
 
 WORDS_PER_CALL = 500
 
@@ -46,7 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def id_of(self, token: str) -> int | None:
@@ -60,33 +59,34 @@ class Encoder:
             cuts = np.sort(np.concatenate([cuts, _word_ends(content.values)]), kind="stable")
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content.values))
         words = words.dictionary_encode()
-        encoded = Ragged.of_bytes(self._encoded(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        encoded = Ragged.of_bytes(self._encoded(words.dictionary).take(words.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, content.bounds)] // 4
         return Ragged(np.insert(encoded.values.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    def _encoded(self, words: np.ndarray) -> pa.Array:
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            places = new[start : start + WORDS_PER_CALL]
-            unknown = words[places].tolist()
-            for place, word, ids in zip(places, unknown, self._ask_tokenizer(unknown)):
-                encoded[place] = ids
-                if len(self._remembered) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _ask_tokenizer(self, words: list[str]) -> list[bytes]:
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as one binary value each."""
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        calls = (new_words.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL))
+        answers = list(map(self._ask_tokenizer, calls))
+        encoded = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *answers])
+        if self._by_word and self._known_words.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, *answers])
+        return encoded.take(np.argsort(np.concatenate([known, new])))
+
+    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
         """Words go in one call, which halves the cost. The bytes that each token stands for show where they part."""
+        texts = words.to_numpy(zero_copy_only=False).tolist()
         if not self._by_word:
-            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.large_binary())
+        (encoding,) = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
-        word_bounds = Ragged.of_bytes(pa.array(words, pa.large_string())).bounds
-        bounds = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), word_bounds, "right")
-        content = ids.tobytes()
-        return [content[start:end] for start, end in pairwise(bounds.tolist())]
+        bounds = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), Ragged.of_bytes(words).bounds, "right")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
