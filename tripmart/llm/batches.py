@@ -78,9 +78,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
     def work_and_release(batches: Batches) -> Batches:
         yield from work(batches)
-        # Workers live on between tasks, and would each keep their peak.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(work_and_release, schema)
 
@@ -91,10 +89,13 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
-def summed(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]) -> np.ndarray:
+def summed(
+    rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...], dtype: type = np.float64
+) -> np.ndarray:
     """The sum of all arrays that ``terms`` makes from the rows.
 
     Each task adds up its own. Their sums are shuffled in stripes and added again, so only the total is collected.
+    All adding is in double precision; the total comes as ``dtype``.
     """
 
     def add_in_task(batches: Batches) -> Batches:
@@ -109,16 +110,23 @@ def summed(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], sh
         for batch in batches:
             for start, content in zip(batch["start"].to_pylist(), Ragged.of_bytes(batch["content"])):
                 totals[start] = totals.get(start, 0) + content.view(np.float64)
-        yield from _stripes(totals)
+        yield from _stripes({start: numbers.astype(dtype) for start, numbers in totals.items()})
 
     schema = "start long, content binary"
-    total = np.zeros(shape)
+    total = np.zeros(shape, dtype)
     stripes = map_batches(map_batches(rows, add_in_task, schema).repartition("start"), add_stripes, schema)
     for start, content in stripes.collect():
-        total.ravel()[start : start + STRIPE_NUMBERS] = np.frombuffer(content)
+        total.ravel()[start : start + STRIPE_NUMBERS] = np.frombuffer(content, dtype)
+    release_memory()
     return total
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process lives through many jobs, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def column_names(schema: str) -> list[str]:
     """The names in a flat schema such as ``"doc_id long, text string"``. Unlike Spark's parser, it works in a task."""
     return [column.split()[0] for column in schema.split(",")]

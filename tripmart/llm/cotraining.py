@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Batches, Ragged, column_names, map_batches, text_slices
+from tripmart.llm.batches import Batches, Ragged, column_names, map_batches, release_memory, text_slices
 from tripmart.llm.quality_views import (
     CONTENT_FEATURES,
     Logistic,
@@ -83,7 +83,9 @@ def score_quality(
     name no document are ignored; without any, every text scores 0.5. No documents give no rows.
     """
     views = describe(documents, labels, metadata, settings.max_labelled)
-    return apply_model(views, co_train(views, settings)).withColumn("keep", F.col("score") >= threshold)
+    model = co_train(views, settings)
+    release_memory()
+    return apply_model(views, model).withColumn("keep", F.col("score") >= threshold)
 
 
 def describe(documents: DataFrame, labels: DataFrame, metadata: Sequence[str], max_labelled: int) -> DataFrame:

@@ -87,36 +87,45 @@ def fit_latent_space(texts: DataFrame, frequencies: np.ndarray, passages: int, d
     """
     weights = np.r_[np.log((passages + 2) / (frequencies + 1)), 0].astype(np.float32)[:, None]
     basis = _range_basis(texts, weights, dimensions + OVERSAMPLING)
-    gram = _sum_over_passages(texts, basis, _gram, (basis.shape[1],) * 2)
-    rotation = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions]
-    return LatentSpace(weights.ravel(), basis @ rotation.astype(np.float32))
+    shared = texts.sparkSession.sparkContext.broadcast(basis)
+    gram = _sum_over_passages(texts, lambda: shared.value, _gram, (basis.shape[1],) * 2)
+    shared.destroy()
+    return LatentSpace(weights.ravel(), basis @ np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions].copy())
 
 
 def _range_basis(texts: DataFrame, weights: np.ndarray, columns: int) -> np.ndarray:
-    """An orthonormal basis of ``A'A`` times a random matrix, with the term weights multiplied in."""
-    matrix = np.random.default_rng(0).standard_normal((NO_TERM + 1, columns), np.float32)
-    matrix *= weights
-    sketch = _sum_over_passages(texts, matrix, _transposed_times, matrix.shape)
+    """An orthonormal basis of ``A'A`` times a random matrix, with the term weights multiplied in.
+
+    Every task draws that same matrix for itself. The sketch is widened to double precision a band at a time.
+    """
+
+    def random_matrix() -> np.ndarray:
+        return weights * np.random.default_rng(0).standard_normal((NO_TERM + 1, columns), np.float32)
+
+    sketch = _sum_over_passages(texts, random_matrix, _transposed_times, (NO_TERM + 1, columns))
     sketch *= weights
-    strengths, directions = np.linalg.eigh(sketch.T @ sketch)
+    bands = np.array_split(sketch, 32)
+    strengths, directions = np.linalg.eigh(sum(band.T @ band.astype(np.float64) for band in bands))
     real = strengths > strengths[-1] * 1e-12
     whitening = directions[:, real] / np.sqrt(strengths[real])
-    sketch *= weights
-    return (sketch @ whitening).astype(np.float32)
+    for band in bands:
+        band[:, : real.sum()] = band @ whitening
+    return weights * sketch[:, : real.sum()]
 
 
-def _sum_over_passages(texts: DataFrame, matrix: np.ndarray, term: Callable, shape: tuple[int, int]) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(matrix)
+def _sum_over_passages(
+    texts: DataFrame, make_matrix: Callable[[], np.ndarray], term: Callable, shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up a ``term`` of each slice of passages, their product with a matrix, and their weights."""
 
     def terms(batches: Batches) -> Iterator[np.ndarray]:
+        matrix = make_matrix()
         for batch in text_slices(batches):
             passages, bounds = as_passages(plain_words(batch["text"]), PASSAGE_WORDS)
             weights = np.repeat(batch["weight"].to_numpy(), np.diff(bounds))
-            yield term(passages, _times(passages, shared.value), weights[:, None])
+            yield term(passages, _times(passages, matrix), weights[:, None])
 
-    total = summed(texts, terms, shape)
-    shared.destroy()
-    return total
+    return summed(texts, terms, shape, np.float32)
 
 
 def _times(passages: np.ndarray, matrix: np.ndarray) -> np.ndarray:
