@@ -52,7 +52,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     rows. A length that is null or outside 1 to ``sequence_length`` is refused.
     """
     kept = [name for name in column_names(PIECES) if name in pieces.columns]
-    stored = materialize(pieces.select(kept))
+    stored = materialize(pieces.select(kept), compression="zstd")
     histogram = np.zeros(sequence_length + 1, np.int64)
     usable_length = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     for length, count in stored.groupBy(usable_length).count().collect():

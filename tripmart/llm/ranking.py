@@ -24,7 +24,7 @@ def ranked(rows: DataFrame, *order: str | Column) -> DataFrame:
     the rows are stored to keep the ranks fixed. One count per partition is collected and broadcast.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    stored = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), compression="zstd")
     stored = stored.withColumn("stretch", F.shiftright("rank", PLACE_BITS))
     sizes = sorted(stored.groupBy("stretch").count().collect())
     firsts = accumulate((size for _, size in sizes), initial=0)
