@@ -77,6 +77,13 @@ def test_odd_urls_and_entries(spark):
     assert {row.page_id for row in judged if row.blocked} == {None, 0, 1, 2, 3}
 
 
+def test_a_repeated_capture_counts_each_entry_once(spark):
+    entries = [("p", "a.example", "block", at(0), None), ("q", "a.example/news", "allow", at(0), None)]
+    captures = [(1, "http://a.example/news", at(1))] * 5
+    judged = judge_captures(table(spark, captures, CAPTURES), table(spark, entries, ENTRIES))
+    assert [row[4:] for row in judged.collect()] == [(False, 2, "q", "a.example/news", "allow")]
+
+
 def test_entries_become_intervals_in_either_kind_of_time(spark):
     def microseconds(hours: float) -> int:
         return int(at(hours).replace(tzinfo=UTC).timestamp()) * 10**6

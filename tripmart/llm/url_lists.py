@@ -96,9 +96,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     precedence = F.struct(_label_count("pattern"), _segment_count("pattern"), "action", *ENTRY)
     claims = in_force.select(*CAPTURE, precedence.alias("claim")).unionByName(narrow.drop("moment"), True)
+    # Each repeat of a capture brings all its claims again, and one row without a claim.
     return (
         claims.groupBy(CAPTURE)
-        .agg(F.max("claim").alias("deciding"), F.count("claim").alias("active_entries"))
+        .agg(F.max("claim").alias("deciding"), F.expr("count(claim) DIV count_if(claim IS NULL) AS active_entries"))
         .select(
             *CAPTURE,
             F.nullif(_host("url"), F.lit("")).alias("host"),
