@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import junk, odd_rows, prose, table
+from tripmart.llm import cotraining
 from tripmart.llm.cotraining import CoTraining, apply_model, co_train, describe, score_quality
 from tripmart.llm.quality_views import Logistic, probability
 from tripmart.llm.tables import read_table
@@ -64,6 +65,22 @@ def test_odd_rows_and_labels(spark):
     assert rejected - {9005, 9006} == {*range(0, 300, 4), 9001, 9002, 9003}
 
 
+def test_a_labelled_id_gives_one_example_however_many_rows_share_it(spark, monkeypatch):
+    rows = [(n, junk(n) if n % 4 == 0 else prose(n, 60), "a", "en", n) for n in range(80)]
+    rows += [rows[1]] * 500 + [(2, prose(1000 + n, 60), "a", "en", n) for n in range(500)]
+    labels = [(n, int(n % 4 > 0)) for n in range(80)]
+    views = describe(table(spark, rows, DOCUMENTS), table(spark, labels, LABELS), ["source"], 80)
+    fit, examples = cotraining._fit, set()
+
+    def counting_fit(view, seeds, held_out):
+        examples.add(len(seeds) + len(held_out))
+        return fit(view, seeds, held_out)
+
+    monkeypatch.setattr(cotraining, "_fit", counting_fit)
+    co_train(views)
+    assert examples == {80}
+
+
 def test_empty_tables(spark):
     rows, labels = table(spark, [(1, "some text", "a", "en", 9)], DOCUMENTS), table(spark, [(1, 1)], LABELS)
     assert score_quality(rows.limit(0), labels).collect() == []

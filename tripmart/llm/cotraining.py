@@ -79,8 +79,9 @@ def score_quality(
     texts are read once and never shuffled.
 
     A null text, or one without words, scores 0. A null in the metadata is a value of its own. Every row gets a
-    score, also if it is repeated or its id is null. Labels that are null, not 0 or 1, contradict each other or
-    name no document are ignored; without any, every text scores 0.5. No documents give no rows.
+    score, also if it is repeated or its id is null, but of the rows that share a labelled id only one is an example.
+    Labels that are null, not 0 or 1, contradict each other or name no document are ignored; without any, every text
+    scores 0.5. No documents give no rows.
     """
     views = describe(documents, labels, metadata, settings.max_labelled)
     model = co_train(views, settings)
@@ -101,7 +102,9 @@ def describe(documents: DataFrame, labels: DataFrame, metadata: Sequence[str], m
 
 def co_train(views: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Only labelled and handed-over examples are collected, and the settings bound both."""
-    labelled = views.where("label IS NOT NULL AND has_words").toArrow().sort_by("row_key")
+    by_id = views.where("label IS NOT NULL AND has_words").groupBy("doc_id")
+    one_each = by_id.agg(F.min_by(F.struct("*"), "row_key").alias("example")).select("example.*")
+    labelled = one_each.toArrow().sort_by("row_key")
     is_held_out = labelled["row_key"].to_numpy() % settings.calibrate_one_in == 0
     held_out, seeds = labelled.filter(is_held_out), labelled.filter(~is_held_out)
     lessons = dict.fromkeys(PENALTIES, seeds.slice(0, 0))
