@@ -20,10 +20,12 @@ PLACE_BITS = 33
 def ranked(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add each row's ``rank`` in the given order, from 0 and without gaps.
 
-    Range partitions keep the tasks even, however many rows share the first columns. Their limits are sampled, so
-    the rows are stored to keep the ranks fixed. One count per partition is collected and broadcast.
+    Range partitions keep the tasks even, however many rows share the first columns. Rows that tie in all of them go
+    by the partition that they come from, so they too can be parted. The limits are sampled, so the rows are stored
+    to keep the ranks fixed. One count per partition is collected and broadcast.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    in_order = in_ranges.sortWithinPartitions(*order, "origin").drop("origin")
     stored = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), compression="zstd")
     stored = stored.withColumn("stretch", F.shiftright("rank", PLACE_BITS))
     sizes = sorted(stored.groupBy("stretch").count().collect())
