@@ -82,5 +82,13 @@ def test_a_stopped_run_can_be_repeated_and_row_order_does_not_matter(spark, outp
         write_training_order(documents(spark, ROWS), output)
 
 
+def test_the_writing_tasks_grow_in_number_with_the_corpus(spark, output, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.training_order.BYTES_PER_RANGE", 2 * 100 * 64 * 2)
+    index = write_training_order(documents(spark, ROWS + odd_rows()), output, **LAYOUT)
+    per_task = index.select("_metadata.file_path", "shard").distinct().groupBy("file_path").count().collect()
+    assert max(shards for _, shards in per_task) <= 2
+    assert sum(shards for _, shards in per_task) == Manifest.read(output).shards
+
+
 def test_no_documents_give_no_shards(spark, output):
     assert write_training_order(documents(spark, []), output).collect() == list(read_sequences(output)) == []

@@ -32,6 +32,9 @@ END_TOKEN = "<|endoftext|>"
 COMPRESSION_LEVEL = 6
 TIGHTLY = {"compression": "zstd", "parquet.compression.codec.zstd.level": COMPRESSION_LEVEL}
 
+# A task sorts and writes about this much at most, or one shard if that is more.
+BYTES_PER_RANGE = 256 * 2**20
+
 TOKENISED = "doc_id long, task int, run long, tokens_before long, n_tokens long, ids binary"
 INDEX = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, n_documents long, ids_crc32 long"
 
@@ -134,7 +137,8 @@ def _fragments_by_slot(stream: DataFrame, manifest: Manifest, phrases: bytes) ->
     cut = partial(_fragments, manifest=manifest, phrases=phrases)
     fragments = map_batches(stream.select("first_token", "ids"), cut, "slot long, first_token long, ids binary")
     shards = max(manifest.shards, 1)
-    ranges = min(shards, shuffle_partitions(stream.sparkSession))
+    shards_per_range = max(BYTES_PER_RANGE // (manifest.sequences_per_shard * manifest.stride), 1)
+    ranges = max(min(shards, shuffle_partitions(stream.sparkSession)), -(-shards // shards_per_range))
     in_range = F.expr(f"int(slot DIV {manifest.sequences_per_shard} * {ranges} DIV {shards})")
     return fragments.repartitionById(ranges, in_range).sortWithinPartitions("slot", "first_token")
 
