@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from importlib.resources import files
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, odd_rows, physical_plan, prose
@@ -30,7 +32,7 @@ NAMES = [
 
 def by_sql(rows) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.from_arrow(rows.select("doc_id", "text").distinct().toArrow()).create("documents")
+        connection.from_arrow(rows.select("doc_id", "text").toArrow()).create("documents")
         return pa.table(connection.sql(files("tripmart.llm").joinpath("sql/license_name_places.sql").read_text()))
 
 
@@ -50,6 +52,14 @@ def test_the_corpus_scan_equals_its_statement_and_adds_labels(spark, usual_table
     assert {"gpl,gpl-3.0", "cc-by,cc-by-nc", "all-rights-reserved"} <= set(found["labels"].to_pylist())
 
 
+def test_each_repeat_of_a_row_gets_its_result_and_they_do_not_meet_in_one_task(spark):
+    rows = spark.range(900, numPartitions=12).selectExpr("7L AS doc_id", "'cc by or MIT license' AS text")
+    found = scan_licenses(rows).select(*BASE_COLUMNS, F.spark_partition_id().alias("task")).collect()
+    assert [row[:-1] for row in found] == [(7, 5, 2, 0, 3, "cc-by,mit")] * 900
+    assert len({row.task for row in found}) > 1
+    assert Counter(row.label for row in license_spans(rows).collect()) == {"cc-by": 900, "mit": 900}
+
+
 def test_edited_notices_are_merged_across_diagonals_and_scattered_ones_are_not(spark):
     words = re.findall(r"\w+", NOTICES[0].text)
     thirds = [" ".join(words[start : start + 16]) for start in range(0, len(words), 16)]

@@ -24,7 +24,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Templates are indexed by three words in a row, or by two if they have no more.
 GRAM_SIZES = (2, 3)
 
-DOCUMENT = ["doc_id", "text_hash", "n_words"]
+# Equal rows are judged together only if they come from one partition, which bounds what a task gets of them.
+DOCUMENT = ["doc_id", "text_hash", "n_words", "origin"]
 
 
 def license_spans(
@@ -36,11 +37,11 @@ def license_spans(
     or of the span if that is longer. An exact template must score 1. Any other must reach ``min_score``, and one
     edit may add or drop up to ``max_shift`` words.
 
-    Null and empty texts have no spans. Rows equal in ``doc_id`` and text count once, and a null id is an id like
-    any other. No documents give no rows.
+    Null and empty texts have no spans. Every row is a document of its own, also if it is repeated or its id is null.
+    No documents give no rows.
     """
     spans = _spans(documents, templates, min_score, max_shift).where("verified")
-    return spans.select("doc_id", "label", "first_word", "last_word", "score")
+    return _per_copy(spans).select("doc_id", "label", "first_word", "last_word", "score")
 
 
 def scan_licenses(
@@ -67,19 +68,21 @@ def scan_licenses(
         f"array_join(sort_array(collect_set(label) FILTER (WHERE {is_base})), ',') AS base_labels",
         "array_join(sort_array(collect_set(label) FILTER (WHERE verified)), ',') AS labels",
         "coalesce(max(score) FILTER (WHERE verified), 0D) AS score",
+        "min(copies) AS copies",
     ]
-    return spans.groupBy(DOCUMENT).agg(*map(F.expr, figures)).drop("text_hash")
+    return _per_copy(spans.groupBy(DOCUMENT).agg(*map(F.expr, figures))).drop("text_hash", "origin")
 
 
 def _spans(documents: DataFrame, templates: Sequence[Template], min_score: float, max_shift: int) -> DataFrame:
     """One row per band of neighbouring diagonals. Every document has a row, if only one that is not ``verified``.
 
-    Only matches are shuffled, and only once: all later steps work within a document.
+    Only matches are shuffled, and only once: all later steps work within a document. The ``copies`` of a repeated
+    row cast the same votes, and are counted by that.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
     matches = (
-        _grams(words, "doc_id", "text_hash", "bigint(size(words)) AS n_words")
+        _grams(words, "doc_id", "text_hash", "bigint(size(words)) AS n_words", "spark_partition_id() AS origin")
         .join(_template_index(documents.sparkSession, templates), "gram_hash", "left")
         .where(f"gram = template_gram OR position = 0 AND gram_size = {GRAM_SIZES[0]}")
         .withColumn("template", F.expr("IF(gram = template_gram, template, NULL)"))
@@ -87,19 +90,21 @@ def _spans(documents: DataFrame, templates: Sequence[Template], min_score: float
     )
     quotation = [*DOCUMENT, "template", "label", "exact", "template_words", "gram_size"]
     diagonals = matches.groupBy(*quotation, F.expr("position - template_position AS diagonal")).agg(
-        F.collect_set(F.struct("position", "template_position")).alias("votes")
+        F.collect_set(F.struct("position", "template_position")).alias("votes"), F.count("*").alias("ballots")
     )
     by_diagonal = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.when(F.col("exact"), 0).otherwise(max_shift)
+    copies = F.expr("min(ballots DIV size(votes)) AS copies")
     bands = (
         diagonals.withColumn("apart", apart)
         .withColumn("band", F.count_if("apart").over(by_diagonal))
         .groupBy(*quotation, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), copies)
         .withColumn("chain", _chain())
     )
     scored = bands.selectExpr(
         *quotation,
+        "copies",
         "bigint(votes[0].position) AS first_word",
         "bigint(chain.position + gram_size - 1) AS last_word",
         "chain.words / greatest(template_words, chain.position + gram_size - votes[0].position) AS score",
@@ -108,6 +113,10 @@ def _spans(documents: DataFrame, templates: Sequence[Template], min_score: float
     return scored.withColumn("verified", F.col("template").isNotNull() & (F.col("score") >= needed))
 
 
+def _per_copy(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.expr("explode(array_repeat(true, int(copies)))")).drop("copies")
+
+
 def _chain() -> Column:
     """Follow the votes that advance in both text and template: the last of them, and the ``words`` that they cover."""
     return F.expr(

@@ -1,6 +1,6 @@
 -- DuckDB: where the names of the four license families stand, found by looking at every word.
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
@@ -8,13 +8,13 @@ WITH texts AS (
     VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('apache', ['apache', 'license']),
            ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
 ), places AS (
-    SELECT doc_id, label, place - 1 AS place
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    SELECT row_id, label, place - 1 AS place
+    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     JOIN names ON word = phrase[1]
-    JOIN texts USING (doc_id)
+    JOIN texts USING (row_id)
     WHERE words[place : place + len(phrase) - 1] = phrase
 )
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM texts LEFT JOIN places USING (doc_id)
-GROUP BY doc_id, n_words
+FROM texts LEFT JOIN places USING (row_id)
+GROUP BY row_id, doc_id, n_words
