@@ -107,6 +107,14 @@ def test_rows_that_share_an_id_share_their_class(spark):
     assert sorted(found) == [(3, 3), (5, 3), (5, 3), (8, 3), (9, 9)]
 
 
+def test_a_repeated_row_is_compared_once(spark):
+    text = prose(1, 90)
+    rows = [(1, text)] * 300 + [(1, f" {text}")] * 30 + [(2, prose(1, 91))] * 40 + [(3, text)] * 2 + [(None, text)] * 2
+    found = jaccard_join._candidates(documents(spark, rows), 5, PartEnum())
+    assert sorted(row.doc_id for row in found.sets.collect()) == [1, 2]
+    assert sorted(similar_pairs(documents(spark, rows)).collect()) == [(1, 2, 86 / 87), (1, 3, 1.0)]
+
+
 def test_the_corpus_classes_equal_brute_force(spark, usual_tables):
     rows = read_table(spark, usual_tables, "documents").select("doc_id", "text").collect()
     assert Counter(map(tuple, jaccard_classes(spark, usual_tables).collect())) == classes_by_brute_force(rows)

@@ -37,6 +37,7 @@ SET_WEIGHT = 128
 
 SIZES = "doc_id long, text_hash long, n_shingles long, digest binary"
 SETS = "doc_id long, shingles array<long>"
+ROW = ["doc_id", "text_hash"]
 CAMP_PAIR = ["left_camp", "right_camp"]
 
 
@@ -78,7 +79,7 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     settled = known.selectExpr("explode(array(node, component)) AS doc_id", "(true AS linked, component AS id) AS camp")
     camps = settled.union(_unlinked_camps(found.anchors)).groupBy("doc_id").agg(F.max("camp").alias("camp"))
     further = _compare_camps(found, camps, partial(_tile_components, percent=percent), "doc_id long, other_id long")
-    components = connected_components(known.union(further).union(found.copies.select("doc_id", "original")))
+    components = connected_components(known.union(further).union(found.copies))
     return found.sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
     )
@@ -103,8 +104,7 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
     texts = texts_of(documents, "xxhash64(text) AS text_hash")
     sizes = map_batches(texts, partial(_sizes, words=words), SIZES)
     sizes, (shingles,) = materialize_measuring(sizes, "coalesce(sum(n_shingles), 0)")
-    copies = _copies(sizes)
-    originals = without(texts, copies.select("doc_id", "text_hash")).where("doc_id IS NOT NULL").drop("text_hash")
+    originals, copies = _fold_copies(texts.where("doc_id IS NOT NULL"), sizes.where("doc_id IS NOT NULL"))
 
     sign = partial(_signatures, words=words, scheme=scheme)
     in_order = originals.sortWithinPartitions("doc_id", "text")
@@ -124,12 +124,23 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
     return _Candidates(sizes, copies, among(sets, viable.select("doc_id")), signatures)
 
 
-def _copies(sizes: DataFrame) -> DataFrame:
+def _fold_copies(texts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row of ``texts`` for each set, and the ``original`` of every other id that holds it.
+
+    The only texts that are shuffled are originals whose very row is repeated, and each task sends them once.
+    """
     groups = sizes.where("n_shingles > 0").groupBy("digest")
     groups = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1").drop("n"))
-    copies = sizes.join(broadcast_if_small(repeated), "digest").where("doc_id != original")
-    return materialize(copies.select("doc_id", "text_hash", "original"))
+    members = materialize(sizes.join(broadcast_if_small(repeated), "digest").select(*ROW, "digest", "original"))
+    copies, lowest = members.where("doc_id != original"), members.where("doc_id = original")
+    chosen = lowest.groupBy("doc_id", "digest").agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n"))
+    chosen, (count,) = materialize_measuring(chosen.where("n > 1"), "count(*)")
+    originals = without(texts, copies.select(ROW))
+    if count:
+        repeats = materialize(among(lowest, chosen.select("digest")).select(ROW).distinct())
+        originals = without(originals, repeats).union(materialize(among(texts, chosen.select(ROW)).distinct()))
+    return originals.drop("text_hash"), copies.select("doc_id", "original")
 
 
 def _needed_signatures(shared: DataFrame) -> DataFrame:
