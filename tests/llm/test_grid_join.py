@@ -55,6 +55,22 @@ def test_distant_blocks_and_leaves_are_skipped_without_losing_a_link(spark):
     assert 300 <= pairs.count() < 0.05 * 300**2 / 2
 
 
+def test_double_precision_decides_the_pairs_that_single_precision_cannot_tell_apart(spark):
+    chance, vectors = np.random.default_rng(2), []
+    for number in range(400):
+        first, across = np.linalg.qr(chance.normal(size=(64, 2))).Q.T
+        cosine = 0.95 + (1e-12 if number % 2 else -1e-12)
+        vectors += [first.tolist(), (cosine * first + math.sqrt(1 - cosine**2) * across).tolist()]
+    found = near_duplicate_vectors(table(spark, enumerate(vectors), "vec_id long, embedding array<double>"))
+    assert [row.n_links for row in found.orderBy("vec_id").collect()] == [0, 0, 1, 1] * 200
+
+
+def test_blocks_grow_with_the_table_until_they_fill_a_task():
+    sizes = [grid_join._block_size(vectors, 64, cores=8) for vectors in (0, 12_000, 120_000, 10**9, 10**12)]
+    assert sizes[:3] == [grid_join.LEAF_VECTORS, 2_000, 20_000]
+    assert sizes[3] == sizes[4] <= grid_join.BLOCK_NUMBERS / 64
+
+
 def test_the_stored_embeddings_equal_brute_force(spark, usual_tables):
     rows = read_table(spark, usual_tables, "embeddings").select("vec_id", "embedding").collect()
     assert Counter(map(tuple, embedding_duplicates(spark, usual_tables).collect())) == by_brute_force(rows)

@@ -12,8 +12,8 @@ skipped. If they spread evenly in all directions, nearly all pairs of blocks are
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,12 @@ BOX_SIDES = (("min", "low"), ("max", "high"))
 
 # Spark splits an interval into this many at a time. Inside a task, halving stops at this many vectors.
 FAN_OUT = 16
-LEAF_VECTORS = 256
+LEAF_VECTORS = 512
+
+# A vector is shuffled once for each block near its own, so blocks are large: up to this many numbers, which bounds
+# a task's memory, but no larger than leaves this many pairs of blocks for each core.
+BLOCK_NUMBERS = 2**21
+PAIRS_PER_CORE = 2
 
 # Added to epsilon, so that rounding in the projection cannot skip a pair that lies right on the threshold.
 ROUNDING_MARGIN = 1e-6
@@ -44,26 +49,29 @@ COMPARABLE = """
 DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(size(embedding), embedding) AS low)"
 
 
-def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95, block_vectors: int = 4096) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, min_cosine: float = 0.95, block_vectors: int | None = None
+) -> DataFrame:
     """Link all rows (``vec_id``, ``embedding``) whose cosine, in double precision, is at least ``min_cosine``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the
     lowest id that its links reach) and ``kept``, which is true for that lowest one.
 
-    Equal vectors are compared once and counted by their number. A task holds two blocks of ``block_vectors``, and
-    returns counts and a spanning forest, never the pairs themselves.
+    Equal vectors are compared once and counted by their number. A task holds two blocks of ``block_vectors``, by
+    default as many as its memory allows, and returns counts and a spanning forest, never the pairs themselves.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Nor does a row
     with a null id, whose component is null and which is kept. Vectors of different lengths do not link. Repeated
     rows link with each other. No vectors give no rows.
     """
-    if not -1 <= min_cosine <= 1 or block_vectors < 1:
+    if not -1 <= min_cosine <= 1 or block_vectors is not None and block_vectors < 1:
         raise ValueError("The cosine must lie between -1 and 1, and a block cannot be empty")
     epsilon = math.sqrt(2 - 2 * min_cosine) + ROUNDING_MARGIN
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     copies = rows.where(COMPARABLE).groupBy("embedding")
     vectors = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    vectors, (count,) = materialize_measuring(vectors, "count(*)")
+    vectors, (count, longest) = materialize_measuring(vectors, "count(*)", "coalesce(max(size(embedding)), 1)")
+    block_vectors = block_vectors or _block_size(count, longest, rows.sparkSession.sparkContext.defaultParallelism)
     ordered = _in_grid_order(vectors, epsilon).withColumn("block", F.expr(f"rank DIV {block_vectors}"))
 
     pairs = _near_blocks(ordered, -(-count // block_vectors), epsilon)
@@ -85,6 +93,11 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95, bloc
     )
 
 
+def _block_size(vectors: int, length: int, cores: int) -> int:
+    busy = -(-vectors // math.ceil(math.sqrt(2 * PAIRS_PER_CORE * cores)))
+    return max(min(busy, BLOCK_NUMBERS // (length + GRID_AXES)), LEAF_VECTORS)
+
+
 def _in_grid_order(vectors: DataFrame, epsilon: float) -> DataFrame:
     """Add each vector's ``position`` on the principal axes, and its ``rank`` by grid cell."""
     schema = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes) + ", position array<double>"
@@ -145,48 +158,71 @@ def _place(batches: Batches, axes: np.ndarray) -> Batches:
 
 
 def _compare_blocks(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
-    """For each vector with links in a pair of blocks: their number, and a ``partner`` that keeps it connected."""
+    """For each vector with links in a pair of blocks: their number, and a ``partner`` that keeps it connected.
+
+    Links between vectors that are connected already are only counted, which keeps a dense group cheap.
+    """
     tile = tile.sort_by("rank")
-    vectors, blocks, copies = Ragged.of_lists(tile["embedding"]), tile["block"].to_numpy(), tile["copies"].to_numpy()
+    copies, links, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right, linked in _linked_leaves(tile, min_cosine, epsilon):
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        down, across = (linked & (partners[left, None] != partners[right])).nonzero()
+        if len(down):
+            members, roots = spanning_links(partners[left[down]], partners[right[across]])
+            partners[members] = roots
+            partners = partners[partners]
+    found = {"rank": tile["rank"], "node": tile["node"], "links": links, "partner": tile["node"].take(partners)}
+    return pa.table(found).filter(links > 0)
+
+
+def _linked_leaves(tile: pa.Table, min_cosine: float, epsilon: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some rows on the left, some on the right, and a matrix that says which of them link. No link comes twice.
+
+    Single precision, with a margin above its worst rounding error, screens the rows. Double precision decides.
+    """
+    vectors, blocks = Ragged.of_lists(tile["embedding"]), tile["block"].to_numpy()
     positions = Ragged.of_lists(tile["position"]).values.reshape(len(tile), -1)
-    links, forest = np.zeros(len(tile), np.int64), [np.empty((2, 0), np.int64)]
     for length in np.unique(vectors.lengths):
         rows = np.flatnonzero(vectors.lengths == length)
         units = _units(vectors, rows)
-        sides = (rows[blocks[rows] == tile[side][0].as_py()] for side in "ab")
-        for left, right in _near_leaves(positions, *sides, epsilon):
-            linked = units[left - rows[0]] @ units[right - rows[0]].T >= min_cosine
-            if linked.any():
-                linked &= left[:, None] < right
-                links[left] += linked @ copies[right]
-                links[right] += copies[left] @ linked
-                down, across = linked.nonzero()
-                forest.append(spanning_links(left[down], right[across]))
-    partners = np.arange(len(tile))
-    members, roots = spanning_links(*np.concatenate(forest, axis=1))
-    partners[members] = roots
-    found = {"rank": tile["rank"], "node": tile["node"], "links": links, "partner": tile["node"].take(partners)}
-    return pa.table(found).filter(links > 0)
+        rough, hopeful = units.astype(np.float32), min_cosine - (length + 4) * 2.0**-23
+        sides = (range(*np.searchsorted(blocks[rows], tile[side][0].as_py() + np.arange(2))) for side in "ab")
+        for ours, theirs in _near_leaves(cache(partial(_box, positions[rows])), *sides, epsilon):
+            cosines = rough[ours.start : ours.stop] @ rough[theirs.start : theirs.stop].T
+            left = np.flatnonzero(cosines.max(axis=1) >= hopeful)
+            if len(left):
+                right = np.flatnonzero(cosines[left].max(axis=0) >= hopeful)
+                left, right = left + ours.start, right + theirs.start
+                yield rows[left], rows[right], (units[left] @ units[right].T >= min_cosine) & (left[:, None] < right)
 
 
 def _near_leaves(
-    positions: np.ndarray, left: np.ndarray, right: np.ndarray, epsilon: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    box: Callable[[range], tuple[np.ndarray, np.ndarray]], left: range, right: range, epsilon: float
+) -> Iterator[tuple[range, range]]:
     """Halve two intervals, which are the same or follow each other, down to the short pairs that may hold a link."""
-    if not len(left) or not len(right) or left[0] > right[-1]:
+    if not left or not right or left[0] > right[-1]:
         return
-    ours, theirs = positions[left], positions[right]
-    gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
-    if np.linalg.norm(gaps.clip(0)) > epsilon:
+    (our_low, our_high), (their_low, their_high) = box(left), box(right)
+    if np.linalg.norm(np.maximum(our_low - their_high, their_low - our_high).clip(0)) > epsilon:
         return
     if max(len(left), len(right)) <= LEAF_VECTORS:
         yield left, right
     elif len(left) >= len(right):
-        for half in np.array_split(left, 2):
-            yield from _near_leaves(positions, half, right, epsilon)
+        for half in _halves(left):
+            yield from _near_leaves(box, half, right, epsilon)
     else:
-        for half in np.array_split(right, 2):
-            yield from _near_leaves(positions, left, half, epsilon)
+        for half in _halves(right):
+            yield from _near_leaves(box, left, half, epsilon)
+
+
+def _box(positions: np.ndarray, interval: range) -> tuple[np.ndarray, np.ndarray]:
+    inside = positions[interval.start : interval.stop]
+    return inside.min(axis=0), inside.max(axis=0)
+
+
+def _halves(interval: range) -> tuple[range, range]:
+    return interval[: len(interval) // 2], interval[len(interval) // 2 :]
 
 
 def _units(vectors: Ragged, rows: np.ndarray) -> np.ndarray:
