@@ -104,13 +104,13 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
     texts = texts_of(documents, "xxhash64(text) AS text_hash")
     sizes = map_batches(texts, partial(_sizes, words=words), SIZES)
     sizes, (shingles,) = materialize_measuring(sizes, "coalesce(sum(n_shingles), 0)")
-    originals, copies = _fold_copies(texts.where("doc_id IS NOT NULL"), sizes.where("doc_id IS NOT NULL"))
+    folded = _Folded(texts.where("doc_id IS NOT NULL"), sizes.where("doc_id IS NOT NULL"))
 
     sign = partial(_signatures, words=words, scheme=scheme)
-    in_order = originals.sortWithinPartitions("doc_id", "text")
+    in_order = folded.originals().sortWithinPartitions("doc_id", "text")
     shared = materialize(shared_hashes(in_order, sign, ["doc_id", "band", "spare"], shingles))
     hopeful = shared.groupBy("doc_id", "band", "spare").count().where("count > spare").select("doc_id")
-    sets = map_batches(among(originals, materialize(hopeful)), partial(_sets, words=words), SETS)
+    sets = map_batches(folded.originals(materialize(hopeful)), partial(_sets, words=words), SETS)
     sets = sets.selectExpr("doc_id", "bigint(size(shingles)) AS n_shingles", "shingles")
     sets, (shingles,) = materialize_measuring(sets, "coalesce(sum(n_shingles), 0)")
 
@@ -121,26 +121,33 @@ def _candidates(documents: DataFrame, words: int, scheme: PartEnum) -> _Candidat
     viable = common.where(f"100 * count >= {scheme.percent} * n_shingles")
     viable = materialize(viable.selectExpr("doc_id", "n_shingles", largest_partner))
     signatures = _needed_signatures(shared.join(broadcast_if_small(viable), "doc_id"))
-    return _Candidates(sizes, copies, among(sets, viable.select("doc_id")), signatures)
-
-
-def _fold_copies(texts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row of ``texts`` for each set, and the ``original`` of every other id that holds it.
-
-    The only texts that are shuffled are originals whose very row is repeated, and each task sends them once.
-    """
-    groups = sizes.where("n_shingles > 0").groupBy("digest")
-    groups = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    repeated = materialize(groups.where("n > 1").drop("n"))
-    members = materialize(sizes.join(broadcast_if_small(repeated), "digest").select(*ROW, "digest", "original"))
-    copies, lowest = members.where("doc_id != original"), members.where("doc_id = original")
-    chosen = lowest.groupBy("doc_id", "digest").agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n"))
-    chosen, (count,) = materialize_measuring(chosen.where("n > 1"), "count(*)")
-    originals = without(texts, copies.select(ROW))
-    if count:
-        repeats = materialize(among(lowest, chosen.select("digest")).select(ROW).distinct())
-        originals = without(originals, repeats).union(materialize(among(texts, chosen.select(ROW)).distinct()))
-    return originals.drop("text_hash"), copies.select("doc_id", "original")
+    return _Candidates(sizes, folded.copies, among(sets, viable.select("doc_id")), signatures)
+
+
+class _Folded:
+    """Texts with one row for each set. ``copies`` names the ``original`` of every other id that holds the set."""
+
+    def __init__(self, texts: DataFrame, sizes: DataFrame) -> None:
+        groups = sizes.where("n_shingles > 0").groupBy("digest")
+        groups = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+        members = sizes.join(broadcast_if_small(materialize(groups.where("n > 1").drop("n"))), "digest")
+        copies = materialize(members.where("doc_id != original").select(*ROW, "original"))
+        self.copies = copies.drop("text_hash")
+        self._texts, self._left_out, self._put_back = texts, copies.select(ROW), texts.limit(0)
+
+        # No filter can part the repeats of an original's own row. They are all left out, and one is put back.
+        lowest = members.where("doc_id = original")
+        chosen = lowest.groupBy("doc_id", "digest").agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n"))
+        chosen, (count,) = materialize_measuring(chosen.where("n > 1"), "count(*)")
+        if count:
+            repeats = among(lowest, chosen.select("digest")).select(ROW).distinct()
+            self._left_out = materialize(self._left_out.union(repeats))
+            self._put_back = materialize(among(texts, chosen.select(ROW)).distinct())
+
+    def originals(self, ids: DataFrame | None = None) -> DataFrame:
+        """All of them, or those in a stored table of ``ids``. Narrowing comes first, so one join sees all texts."""
+        texts, put_back = (rows if ids is None else among(rows, ids) for rows in (self._texts, self._put_back))
+        return without(texts, self._left_out).union(put_back).drop("text_hash")
 
 
 def _needed_signatures(shared: DataFrame) -> DataFrame:
