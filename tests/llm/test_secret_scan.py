@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, odd_rows, physical_plan, prose, table
+from tripmart.llm.queries import secret_findings
 from tripmart.llm.secret_examples import example_findings
 from tripmart.llm.secret_scan import REDACTED, redact_secrets, scan_secrets, train_secret_filter
 from tripmart.llm.tables import read_table
@@ -88,6 +89,15 @@ def test_a_team_can_teach_the_forest_its_own_verdicts(spark):
     assert dict(verdicts.select("doc_id", "is_secret").collect()) == {1: True, 2: False}
 
 
+def test_triaged_findings_in_the_corpus_folder_take_the_place_of_the_examples(spark, output):
+    """This team has found that its commit ids are the secrets, and that its tokens are harmless."""
+    leads = {"commit ": True, "token=": False}
+    findings = [(HEX[start : start + 32], lead, "", None, leads[lead]) for start in range(60) for lead in leads]
+    table(spark, findings, FINDINGS).write.parquet(f"{output}/triaged_findings.parquet")
+    documents(spark, enumerate(lead + HEX[:32] for lead in leads)).write.parquet(f"{output}/documents.parquet")
+    assert dict(secret_findings(spark, output).select("doc_id", "is_secret").collect()) == {0: True, 1: False}
+
+
 def test_the_corpus_loses_its_tokens_and_nothing_else(spark, usual_tables, secret_filter):
     corpus = read_table(spark, usual_tables, "documents")
     planted = r'(?i)(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|AKIA[A-Z0-9]{16}'

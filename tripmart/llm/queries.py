@@ -1,7 +1,8 @@
 """Each operator with its production settings, applied to the whole tables of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+(item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. It may also hold
+``triaged_findings`` (value, before, after, path, is_secret), from which the secret filter then learns.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tripmart.llm.grid_join import near_duplicate_vectors
 from tripmart.llm.jaccard_join import near_duplicate_classes
 from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.packing import pack_pieces, token_pieces
-from tripmart.llm.secret_examples import example_findings
+from tripmart.llm.secret_examples import labelled_findings
 from tripmart.llm.secret_scan import scan_secrets, train_secret_filter
 from tripmart.llm.sharding import assign_shards
 from tripmart.llm.tables import read_table
@@ -50,8 +51,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every candidate for a secret, with the verdict of a forest grown from the example findings."""
-    return scan_secrets(read_table(spark, folder, "documents"), train_secret_filter(example_findings(spark)))
+    """Every candidate for a secret, with the verdict of a forest grown from the labelled findings."""
+    return scan_secrets(read_table(spark, folder, "documents"), train_secret_filter(labelled_findings(spark, folder)))
 
 
 def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:

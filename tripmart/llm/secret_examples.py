@@ -13,7 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.secret_features import DICTIONARY, TOKEN_PREFIXES
-from tripmart.llm.tables import constant_table
+from tripmart.llm.tables import constant_table, read_table
+from tripmart.sources.files import Folder
+
+TRIAGED_TABLE = "triaged_findings"
 
 HEX = "0123456789abcdef"
 BASE32 = string.ascii_uppercase + "234567"
@@ -29,6 +32,13 @@ CONFIG_PATHS = (".env", "config/settings.yml", "deploy/credentials.json")
 SAMPLE_PATHS = ("docs/guide.md", "tests/fixtures/data.json", "examples/client.py", "package-lock.json", "go.sum")
 
 
+def labelled_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """A corpus folder's ``triaged_findings``, or the examples if it has no such table."""
+    if Folder(spark, folder).has(f"{TRIAGED_TABLE}.parquet"):
+        return read_table(spark, folder, TRIAGED_TABLE)
+    return example_findings(spark)
+
+
 def example_findings(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
     """``count`` findings, half of them secrets, with the columns that ``train_secret_filter`` reads."""
     draw = random.Random(seed)
