@@ -26,6 +26,7 @@ NAMES = [
     "gnu general public domain license general public license",
     "admit license; mit licensed; mité license; mit\xa0license; MİT LICENSE",
     "cc",
+    "x".join(map(chr, range(300))),
     prose(1, 5000) + " apache license",
 ]
 

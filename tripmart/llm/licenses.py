@@ -18,7 +18,7 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.sources.scratch import materialize_measuring
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. Capitals are lowered before.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Templates are indexed by three words in a row, or by two if they have no more.
@@ -175,4 +175,6 @@ def _grams(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, CAPITALS, CAPITALS.lower()), F.lit(WORD), 0)
+    """Splitting at one character needs no regular expression, which would cost more than all the rest of the scan."""
+    plain = F.translate(text, CAPITALS + SEPARATORS, CAPITALS.lower() + " " * len(SEPARATORS))
+    return F.array_remove(F.split(plain, " "), "")
