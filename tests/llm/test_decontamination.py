@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.made_up import documents, edited, odd_rows, prose, table
+from tests.llm.made_up import FILLERS, documents, edited, odd_rows, prose, table
 from tripmart.llm import decontamination, latent_space
 from tripmart.llm.decontamination import Retrieval, common_subsequence, find_leaks, flag_contaminated
 from tripmart.llm.queries import benchmark_leaks
@@ -26,6 +26,15 @@ def hiding(seed: int, leak: str) -> str:
     return f"{prose(10_000 + seed, seed % 97)} {leak} {prose(20_000 + seed, seed % 53)}"
 
 
+def without_content(text: str, share: float, seed: int) -> str:
+    """A rewording made up for the tests: up to a share of the words is replaced, but no filler or closing word."""
+    words = text.split()
+    content = [place for place, word in enumerate(words[:-3]) if word not in FILLERS]
+    for place in random.Random(seed).sample(content, min(int(share * len(words)), len(content))):
+        words[place] = f"other{seed}x{place}"
+    return " ".join(words)
+
+
 @given(st.lists(st.integers(0, 4), max_size=70), st.lists(st.integers(0, 5), max_size=40))
 def test_the_common_subsequence_equals_the_one_from_a_table(pattern, words):
     row = [0] * (len(words) + 1)
@@ -64,6 +73,35 @@ def test_recall_with_many_more_items_than_dimensions(spark, monkeypatch):
     assert sum(leak.doc_id >= 400 for leak in leaks) >= 0.9 * 400
 
 
+def test_items_are_found_with_up_to_half_of_their_words_replaced(spark):
+    items = [(number, prose(number, 25 + number % 24), None) for number in range(240)]
+    rows = [(n, hiding(n, without_content(text, (0.3, 0.4, 0.5)[n // 80], n))) for n, text, _ in items]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
+    assert {(leak.doc_id, leak.item_id) for leak in leaks} == {(number, number) for number in range(240)}
+
+
+@pytest.mark.parametrize("vocabulary", [3, 12, 30, 60])
+def test_every_window_that_would_be_accepted_is_a_candidate(vocabulary):
+    chance, settings = random.Random(vocabulary), Retrieval()
+
+    def text(words: int) -> str:
+        return " ".join(f"word{chance.randrange(vocabulary)}" for _ in range(words))
+
+    items = [{"item_id": n, "text": text(1 + 2 * n), "answer": text(n % 5)} for n in range(35)]
+    texts = [f"{text(n % 41)} {edited(items[n % 35]['text'], n % 6 / 10, n)} {text(n % 29)}" for n in range(100)]
+    words = latent_space.plain_words(pa.array(["", *texts, "", text(1), text(500)]))
+    queries = decontamination._queries(pa.Table.from_pylist(items), settings)
+    accepted = {
+        (row, start, id(passage))
+        for passage in queries.passages
+        for row, row_words in enumerate(words)
+        for start in range(0, max(len(row_words) - passage.width // 2, 1), passage.width // 2)
+        if decontamination._verify(row_words, start, passage, settings)
+    }
+    candidates = decontamination._candidates(words, queries, settings)
+    assert accepted and accepted <= {(row, start, id(passage)) for row, start, passage in candidates}
+
+
 def test_short_items_are_found_amid_boilerplate_and_repeated_words(spark):
     items = [(number, f"the of {prose(number, 11)} and a", None) for number in range(150)]
     frames = [prose(777, 40), "spam " * 40]
