@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import FILLERS, documents, edited, odd_rows, prose, table
 from tripmart.llm import decontamination, latent_space
-from tripmart.llm.decontamination import Retrieval, common_subsequence, find_leaks, flag_contaminated
+from tripmart.llm.decontamination import Retrieval, common_subsequence, find_leaks, flag_contaminated, too_short_items
 from tripmart.llm.queries import benchmark_leaks
 from tripmart.llm.tables import read_table
 
@@ -121,6 +121,32 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer_and_odd_rows_are_harmless
     assert {row.doc_id: row.item_ids for row in flagged if row.contaminated} == {1: [1], None: [], 9004: [5], 9009: [6]}
 
 
+def test_the_answer_counts_towards_the_least_words_and_shorter_items_are_reported(spark, caplog):
+    # The questions and answers are made up for the test.
+    items = [
+        (1, "Which river flows through old Zuba town?", "Kelomi"),
+        (2, "Who first mapped all seven caves below mount Rasi alone?", "Captain Nura Veto"),
+        (3, "Is lake Tove salty or rather sweet?", "Salty"),
+        (4, "Capital of Ilor?", "Banu"),
+        (5, "Seven words that come without any answer", None),
+        (6, None, prose(6, 20)),
+    ]
+    texts = [
+        "Which river flows through old Zuba town? The answer is Kelomi.",
+        "Who once mapped those seven grottos under mount Rasi? Captain Nura Veto.",
+        "Is lake Tove salty or rather sweet? Salty.",
+        "Which river flows through old Zuba town? Nobody knows.",
+        "Is lake Tove salty or rather sweet?",
+        "Captain Nura Veto sailed the Kelomi.",
+        "Capital of Ilor? Banu.",
+    ]
+    rows = [(number, hiding(30 + number, text)) for number, text in enumerate(texts, 1)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), SMALL).collect()
+    assert sorted((leak.doc_id, leak.item_id, leak.lcs_share) for leak in leaks) == [(1, 1, 1), (2, 2, 0.5), (3, 3, 1)]
+    assert "3 benchmark items are too short" in caplog.text
+    assert sorted(row.item_id for row in too_short_items(benchmark(spark, items)).collect()) == [4, 5, 6]
+
+
 def test_the_corpus_scan_finds_the_documents_that_hold_an_item(spark, usual_tables):
     items = [row.text for row in read_table(spark, usual_tables, "benchmark").collect()]
     texts = dict(read_table(spark, usual_tables, "documents").select("doc_id", "text").collect())
