@@ -80,6 +80,13 @@ def test_items_are_found_with_up_to_half_of_their_words_replaced(spark):
     assert {(leak.doc_id, leak.item_id) for leak in leaks} == {(number, number) for number in range(240)}
 
 
+def test_rewordings_are_found_in_a_corpus_far_larger_than_the_fitted_sample(spark):
+    items = [(number, prose(number, 25 + number % 24), None) for number in range(60)]
+    rows = [(n, f"{prose(5000 + n, 200)} {without_content(items[n % 60][1], 0.45, n)}") for n in range(300)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), Retrieval(fit_passages=50)).collect()
+    assert {(leak.doc_id, leak.item_id) for leak in leaks} == {(number, number % 60) for number in range(300)}
+
+
 @pytest.mark.parametrize("vocabulary", [3, 12, 30, 60])
 def test_every_window_that_would_be_accepted_is_a_candidate(vocabulary):
     chance, settings = random.Random(vocabulary), Retrieval()
