@@ -185,9 +185,13 @@ def _as_map(counts: Mapping[str, str]) -> str:
 
 
 def _with_repeated_serials(rows: DataFrame, column: str, counts: Mapping[str, str]) -> DataFrame:
-    """Serial numbers lie close together, so exact bitmaps can be shuffled instead of the numbers."""
-    counts = {**counts, "primary_key": f"count(*) - bitmap_count(bitmap_construct_agg(bitmap_bit_position({column})))"}
-    bitmaps = rows.groupBy(F.expr(f"bitmap_bucket_number({column})")).agg(
+    """Serial numbers lie close together, so exact bitmaps can be shuffled instead of the numbers.
+
+    Each bitmap is one BIGINT, which Spark can update in a hash table. For wider ones it would sort all the rows.
+    """
+    bitmap = f"coalesce(bit_or(shiftleft(1L, int({column} & 63))), 0L)"
+    counts = {**counts, "primary_key": f"count(*) - bit_count({bitmap})"}
+    bitmaps = rows.groupBy(F.shiftright(column, 6)).agg(
         F.expr("count(*) AS size"), *(F.expr(count).alias(rule) for rule, count in counts.items())
     )
     sums = {rule: f"coalesce(sum({rule}), 0)" for rule in counts}
