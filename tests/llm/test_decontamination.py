@@ -87,6 +87,26 @@ def test_rewordings_are_found_in_a_corpus_far_larger_than_the_fitted_sample(spar
     assert {(leak.doc_id, leak.item_id) for leak in leaks} == {(number, number % 60) for number in range(300)}
 
 
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark):
+    # Made up for the test: each document is 2,000 passages of a word that no other has.
+    words = [f"w{number}" for number in range(30)]
+    texts = documents(spark, [(number, f"{word} " * 32 * 2000) for number, word in enumerate(words)])
+    space = decontamination._fit_space(texts, benchmark(spark, [(1, "question " * 32, None)]), 1.0, Retrieval())
+    terms, _ = latent_space.as_passages(latent_space.plain_words(pa.array(words)), 32)
+    assert np.square(space.project(terms)).sum(axis=1) == pytest.approx(space.mass(terms), rel=0.001)
+
+
+def test_the_sparse_products_equal_the_dense_ones():
+    chance = np.random.default_rng(0)
+    passages = np.minimum(chance.geometric(0.05, (1500, 32)), 199)
+    counts = (passages[:, :, None] == np.arange(200)).sum(axis=1)
+    matrix, weights = (chance.integers(-3, 4, shape).astype(np.float32) for shape in [(200, 5), (1500, 1)])
+    projected = latent_space._times(passages, matrix)
+    sketch = latent_space._transposed_times(passages, projected, weights)
+    assert np.array_equal(projected, counts @ matrix)
+    assert np.array_equal(sketch[:200], counts.T @ (projected * weights)) and not sketch[200:].any()
+
+
 @pytest.mark.parametrize("vocabulary", [3, 12, 30, 60])
 def test_every_window_that_would_be_accepted_is_a_candidate(vocabulary):
     chance, settings = random.Random(vocabulary), Retrieval()
