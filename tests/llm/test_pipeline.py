@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.made_up import edited, junk, odd_rows, prose, table
+from tripmart.llm import decontamination, latent_space
 from tripmart.llm.tables import read_table
 from tripmart.llm.tokens import vocabulary_path
 
@@ -67,6 +68,21 @@ def test_every_stage_takes_effect_and_the_rest_is_packed(spark, corpus, monkeypa
         assert tokenizer.decode(tokens[:-1]) == row.text == expected[row.doc_id] and row.n_chars == len(row.text)
 
 
+def test_decontamination_fits_its_space_on_all_passages(spark, corpus, monkeypatch):
+    fitted = []
+
+    def counting_fit(texts, *arguments):
+        fitted.append(latent_space.passage_frequencies(texts)[1])
+        return latent_space.fit_latent_space(texts, *arguments)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", counting_fit)
+    # Made up for the test: 1,000 passages of one word in each document.
+    rows = [(number, f"w{number} " * 32_000) for number in range(50)]
+    docs = table(spark, [*rows, (50, ITEM)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, corpus).select("doc_id").collect()
+    assert fitted == [50_002] and sorted(row.doc_id for row in kept) == list(range(50))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_documents_returns_no_rows(spark, corpus, name):
     nothing = read_table(spark, corpus, "documents").where("source = 'nowhere'")
