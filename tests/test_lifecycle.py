@@ -13,6 +13,7 @@ from tests.made_up import land, message, trip
 from tests.stops import rewrite_is_copied, rewrite_is_staged, stopped_before_saving
 from tripmart import Inputs, Star, Warehouse
 from tripmart.analytics.standard import january_days, revenue_rollup
+from tripmart.operators import ordered_parts
 from tripmart.quality.reconcile import audit_warehouse_tables, reconcile_warehouse
 from tripmart.streaming.feed_facts import stream_feed_into_warehouse
 from tripmart.warehouse import archive
@@ -87,6 +88,32 @@ def test_compaction_orders_each_month_across_files_of_the_wanted_size(spark, usu
     assert_matches_crosscheck(revenue_rollup(spark, output), revenue_rollup, usual_tables)
 
 
+def test_compaction_sorts_few_rows_at_a_time_however_many_a_file_holds(spark, deliver, output, monkeypatch):
+    trips = [trip(f"2024-01-{1 + number * 7 % 31:02d}", total_amount=20 + number / 100) for number in range(3000)]
+    warehouse = build_warehouse(Inputs(spark, deliver(trips)), output)
+    facts, schema = warehouse.facts_of().toArrow(), spark.read.parquet(str(data_files(output)[0])).schema
+    frame, sizes = type(spark.range(0)), []
+    sort = frame.sortWithinPartitions
+
+    def counting_sort(rows, *order):
+        sizes.extend(column(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", counting_sort)
+    monkeypatch.setattr(ordered_parts, "ROWS_PER_SORT", 300)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
+    try:
+        compact_fact_table(spark, output, target_bytes=sum(file.stat().st_size for file in data_files(output)) // 2)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = data_files(output)
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    keys = [(row["pickup_location_id"], row["time_id"], row["trip_id"]) for row in rows]
+    assert len(files) == 2 and keys == sorted(keys) and max(sizes) <= 600
+    assert spark.read.parquet(str(files[0])).schema == schema
+    assert_same_rows(Warehouse.open(spark, output).facts_of(), facts)
+
+
 def test_loads_and_reissues_work_on_a_compacted_table(spark, deliver, output):
     assert column(compact_fact_table(spark, deliver(FIRST + SECOND), output), "files_after") == [1, 1, 1]
     late = [trip("2024-03-20", source_file="c")]

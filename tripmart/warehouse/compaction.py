@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.fingerprints import hold_same_rows
+from tripmart.operators.ordered_parts import in_ordered_parts
 from tripmart.session import run_together
 from tripmart.sources.files import join
 from tripmart.sources.inputs import Inputs
@@ -81,7 +82,7 @@ def _stage(warehouse: Warehouse, month: Row, target_bytes: int) -> str:
     size, tried = month.bytes, set()
     while (parts := min(max(round(size / target_bytes), 1), month.trips)) not in tried:
         tried.add(parts)
-        staged = write_table(facts.repartitionByRange(parts, *FILE_ORDER).sortWithinPartitions(*FILE_ORDER), path)
+        staged = write_table(in_ordered_parts(facts, month.trips, parts, FILE_ORDER), path)
         sizes = staged.select("_metadata.file_path", "_metadata.file_size").distinct()
         files, size, largest = sizes.selectExpr("count(*)", "sum(file_size)", "max(file_size)").first()
         if _sizes_suit(files, size, largest, target_bytes):
