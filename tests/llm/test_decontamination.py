@@ -96,6 +96,17 @@ def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark):
     assert np.square(space.project(terms)).sum(axis=1) == pytest.approx(space.mass(terms), rel=0.001)
 
 
+def test_fitting_few_passages_at_a_time_leaves_no_document_out(spark):
+    # Made up for the test: each document is 70 passages of a word that no other has.
+    words = [f"w{number}" for number in range(30)]
+    texts = documents(spark, [(number, f"{word} " * 32 * 70) for number, word in enumerate(words)])
+    items = benchmark(spark, [(1, "question " * 32, None)])
+    space = decontamination._fit_space(texts, items, 1.0, Retrieval(fit_passages=100))
+    terms, _ = latent_space.as_passages(latent_space.plain_words(pa.array(words)), 32)
+    kept_whole = np.isclose(np.square(space.project(terms)).sum(axis=1), space.mass(terms), rtol=0.001)
+    assert kept_whole.sum() == len(words)
+
+
 def test_the_sparse_products_equal_the_dense_ones():
     chance = np.random.default_rng(0)
     passages = np.minimum(chance.geometric(0.05, (1500, 32)), 199)
